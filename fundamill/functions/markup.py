@@ -16,6 +16,8 @@ _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "me
 
 _TAG = re.compile(r"<[A-Za-z/!?][^>]*>")
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+# In an attribute, `&reg=1` is part of a URL and no entity.
+_ENTITY = re.compile(r"&(?:#\w+;?|\w+;)")
 _STEP = re.compile(r"(^|[ >])(\w*)(?:#([\w-]+))?((?:\.[\w-]+)*)(?::nth-child\((\d+)\))?")
 _BLOCK = re.compile(r"<(?:p|div|section|table|ul|ol)[\s/>]", re.I)
 _MISLEADING = re.compile(
@@ -38,7 +40,7 @@ class Element(NamedTuple):
         """The decoded value of an attribute."""
         for found, *values in _ATTRIBUTE.findall(self.attributes):
             if found.lower() == name:
-                return unescape("".join(values))
+                return _ENTITY.sub(lambda entity: unescape(entity[0]), "".join(values))
         return None
 
 
@@ -83,7 +85,9 @@ def _follow(parents: Iterable[Element], step: tuple[str, ...]) -> Iterator[Eleme
     relation, name, wanted_id, classes, nth = step
     wanted_classes = set(classes.split(".")[1:])
     for _, html in parents:
-        tags = _child_tags(html) if relation == ">" else _tags(name).finditer(html)
+        # No tag can have the id before the id's text first occurs.
+        start = max(html.rfind("<", 0, html.find(wanted_id)), 0)
+        tags = _child_tags(html) if relation == ">" else _tags(name).finditer(html, start)
         for number, tag in enumerate(tags, 1):
             element = Element(tag[3], "")
             if (

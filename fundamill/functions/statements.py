@@ -9,6 +9,7 @@ parsed and judged without any shuffle. The shapes are
 """
 
 import math
+from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -162,27 +163,24 @@ def judge_page(tables: Column, this_year: int) -> Column:
     The first section with a problem decides, so an early doubt hides a later error.
     """
 
-    def judge(sections: Column) -> Column:
-        def page(verdict: Column, failed_section: Column) -> Column:
-            return F.struct(
-                verdict.alias("verdict"),
-                failed_section.alias("failed_section"),
-                sections.alias("sections"),
-            )
-
-        def fails(found: Column) -> Column:
-            excused = (found["verdict"] == DOUBTFUL) & (found["failed_section"] == MAY_BE_DOUBTFUL)
-            return found["verdict"].isNotNull() & ~excused
-
-        by_section = F.zip_with(
-            sections,
-            F.lit(list(SECTIONS)),
-            lambda section, name: page(section_problem(section, this_year), name),
-        )
+    def check(section: Column, name: Column) -> Column:
+        return F.struct(section_problem(section, this_year).alias("problem"), name.alias("name"))
+
+    def fails(checked: Column) -> Column:
+        excused = (checked["problem"] == DOUBTFUL) & (checked["name"] == MAY_BE_DOUBTFUL)
+        return checked["problem"].isNotNull() & ~excused
+
+    def page(sections: Column, failure: Column) -> Column:
         metrics = page_metrics(sections)
-        repeats_metric = F.size(F.array_distinct(metrics)) < F.size(metrics)
-        whole = F.when(repeats_metric, "duplicate_metric").otherwise(ACCEPTED)
-        judged = F.coalesce(F.get(F.filter(by_section, fails), 0), page(whole, F.lit(None)))
-        return F.when(sections.isNotNull(), judged)
+        repeats = F.when(F.size(F.array_distinct(metrics)) < F.size(metrics), "duplicate_metric")
+        return F.struct(
+            F.coalesce(failure["problem"], repeats, F.lit(ACCEPTED)).alias("verdict"),
+            failure["name"].alias("failed_section"),
+            sections.alias("sections"),
+        )
+
+    def judge(sections: Column) -> Column:
+        failures = F.filter(F.zip_with(sections, F.lit(list(SECTIONS)), check), fails)
+        return F.when(sections.isNotNull(), bind(F.get(failures, 0), partial(page, sections)))
 
     return bind(F.transform(tables, parse_table), judge)

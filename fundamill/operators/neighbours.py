@@ -54,7 +54,8 @@ def nearest_neighbours(
         for axis in axes
     ]
     placed = points.select(key, *axes, F.explode(F.lit(list(range(curves)))).alias("curve"))
-    placed = running_total(placed.withColumn("z", _z_order(shifted)), ["curve"], ["z", key], F.lit(1))
+    placed = placed.withColumn("z_order", _z_order(shifted))
+    placed = running_total(placed, ["curve"], ["z_order", key], F.lit(1))
 
     # A point near the end of a block is lent to the next block, as a candidate only.
     def block_at(offset: int) -> Column:

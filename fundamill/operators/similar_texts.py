@@ -1,67 +1,100 @@
 """An exact join of texts that are at most two edits apart, without comparing all pairs.
 
-Cut the shorter text of a pair into `_PIECES` pieces. Two edits spoil at most two of them. What lies
-before, between and after those two is also in the longer text: at its start, shifted by at most one
-place, and at its end. Each choice of two pieces gives one signature of those three parts, and only
-texts that share a signature are compared. A signature covers most of a text, so a common word such
-as "industries" brings no crowd together, and their number doesn't grow with a text's length.
+Only texts that share a signature are compared. There are two kinds, and each alone would find every
+pair:
+
+Piece signatures are few, however long the text. Cut the shorter text of a pair into `_PIECES`. Two
+edits spoil at most two of them, and what lies before, between and after those two is also in the
+longer text: at its start, shifted by at most one place, and at its end. But many texts can differ
+in just two pieces, as the numbered series of one fund do.
+
+So texts that crowd under a piece signature are matched by deletion signatures instead: what is left
+after deleting up to two characters. These are many, but only nearly equal texts share one.
 """
 
+from collections.abc import Iterable
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fundamill.operators.skew import share_out
+from fundamill.sources.folders import materialize
+
 MAX_EDITS = 2
-_PIECES = 10
+_PIECES = 6
 
 # By how much the first and the second spoilt piece may have grown in the longer text.
-_UNCHANGED = [(0, 0)]
 _GROWTHS = [(0, 0), (0, 1), (1, 0), (1, 1), (1, -1), (-1, 1)]
 
 
-def _inline_pairs(pairs, first: str, second: str) -> str:
-    return f"inline(array({', '.join(map(str, pairs))})) AS ({first}, {second})"
+def _with_each(rows: DataFrame, pairs: Iterable[tuple[int, int]], names: str) -> DataFrame:
+    return rows.selectExpr("*", f"inline(array({', '.join(map(str, pairs))})) AS ({names})")
 
 
-def _signatures(texts: DataFrame, growths: list[tuple[int, int]]) -> DataFrame:
-    """The signatures of each shorter text from which `text` could have grown in one such way."""
+def _piece_signatures(texts: DataFrame) -> DataFrame:
+    """A text's own signatures, and those of each shorter text from which it could have grown."""
     text, first, second = F.col("text"), F.col("first"), F.col("second")
-    length = F.length(text) - F.col("first_growth") - F.col("second_growth")
+    first_growth, second_growth = F.col("first_growth"), F.col("second_growth")
+    length = F.col("length") - first_growth - second_growth
 
-    def border(piece):
+    def border(piece: Column) -> Column:
         return (piece * length / _PIECES).cast("int")
 
-    gap_end = border(first + 1)
     signature = F.xxhash64(
         length,
         first,
         second,
         F.left(text, border(first)),
-        F.substr(text, gap_end + F.col("first_growth") + 1, border(second) - gap_end),
+        F.substr(text, border(first + 1) + first_growth + 1, border(second) - border(first + 1)),
         F.right(text, length - border(second + 1)),
     )
+    ways = _with_each(texts.withColumn("length", F.length(text)), _GROWTHS, "first_growth, second_growth")
+    is_own = (first_growth == 0) & (second_growth == 0)
+    return _with_each(ways, combinations(range(_PIECES), 2), "first, second").select(
+        signature.alias("signature"), text, is_own.alias("is_own")
+    )
+
+
+def _deletion_signatures(texts: DataFrame) -> DataFrame:
+    """What is left of a text without any two, one or none of its characters."""
+
+    def delete(text: Column, place: Column) -> Column:
+        return F.concat(F.left(text, place - 1), F.substr(text, place + 1))
+
+    # Place 0 deletes nothing.
+    text, later, earlier = F.col("text"), F.col("later"), F.col("earlier")
+    return (
+        texts.withColumn("later", F.explode(F.sequence(F.lit(0), F.length(text))))
+        .withColumn("earlier", F.explode(F.sequence(F.lit(0), F.greatest(later - 1, F.lit(0)))))
+        .select(F.xxhash64(delete(delete(text, later), earlier)).alias("signature"), text)
+        .distinct()
+    )
+
+
+def _verified_pairs(shorter: DataFrame, longer: DataFrame) -> DataFrame:
+    one, other = F.col("text_a"), F.col("text_b")
     return (
-        texts.selectExpr("text", _inline_pairs(growths, "first_growth", "second_growth"))
-        .selectExpr("*", _inline_pairs(combinations(range(_PIECES), 2), "first", "second"))
-        .select(signature.alias("signature"), text)
+        shorter.select("signature", F.col("text").alias("text_a"))
+        .hint("merge")
+        .join(longer.select("signature", F.col("text").alias("text_b")), "signature")
+        .where(F.when(F.length(one) == F.length(other), one < other).otherwise(F.length(one) < F.length(other)))
+        .select(one, other, F.levenshtein(one, other, MAX_EDITS).alias("distance"))
+        .where(F.col("distance") > 0)
     )
 
 
-def near_pairs(texts: DataFrame) -> DataFrame:
+def near_pairs(texts: DataFrame, crowd: int = 32) -> DataFrame:
     """For a column of distinct texts: every pair (text_a, text_b, distance) of different ones.
 
     Each pair appears once, and its distance counts inserted, deleted and replaced code points.
+    `crowd` only decides which kind of signature finds a pair, never whether it is found.
     """
-    texts = texts.toDF("text")
-    shorter = _signatures(texts, _UNCHANGED).withColumnRenamed("text", "text_a")
-    longer = _signatures(texts, _GROWTHS).withColumnRenamed("text", "text_b")
-    grown = F.length("text_b") - F.length("text_a")
-    in_order = (grown > 0) | ((grown == 0) & (F.col("text_a") < F.col("text_b")))
-    return (
-        longer.join(shorter.hint("shuffle_hash"), "signature")
-        .where(in_order)
-        .select("text_a", "text_b", F.levenshtein("text_a", "text_b", MAX_EDITS).alias("distance"))
-        .where(F.col("distance") > 0)
-        .distinct()
-    )
+    pieces = _piece_signatures(share_out(texts.toDF("text"), "text"))
+    sizes = pieces.groupBy("signature").count()
+    crowded = materialize(sizes.where(F.col("count") > crowd).select("signature"))
+    sparse = pieces.join(crowded, "signature", "left_anti")
+    in_crowds = pieces.join(crowded, "signature", "left_semi").select("text").distinct()
+    deletions = _deletion_signatures(share_out(in_crowds, "text"))
+    found = _verified_pairs(sparse.where("is_own"), sparse)
+    return found.unionByName(_verified_pairs(deletions, deletions)).distinct()

@@ -14,9 +14,13 @@ _SALT = "_salt"
 _SALTS_PER_PARTITION = 4
 
 
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _with_salt(rows: DataFrame, salt_from: Sequence[str]) -> DataFrame:
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.withColumn(_SALT, F.pmod(F.xxhash64(*salt_from), partitions * _SALTS_PER_PARTITION))
+    salts = _SALTS_PER_PARTITION * _shuffle_partitions(rows)
+    return rows.withColumn(_SALT, F.pmod(F.xxhash64(*salt_from), salts))
 
 
 def _join_on_salt(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -51,10 +55,15 @@ def with_group_totals(
     return _join_on_salt(salted, groups.withColumn(_SALT, F.explode(_SALT)), keys, "inner")
 
 
-def spread(scanned: DataFrame, key: str) -> DataFrame:
-    """Share a scan out over all cores before costly per-row work, unless it already is.
+def share_out(rows: DataFrame, key: str) -> DataFrame:
+    """Hash rows over all shuffle partitions, before a step that multiplies or parses each of them.
 
-    Pages compress so well that a small table is a single split. A large one is never shuffled.
+    Left alone, Spark would size the tasks by the few bytes that go into that step.
     """
+    return rows.repartition(_shuffle_partitions(rows), key)
+
+
+def share_out_if_small(scanned: DataFrame, key: str) -> DataFrame:
+    """`share_out` for a scan that has too few splits to keep all cores busy; a large one stays."""
     cores = scanned.sparkSession.sparkContext.defaultParallelism
-    return scanned if scanned.rdd.getNumPartitions() >= cores else scanned.repartition(cores, key)
+    return scanned if scanned.rdd.getNumPartitions() > 2 * cores else share_out(scanned, key)

@@ -104,8 +104,9 @@ def choose_fetched(securities: DataFrame, responses: DataFrame, this_year: int)
 
     That is `variant` and `outcome`, and the deciding `response_id` with its `html` and `page`.
     """
+    # Pages compress so well that Spark would take a large set of them for small, and broadcast it.
     chosen = choose_variant(
-        securities.join(newest_by_symbol(responses), "symbol", "left"),
+        securities.join(newest_by_symbol(responses).hint("merge"), "symbol", "left"),
         lambda response: judge_page(pages.statement_tables(response["body"]), this_year),
     )
     outcome = (

@@ -1,9 +1,9 @@
 """Companies beside their sector and industry. No step holds a whole sector in one task."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundamill.functions.columns import ratio
+from fundamill.functions.columns import nonzero, ratio
 from fundamill.operators.facts import YEAR_KEY
 from fundamill.operators.keyed import top_per_key
 from fundamill.operators.ordered import exact_median, running_total
@@ -115,13 +115,18 @@ def approx_metric_quantiles(
     """
     rows = classified_financials(Store(spark, data_dir, output_dir))
     shares = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
-    quantiles = F.percentile_approx("value", list(shares.values()), _QUANTILE_ACCURACY)
+
+    def summary(metric: str) -> Column:
+        value = nonzero(F.col(metric))
+        quantiles = F.percentile_approx(value, list(shares.values()), _QUANTILE_ACCURACY)
+        return F.struct(F.count(value).alias("n_values"), quantiles.alias("at")).alias(metric)
+
+    group = ["sector", "year"]
+    estimates = [F.col("summary.at")[index].alias(name) for index, name in enumerate(shares)]
     return (
-        rows.unpivot(["sector", "year"], METRICS, "metric", "value")
-        .where(F.col("value") != 0)
-        .groupBy("sector", "year", "metric")
-        .agg(
-            F.count("*").alias("n_values"),
-            *[quantiles[index].alias(name) for index, name in enumerate(shares)],
-        )
+        rows.groupBy(*group)
+        .agg(*map(summary, METRICS))
+        .unpivot(group, METRICS, "metric", "summary")
+        .select(*group, "metric", "summary.n_values", *estimates)
+        .where(F.col("n_values") > 0)
     )

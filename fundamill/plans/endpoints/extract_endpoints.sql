@@ -3,13 +3,13 @@ WITH downloads AS (
     FROM endpoint_lists JOIN endpoint_sources USING (source_id)
 ), lined AS (
     SELECT *, [
-        replace(replace(replace(regexp_replace(cells[2] || ':' || cells[3], '<[^>]*>', '', 'g'),
+        replace(replace(replace(regexp_replace(cells[1] || ':' || cells[2], '<[^>]*>', '', 'g'),
             '&nbsp;', chr(160)), '&amp;', '&'), '&nbsp;', '')
         FOR cells IN [
-            regexp_split_to_array(line, '<td[^>]*>')
+            regexp_extract_all(line, '(?s)<td[^>]*>(.*?)</td>', 1)
             FOR line IN string_split(regexp_extract(
                 body, '(?s)<table class="table table-striped table-bordered">.*?(</table>|$)'), '<tr>')
-        ] IF len(cells) > 2
+        ] IF len(cells) >= 2
     ] AS lines
     FROM downloads
 ), matched AS (

@@ -19,7 +19,8 @@ def latest_responses(
     store = Store(spark, data_dir, output_dir)
     log = store.read("responses")
     counts = log.groupBy("url").agg(F.count_distinct("response_id").alias("n_responses"))
-    latest = store.write("latest_responses", responses.newest(log).join(counts, "url"))
+    latest = responses.newest(log).join(counts.hint("merge"), "url")
+    latest = store.write("latest_responses", latest)
     store.write("failed_responses", latest.where(~responses.is_ok()))
     return latest.select(
         "url",

@@ -10,7 +10,7 @@ from fundamill.functions.clock import time_slot
 from fundamill.operators import statements
 from fundamill.operators.ordered import with_previous
 from fundamill.operators.responses import FETCH_ORDER, company_pages
-from fundamill.operators.skew import spread
+from fundamill.operators.skew import share_out_if_small
 from fundamill.settings import AS_OF
 from fundamill.sources.store import Store
 
@@ -80,7 +80,7 @@ def extraction_failure_trend(
 ) -> DataFrame:
     """Track the quality gate's verdicts on all fetched pages by day, so a site change shows."""
     pages = company_pages(Store(spark, data_dir, output_dir).read("responses"))
-    judged = statements.judge_html(spread(pages, "response_id"), "body", as_of.year)
+    judged = statements.judge_html(share_out_if_small(pages, "response_id"), "body", as_of.year)
     verdicts = judged.select(
         F.col("fetched_at").cast("date").alias("fetch_date"),
         urls.page_variant(F.col("url")).alias("variant"),

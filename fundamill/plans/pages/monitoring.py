@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fundamill.functions.columns import computed_once
 from fundamill.functions.pages import SECTION_TABS, SECTIONS, STATEMENT_TABLE
 from fundamill.operators import responses
-from fundamill.operators.skew import spread
+from fundamill.operators.skew import share_out_if_small
 from fundamill.settings import AS_OF
 from fundamill.sources.folders import materialize
 from fundamill.sources.store import Store
@@ -88,7 +88,7 @@ def page_layout_drift(
     pages = responses.company_pages(Store(spark, data_dir, output_dir).read("responses"))
     layout = F.col("layout")
     layouts = materialize(
-        spread(pages, "response_id")
+        share_out_if_small(pages, "response_id")
         .select("response_id", "url", "fetched_at", computed_once(landmarks(F.col("body"))).alias("layout"))
         .distinct()
         .groupBy(layout)

@@ -65,10 +65,11 @@ def cluster_companies(
     store = Store(spark, data_dir, output_dir)
     profiles = materialize(financial_profiles(financials(store), as_of.year - 1))
     if profiles.isEmpty():
-        members = profiles.withColumn("cluster", F.lit(0))
+        members = profiles.withColumn("cluster", F.lit(None).cast("int"))
     else:
         points = profiles.withColumn("features", array_to_vector(F.array(*FEATURES)))
-        k_means = KMeans(k=N_CLUSTERS, seed=1, tol=1e-2, predictionCol="cluster")
+        # Only the row solver copes with fewer distinct points than clusters.
+        k_means = KMeans(k=N_CLUSTERS, seed=1, tol=1e-2, solver="row", predictionCol="cluster")
         members = k_means.fit(points).transform(points)
     means = [F.avg(name).alias(f"mean_{name}") for name in FEATURES]
     clusters = members.groupBy("cluster").agg(F.count("*").alias("n_securities"), *means)

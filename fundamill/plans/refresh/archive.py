@@ -10,7 +10,7 @@ from fundamill.functions.text import strip
 from fundamill.operators import statements, worklist
 from fundamill.operators.facts import FACT_KEY
 from fundamill.operators.ordered import number_rows
-from fundamill.operators.skew import spread
+from fundamill.operators.skew import share_out_if_small
 from fundamill.plans.tables import financials, record_rejects, stored_facts, upsert_facts
 from fundamill.settings import AS_OF
 from fundamill.sources.folders import materialize
@@ -21,7 +21,7 @@ _TOLERANCE = 0.001
 
 
 def _judge_archive(pages: DataFrame, as_of: datetime) -> DataFrame:
-    pages = spread(pages.select("stock_id", "html"), "stock_id")
+    pages = share_out_if_small(pages.select("stock_id", "html"), "stock_id")
     return materialize(statements.judge_html(pages, "html", as_of.year))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from fundamill.functions.statements import ACCEPTED
 from fundamill.operators import responses, statements
 from fundamill.operators.responses import FETCH_ORDER
-from fundamill.operators.skew import salted_join, spread
+from fundamill.operators.skew import salted_join, share_out
 from fundamill.settings import AS_OF
 from fundamill.sources.folders import materialize
 from fundamill.sources.store import Store
@@ -38,11 +38,16 @@ def stream_last_good_pages(
     return pages.read().withColumn("body_sha256", F.sha2("body", 256)).drop("body")
 
 
+def rejected_pages(store: Store) -> UpsertTable:
+    """The streamed pages that failed the quality gate, with the reason."""
+    schema = "response_id BIGINT, url STRING, reason STRING"
+    return UpsertTable(store, "rejected_pages", schema, lambda rows: rows.distinct())
+
+
 def stream_fundamentals(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """Keep `streamed_facts` current for both variants of every security, without waiting for it
-    to fall due.
+    """Keep `streamed_facts` current for both variants of every security, due or not.
 
     Each fact comes from the newest accepted page that has it. Pages that fail the quality gate
     erase nothing and go to `rejected_pages`.
@@ -55,14 +60,14 @@ def stream_fundamentals(
         "response_id BIGINT, fetched_at TIMESTAMP_NTZ",
         partial(responses.newest, keys=["stock_id", "variant", "year", "metric"]),
     )
-    rejects = UpsertTable(
-        store, "rejected_pages", "response_id BIGINT, url STRING, reason STRING", lambda rows: rows.distinct()
-    )
+    rejects = rejected_pages(store)
 
     def load(pages: DataFrame, batch_id: int) -> None:
-        judged = materialize(statements.judge_html(spread(pages, "response_id"), "body", as_of.year))
+        pages = share_out(pages, "response_id").distinct()
+        judged = materialize(statements.judge_html(pages, "body", as_of.year))
         securities = store.read("stock_base").select("stock_id", "symbol")
         owned = salted_join(judged, securities, ["symbol"], ["response_id"])
+        owned = share_out(owned, "response_id")
         supplied = statements.yearly_facts(owned, ["stock_id", "variant", *FETCH_ORDER])
         facts.upsert(facts.merge(supplied), batch_id)
         verdicts = judged.withColumn("reason", F.col("page.verdict"))

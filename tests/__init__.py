@@ -1 +1,5 @@
 """Tests. They need the environment variable TEST_DATA_DIR: the folder of the sample tables."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.helpers")

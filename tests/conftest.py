@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from fundamill.session import build_session
-from tests.helpers import Inputs, settings
+from tests.helpers import Inputs, as_on_large_data
 
 
 @pytest.fixture(scope="session")
@@ -38,10 +38,5 @@ def inputs(spark, tmp_path) -> Inputs:
 
 @pytest.fixture
 def many_partitions(spark):
-    """Keep small data in many partitions and broadcast nothing unasked, as on large data."""
-    large = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    with settings(spark, large):
+    with as_on_large_data(spark):
         yield

@@ -1,13 +1,21 @@
 """Building input tables and comparing results."""
 
 import math
+from collections import Counter
+from collections.abc import Callable, Iterable
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from itertools import groupby
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -28,6 +36,42 @@ def settings(spark: SparkSession, values: dict[str, str]):
             spark.conf.set(key, value)
 
 
+def as_on_large_data(spark: SparkSession):
+    """Keep small data in many partitions, and broadcast nothing unasked."""
+    return settings(
+        spark,
+        {
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+        },
+    )
+
+
+def side_by_side(request: pytest.FixtureRequest, run: Callable[[str], object]) -> dict[str, Future]:
+    """For a fixture: `run` for the `name` of each selected test that uses it, a few at a time.
+
+    On small tables a job mostly waits for the scheduler, so this is several times faster.
+    """
+    users = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    with ThreadPoolExecutor(6) as pool:
+        names = dict.fromkeys(item.callspec.params["name"] for item in users)
+        return {name: pool.submit(run, name) for name in names}
+
+
+@contextmanager
+def stop_at_write(table: str):
+    """Expects a job to be run inside, and stops it just before it writes a table."""
+    write = Store.write
+
+    def write_or_stop(store: Store, name: str, *arguments, **options):
+        if name == table:
+            raise InterruptedError
+        return write(store, name, *arguments, **options)
+
+    with patch.object(Store, "write", write_or_stop), pytest.raises(InterruptedError):
+        yield
+
+
 def arrow_table(rows: list, schema: str) -> pa.Table:
     """Rows are dicts or tuples; columns that they leave out are null."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
@@ -127,3 +171,39 @@ class Inputs:
     def written_lines(self, name: str) -> list[str]:
         files = Path(self.store.written_path(name)).glob("part-*")
         return sorted(line for file in files for line in file.read_text().splitlines())
+
+
+def largest_partition_share(table: DataFrame) -> float:
+    """The share of the rows that the busiest task produces."""
+    partitions = Counter(row[0] for row in table.select(F.spark_partition_id(), "*").collect())
+    return max(partitions.values()) / partitions.total()
+
+
+def exact_page_rank(nodes: Iterable, edges: Iterable[tuple]) -> dict:
+    """PageRank by solving its linear system."""
+    index = {node: number for number, node in enumerate(nodes)}
+    size = len(index)
+    flow = np.zeros((size, size))
+    for source, target in edges:
+        flow[index[target], index[source]] = 1
+    flow[:, flow.sum(axis=0) == 0] = 1
+    system = np.eye(size) - 0.85 * flow / flow.sum(axis=0)
+    return dict(zip(index, np.linalg.solve(system, np.full(size, 0.15 / size))))
+
+
+def neighbour_recall(found: DataFrame, points: dict[int, np.ndarray], count: int = 5) -> float:
+    """Checks rows of (key, rank, neighbour, distance); gives the share of truly nearest ones."""
+    count = min(count, len(points) - 1)
+    everywhere = np.array(list(points.values()))
+    by_point = {key: list(rows) for key, rows in groupby(rows_of(found), key=lambda row: row[0])}
+    assert by_point.keys() == points.keys()
+    hits = 0
+    for key, rows in by_point.items():
+        _, ranks, neighbours, distances = zip(*rows)
+        assert ranks == tuple(range(1, count + 1))
+        assert len(set(neighbours) - {key}) == count
+        assert sorted(zip(distances, neighbours)) == list(zip(distances, neighbours))
+        assert np.allclose(distances, [math.dist(points[key], points[one]) for one in neighbours])
+        limit = np.partition(np.linalg.norm(everywhere - points[key], axis=1), count)[count]
+        hits += sum(distance <= limit + 1e-9 for distance in distances)
+    return hits / (count * len(points))
