@@ -14,10 +14,12 @@ from fundamill.sources.folders import write_folder
 _OPTIONS = {
     "data_dir": {"help": "folder of the input tables"},
     "output_dir": {"help": "folder of the written tables; name it again to carry on from them"},
-    "as_of": {"help": "the job's clock, in ISO form (default: now)", "type": datetime.fromisoformat},
+    "as_of": {"help": "the job's clock as ISO text; default now", "type": datetime.fromisoformat},
     "source": {"help": "name of the listing source to work on"},
     "protocol": {"help": "protocol of the endpoints to work on"},
     "files": {"help": "file, folder or pattern of the downloaded files"},
+    "table": {"help": "name of an input table"},
+    "origin": {"help": "name of the table or view in the database"},
 }
 
 

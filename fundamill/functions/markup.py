@@ -12,7 +12,7 @@ from typing import NamedTuple
 from fundamill.functions.text import WHITE_SPACE
 
 # Elements that HTML gives no end tag.
-_VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "wbr"}
+_VOID = set("area base br col embed hr img input link meta source track wbr".split())
 
 _TAG = re.compile(r"<[A-Za-z/!?][^>]*>")
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")

@@ -2,6 +2,7 @@
 
 import sys
 from collections.abc import Callable
+from itertools import batched
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -48,7 +49,9 @@ def _per_page(html: Column, read: Callable[[str], object], result_type: str) ->
     arrow_type = to_arrow_type(spark_type)
 
     def read_pages(pages: pa.Array) -> pa.Array:
-        return pa.array([read(markup.plain(page)) for page in pages.to_pylist()], arrow_type)
+        # Packing a few pages at a time keeps millions of cell texts from piling up in Python.
+        results = (read(markup.plain(page.as_py())) for page in pages)
+        return pa.concat_arrays([pa.array(some, arrow_type) for some in batched(results, 64)])
 
     return F.arrow_udf(read_pages, spark_type)(html)
 

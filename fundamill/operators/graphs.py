@@ -1,5 +1,7 @@
 """Graph algorithms as repeated joins. Every pass is written out, so lineage stays short."""
 
+from functools import reduce
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +12,7 @@ from fundamill.sources.folders import materialize
 _STEPS_PER_PASS = 12
 
 
-def both_ways(edges: DataFrame) -> DataFrame:
+def _both_ways(edges: DataFrame) -> DataFrame:
     """Each edge (src, dst) and its reverse."""
     reverse = F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"))
     return edges.select(F.inline(F.array(F.struct("src", "dst"), reverse)))
@@ -20,7 +22,7 @@ def _contract(edges: DataFrame) -> DataFrame:
     """A large-star and a small-star step, on edges that point from the higher node to the lower."""
     src, dst, least = F.col("src"), F.col("dst"), F.col("least")
     lowest = F.min(F.least(src, dst))
-    large = with_group_totals(both_ways(edges), ["src"], ["dst"], least=lowest).where(dst > src)
+    large = with_group_totals(_both_ways(edges), ["src"], ["dst"], least=lowest).where(dst > src)
     large = large.select(dst.alias("src"), least.alias("dst")).distinct()
     small = with_group_totals(large, ["src"], ["dst"], least=lowest)
     moved = F.when(dst == least, src).otherwise(dst)
@@ -30,7 +32,7 @@ def _contract(edges: DataFrame) -> DataFrame:
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node with a lower neighbour has no other neighbour."""
     has_lower = F.bool_or(F.col("dst") < F.col("src"))
-    nodes = both_ways(edges).groupBy("src").agg((has_lower & (F.count("*") > 1)).alias("inner"))
+    nodes = _both_ways(edges).groupBy("src").agg((has_lower & (F.count("*") > 1)).alias("inner"))
     return nodes.where(F.col("inner")).isEmpty()
 
 
@@ -52,19 +54,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def nearest_seeds(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     """Spread the `seed` values of some nodes to every `node` that can be reached from them.
 
-    Each gets the fewest `hops` and the least `seed` among those that near. This is a breadth-first
-    search from all seeds at once, one pass per hop, with no limit on the length.
+    Edges count in both directions. Each node gets the fewest `hops` and the least `seed` among
+    those that near. This is a breadth-first search from all seeds at once, one pass per hop, with
+    no limit on the length.
     """
-    edges = materialize(edges.join(seeds.select(F.col("node").alias("dst")), "dst", "left_anti"))
-    reached = frontier = seeds.select("node", "seed", F.lit(0).alias("hops"))
-    while not frontier.isEmpty():
-        steps = salted_join(edges, frontier.withColumnRenamed("node", "src"), ["src"], ["dst"])
+    # Edges into a seed lead nowhere new, and most edges do.
+    into = seeds.select(F.col("node").alias("dst"), F.lit(True).alias("into_seed"))
+    marked = salted_join(_both_ways(edges), into, ["dst"], ["src"], "left")
+    edges = materialize(marked.where(F.col("into_seed").isNull()).select("src", "dst"))
+    rings = [seeds.select("node", "seed", F.lit(0).alias("hops"))]
+    while not rings[-1].isEmpty():
+        steps = salted_join(edges, rings[-1].withColumnRenamed("node", "src"), ["src"], ["dst"])
         arrivals = steps.groupBy(F.col("dst").alias("node")).agg(
             F.min("seed").alias("seed"), (F.min("hops") + 1).alias("hops")
         )
-        frontier = materialize(arrivals.join(reached, "node", "left_anti"))
-        reached = reached.unionByName(frontier)
-    return reached
+        # A ring's neighbours lie in the ring before it, in itself, or in the next.
+        visited = reduce(DataFrame.union, rings[-2:])
+        rings.append(materialize(arrivals.join(visited, "node", "left_anti")))
+    return reduce(DataFrame.union, rings)
 
 
 def _walk(flows: DataFrame, scores: DataFrame) -> DataFrame:

@@ -68,7 +68,8 @@ def parse_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     Gives the line's columns, the four required ones, and the `reason` why it is no record, if any.
     A large file is read by many tasks.
     """
-    joined = salted_join(lines.where(F.col("line_no") > 1), headers, ["file_id"], ["line_no"], "left")
+    data_lines = lines.where(F.col("line_no") > 1)
+    joined = salted_join(data_lines, headers, ["file_id"], ["line_no"], "left")
     line = csv_lines.bare_line(F.col("line"))
     value = {
         name: csv_lines.field_value(F.get("fields", F.col("places")[name]))
@@ -114,7 +115,7 @@ def file_verdicts(lines: DataFrame, sources: DataFrame) -> DataFrame:
     files = lines.groupBy("file_id", "index_id").agg(F.count_distinct(data_line).alias("n_lines"))
     is_csv = F.col("is_csv").isNotNull()
     missing = F.when(is_csv, _missing_columns())
-    verdict = F.when(~is_csv, "not_csv").when(missing.isNotNull(), "missing_columns").otherwise("ok")
+    verdict = F.when(~is_csv, "not_csv").when(missing.isNull(), "ok").otherwise("missing_columns")
     return (
         files.join(csv_source_ids(sources).withColumn("is_csv", F.lit(True)), "index_id", "left")
         .join(file_headers(lines), "file_id", "left")

@@ -76,4 +76,5 @@ def nearest_neighbours(
         .repartition(key)
         .distinct()
     )
-    return top_per_key(candidates, [key], ["distance", "neighbour"], count, "rank")
+    ranked = top_per_key(candidates, [key], ["distance", "neighbour"], count, "rank")
+    return ranked.select(key, "rank", "neighbour", "distance")

@@ -8,7 +8,6 @@ another block, so the carry table has at most two rows per block and is safe to
 Within a group, the `order` columns must tell all rows apart. Null is a group like any other.
 """
 
-import json
 from collections.abc import Sequence
 from itertools import accumulate
 
@@ -59,14 +58,14 @@ def running_total(
 
 
 def number_rows(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add `position`, counting all rows from 1 without gaps."""
+    """Add `position`, counting all rows from 1 without gaps. Only block sizes are collected."""
     ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     # The low 33 bits of this id count the rows of a partition.
     offset = F.monotonically_increasing_id() % 2**33
     blocks = materialize(ranged.withColumns({_BLOCK: F.spark_partition_id(), "_offset": offset}))
     sizes = dict(blocks.groupBy(_BLOCK).count().collect())
     starts = accumulate((sizes.get(block, 0) for block in range(max(sizes, default=0))), initial=1)
-    start = F.from_json(F.lit(json.dumps(list(starts))), "array<bigint>")[F.col(_BLOCK)]
+    start = F.expr(f"array({', '.join(map(str, starts))})")[F.col(_BLOCK)]
     return blocks.select(*rows.columns, (start + F.col("_offset")).alias("position"))
 
 

@@ -1,12 +1,13 @@
 """The fetch log: one row for everything that was requested from the company site."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundamill.functions import urls
 from fundamill.operators.keyed import last_per_key
+from fundamill.operators.skew import salted_join
 
 # Responses are ordered by when they were fetched, not by when they landed; the id breaks ties.
 FETCH_ORDER = ("fetched_at", "response_id")
@@ -32,6 +33,27 @@ def company_pages(responses: DataFrame) -> DataFrame:
     return company_responses(responses).where(is_ok())
 
 
+def _digest() -> Column:
+    return F.unhex(F.sha2(F.coalesce("body", F.lit("")), 256)).alias("digest")
+
+
+def digests(responses: DataFrame) -> DataFrame:
+    """Each response once, with a `digest` in place of its body. No body counts as an empty one."""
+    return responses.select("url", *FETCH_ORDER, _digest()).distinct()
+
+
+def with_body_results(
+    fetches: DataFrame, responses: DataFrame, read: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Add to rows from `digests` the columns that `read` makes out of their `body`.
+
+    Most refetches bring the same page again, so each different body is read only once.
+    """
+    bodies = responses.select(_digest(), "body").dropDuplicates(["digest"])
+    results = read(bodies).drop("body")
+    return salted_join(fetches, results.hint("merge"), ["digest"], ["response_id"])
+
+
 def with_address(responses: DataFrame) -> DataFrame:
     """The responses whose URL names a company, with its `symbol` and the page's `variant`."""
     address = urls.page_address(F.col("url"))

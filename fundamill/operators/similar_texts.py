@@ -49,7 +49,8 @@ def _piece_signatures(texts: DataFrame) -> DataFrame:
         F.substr(text, border(first + 1) + first_growth + 1, border(second) - border(first + 1)),
         F.right(text, length - border(second + 1)),
     )
-    ways = _with_each(texts.withColumn("length", F.length(text)), _GROWTHS, "first_growth, second_growth")
+    measured = texts.withColumn("length", F.length(text))
+    ways = _with_each(measured, _GROWTHS, "first_growth, second_growth")
     is_own = (first_growth == 0) & (second_growth == 0)
     return _with_each(ways, combinations(range(_PIECES), 2), "first, second").select(
         signature.alias("signature"), text, is_own.alias("is_own")
@@ -74,11 +75,12 @@ def _deletion_signatures(texts: DataFrame) -> DataFrame:
 
 def _verified_pairs(shorter: DataFrame, longer: DataFrame) -> DataFrame:
     one, other = F.col("text_a"), F.col("text_b")
+    growth = F.length(other) - F.length(one)
     return (
         shorter.select("signature", F.col("text").alias("text_a"))
         .hint("merge")
         .join(longer.select("signature", F.col("text").alias("text_b")), "signature")
-        .where(F.when(F.length(one) == F.length(other), one < other).otherwise(F.length(one) < F.length(other)))
+        .where((growth > 0) | ((growth == 0) & (one < other)))
         .select(one, other, F.levenshtein(one, other, MAX_EDITS).alias("distance"))
         .where(F.col("distance") > 0)
     )
@@ -90,11 +92,11 @@ def near_pairs(texts: DataFrame, crowd: int = 32) -> DataFrame:
     Each pair appears once, and its distance counts inserted, deleted and replaced code points.
     `crowd` only decides which kind of signature finds a pair, never whether it is found.
     """
-    pieces = _piece_signatures(share_out(texts.toDF("text"), "text"))
+    pieces = _piece_signatures(share_out(texts.toDF("text")))
     sizes = pieces.groupBy("signature").count()
     crowded = materialize(sizes.where(F.col("count") > crowd).select("signature"))
     sparse = pieces.join(crowded, "signature", "left_anti")
     in_crowds = pieces.join(crowded, "signature", "left_semi").select("text").distinct()
-    deletions = _deletion_signatures(share_out(in_crowds, "text"))
+    deletions = _deletion_signatures(share_out(in_crowds))
     found = _verified_pairs(sparse.where("is_own"), sparse)
     return found.unionByName(_verified_pairs(deletions, deletions)).distinct()

@@ -55,15 +55,15 @@ def with_group_totals(
     return _join_on_salt(salted, groups.withColumn(_SALT, F.explode(_SALT)), keys, "inner")
 
 
-def share_out(rows: DataFrame, key: str) -> DataFrame:
-    """Hash rows over all shuffle partitions, before a step that multiplies or parses each of them.
+def share_out(rows: DataFrame) -> DataFrame:
+    """Deal rows out over all shuffle partitions, before a step that multiplies or parses each.
 
     Left alone, Spark would size the tasks by the few bytes that go into that step.
     """
-    return rows.repartition(_shuffle_partitions(rows), key)
+    return rows.repartition(_shuffle_partitions(rows))
 
 
-def share_out_if_small(scanned: DataFrame, key: str) -> DataFrame:
+def share_out_if_small(scanned: DataFrame) -> DataFrame:
     """`share_out` for a scan that has too few splits to keep all cores busy; a large one stays."""
     cores = scanned.sparkSession.sparkContext.defaultParallelism
-    return scanned if scanned.rdd.getNumPartitions() > 2 * cores else share_out(scanned, key)
+    return scanned if scanned.rdd.getNumPartitions() > 2 * cores else share_out(scanned)

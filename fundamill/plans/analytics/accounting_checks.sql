@@ -5,11 +5,13 @@ WITH filled AS (
         sales - expenses - operating_profit AS operating,
         total_assets - total_liabilities AS balance,
         fixed_assets + other_assets - total_assets AS assets,
-        equity_capital + reserves + borrowings + other_liabilities - total_liabilities AS liabilities,
+        equity_capital + reserves + borrowings + other_liabilities - total_liabilities
+            AS liabilities,
         operating_cash_flow + investing_cash_flow + financing_cash_flow - net_cash_flow AS cash,
         promoters + institutions + retail - 100 AS holdings
     FROM filled
 )
 SELECT stock_id, year, rule, round(exact, 2) AS difference
-FROM differences UNPIVOT (exact FOR rule IN (operating, balance, assets, liabilities, cash, holdings))
+FROM differences
+    UNPIVOT (exact FOR rule IN (operating, balance, assets, liabilities, cash, holdings))
 WHERE abs(difference) > 2

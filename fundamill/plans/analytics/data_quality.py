@@ -1,13 +1,13 @@
-"""How far the stored figures can be trusted. A stored 0 may be a zero, a blank or a lacking year."""
+"""How far the stored figures can be trusted. A stored 0 may be a zero or a missing figure."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundamill.functions.columns import nonzero
+from fundamill.functions.columns import nonzero, positive
 from fundamill.operators.facts import FACT_KEY, YEAR_KEY
 from fundamill.operators.ordered import exact_median
 from fundamill.operators.skew import salted_join
-from fundamill.plans.analytics.companies import by_year
+from fundamill.plans.analytics.companies import by_year, years_later
 from fundamill.plans.analytics.sectors import classified_financials
 from fundamill.plans.tables import financials
 from fundamill.sources.folders import materialize
@@ -38,6 +38,9 @@ OUTLIER_METRICS = ["opm", "roce", "debtor_days"]
 MIN_VALUES = 5
 MAX_DEVIATIONS = 5
 
+# Amounts within this factor of each other are taken to be in the same unit.
+SIMILAR_SIZE = 2
+
 
 def metric_coverage(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Profile each metric per year: how often it is absent, zero or filled, and its range."""
@@ -107,11 +110,37 @@ def metric_outliers(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
     medians = exact_median(values, group, "value").where(F.col("n_values") >= MIN_VALUES)
     offset, mad = F.col("value") - F.col("median"), F.col("mad")
-    centred = salted_join(values, medians, group, ["stock_id"]).withColumn("distance", F.abs(offset))
-    centred = materialize(centred)
+    centred = salted_join(values, medians, group, ["stock_id"])
+    centred = materialize(centred.withColumn("distance", F.abs(offset)))
     mads = exact_median(centred, group, "distance").select(*group, F.col("median").alias("mad"))
     return (
         salted_join(centred, mads.where(mad > 0), group, ["stock_id"])
         .where(F.col("distance") > MAX_DEVIATIONS * mad)
         .select(*FACT_KEY, "sector", "value", "median", "mad", (offset / mad).alias("score"))
     )
+
+
+def unit_slips(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Find sales that are off by a power of ten, as when a page changed its unit, and correct them.
+
+    Sales are expected to be expenses plus operating profit. Without those, they are expected to lie
+    between the neighbouring years' sales, provided that these two agree.
+    """
+
+    def agree(one: Column, other: Column) -> Column:
+        return (one / other).between(1 / SIMILAR_SIZE, SIMILAR_SIZE)
+
+    sales, factor = F.col("sales"), F.col("factor")
+    earlier, later = years_later(sales, -1), years_later(sales, 1)
+    expected = F.coalesce(
+        positive(positive(F.col("expenses")) + F.col("operating_profit")),
+        F.when(agree(earlier, later), F.sqrt(earlier * later)),
+    )
+    return (
+        financials(Store(spark, data_dir, output_dir))
+        .where(sales > 0)
+        .select(*YEAR_KEY, sales, expected.alias("expected_sales"))
+        .withColumn("factor", F.pow(10, F.round(F.log10(sales / F.col("expected_sales")))))
+        .withColumn("corrected_sales", sales / factor)
+        .where((factor != 1) & agree(F.col("corrected_sales"), F.col("expected_sales")))
+    )

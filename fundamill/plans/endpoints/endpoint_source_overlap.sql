@@ -1,6 +1,7 @@
 WITH hosts AS (
     SELECT *, count(*) OVER (PARTITION BY source_id) AS n_hosts
-    FROM (SELECT DISTINCT source_id, split_part(endpoint, ':', 1) AS host FROM ({{ extract_endpoints }}))
+    FROM (SELECT DISTINCT source_id, split_part(endpoint, ':', 1) AS host
+        FROM ({{ extract_endpoints }}))
 )
 SELECT a.source_id AS source_id_a, b.source_id AS source_id_b, a.n_hosts AS n_hosts_a,
     b.n_hosts AS n_hosts_b, count(*) AS n_shared,

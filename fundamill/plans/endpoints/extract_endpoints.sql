@@ -8,7 +8,8 @@ WITH downloads AS (
         FOR cells IN [
             regexp_extract_all(line, '(?s)<td[^>]*>(.*?)</td>', 1)
             FOR line IN string_split(regexp_extract(
-                body, '(?s)<table class="table table-striped table-bordered">.*?(</table>|$)'), '<tr>')
+                body, '(?s)<table class="table table-striped table-bordered">.*?(</table>|$)'),
+                    '<tr>')
         ] IF len(cells) >= 2
     ] AS lines
     FROM downloads

@@ -80,9 +80,10 @@ def refresh_working_endpoints(
     store = Store(spark, data_dir, output_dir)
     order = endpoints.MENTION_ORDER
     candidates = materialize(first_per_key(all_mentions(store, protocol), ["endpoint"], order))
-    listed = store.write_lines("candidate_endpoints", candidates.select("endpoint")).toDF("endpoint")
+    listed = store.write_lines("candidate_endpoints", candidates.select("endpoint"))
     working = materialize(
-        listed.where(addresses.is_endpoint(F.col("endpoint")))
+        listed.where(addresses.is_endpoint(F.col("line")))
+        .toDF("endpoint")
         .join(endpoints.working_endpoints(store.read("endpoint_probes"), protocol), "endpoint")
         .join(candidates, "endpoint")
     )

@@ -1,26 +1,26 @@
 """Every page that was ever fetched, followed through time."""
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundamill.functions import urls
-from fundamill.functions.clock import time_slot
 from fundamill.operators import statements
 from fundamill.operators.ordered import with_previous
-from fundamill.operators.responses import FETCH_ORDER, company_pages
-from fundamill.operators.skew import share_out_if_small
+from fundamill.operators.responses import FETCH_ORDER, company_pages, digests, with_body_results
 from fundamill.settings import AS_OF
 from fundamill.sources.store import Store
 
-_REFETCH_SLOT = timedelta(minutes=10)
+
+def _with_judged_page(fetches: DataFrame, pages: DataFrame, as_of: datetime) -> DataFrame:
+    return with_body_results(
+        fetches, pages, lambda bodies: statements.judge_html(bodies, "body", as_of.year)
+    )
 
 
-def _only_changes(rows: DataFrame, in_order: Window, value: str) -> DataFrame:
-    """The rows whose `value` is not that of the row before them."""
-    repeats = F.col(value).eqNullSafe(F.lag(value).over(in_order))
-    return rows.withColumn("_repeats", repeats).where(~F.col("_repeats")).drop("_repeats")
+def _with_previous_digest(pages: DataFrame) -> DataFrame:
+    return with_previous(digests(pages), ["url"], FETCH_ORDER, "digest")
 
 
 def fact_history(
@@ -31,15 +31,15 @@ def fact_history(
     A version lasts until an accepted page shows another value; a page without the figure ends none.
     """
     store = Store(spark, data_dir, output_dir)
-    # Unchanged refetches are dropped slot by slot, before parsing. So however often a URL is
-    # fetched, a figure's window holds one row per slot plus one per real change of the page.
-    slot = time_slot(F.col("fetched_at"), _REFETCH_SLOT)
-    in_slot = Window.partitionBy("url", slot).orderBy(*FETCH_ORDER)
-    pages = _only_changes(company_pages(store.read("responses")).distinct(), in_slot, "body")
-    judged = statements.judge_html(pages, "body", as_of.year)
+    pages = company_pages(store.read("responses"))
+    changed = _with_previous_digest(pages).where(~F.col("digest").eqNullSafe(F.col("previous")))
+    judged = _with_judged_page(changed, pages, as_of)
     seen = statements.yearly_facts(judged, ["url", *FETCH_ORDER]).where("is_reported")
+    # However often a URL is fetched, this window has one row per real change of its page.
     in_time = Window.partitionBy("url", "year", "metric").orderBy(*FETCH_ORDER)
-    history = _only_changes(seen, in_time, "value").select(
+    repeats = F.col("value").eqNullSafe(F.lag("value").over(in_time))
+    starts = seen.withColumn("repeats", repeats).where(~F.col("repeats"))
+    history = starts.select(
         "url",
         "year",
         "metric",
@@ -59,12 +59,9 @@ def page_change_history(
     Pages are compared by digest, so no body is shuffled.
     """
     pages = company_pages(Store(spark, data_dir, output_dir).read("responses"))
-    fetches = pages.dropna(subset=["body"]).select(
-        "url", *FETCH_ORDER, F.sha2("body", 256).alias("digest")
-    )
     changed = F.col("digest") != F.col("previous")
     return (
-        with_previous(fetches.distinct(), ["url"], FETCH_ORDER, "digest")
+        _with_previous_digest(pages.dropna(subset=["body"]))
         .groupBy("url")
         .agg(
             F.count("*").alias("n_fetches"),
@@ -80,18 +77,11 @@ def extraction_failure_trend(
 ) -> DataFrame:
     """Track the quality gate's verdicts on all fetched pages by day, so a site change shows."""
     pages = company_pages(Store(spark, data_dir, output_dir).read("responses"))
-    judged = statements.judge_html(share_out_if_small(pages, "response_id"), "body", as_of.year)
-    verdicts = judged.select(
-        F.col("fetched_at").cast("date").alias("fetch_date"),
-        urls.page_variant(F.col("url")).alias("variant"),
-        "page.verdict",
-        "url",
-        "response_id",
-    )
+    day = F.col("fetched_at").cast("date").alias("fetch_date")
     day_total = F.sum("n_pages").over(Window.partitionBy("fetch_date", "variant"))
     return (
-        verdicts.distinct()
-        .groupBy("fetch_date", "variant", "verdict")
+        _with_judged_page(digests(pages), pages, as_of)
+        .groupBy(day, urls.page_variant(F.col("url")).alias("variant"), "page.verdict")
         .agg(F.count("*").alias("n_pages"), F.count_distinct("url").alias("n_urls"))
         .withColumn("share", F.col("n_pages") / day_total)
     )

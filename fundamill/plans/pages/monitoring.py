@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from fundamill.functions.columns import computed_once
 from fundamill.functions.pages import SECTION_TABS, SECTIONS, STATEMENT_TABLE
 from fundamill.operators import responses
-from fundamill.operators.skew import share_out_if_small
 from fundamill.settings import AS_OF
 from fundamill.sources.folders import materialize
 from fundamill.sources.store import Store
@@ -65,7 +64,8 @@ def landmarks(html: Column) -> Column:
         name = F.lower(F.regexp_extract(tag, r"\w+", 0))
 
         def named(attribute: str, sign: str) -> Column:
-            value = F.regexp_extract(tag, rf"""(?i)\s{attribute}\s*=\s*("[^"]*|'[^']*|[^\s>]*)""", 1)
+            pattern = rf"""(?i)\s{attribute}\s*=\s*("[^"]*|'[^']*|[^\s>]*)"""
+            value = F.regexp_extract(tag, pattern, 1)
             words = F.regexp_extract_all(value, F.lit(r"""[^\s"']+"""), 0)
             return F.transform(words, lambda word: F.concat(name, F.lit(sign), word))
 
@@ -87,10 +87,11 @@ def page_layout_drift(
     """
     pages = responses.company_pages(Store(spark, data_dir, output_dir).read("responses"))
     layout = F.col("layout")
+    of_body = computed_once(landmarks(F.col("body")))
     layouts = materialize(
-        share_out_if_small(pages, "response_id")
-        .select("response_id", "url", "fetched_at", computed_once(landmarks(F.col("body"))).alias("layout"))
-        .distinct()
+        responses.with_body_results(
+            responses.digests(pages), pages, lambda bodies: bodies.withColumn("layout", of_body)
+        )
         .groupBy(layout)
         .agg(
             F.count("*").alias("n_pages"),

@@ -14,8 +14,10 @@ WITH located AS (
         CASE WHEN in_section IS NULL THEN 'missing_section' WHEN in_tab IS NULL THEN 'missing_tab'
             WHEN head = '' OR body = '' THEN 'missing_table' END AS error
     FROM (
-        SELECT page_key, regexp_replace(html, '(?is)<!--.*?-->|<script.*?</script>', '', 'g') AS shown,
-            unnest(['profit-loss', 'balance-sheet', 'cash-flow', 'ratios', 'shareholding']) AS section
+        SELECT page_key, regexp_replace(html, '(?is)<!--.*?-->|<script.*?</script>', '', 'g')
+            AS shown,
+            unnest(['profit-loss', 'balance-sheet', 'cash-flow', 'ratios', 'shareholding'])
+                AS section
         FROM pages)
 ), split AS (
     SELECT *, CASE WHEN error IS NULL THEN [

@@ -49,9 +49,8 @@ def sector_from_peers(
     store = Store(spark, data_dir, output_dir)
     sector = F.min(non_empty(strip(F.col("sector")))).alias("sector")
     symbols = store.read("stock_base").groupBy("symbol").agg(sector)
-    classified = symbols.dropna()
-    edges = graphs.both_ways(peer_edges(symbols.select("symbol"), store.read("responses")))
-    seeds = classified.select(F.col("symbol").alias("node"), F.struct("symbol", "sector").alias("seed"))
+    edges = peer_edges(symbols.select("symbol"), store.read("responses"))
+    seeds = symbols.dropna().select("symbol", F.struct("symbol", "sector")).toDF("node", "seed")
     nearest = graphs.nearest_seeds(edges, seeds).withColumnRenamed("node", "symbol")
     return (
         symbols.where(F.col("sector").isNull())

@@ -35,10 +35,10 @@ def financial_profiles(figures: DataFrame, year: int) -> DataFrame:
     summaries = [F.struct(F.avg(x), F.stddev_pop(x), F.min(x) < F.max(x)) for x in FEATURES]
 
     def standardised(name: str, mean: float, deviation: float, varies: bool) -> Column:
-        return ((F.col(name) - mean) / deviation if varies and deviation else F.lit(0.0)).alias(name)
+        return (F.col(name) - mean) / deviation if varies and deviation else F.lit(0.0)
 
     scales = zip(FEATURES, raw.agg(*summaries).first())
-    return raw.select("stock_id", *[standardised(name, *scale) for name, scale in scales])
+    return raw.withColumns({name: standardised(name, *scale) for name, scale in scales})
 
 
 def approx_financial_peers(
@@ -49,9 +49,8 @@ def approx_financial_peers(
     The choice is approximate and the distances are exact.
     """
     profiles = financial_profiles(financials(Store(spark, data_dir, output_dir)), as_of.year - 1)
-    return nearest_neighbours(profiles, "stock_id", FEATURES, N_PEERS).select(
-        "stock_id", F.col("rank").alias("peer_rank"), F.col("neighbour").alias("peer_id"), "distance"
-    )
+    peers = nearest_neighbours(profiles, "stock_id", FEATURES, N_PEERS)
+    return peers.withColumnsRenamed({"rank": "peer_rank", "neighbour": "peer_id"})
 
 
 def cluster_companies(

@@ -21,7 +21,7 @@ _TOLERANCE = 0.001
 
 
 def _judge_archive(pages: DataFrame, as_of: datetime) -> DataFrame:
-    pages = share_out_if_small(pages.select("stock_id", "html"), "stock_id")
+    pages = share_out_if_small(pages.select("stock_id", "html"))
     return materialize(statements.judge_html(pages, "html", as_of.year))
 
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from fundamill.functions.statements import ACCEPTED, page_metrics, page_years
 from fundamill.functions.urls import STANDALONE
-from fundamill.operators import keyed, statements
+from fundamill.operators import statements
+from fundamill.operators.worklist import with_refreshed_pages
 from fundamill.plans.refresh.planning import find_due
 from fundamill.plans.securities.load import add_listed_securities, fill_profiles, mark_new
 from fundamill.plans.tables import of_source, record_rejects, stored_facts, upsert_facts
@@ -53,15 +54,13 @@ def store_facts(store: Store, as_of: datetime, source: str | None) -> DataFrame:
     return decisions
 
 
-def archive_pages(store: Store, decisions: DataFrame, as_of: datetime) -> DataFrame:
+def archive_pages(store: Store, decisions: DataFrame, as_of: datetime) -> None:
     """The second half: archive the accepted pages as received, which ends their being due.
 
     It comes last, so after a stop at any earlier point the same securities are simply done again.
     """
-    accepted = decisions.where(F.col("outcome") == ACCEPTED).select(
-        "stock_id", "html", F.lit(as_of.date()).alias("modifiedon")
-    )
-    return store.write("page_archive", keyed.upsert(store.read("page_archive"), accepted, ["stock_id"]))
+    accepted = decisions.where(F.col("outcome") == ACCEPTED)
+    store.write("page_archive", with_refreshed_pages(store.read("page_archive"), accepted, as_of))
 
 
 def _with_fact_counts(rows: DataFrame, store: Store) -> DataFrame:

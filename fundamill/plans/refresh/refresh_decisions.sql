@@ -9,7 +9,8 @@ results AS (
     FROM newest LEFT JOIN verdicts ON page_key = response_id
 ), decisions AS (
     SELECT stock_id, if(main.result = 'doubtful', 'standalone', 'consolidated') AS variant,
-        coalesce(if(variant = 'standalone', fallback.result, main.result), 'no_response') AS outcome,
+        coalesce(if(variant = 'standalone', fallback.result, main.result), 'no_response')
+            AS outcome,
         if(variant = 'standalone', fallback.response_id, main.response_id) AS page_key
     FROM ({{ due_securities }}) due
     LEFT JOIN results main ON main.url = due.url

@@ -26,7 +26,7 @@ def _with_sizes(securities: DataFrame, key: str) -> DataFrame:
 def isin_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check every security's code, and count the securities and sources that share a valid one."""
     securities = Store(spark, data_dir, output_dir).read("stock_base")
-    coded = securities.select("stock_id", "index_id", normal_isin(F.col("isin_number")).alias("isin"))
+    coded = securities.withColumn("isin", normal_isin(F.col("isin_number")))
     valid = F.col("state") == "valid"
     return (
         _with_sizes(coded, "isin")

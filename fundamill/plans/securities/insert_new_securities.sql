@@ -10,6 +10,7 @@ WITH absent AS (
 SELECT stock_id, index_id, symbol, name, date_of_listing, isin_number, false AS is_new
 FROM stock_base
 UNION ALL
-SELECT (SELECT coalesce(max(stock_id), 0) FROM used) + row_number() OVER (ORDER BY index_id, symbol),
+SELECT (SELECT coalesce(max(stock_id), 0)
+    FROM used) + row_number() OVER (ORDER BY index_id, symbol),
     index_id, symbol, name, date_of_listing, isin_number, true
 FROM absent

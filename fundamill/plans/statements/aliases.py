@@ -26,6 +26,7 @@ def _unfamiliar_cells(statement_tables: DataFrame) -> DataFrame:
     sections = computed_once(F.transform("tables", parse.parse_table))
     column = parse.column_of_year(F.col("periods"), F.col("year"))
     amount = F.get("amounts", column)
+    value = F.when(~parse.is_bad(amount), amount)
     return (
         statements.delivered_pages(statement_tables)
         .select("stock_id", sections.alias("sections"))
@@ -34,7 +35,7 @@ def _unfamiliar_cells(statement_tables: DataFrame) -> DataFrame:
         .select("stock_id", "on_page", "periods", F.inline("rows"))
         .where(~F.col("metric").isin(METRICS))
         .withColumn("year", F.explode_outer(F.array_distinct(F.array_compact("periods.year"))))
-        .select(*YEAR_KEY, "metric", "on_page", F.when(~parse.is_bad(amount), amount).alias("value"))
+        .select(*YEAR_KEY, "metric", "on_page", value.alias("value"))
     )
 
 
@@ -85,4 +86,9 @@ def suggest_metric_aliases(
     )
     best = last_per_key(scored, ["metric"], ["score", "candidate"])
     suggestion = F.when(F.col("score") >= MIN_SCORE, F.col("candidate"))
-    return best.withColumn("suggested_metric", suggestion).withColumnRenamed("candidate", "closest_metric")
+    return best.select(
+        "metric",
+        suggestion.alias("suggested_metric"),
+        F.col("candidate").alias("closest_metric"),
+        *best.drop(*pair).columns,
+    )

@@ -1,4 +1,5 @@
-SELECT *, if(consolidated_verdict = 'doubtful', standalone_verdict, consolidated_verdict) AS outcome,
+SELECT *, if(consolidated_verdict = 'doubtful', standalone_verdict, consolidated_verdict)
+    AS outcome,
     CASE WHEN consolidated_verdict = 'accepted' THEN 'consolidated'
         WHEN outcome = 'accepted' THEN 'standalone' END AS chosen
 FROM (

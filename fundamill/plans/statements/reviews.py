@@ -58,7 +58,8 @@ def fact_restatements(
     kind = F.when(~F.col("is_reported"), "wiped").when(is_material, "restated")
     change = ratio(new - old, F.abs(old)).alias("relative_change")
     return (
-        incoming.join(stored, FACT_KEY)
+        incoming.hint("merge")
+        .join(stored, FACT_KEY)
         .select(*FACT_KEY, kind.alias("kind"), old, new, change)
         .dropna(subset=["kind"])
     )
@@ -76,7 +77,10 @@ def consolidated_vs_standalone(
         .withColumn("page", computed_once(judge_page(F.col("tables"), as_of.year)))
     )
     group, parent = F.col(CONSOLIDATED), F.col(STANDALONE)
-    values = [F.max(F.when(F.col("variant") == name, F.col("value"))).alias(name) for name in VARIANTS]
+    values = [
+        F.max(F.when(F.col("variant") == variant, F.col("value"))).alias(variant)
+        for variant in VARIANTS
+    ]
     return (
         statements.yearly_facts(judged, ["stock_id", "variant"])
         .where(F.col("is_reported") & F.col("metric").isin(*_SIZE_METRICS))

@@ -10,7 +10,8 @@ written_periods AS (
         FROM tables)
     WHERE col_pos > 0
 ), periods AS (
-    SELECT *, year IS NOT NULL AND col_pos = max(col_pos) OVER (PARTITION BY page_key, section, year)
+    SELECT *, year IS NOT NULL AND col_pos = max(col_pos) OVER (PARTITION BY page_key, section,
+        year)
         AS is_used
     FROM (
         SELECT page_key, section, col_pos, kind,
@@ -51,7 +52,8 @@ written_periods AS (
             bool_or(kind = 'year' AND year IN (2023, 2024)) AS is_recent,
             max(col_pos) FILTER (kind IN ('year', 'ttm')) AS needed
         FROM periods GROUP BY ALL) USING (page_key, section)
-    LEFT JOIN (SELECT page_key, section, min(len(texts)) - 1 AS shortest FROM metric_rows GROUP BY ALL)
+    LEFT JOIN (SELECT page_key, section, min(len(texts)) - 1 AS shortest
+        FROM metric_rows GROUP BY ALL)
         USING (page_key, section)
     LEFT JOIN (SELECT page_key, section, bool_or(kind = 'bad') AS has_bad FROM cells GROUP BY ALL)
         USING (page_key, section)

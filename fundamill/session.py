@@ -10,7 +10,9 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording a Python call site for every expression triples the time to build a plan.
+    # One job generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording a Python call site for every expression slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The streams drop no late row, so their state outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": (

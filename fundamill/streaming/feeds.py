@@ -4,7 +4,6 @@ import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
 
 from fundamill.sources import folders
 from fundamill.sources.schemas import SCHEMAS
@@ -28,19 +27,28 @@ def _landing_folder(store: Store, table: str) -> tuple[str, str]:
     return store.written_path(landed), "parquet"
 
 
+def read_stream(store: Store, table: str) -> DataFrame:
+    """An input table as a stream of its files, with its declared schema."""
+    spark = store.spark
+    folder, file_format = _landing_folder(store, table)
+    most_files = MAX_FILES_PER_CORE * spark.sparkContext.defaultParallelism
+    files = min(folders.count_files(spark, folder) // MIN_BATCHES, most_files) or 1
+    return spark.readStream.load(
+        folder, file_format, SCHEMAS[table], maxFilesPerTrigger=files, mode="FAILFAST"
+    )
+
+
 def catch_up(
-    store: Store, job: str, table: str, process: Callable[[DataFrame], DataStreamWriter]
+    store: Store,
+    job: str,
+    stream: DataFrame,
+    write_batch: Callable[[DataFrame, int], None],
+    output_mode: str = "append",
 ) -> None:
-    """Stream through `process` all files of a table that this job hasn't seen yet, then stop.
+    """Run a stream over all the files that this job hasn't seen yet, and then stop it.
 
     Progress and state are kept in the output folder, so the next call carries on from there.
     """
-    spark = store.spark
-    folder, file_format = _landing_folder(store, table)
-    most_files = MAX_FILES_PER_CORE * spark.sparkContext.defaultParallelism
-    files_per_batch = min(folders.count_files(spark, folder) // MIN_BATCHES, most_files) or 1
-    rows = spark.readStream.load(
-        folder, file_format, SCHEMAS[table], maxFilesPerTrigger=files_per_batch
-    )
-    writer = process(rows).option("checkpointLocation", f"{store.output_dir}/progress/{job}")
-    writer.trigger(availableNow=True).start().awaitTermination()
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(write_batch)
+    progress = f"{store.output_dir}/progress/{job}"
+    writer.trigger(availableNow=True).start(checkpointLocation=progress).awaitTermination()

@@ -7,7 +7,7 @@ Spark's state store remembers every response id, and on a cluster it should be R
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundamill.functions import urls
@@ -16,7 +16,7 @@ from fundamill.functions.text import matches_whole
 from fundamill.operators import responses
 from fundamill.operators.keyed import last_per_key
 from fundamill.sources.store import Store
-from fundamill.streaming.feeds import catch_up
+from fundamill.streaming.feeds import catch_up, read_stream
 from fundamill.streaming.sinks import UpsertTable
 
 # The longest pause within a burst of retries, and between a page and its fallback.
@@ -48,26 +48,22 @@ def stream_fetch_health(
         f"hour_start TIMESTAMP_NTZ, kind STRING, {counts}, ok_share DOUBLE",
         partial(last_per_key, keys=["hour_start", "kind"], order=["n_responses"]),
     )
-
-    def process(log: DataFrame):
-        hour = slot_start(F.col("fetched_at"), timedelta(hours=1))
-        hourly = (
-            _each_once(log)
-            .groupBy(hour.alias("hour_start"), urls.request_kind(F.col("url")).alias("kind"))
-            .agg(
-                F.count("*").alias("n_responses"),
-                *[F.count_if(test).alias(name) for name, test in classes.items()],
-            )
-            .withColumn("n_other", F.col("n_responses") - sum(map(F.col, classes)))
-            .withColumn("ok_share", F.col("n_ok") / F.col("n_responses"))
+    hour = slot_start(F.col("fetched_at"), timedelta(hours=1))
+    hourly = (
+        _each_once(read_stream(store, "responses"))
+        .groupBy(hour.alias("hour_start"), urls.request_kind(F.col("url")).alias("kind"))
+        .agg(
+            F.count("*").alias("n_responses"),
+            *[F.count_if(test).alias(name) for name, test in classes.items()],
         )
-        return hourly.writeStream.outputMode("update").foreachBatch(health.upsert)
-
-    catch_up(store, health.name, "responses", process)
+        .withColumn("n_other", F.col("n_responses") - sum(map(F.col, classes)))
+        .withColumn("ok_share", F.col("n_ok") / F.col("n_responses"))
+    )
+    catch_up(store, health.name, hourly, health.upsert, output_mode="update")
     return health.read()
 
 
-def _combine(pieces) -> DataFrame:
+def _combine(pieces: GroupedData) -> DataFrame:
     """Fold grouped pieces of a session into one."""
     return pieces.agg(
         F.min("started_at").alias("started_at"),
@@ -87,7 +83,7 @@ def merge_sessions(pieces: DataFrame) -> DataFrame:
     in_time = Window.partitionBy("url").orderBy("started_at")
     reach = F.max("ended_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     starts = F.when(F.col("started_at") <= reach + F.lit(RETRY_GAP), 0).otherwise(1)
-    numbered = by_slot.withColumn("starts", starts).withColumn("session", F.sum("starts").over(in_time))
+    numbered = by_slot.withColumn("session", F.sum(starts).over(in_time))
     return _combine(numbered.groupBy("url", "session"))
 
 
@@ -107,22 +103,16 @@ def stream_retry_sessions(
         "succeeded BOOLEAN, n_attempts BIGINT, n_failures BIGINT",
         merge_sessions,
     )
-
-    def process(log: DataFrame):
-        attempts = _each_once(log).select(
-            "url",
-            F.col("fetched_at").alias("started_at"),
-            F.col("fetched_at").alias("ended_at"),
-            F.col("response_id").alias("last_id"),
-            responses.is_ok().alias("succeeded"),
-            F.lit(1).alias("n_attempts"),
-            (~responses.is_ok()).cast("int").alias("n_failures"),
-        )
-        return attempts.writeStream.foreachBatch(
-            lambda batch, batch_id: sessions.upsert(merge_sessions(batch), batch_id)
-        )
-
-    catch_up(store, sessions.name, "responses", process)
+    attempts = _each_once(read_stream(store, "responses")).select(
+        "url",
+        F.col("fetched_at").alias("started_at"),
+        F.col("fetched_at").alias("ended_at"),
+        F.col("response_id").alias("last_id"),
+        responses.is_ok().alias("succeeded"),
+        F.lit(1).alias("n_attempts"),
+        (~responses.is_ok()).cast("int").alias("n_failures"),
+    )
+    catch_up(store, sessions.name, attempts, sessions.merge_in)
     return sessions.read().select(
         "url", "started_at", "ended_at", "n_attempts", "n_failures", "succeeded"
     )
@@ -172,7 +162,5 @@ def stream_fallback_pairs(
         "delay_seconds DOUBLE",
         merge=lambda rows: rows,
     )
-    catch_up(
-        store, pairs.name, "responses", lambda log: fallback_pairs(log).writeStream.foreachBatch(pairs.upsert)
-    )
+    catch_up(store, pairs.name, fallback_pairs(read_stream(store, "responses")), pairs.upsert)
     return pairs.read()

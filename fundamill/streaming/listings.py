@@ -9,7 +9,7 @@ from fundamill.operators.listings import SECURITY_KEY
 from fundamill.sources.folders import materialize
 from fundamill.sources.schemas import SCHEMAS
 from fundamill.sources.store import Store
-from fundamill.streaming.feeds import catch_up
+from fundamill.streaming.feeds import catch_up, read_stream
 from fundamill.streaming.sinks import UpsertTable
 
 _VALUES = ("name", "date_of_listing", "isin_number")
@@ -55,20 +55,21 @@ def stream_new_securities(
     )
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        lines = batch.join(listings.csv_source_ids(store.read("index_base")), "index_id", "left_semi")
+        csv_sources = listings.csv_source_ids(store.read("index_base"))
+        lines = batch.join(csv_sources, "index_id", "left_semi")
         arrived = listings.file_headers(lines)
         headers.upsert(arrived, batch_id)
         waiting = quarantine.read(before=batch_id, keys=arrived.select("file_id"))
         waiting = waiting.select(*lines.columns, F.lit(True).alias("waited"))
         lines = lines.unionByName(waiting, allowMissingColumns=True)
         parsed = materialize(listings.parse_lines(lines, headers.read()))
-        judged_anew = parsed.where(F.col("reason").isNotNull() | F.col("waited"))
-        quarantine.upsert(judged_anew.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
+        # A line leaves the quarantine by being written to it again without a reason.
+        quarantine.upsert(parsed.where(F.col("reason").isNotNull() | F.col("waited")), batch_id)
         sightings = listings.records(parsed).withColumns(
             dict.fromkeys(("first_seen", "last_seen"), F.col("fetched_at"))
         )
         stored = store.read("stock_base")
         new.upsert(new.merge(sightings).join(stored, list(SECURITY_KEY), "left_anti"), batch_id)
 
-    catch_up(store, new.name, "listing_lines", lambda lines: lines.writeStream.foreachBatch(load))
+    catch_up(store, new.name, read_stream(store, "listing_lines"), load)
     return new.read().select(*SECURITY_KEY, *_VALUES, "first_seen", "last_seen")

@@ -13,7 +13,7 @@ from fundamill.operators.skew import salted_join, share_out
 from fundamill.settings import AS_OF
 from fundamill.sources.folders import materialize
 from fundamill.sources.store import Store
-from fundamill.streaming.feeds import catch_up
+from fundamill.streaming.feeds import catch_up, read_stream
 from fundamill.streaming.sinks import UpsertTable
 
 
@@ -27,14 +27,8 @@ def stream_last_good_pages(
     store = Store(spark, data_dir, output_dir)
     schema = "url STRING, response_id BIGINT, fetched_at TIMESTAMP_NTZ, body STRING"
     pages = UpsertTable(store, "last_good_pages", schema, responses.newest)
-
-    def process(log: DataFrame):
-        good = responses.company_pages(log).where(F.col("body") != "")
-        return good.writeStream.foreachBatch(
-            lambda batch, batch_id: pages.upsert(responses.newest(batch), batch_id)
-        )
-
-    catch_up(store, pages.name, "responses", process)
+    good = responses.company_pages(read_stream(store, "responses")).where(F.col("body") != "")
+    catch_up(store, pages.name, good, pages.merge_in)
     return pages.read().withColumn("body_sha256", F.sha2("body", 256)).drop("body")
 
 
@@ -63,18 +57,14 @@ def stream_fundamentals(
     rejects = rejected_pages(store)
 
     def load(pages: DataFrame, batch_id: int) -> None:
-        pages = share_out(pages, "response_id").distinct()
-        judged = materialize(statements.judge_html(pages, "body", as_of.year))
+        judged = materialize(statements.judge_html(pages.distinct(), "body", as_of.year))
         securities = store.read("stock_base").select("stock_id", "symbol")
-        owned = salted_join(judged, securities, ["symbol"], ["response_id"])
-        owned = share_out(owned, "response_id")
+        owned = share_out(salted_join(judged, securities, ["symbol"], ["response_id"]))
         supplied = statements.yearly_facts(owned, ["stock_id", "variant", *FETCH_ORDER])
-        facts.upsert(facts.merge(supplied), batch_id)
+        facts.merge_in(supplied, batch_id)
         verdicts = judged.withColumn("reason", F.col("page.verdict"))
         rejects.upsert(verdicts.where(F.col("reason") != ACCEPTED), batch_id)
 
-    def process(log: DataFrame):
-        return responses.with_address(responses.company_pages(log)).writeStream.foreachBatch(load)
-
-    catch_up(store, facts.name, "responses", process)
+    landed = responses.with_address(responses.company_pages(read_stream(store, "responses")))
+    catch_up(store, facts.name, landed, load)
     return facts.read().drop("fetched_at")

@@ -9,7 +9,7 @@ from fundamill.operators.endpoints import PROBE_ORDER
 from fundamill.operators.keyed import last_per_key
 from fundamill.operators.skew import with_group_totals
 from fundamill.sources.store import Store
-from fundamill.streaming.feeds import catch_up
+from fundamill.streaming.feeds import catch_up, read_stream
 from fundamill.streaming.sinks import UpsertTable
 
 _KEY = ["endpoint", "protocol"]
@@ -58,8 +58,7 @@ def stream_endpoint_status(
 
     def update(probes: DataFrame, batch_id: int) -> None:
         recent.upsert(probes, batch_id)
-        changed = _status(recent.read(keys=probes.select(*_KEY).distinct()))
-        status.upsert(changed.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
+        status.upsert(_status(recent.read(keys=probes.select(*_KEY).distinct())), batch_id)
 
-    catch_up(store, status.name, "endpoint_probes", lambda rows: rows.writeStream.foreachBatch(update))
+    catch_up(store, status.name, read_stream(store, "endpoint_probes"), update)
     return status.read().drop("batch_id")

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fundamill.sources import folders
@@ -30,27 +31,32 @@ class UpsertTable:
     compact_every: int = 16
 
     def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
-        """The table as it stands, or as it stood `before` a batch; only for some `keys` if given."""
+        """The table as it stands or as it stood `before` a batch, perhaps only for some `keys`."""
         rows = self._unmerged(self._parts(before))
         return self.merge(rows if keys is None else rows.join(keys, keys.columns, "left_semi"))
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Add one batch's rows."""
-        rows, kind = rows.select(*StructType.fromDDL(self.schema).names), _CHANGES
+        """Add one batch's rows. If the schema has a column `batch_id`, it is filled in."""
+        stamped = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        rows, kind = stamped.select(*StructType.fromDDL(self.schema).names), _CHANGES
         earlier = self._parts(before=batch_id)
         if len(earlier) >= self.compact_every:
             rows, kind = self.merge(self._unmerged(earlier).unionByName(rows)), _WHOLE
         folders.write_folder(rows, f"{self._folder}/{batch_id:012d}-{uuid.uuid4().hex}-{kind}")
 
+    def merge_in(self, rows: DataFrame, batch_id: int) -> None:
+        """`upsert` for a batch that may itself hold many rows of one key."""
+        self.upsert(self.merge(rows), batch_id)
+
     @property
     def _folder(self) -> str:
         return f"{self.store.output_dir}/{self.name}"
 
     def _parts(self, before: int | None) -> list[str]:
-        parts: dict[int, str] = {}
-        for entry in reversed(folders.entries(self.store.spark, self._folder)):
+        spark, parts = self.store.spark, {}
+        for entry in reversed(folders.entries(spark, self._folder)):
             batch_id, path = int(entry.partition("-")[0]), f"{self._folder}/{entry}"
-            if (before is None or batch_id < before) and folders.is_complete(self.store.spark, path):
+            if (before is None or batch_id < before) and folders.is_complete(spark, path):
                 parts[batch_id] = path
                 if entry.endswith(_WHOLE):
                     break

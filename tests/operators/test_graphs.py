@@ -26,7 +26,7 @@ def test_components_of_a_long_chain_a_hub_and_strays(spark):
 
 def test_nearest_seeds_prefers_fewer_hops_and_then_the_lower_seed(spark):
     line = [(node, node + 1) for node in range(8)]
-    edges = graphs.both_ways(frame(spark, [*line, (20, 21), (4, 9), (9, 10), (10, 4)], EDGES))
+    edges = frame(spark, [*line, (20, 21), (4, 9), (9, 10), (10, 4)], EDGES)
     seeds = frame(spark, [(0, "b"), (8, "a")], "node INT, seed STRING")
     assert by_key(graphs.nearest_seeds(edges, seeds), "node", "hops", "seed") == {
         **{node: (node, "b") for node in range(4)},

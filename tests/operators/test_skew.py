@@ -22,7 +22,9 @@ def test_salted_join_equals_the_plain_join_but_is_balanced(spark, how):
 
 
 def test_group_totals_reach_every_row(spark):
-    found = with_group_totals(frame(spark, ROWS, "id INT, key STRING"), ["key"], ["id"], n=F.count("*"))
+    found = with_group_totals(
+        frame(spark, ROWS, "id INT, key STRING"), ["key"], ["id"], n=F.count("*")
+    )
     sizes = Counter(key for _, key in ROWS)
     assert by_key(found, "id", "n") == {number: sizes[key] for number, key in ROWS}
     assert largest_partition_share(found) < 0.25

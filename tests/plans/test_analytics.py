@@ -77,7 +77,9 @@ def _assert_quantiles_are_close(found, data_dir):
     for key, (count, *quantiles) in estimates.items():
         assert count == len(groups[key])
         for share, quantile in zip((0.1, 0.5, 0.9), quantiles):
-            first, last = bisect_left(groups[key], quantile) + 1, bisect_right(groups[key], quantile)
+            first, last = bisect_left(
+                groups[key], quantile
+            ) + 1, bisect_right(groups[key], quantile)
             assert first <= last
             assert first - 1 - count / 100 <= share * count <= last + 1 + count / 100
 
@@ -94,3 +96,12 @@ def test_quantiles_of_a_group_larger_than_the_sketch(inputs, many_partitions):
         yearly_financials=[year(number, 2023, sales=float(number**2 % 9973)) for number in ids],
     )
     _assert_quantiles_are_close(inputs.run(sectors.approx_metric_quantiles), inputs.data_dir)
+
+
+def test_a_slip_of_units_does_not_make_its_neighbours_look_wrong(inputs):
+    sales = {2019: 90.0, 2020: 100.0, 2021: 11_000.0, 2022: 121.0, 2023: 130.0}
+    rows = [year(1, number, sales=value) for number, value in sales.items()]
+    rows.append(year(2, 2023, sales=5.0, expenses=40.0, operating_profit=10.0))
+    rows.append(year(3, 2023, sales=50.0, expenses=0.0, operating_profit=5.0))
+    slips = inputs.put(yearly_financials=rows).run(data_quality.unit_slips)
+    assert rows_of(slips, "stock_id", "year", "corrected_sales") == [(1, 2021, 110), (2, 2023, 50)]

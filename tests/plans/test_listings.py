@@ -8,7 +8,9 @@ OCTOBER = date(2008, 10, 6)
 
 
 def test_sources_are_found_by_their_upper_case_name(inputs):
-    inputs.put(index_base=[*SOURCES, (7, "NORTH", "x.csv", "csv"), (8, "East", "x.csv", "csv"), (9,)])
+    inputs.put(
+        index_base=[*SOURCES, (7, "NORTH", "x.csv", "csv"), (8, "East", "x.csv", "csv"), (9,)]
+    )
     assert by_key(inputs.run(files.lookup_listing_sources), "request", "index_id", "is_csv") == {
         "NORTH": (1, True),
         "SOUTH": (2, True),
@@ -39,7 +41,9 @@ def _put_files(inputs):
     lacking = listing(3, "SYMBOL,NAME OF COMPANY", "A,B")
     headless = listing(4, HEADER, "A,B")[1:]
     not_csv = listing(5, HEADER, "A,B", index_id=3) + listing(6, "<html>", index_id=99)
-    inputs.put(index_base=SOURCES, listing_lines=(usual + reordered + lacking + headless + not_csv) * 2)
+    inputs.put(
+        index_base=SOURCES, listing_lines=(usual + reordered + lacking + headless + not_csv) * 2
+    )
 
 
 def test_each_file_is_read_by_its_own_header(inputs):

@@ -41,13 +41,17 @@ def test_sector_model_sees_no_held_out_label_industry_or_description(spark, samp
         for row in _sample_rows(samples, "stock_base")
     ]
     inputs.put(stock_base=masked, yearly_financials=_sample_rows(samples, "yearly_financials"))
-    results = predict_missing_sector(spark, str(samples / "sf0.01")), inputs.run(predict_missing_sector)
+    results = predict_missing_sector(
+        spark, str(samples / "sf0.01")
+    ), inputs.run(predict_missing_sector)
     original, again = (by_key(result, "stock_id", "predicted_sector") for result in results)
     assert again == original
 
 
 def test_a_security_without_name_or_figures_gets_a_sector(inputs):
-    inputs.put(stock_base=[security(1, sector=" Power"), security(2, sector="")], yearly_financials=[])
+    inputs.put(
+        stock_base=[security(1, sector=" Power"), security(2, sector="")], yearly_financials=[]
+    )
     assert rows_of(inputs.run(predict_missing_sector)) == [
         (1, "train", "Power", "Power", 1),
         (2, "unlabelled", None, "Power", 1),

@@ -20,7 +20,9 @@ URL = consolidated("A")
 def _put_refetches(inputs):
     first, restated, blank = (page(with_sales(sales, "1")) for sales in ("10", "11", ""))
     rejected = page(with_sales("99", "1") | NOT_A_NUMBER)
-    answers = [(first,), (first,), (restated,), (blank,), (rejected,), (first, 503), (restated,), (first,)]
+    answers = [
+        (first,), (first,), (restated,), (blank,), (rejected,), (first, 503), (restated,), (first,)
+    ]
     inputs.put(responses=log(*[(URL, *answer) for answer in answers])[::-1] * 2)
 
 
@@ -126,5 +128,7 @@ def test_failing_urls_among_more_urls_than_the_sketch_holds(inputs):
     for part in range(3):
         urls = [f"heavy {size}" for size in (50, 100, 160, 230, 5000) for _ in range(size)]
         urls += [f"rare {part} {number}" for number in range(15_000)]
-        inputs.put(responses=[(part * 10**6 + n, url, None, None, at()) for n, url in enumerate(urls)])
+        inputs.put(
+            responses=[(part * 10**6 + n, url, None, None, at()) for n, url in enumerate(urls)]
+        )
     _assert_heavy_urls_found(inputs.run(monitoring.approx_failing_urls), inputs.data_dir)

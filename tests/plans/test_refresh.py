@@ -86,7 +86,9 @@ def test_fresh_pages_are_exported_in_order(inputs, many_partitions):
 
 
 def test_only_a_doubtful_page_falls_back(inputs):
-    good, doubtful, broken, refused = (page(),), (page(OUTDATED),), (page(NOT_A_NUMBER),), (page(), 429)
+    good, doubtful, broken, refused = (page(),), (page(OUTDATED),), (
+        page(NOT_A_NUMBER),
+    ), (page(), 429)
     cases = [
         (good, broken, "consolidated", "accepted"),
         (doubtful, good, "standalone", "accepted"),

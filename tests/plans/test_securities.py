@@ -1,8 +1,20 @@
 import pytest
 
-from fundamill.plans.securities import identity, load
-from tests.builders import HEADER, SOURCES, listing, log, page, search, security, standalone, year
-from tests.helpers import by_key, rows_of, stop_at_write
+from fundamill.plans.securities import identity, load, upkeep
+from tests.builders import (
+    HEADER,
+    SOURCES,
+    at,
+    consolidated,
+    listing,
+    log,
+    page,
+    search,
+    security,
+    standalone,
+    year,
+)
+from tests.helpers import rows_of, stop_at_write
 
 
 def _hit(symbol: str) -> str:
@@ -19,7 +31,9 @@ def test_new_securities_come_from_their_first_record_and_get_unused_ids(inputs):
         page_archive=[(9, "page of a deleted security")],
         yearly_financials=[year(11, 2020)],
     )
-    assert rows_of(inputs.run(load.insert_new_securities), "stock_id", "symbol", "name", "is_new") == [
+    assert rows_of(
+        inputs.run(load.insert_new_securities), "stock_id", "symbol", "name", "is_new"
+    ) == [
         (3, "GONE", "Delisted", False),
         (7, "ACME", None, False),
         (12, "BETA", "First", True),
@@ -150,3 +164,49 @@ def test_issuers_follow_codes_and_names_in_turn(inputs):
         (5, 5, 1, 1),
         (6, 6, 1, 1),
     ]
+
+
+def test_a_search_is_misdirected_only_if_it_leads_to_another_company(inputs):
+    inputs.put(
+        stock_base=[
+            security(1, "ACME", name="Acme Ltd", sector="Metals"),
+            security(2, "ACME-RE", name="Acme-RE"),
+            security(3, "FORMER", name="ACME LIMITED"),
+            security(4, "ACE", name="Ace Looms"),
+        ],
+        responses=log(*[(search(term), _hit("ACME")) for term in ("ACME", "FORMER", "ACE")]),
+    )
+    assert rows_of(inputs.run(upkeep.misdirected_searches)) == [
+        (4, "ACE", "Ace Looms", "symbol", "ACME", "Acme Ltd")
+    ]
+
+
+def test_profile_drift_ignores_padding(inputs):
+    sectors = [" Oil & Gas", "Power", "", None]
+    inputs.put(
+        stock_base=[
+            security(number, "A", number, sector=sector, industry="Refineries")
+            for number, sector in enumerate(sectors)
+        ],
+        responses=log((consolidated("A"), page(sector="Power")), (consolidated("A"), page())),
+    )
+    assert rows_of(inputs.run(upkeep.profile_drift), "stored_sector", "sector") == [
+        ("", "Oil & Gas"),
+        ("Power", "Oil & Gas"),
+    ]
+
+
+def test_a_symbol_is_dead_after_two_days_of_not_being_found(inputs):
+    days = {"GONE": [404, 200, 404, 500, 404], "BACK": [404, 404, 200], "ONCE": [200, 404]}
+    answers = [
+        (consolidated(symbol), status, None, at(days=day))
+        for symbol, statuses in days.items()
+        for day, status in enumerate(statuses)
+    ]
+    inputs.put(
+        stock_base=[security(number, symbol) for number, symbol in enumerate(days)],
+        responses=[(number, *answer) for number, answer in enumerate(answers)] * 2,
+    )
+    assert rows_of(inputs.run(upkeep.dead_symbols)) == [
+        (0, 1, "GONE", at(days=1).date(), at(days=2).date(), 2, 2)
+    ]

@@ -147,7 +147,9 @@ def test_aliases_are_learned_from_figures_or_wording_but_not_from_neighbours(inp
         sales, reserves = str(100 * stock_id), str(7 * stock_id)
         rows = [["Turnover", sales, sales], ["Depreciations", "3", "3"], ["Lease Dues", "1", "1"]]
         balance = [["Reserves", reserves, reserves], ["Free Reserves", reserves, reserves]]
-        tables += delivery(stock_id, {"profit-loss": (RECENT, rows), "balance-sheet": (RECENT, balance)})
+        tables += delivery(
+            stock_id, {"profit-loss": (RECENT, rows), "balance-sheet": (RECENT, balance)}
+        )
         stored.append(year(stock_id, 2023, sales=101.0 * stock_id, reserves=7.0 * stock_id))
     inputs.put(statement_tables=tables, yearly_financials=stored)
     assert by_key(inputs.run(aliases.suggest_metric_aliases), "metric", "suggested_metric") == {
@@ -159,8 +161,12 @@ def test_aliases_are_learned_from_figures_or_wording_but_not_from_neighbours(inp
 
 
 def test_the_catalog_counts_rows_of_every_section(inputs):
-    extra = [(stock_id, "standalone", "quarters", [], [["Sales"], ["Sales+"]]) for stock_id in (1, 2)]
+    extra = [
+        (stock_id, "standalone", "quarters", [], [["Sales"], ["Sales+"]]) for stock_id in (1, 2)
+    ]
     inputs.put(statement_tables=(extra + delivery(1)) * 2)
     catalog = inputs.run(reviews.metric_catalog)
     assert catalog.count() == 1 + sum(len(rows) for _, rows in STATEMENTS.values())
-    assert rows_of(catalog.where("section = 'quarters'")) == [("quarters", "sales", 4, 2, 2, "Sales", True)]
+    assert rows_of(catalog.where("section = 'quarters'")) == [
+        ("quarters", "sales", 4, 2, 2, "Sales", True)
+    ]

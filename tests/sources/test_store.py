@@ -13,7 +13,9 @@ from tests.helpers import rows_of
 
 def test_a_failed_write_leaves_the_earlier_table_in_force(inputs):
     store = inputs.put(page_archive=[(1, "input")]).store
-    first = store.write("page_archive", store.read("page_archive").withColumn("html", F.lit("first")))
+    first = store.write(
+        "page_archive", store.read("page_archive").withColumn("html", F.lit("first"))
+    )
     with pytest.raises(Exception, match="stopped by the test"):
         store.write("page_archive", first.where(F.raise_error("stopped by the test").isNull()))
     assert rows_of(store.read("page_archive"), "html") == [("first",)]

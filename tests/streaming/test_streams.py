@@ -55,7 +55,9 @@ def test_a_stop_between_writing_a_batch_and_noting_it_doubles_nothing(
 def test_a_late_row_joins_two_sessions(inputs):
     apart = [(1, URL, 429, None, at(0)), (2, URL, 200, "", at(10))]
     next_burst = (3, URL, None, None, at(15, microseconds=1))
-    assert inputs.put(responses=[*apart, next_burst]).run(fetches.stream_retry_sessions).count() == 3
+    assert inputs.put(responses=[*apart, next_burst]).run(
+        fetches.stream_retry_sessions
+    ).count() == 3
     inputs.put(responses=[(4, URL, 503, None, at(5)), *apart])
     assert rows_of(inputs.run(fetches.stream_retry_sessions)) == [
         (URL, at(0), at(10), 3, 2, True),
@@ -93,7 +95,9 @@ def test_a_late_older_page_adds_facts_but_overwrites_none(inputs):
     inputs.put(responses=[(2, URL, 200, page(), at(1)), (3, URL, 200, rejected, at(2))])
     inputs.put(responses=[(4, URL, 200, "", at(8)), (5, URL, 500, page(), at(9))])
     sales = inputs.run(pages.stream_fundamentals).where("metric = 'sales' AND year > 2022")
-    assert rows_of(sales, "year", "value", "response_id") == [(2023, 10, 1), (2024, 15, 1), (2025, 1250, 2)]
+    assert rows_of(sales, "year", "value", "response_id") == [
+        (2023, 10, 1), (2024, 15, 1), (2025, 1250, 2)
+    ]
     assert rows_of(inputs.run(pages.stream_last_good_pages)) == [
         (URL, 1, at(5), sha256(newer.encode()).hexdigest())
     ]
@@ -110,7 +114,9 @@ def test_a_late_success_splits_the_run_of_failures(inputs):
     failures = [probe(number, False) for number in (1, 2, 5, 6)]
     status = inputs.put(endpoint_probes=failures).run(probes.stream_endpoint_status)
     assert rows_of(status) == [("192.0.2.1", "http", False, at(3), None, 4)]
-    status = inputs.put(endpoint_probes=[probe(4, True), *failures]).run(probes.stream_endpoint_status)
+    status = inputs.put(endpoint_probes=[probe(4, True), *failures]).run(
+        probes.stream_endpoint_status
+    )
     assert rows_of(status) == [("192.0.2.1", "http", False, at(3), at(2), 2)]
     status = inputs.put(endpoint_probes=[probe(7, True)]).run(probes.stream_endpoint_status)
     assert rows_of(status) == [("192.0.2.1", "http", True, at(3), at(3), 0)]

@@ -10,7 +10,7 @@ import pytest
 
 from fundamill.catalog import jobs, sql_files
 from fundamill.sources.schemas import METRICS, SCHEMAS
-from tests.helpers import as_on_large_data, assert_matches_sql, side_by_side
+from tests.helpers import as_on_large_data, assert_matches_sql, run_sql, side_by_side
 
 JOBS = jobs()
 WITH_SQL = sorted(JOBS.keys() & sql_files().keys())

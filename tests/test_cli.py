@@ -8,7 +8,9 @@ from tests.builders import SOURCES, security
 @pytest.fixture
 def command(spark, inputs, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
-    inputs.put(index_base=SOURCES, stock_base=[security(1), security(2, index_id=2)], page_archive=[])
+    inputs.put(
+        index_base=SOURCES, stock_base=[security(1), security(2, index_id=2)], page_archive=[]
+    )
     folders = ["--data-dir", str(inputs.data_dir), "--output-dir", str(inputs.output_dir)]
     return lambda job, *options: cli.main([job, *folders, *options])
 

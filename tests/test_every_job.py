@@ -1,6 +1,5 @@
 """What holds for all jobs: they run on empty tables, and their plans suit large ones."""
 
-import inspect
 import re
 import threading
 from collections import defaultdict
@@ -14,9 +13,7 @@ from fundamill.sources import folders
 from fundamill.sources.schemas import SCHEMAS
 from tests.helpers import Inputs, as_on_large_data, side_by_side
 
-JOBS = {
-    name: job for name, job in jobs().items() if "files" not in inspect.signature(job).parameters
-}
+JOBS = {name: job for name, job in jobs().items() if not name.startswith("import_")}
 NEVER = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "FlatMapGroups")
 
 
