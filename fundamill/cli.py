@@ -35,6 +35,9 @@ def _add_job(commands, name: str, job: Callable) -> None:
                 default=datetime.now() if parameter.name == "as_of" else parameter.default,
                 **_OPTIONS[parameter.name],
             )
+    command.add_argument(
+        "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+    )
     command.add_argument("--save", metavar="FOLDER", help="write the result to this new folder")
     command.add_argument("--show", type=int, default=20, metavar="N", help="result rows to print")
 
@@ -47,11 +50,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
         _add_job(commands, name, job)
     options = vars(parser.parse_args(arguments))
     job, save, show = (options.pop(name) for name in ("job", "save", "show"))
+    settings = dict(setting.partition("=")[::2] for setting in options.pop("conf"))
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("fundamill").setLevel(logging.INFO)
     try:
-        result = job(build_session(), **options)
+        result = job(build_session(settings=settings), **options)
     except ValueError as mistake:
         parser.error(str(mistake))
     if save:

@@ -27,11 +27,16 @@ def is_csv_source() -> Column:
     return F.coalesce(is_csv, F.lit(False))
 
 
-def csv_source_ids(sources: DataFrame) -> DataFrame:
+def _csv_source_ids(sources: DataFrame) -> DataFrame:
     """The `index_id` of each CSV source, marked for broadcast: there is one per exchange."""
     return F.broadcast(sources.where(is_csv_source()).select("index_id"))
 
 
+def lines_of_csv_sources(lines: DataFrame, sources: DataFrame) -> DataFrame:
+    """The lines that came from a CSV source."""
+    return lines.join(_csv_source_ids(sources), "index_id", "left_semi")
+
+
 def find_sources(requests: DataFrame, sources: DataFrame) -> DataFrame:
     """Join each `request` to the first source whose stored name is the request in upper case."""
     by_name = first_per_key(sources, ["name"], ["index_id"])
@@ -66,9 +71,9 @@ def parse_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Read every line after line 1 by its own file's header.
 
     Gives the line's columns, the four required ones, and the `reason` why it is no record, if any.
-    A large file is read by many tasks.
+    Repeated lines count once, and a large file is read by many tasks.
     """
-    data_lines = lines.where(F.col("line_no") > 1)
+    data_lines = lines.where(F.col("line_no") > 1).distinct()
     joined = salted_join(data_lines, headers, ["file_id"], ["line_no"], "left")
     line = csv_lines.bare_line(F.col("line"))
     value = {
@@ -92,9 +97,8 @@ def parse_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
 
 
 def parse_listings(lines: DataFrame, sources: DataFrame) -> DataFrame:
-    """`parse_lines` for the files of all CSV sources. Repeated lines stay repeated."""
-    csv_only = lines.join(csv_source_ids(sources), "index_id", "left_semi")
-    return parse_lines(csv_only, file_headers(lines))
+    """`parse_lines` for the files of all CSV sources."""
+    return parse_lines(lines_of_csv_sources(lines, sources), file_headers(lines))
 
 
 def records(parsed: DataFrame) -> DataFrame:
@@ -117,7 +121,7 @@ def file_verdicts(lines: DataFrame, sources: DataFrame) -> DataFrame:
     missing = F.when(is_csv, _missing_columns())
     verdict = F.when(~is_csv, "not_csv").when(missing.isNull(), "ok").otherwise("missing_columns")
     return (
-        files.join(csv_source_ids(sources).withColumn("is_csv", F.lit(True)), "index_id", "left")
+        files.join(_csv_source_ids(sources).withColumn("is_csv", F.lit(True)), "index_id", "left")
         .join(file_headers(lines), "file_id", "left")
         .select(
             "file_id", "index_id", verdict.alias("verdict"), missing.alias("missing"), "n_lines"

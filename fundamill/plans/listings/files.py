@@ -30,7 +30,7 @@ def read_listings(spark: SparkSession, data_dir: str, output_dir: str | None = N
     the missing columns where their file lacks some.
     """
     store = Store(spark, data_dir, output_dir)
-    lines = store.read("listing_lines").distinct()
+    lines = store.read("listing_lines")
     parsed = materialize(listings.parse_listings(lines, store.read("index_base")))
     store.write("skipped_listing_lines", listings.skipped_lines(parsed))
     return listings.records(parsed)
@@ -42,7 +42,7 @@ def listing_file_audit(
     """Tell for every downloaded listing file whether it can be loaded, and how clean it is."""
     store = Store(spark, data_dir, output_dir)
     lines, sources = store.read("listing_lines"), store.read("index_base")
-    records = listings.records(listings.parse_listings(lines.distinct(), sources))
+    records = listings.records(listings.parse_listings(lines, sources))
     counts = records.groupBy("file_id").agg(
         F.count("*").alias("n_records"),
         F.count_distinct("symbol").alias("n_symbols"),

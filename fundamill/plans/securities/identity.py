@@ -8,10 +8,12 @@ from fundamill.functions.isin import isin_state, normal_isin
 from fundamill.functions.text import matches_whole, name_form
 from fundamill.operators.graphs import connected_components
 from fundamill.operators.similar_texts import near_pairs
-from fundamill.operators.skew import salted_join, with_group_totals
+from fundamill.operators.skew import share_out, with_group_totals
 from fundamill.sources.folders import materialize
 from fundamill.sources.store import Store
 
+_LOTS_PER_NAME = 128
+
 
 def _with_sizes(securities: DataFrame, key: str) -> DataFrame:
     return with_group_totals(
@@ -45,32 +47,28 @@ def similar_security_names(
 ) -> DataFrame:
     """Pair securities of different exchanges whose names are at most two edits apart.
 
-    This finds second listings whose codes are missing or wrong. Matching is done on distinct names
-    and then on their exchanges, so securities are only ever paired where the pair is a result.
+    This finds second listings whose codes are missing or wrong. Distinct names are matched first,
+    then the lots in which each exchange's securities of a name are kept, and only then securities.
+    So no two are paired unless they are a result, and a common name is spread over many tasks.
     """
     securities = Store(spark, data_dir, output_dir).read("stock_base")
     form = computed_once(name_form(F.col("name"))).alias("text")
-    named = securities.select("stock_id", "index_id", "isin_number", form).dropna(subset=["text"])
-    named = materialize(named)
+    lot = F.pmod(F.xxhash64("stock_id"), _LOTS_PER_NAME).alias("lot")
+    named = securities.select("stock_id", "index_id", "isin_number", lot, form)
+    named = materialize(named.dropna(subset=["text"]))
+    lot_key = ["text", "index_id", "lot"]
 
-    def side(rows: DataFrame, suffix: str) -> DataFrame:
-        return rows.toDF(*[f"{column}_{suffix}" for column in rows.columns])
+    def join_side(pairs: DataFrame, rows: DataFrame, side: str, keys: list[str]) -> DataFrame:
+        renamed = rows.toDF(*[f"{column}_{side}" for column in rows.columns])
+        return pairs.join(renamed, [f"{key}_{side}" for key in keys])
 
-    forms = named.select("text").distinct()
-    equal = forms.select(
-        F.col("text").alias("text_a"), F.col("text").alias("text_b"), F.lit(0).alias("distance")
-    )
-    exchanges = named.select("text", "index_id").distinct()
-    source_a, source_b = F.col("index_id_a"), F.col("index_id_b")
-    matches = materialize(
-        near_pairs(forms)
-        .unionByName(equal)
-        .join(side(exchanges, "a"), "text_a")
-        .join(side(exchanges, "b"), "text_b")
-        .where(F.when(F.col("distance") == 0, source_a < source_b).otherwise(source_a != source_b))
-    )
-    halves = salted_join(side(named, "a"), matches, ["text_a", "index_id_a"], ["stock_id_a"])
-    pairs = salted_join(halves, side(named, "b"), ["text_b", "index_id_b"], ["stock_id_a"])
+    forms, lots = named.select("text").distinct(), named.select(*lot_key).distinct()
+    equal = forms.select("text", "text", F.lit(0)).toDF("text_a", "text_b", "distance")
+    pairs = near_pairs(forms).unionByName(equal)
+    pairs = join_side(join_side(pairs, lots, "a", ["text"]), lots, "b", ["text"])
+    one, other = F.col("index_id_a"), F.col("index_id_b")
+    pairs = pairs.where(F.when(F.col("distance") == 0, one < other).otherwise(one != other))
+    pairs = join_side(join_side(share_out(pairs), named, "a", lot_key), named, "b", lot_key)
     same_isin = F.coalesce(F.col("isin_number_a") == F.col("isin_number_b"), F.lit(False))
     return pairs.select(
         F.least("stock_id_a", "stock_id_b").alias("stock_id_a"),

@@ -26,7 +26,7 @@ def of_source(store: Store, table: str, source: str | None) -> DataFrame:
 
 
 def listing_records(store: Store) -> DataFrame:
-    """The records of all listing files, repeated lines included."""
+    """The records of all listing files."""
     parsed = listings.parse_listings(store.read("listing_lines"), store.read("index_base"))
     return listings.records(parsed)
 

@@ -10,6 +10,8 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Pages unpack to ten times their size on disk, and a split is sorted before it is combined.
+    "spark.sql.files.maxPartitionBytes": "64m",
     # One job generates more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for every expression slows down building a plan.

@@ -1,7 +1,6 @@
 """Where a job finds its tables and leaves its results."""
 
 import logging
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,12 +27,13 @@ class Store:
     def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None = None):
         self.spark = spark
         self.data_dir = str(data_dir)
-        self._given_output_dir = output_dir and str(output_dir)
+        self._output_dir = output_dir and str(output_dir)
 
-    @cached_property
+    @property
     def output_dir(self) -> str:
         """The given output folder, or else a new one in the cluster's shared folder."""
-        return self._given_output_dir or folders.new_folder(self.spark, "output")
+        self._output_dir = self._output_dir or folders.new_folder(self.spark, "output")
+        return self._output_dir
 
     def find_input(self, name: str) -> tuple[str, str]:
         """The path and the format of the input table `name`."""
@@ -78,6 +78,8 @@ class Store:
         return [place for place in places if folders.exists(self.spark, place[0])]
 
     def _versions(self, name: str) -> list[int]:
+        if not self._output_dir:
+            return []
         names = folders.entries(self.spark, f"{self.output_dir}/{name}")
         return sorted(int(entry) for entry in names if entry.isdigit())
 

@@ -4,9 +4,12 @@ Rows land days late and may be delivered twice, and none may be dropped. So ther
 Spark's state store remembers every response id, and on a cluster it should be RocksDB.
 """
 
+from collections.abc import Iterator
 from datetime import timedelta
 from functools import partial
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,7 +28,17 @@ FALLBACK_DELAY = timedelta(minutes=5)
 
 
 def _each_once(log: DataFrame) -> DataFrame:
-    return log.drop("body").dropDuplicates(["response_id"])
+    """Each response the first time it arrives, without its body."""
+
+    # A stream's dropDuplicates combines nothing before its shuffle, so a flood of copies of one
+    # response would all go to one task.
+    def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch["response_id"]
+            yield batch.take(pc.index_in(pc.unique(ids), ids))
+
+    log = log.drop("body")
+    return log.mapInArrow(drop_nearby_copies, log.schema).dropDuplicates(["response_id"])
 
 
 def stream_fetch_health(

@@ -55,8 +55,7 @@ def stream_new_securities(
     )
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        csv_sources = listings.csv_source_ids(store.read("index_base"))
-        lines = batch.join(csv_sources, "index_id", "left_semi")
+        lines = listings.lines_of_csv_sources(batch, store.read("index_base"))
         arrived = listings.file_headers(lines)
         headers.upsert(arrived, batch_id)
         waiting = quarantine.read(before=batch_id, keys=arrived.select("file_id"))

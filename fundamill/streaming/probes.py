@@ -57,8 +57,8 @@ def stream_endpoint_status(
     )
 
     def update(probes: DataFrame, batch_id: int) -> None:
-        recent.upsert(probes, batch_id)
-        status.upsert(_status(recent.read(keys=probes.select(*_KEY).distinct())), batch_id)
+        recent.upsert(probes.distinct(), batch_id)
+        status.upsert(_status(recent.read(keys=probes.select(*_KEY))), batch_id)
 
     catch_up(store, status.name, read_stream(store, "endpoint_probes"), update)
     return status.read().drop("batch_id")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fundamill.operators.skew import salted_join
 from fundamill.sources import folders
 from fundamill.sources.store import Store
 
@@ -33,7 +34,9 @@ class UpsertTable:
     def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
         """The table as it stands or as it stood `before` a batch, perhaps only for some `keys`."""
         rows = self._unmerged(self._parts(before))
-        return self.merge(rows if keys is None else rows.join(keys, keys.columns, "left_semi"))
+        if keys is not None:
+            rows = salted_join(rows, keys.distinct(), keys.columns, salt_from=rows.columns)
+        return self.merge(rows)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Add one batch's rows. If the schema has a column `batch_id`, it is filled in."""

@@ -1,8 +1,11 @@
+from functools import partial
 from hashlib import sha256
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from fundamill.catalog import jobs
 from fundamill.streaming import fetches, listings, pages, probes
 from fundamill.streaming.sinks import UpsertTable
 from tests.builders import (
@@ -17,39 +20,47 @@ from tests.builders import (
     standalone,
     with_sales,
 )
-from tests.helpers import assert_matches_sql, rows_of
+from tests.helpers import assert_matches_sql, rows_of, side_by_side
 
 URL = consolidated("A")
 
 # Each stream with the table that it writes last in a batch.
 STREAMS = {
-    pages.stream_fundamentals: "rejected_pages",
-    pages.stream_last_good_pages: "last_good_pages",
-    fetches.stream_fetch_health: "fetch_health",
-    fetches.stream_retry_sessions: "retry_sessions",
-    fetches.stream_fallback_pairs: "fallback_pairs",
-    listings.stream_new_securities: "new_securities",
-    probes.stream_endpoint_status: "endpoint_status",
+    "stream_fundamentals": "rejected_pages",
+    "stream_last_good_pages": "last_good_pages",
+    "stream_fetch_health": "fetch_health",
+    "stream_retry_sessions": "retry_sessions",
+    "stream_fallback_pairs": "fallback_pairs",
+    "stream_new_securities": "new_securities",
+    "stream_endpoint_status": "endpoint_status",
 }
 
 
-@pytest.mark.parametrize("stream", STREAMS, ids=lambda stream: stream.__name__)
-def test_a_stop_between_writing_a_batch_and_noting_it_doubles_nothing(
-    spark, samples, tmp_path, monkeypatch, stream
-):
-    upsert = UpsertTable.upsert
+@pytest.fixture(scope="module")
+def resumed(request, spark, samples, tmp_path_factory):
+    """Each stream's result after it was stopped just when its second batch had been written."""
+    upsert, stopped = UpsertTable.upsert, set()
+    outputs = tmp_path_factory.mktemp("resumed")
 
-    def upsert_then_stop(table, rows, batch_id):
+    def upsert_then_stop_once(table: UpsertTable, rows, batch_id: int) -> None:
         upsert(table, rows, batch_id)
-        if (table.name, batch_id) == (STREAMS[stream], 1):
+        if batch_id == 1 and table.name in set(STREAMS.values()) - stopped:
+            stopped.add(table.name)
             raise InterruptedError("stopped by the test")
 
-    data_dir = samples / "sf0.001"
-    with monkeypatch.context() as patch:
-        patch.setattr(UpsertTable, "upsert", upsert_then_stop)
+    def stop_and_resume(name: str):
+        run = partial(jobs()[name], spark, str(samples / "sf0.001"), str(outputs / name))
         with pytest.raises(StreamingQueryException, match="stopped by the test"):
-            stream(spark, str(data_dir), str(tmp_path))
-    assert_matches_sql(stream(spark, str(data_dir), str(tmp_path)), stream.__name__, data_dir)
+            run()
+        return run()
+
+    with patch.object(UpsertTable, "upsert", upsert_then_stop_once):
+        return side_by_side(request, stop_and_resume)
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_stop_between_writing_a_batch_and_noting_it_doubles_nothing(resumed, samples, name):
+    assert_matches_sql(resumed[name].result(), name, samples / "sf0.001")
 
 
 def test_a_late_row_joins_two_sessions(inputs):

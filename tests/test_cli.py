@@ -7,7 +7,7 @@ from tests.builders import SOURCES, security
 
 @pytest.fixture
 def command(spark, inputs, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    monkeypatch.setattr(cli, "build_session", lambda settings: spark)
     inputs.put(
         index_base=SOURCES, stock_base=[security(1), security(2, index_id=2)], page_archive=[]
     )
