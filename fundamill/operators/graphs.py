@@ -128,7 +128,8 @@ def page_rank(
         gram, movement = _measure_steps(walked)
         if movement <= tolerance:
             break
-        extrapolate, last_length = extrapolate and gram[0, 0] < last_length, gram[0, 0]
+        extrapolate = extrapolate and gram[0, 0] < last_length / 2
+        last_length = gram[0, 0]
         weights = _extrapolation_weights(gram) if extrapolate else [1.0]
         mix = sum(F.col(f"x{age}") * float(weight) for age, weight in enumerate(weights))
         scores = walked.select("src", mix.alias("x0"))

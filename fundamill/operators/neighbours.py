@@ -40,7 +40,7 @@ def _z_order(coordinates: list[Column]) -> Column:
 
 
 def nearest_neighbours(
-    points: DataFrame, key: str, axes: list[str], count: int, curves: int = 6, reach: int = 16
+    points: DataFrame, key: str, axes: list[str], count: int, curves: int = 8, reach: int = 16
 ) -> DataFrame:
     """For each `key`, `count` other points as (rank, neighbour, distance), or all if fewer.
 

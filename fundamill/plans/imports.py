@@ -9,7 +9,7 @@ from fundamill.plans.tables import source_id
 from fundamill.sources.database import Database
 from fundamill.sources.schemas import SCHEMAS
 from fundamill.sources.store import Store
-from fundamill.sources.text_files import numbered_lines
+from fundamill.sources.text_files import listing_lines
 
 
 def import_listing_files(
@@ -17,17 +17,10 @@ def import_listing_files(
 ) -> DataFrame:
     """Add a source's downloaded CSV files to `listing_lines`, ready for the securities load.
 
-    A file counts as fetched when it was last modified. Importing it again changes nothing.
+    Importing an unchanged file again changes nothing.
     """
     store = Store(spark, data_dir, output_dir)
-    index_id = F.lit(source_id(store, source)).cast("bigint")
-    lines = numbered_lines(spark, files).select(
-        F.xxhash64("file", "modified_at").alias("file_id"),
-        index_id.alias("index_id"),
-        F.col("modified_at").alias("fetched_at"),
-        "line_no",
-        "line",
-    )
+    lines = listing_lines(spark, files, F.lit(source_id(store, source)))
     if store.has("listing_lines"):
         lines = upsert(store.read("listing_lines"), lines, ["file_id", "line_no"])
     return store.write("listing_lines", lines)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fundamill.functions.columns import computed_once
 from fundamill.functions.pages import SECTION_TABS, SECTIONS, STATEMENT_TABLE
 from fundamill.operators import responses
+from fundamill.operators.skew import with_group_totals
 from fundamill.settings import AS_OF
 from fundamill.sources.folders import materialize
 from fundamill.sources.store import Store
@@ -75,48 +76,53 @@ def landmarks(html: Column) -> Column:
     return F.sort_array(F.array_distinct(F.flatten(F.transform(tags, of_tag))))
 
 
+def _layouts(pages: DataFrame) -> DataFrame:
+    """One row per different `layout`, with when and how often it was seen."""
+    of_body = computed_once(landmarks(F.col("body")))
+    fetches = responses.with_body_results(
+        responses.digests(pages), pages, lambda bodies: bodies.withColumn("layout", of_body)
+    )
+    return fetches.groupBy("layout").agg(
+        F.md5(F.array_join("layout", " ")).alias("layout_id"),
+        F.count("*").alias("n_pages"),
+        F.count_distinct("url").alias("n_urls"),
+        F.min("fetched_at").alias("first_seen"),
+        F.max("fetched_at").alias("last_seen"),
+        F.min("response_id").alias("example_response_id"),
+    )
+
+
 def page_layout_drift(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
     """Group all fetched pages by layout, and flag the layouts that have only just appeared.
 
-    Each layout shows which landmarks it has `added` to and `removed` from the commonest one, and
-    the `missing_anchors` that extraction needs. A layout `is_new` if it was first seen in the last
-    14 days, later than the log's first page; one that lacks no anchor would pass the quality gate
-    unnoticed.
+    A layout `is_new` if it was first seen in the last 14 days. That may be a rare mix of known
+    parts; `new_landmarks`, which no page had before then, mean that the site itself has changed.
+    Each layout also shows what it has `added` to and `removed` from the commonest one, and the
+    `missing_anchors` that extraction needs. A change that keeps them passes the gate unnoticed.
     """
     pages = responses.company_pages(Store(spark, data_dir, output_dir).read("responses"))
+    layouts = materialize(_layouts(pages))
     layout = F.col("layout")
-    of_body = computed_once(landmarks(F.col("body")))
-    layouts = materialize(
-        responses.with_body_results(
-            responses.digests(pages), pages, lambda bodies: bodies.withColumn("layout", of_body)
-        )
-        .groupBy(layout)
-        .agg(
-            F.count("*").alias("n_pages"),
-            F.count_distinct("url").alias("n_urls"),
-            F.min("fetched_at").alias("first_seen"),
-            F.max("fetched_at").alias("last_seen"),
-            F.min("response_id").alias("example_response_id"),
-        )
+    is_new = F.col("first_seen") >= F.lit(str(as_of - NEW_FOR)).cast("timestamp_ntz")
+    uses = layouts.select("layout_id", "first_seen", F.explode(layout).alias("landmark"))
+    novelties = (
+        with_group_totals(uses, ["landmark"], ["layout_id"], unseen_before=F.bool_and(is_new))
+        .where("unseen_before")
+        .groupBy("layout_id")
+        .agg(F.array_join(F.sort_array(F.collect_list("landmark")), " ").alias("new_landmarks"))
     )
     usual = layouts.agg(F.max_by(layout, F.struct("n_pages", layout))).scalar()
-    first_seen = F.col("first_seen")
-    is_recent = first_seen >= F.lit(str(as_of - NEW_FOR)).cast("timestamp_ntz")
 
     def lacking(wanted: Column, present: Column) -> Column:
         return F.array_join(F.array_except(wanted, present), " ")
 
-    return layouts.select(
-        F.md5(F.array_join(layout, " ")).alias("layout_id"),
-        "n_pages",
-        "n_urls",
-        "first_seen",
-        "last_seen",
-        (is_recent & (first_seen > layouts.agg(F.min(first_seen)).scalar())).alias("is_new"),
+    return layouts.join(novelties, "layout_id", "left").select(
+        *layouts.drop("layout").columns,
+        is_new.alias("is_new"),
+        F.coalesce("new_landmarks", F.lit("")).alias("new_landmarks"),
         lacking(layout, usual).alias("added"),
         lacking(usual, layout).alias("removed"),
         lacking(F.lit(_ANCHORS), layout).alias("missing_anchors"),
-        "example_response_id",
     )

@@ -1,6 +1,6 @@
 """Text files on disk as numbered lines: downloaded listings, endpoint lists and the like."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundamill.operators.ordered import running_total
@@ -22,3 +22,17 @@ def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     return running_total(lines, ["file"], ["split", "sequence"], F.lit(1)).select(
         "file", "modified_at", F.col("running").cast("int").alias("line_no"), "line"
     )
+
+
+def listing_lines(spark: SparkSession, path: str, index_id: Column) -> DataFrame:
+    """Listing CSV files as rows of `listing_lines`; `index_id` may be worked out from `file`.
+
+    A file counts as fetched when it was last modified, and keeps its id while it is unchanged.
+    """
+    return numbered_lines(spark, path).select(
+        F.xxhash64("file", "modified_at").alias("file_id"),
+        index_id.cast("bigint").alias("index_id"),
+        F.col("modified_at").alias("fetched_at"),
+        "line_no",
+        "line",
+    )

@@ -1,6 +1,11 @@
 """The damaged pages in these tests are made up."""
 
+from pyspark.sql import functions as F
+
+from fundamill.operators.facts import FACT_KEY
 from fundamill.plans.pages import history, monitoring, recovery
+from fundamill.plans.tables import stored_facts
+from fundamill.sources.store import Store
 from tests.builders import (
     NOT_A_NUMBER,
     OUTDATED,
@@ -87,6 +92,15 @@ def test_wherever_a_page_is_cut_off_no_wrong_figure_is_recovered(inputs):
     assert len(recovered[-1]) == len(REPORTED) - 1
 
 
+def test_recovered_figures_agree_with_the_stored_ones_which_recovery_never_sees(spark, samples):
+    store = Store(spark, str(samples / "sf0.1"))
+    stored = stored_facts(store).withColumnRenamed("value", "stored").where("stored <> 0")
+    compared = recovery.recover_broken_pages(spark, store.data_dir).join(stored, FACT_KEY)
+    agreement = compared.groupBy("year_inferred").agg(F.expr("avg(int(value = stored))"))
+    # Not all can agree, as pages restate some figures.
+    assert [share > 0.9 for _, share in rows_of(agreement)] == [True, True]
+
+
 def test_a_changed_layout_is_flagged_and_changed_figures_are_not(inputs):
     usual = [page(), page(OUTDATED, sector="Banks"), page().replace('"', "'") + "<!-- <p id=x> -->"]
     restyled = page().replace("data-table wide", "data-table in-millions")
@@ -99,6 +113,7 @@ def test_a_changed_layout_is_flagged_and_changed_figures_are_not(inputs):
         "table.in-millions": (1, True, "table.wide", ""),
         "div#annual-shp": (1, False, "div#yearly-shp", "div#yearly-shp"),
     }
+    assert rows_of(layouts, "new_landmarks") == [("",), ("",), ("table.in-millions",)]
 
 
 def _assert_heavy_urls_found(found, data_dir):
