@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from fundamill.catalog import jobs
+from fundamill.errors import UsageError
 from fundamill.session import build_session
 from fundamill.sources.folders import write_folder
 
@@ -56,7 +57,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("fundamill").setLevel(logging.INFO)
     try:
         result = job(build_session(settings=settings), **options)
-    except ValueError as mistake:
+    except UsageError as mistake:
         parser.error(str(mistake))
     if save:
         result = write_folder(result, save)

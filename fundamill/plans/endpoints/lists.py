@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundamill.errors import UsageError
 from fundamill.functions import addresses
 from fundamill.operators import endpoints
 from fundamill.operators.keyed import first_per_key
@@ -16,7 +17,7 @@ def all_mentions(store: Store, protocol: str | None = None) -> DataFrame:
     if protocol is not None:
         sources = sources.where(endpoints.speaks(protocol))
         if sources.isEmpty():
-            raise ValueError(f"No source publishes endpoints for the protocol {protocol!r}.")
+            raise UsageError(f"No source publishes endpoints for the protocol {protocol!r}.")
     return endpoints.mentions(store.read("endpoint_lists"), sources)
 
 

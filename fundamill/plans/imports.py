@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fundamill.errors import UsageError
 from fundamill.operators.keyed import upsert
 from fundamill.plans.tables import source_id
 from fundamill.sources.database import Database
@@ -35,7 +36,7 @@ def import_database_table(
     For the connection, see `Database.from_settings`.
     """
     if table not in SCHEMAS:
-        raise ValueError(f"{table!r} is none of the input tables {', '.join(SCHEMAS)}.")
+        raise UsageError(f"{table!r} is none of the input tables {', '.join(SCHEMAS)}.")
     schema = StructType.fromDDL(SCHEMAS[table])
     database = Database.from_settings(spark, embedded_in=output_dir)
     rows = database.read(origin or table, split_by=schema.names[0])

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundamill.errors import UsageError
 from fundamill.operators import facts, keyed, listings
 from fundamill.sources.store import Store
 
@@ -15,7 +16,7 @@ def source_id(store: Store, name: str) -> int:
     request = store.spark.range(1, numPartitions=1).select(F.lit(name).alias("request"))
     index_id = listings.find_sources(request, store.read("index_base")).first()["index_id"]
     if index_id is None:
-        raise ValueError(f"No listing source is named {name.upper()!r}.")
+        raise UsageError(f"No listing source is named {name.upper()!r}.")
     return index_id
 
 

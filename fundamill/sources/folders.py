@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fundamill.errors import UsageError
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -65,7 +67,7 @@ def shared_folder(spark: SparkSession) -> str:
     if folder:
         return folder
     if not runs_on_one_machine(spark):
-        raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
+        raise UsageError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="fundamill-"))
     return context.getCheckpointDir()
 

@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundamill.errors import UsageError
 from fundamill.sources import folders
 from fundamill.sources.schemas import SCHEMAS
 
@@ -39,7 +40,7 @@ class Store:
         """The path and the format of the input table `name`."""
         if found := self._inputs(name):
             return found[0]
-        raise ValueError(f"There is no table {name} in {self.data_dir}.")
+        raise UsageError(f"There is no table {name} in {self.data_dir}.")
 
     def written_path(self, name: str) -> str | None:
         """The newest complete version of `name`, if one was written."""

@@ -1,5 +1,6 @@
 import pytest
 
+from fundamill.errors import UsageError
 from fundamill.plans.securities import identity, load, upkeep
 from tests.builders import (
     HEADER,
@@ -123,7 +124,7 @@ def test_a_load_of_one_source_leaves_the_others_alone(inputs):
     before = rows_of(inputs.store.read("stock_base"))
     assert rows_of(inputs.run(load.load_securities, source="south")) == before
     assert inputs.written("rejects") == [(4, "profile", "unresolved")]
-    with pytest.raises(ValueError, match="NOWHERE"):
+    with pytest.raises(UsageError, match="NOWHERE"):
         inputs.run(load.load_securities, source="nowhere")
 
 

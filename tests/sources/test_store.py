@@ -5,6 +5,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from fundamill.errors import UsageError
 from fundamill.sources import folders
 from fundamill.sources.store import Store
 from tests.builders import at
@@ -31,7 +32,7 @@ def test_responses_may_be_landed_as_json_lines(inputs):
 
 
 def test_a_missing_table_is_named(inputs):
-    with pytest.raises(ValueError, match="no table responses"):
+    with pytest.raises(UsageError, match="no table responses"):
         inputs.store.read("responses")
 
 
@@ -44,5 +45,5 @@ def test_working_data_and_unnamed_outputs_lie_in_the_shared_folder(spark):
 
 def test_a_cluster_never_gets_a_local_temporary_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+    with pytest.raises(UsageError, match="spark.checkpoint.dir"):
         folders.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
