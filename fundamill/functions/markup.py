@@ -18,8 +18,10 @@ _TAG = re.compile(r"<[A-Za-z/!?][^>]*>")
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 # In an attribute, `&reg=1` is part of a URL and no entity.
 _ENTITY = re.compile(r"&(?:#\w+;?|\w+;)")
+# One step of a CSS path: (relation, tag, id, classes, place among its siblings).
 _STEP = re.compile(r"(^|[ >])(\w*)(?:#([\w-]+))?((?:\.[\w-]+)*)(?::nth-child\((\d+)\))?")
 _BLOCK = re.compile(r"<(?:p|div|section|table|ul|ol)[\s/>]", re.I)
+# A comment; a script or style; or a tag that is cut off or has angle brackets in an attribute.
 _MISLEADING = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
            | (script|style)[\s/>].*?(?:</\1\s*>|\Z)
@@ -59,10 +61,13 @@ def plain(html: str | None) -> str:
 
 
 def _tags(name: str, slash: str = "") -> re.Pattern:
-    return re.compile(rf"<({slash})({name or r'[a-z][^\s/>]*+'})((?:[\s/][^>]*+)?)>", re.I)
+    """Matches tags of one name, or of any, as (slash, name, attributes)."""
+    name = name or r"[a-z][^\s/>]*+"
+    return re.compile(rf"<({slash})({name})((?:[\s/][^>]*+)?)>", re.I)
 
 
 def _content_end(html: str, start_tag: re.Match) -> int:
+    """Where an element's end tag stands. Without one, it ends with its parent or the page."""
     name, depth = start_tag[2].lower(), 1
     if name in _VOID or start_tag[3] == "/" or start_tag[3].endswith((" /", '"/', "'/")):
         return start_tag.end()
@@ -81,13 +86,18 @@ def _child_tags(html: str) -> Iterator[re.Match]:
         position = _content_end(html, tag)
 
 
+def _descendant_tags(html: str, name: str, wanted_id: str) -> Iterator[re.Match]:
+    # Only the stretch in which the id's text occurs at all needs to be searched.
+    start = max(html.rfind("<", 0, html.find(wanted_id)), 0)
+    end = html.find(">", html.rfind(wanted_id)) + 1 or len(html)
+    return _tags(name).finditer(html, start, end)
+
+
 def _follow(parents: Iterable[Element], step: tuple[str, ...]) -> Iterator[Element]:
     relation, name, wanted_id, classes, nth = step
     wanted_classes = set(classes.split(".")[1:])
     for _, html in parents:
-        # No tag can have the id before the id's text first occurs.
-        start = max(html.rfind("<", 0, html.find(wanted_id)), 0)
-        tags = _child_tags(html) if relation == ">" else _tags(name).finditer(html, start)
+        tags = _child_tags(html) if relation == ">" else _descendant_tags(html, name, wanted_id)
         for number, tag in enumerate(tags, 1):
             element = Element(tag[3], "")
             if (
