@@ -43,3 +43,18 @@ def merge_facts(stored: DataFrame, incoming: DataFrame) -> DataFrame:
         .join(incoming.select(*FACT_KEY, F.col("value").alias("new")), FACT_KEY, "full")
         .select(*FACT_KEY, F.coalesce(new, old).alias("value"), change.alias("change"))
     )
+
+
+def merge_facts_of(
+    suppliers: DataFrame, stored: DataFrame, incoming: DataFrame, max_broadcast: int = 1_000_000
+) -> DataFrame:
+    """`merge_facts`, given the `stock_id` of at least every security that has incoming facts.
+
+    A daily run touches few securities. While their ids are few enough to broadcast, the facts of
+    all the others are carried over without a shuffle.
+    """
+    if suppliers.count() > max_broadcast:
+        return merge_facts(stored, incoming)
+    ids = F.broadcast(suppliers.select("stock_id"))
+    untouched = stored.join(ids, "stock_id", "left_anti").withColumn("change", F.lit("kept"))
+    return merge_facts(stored.join(ids, "stock_id", "left_semi"), incoming).unionByName(untouched)

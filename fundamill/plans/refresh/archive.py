@@ -11,7 +11,7 @@ from fundamill.operators import statements, worklist
 from fundamill.operators.facts import FACT_KEY
 from fundamill.operators.ordered import number_rows
 from fundamill.operators.skew import share_out_if_small
-from fundamill.plans.tables import financials, record_rejects, stored_facts, upsert_facts
+from fundamill.plans.tables import financials, record_rejects, stored_facts, upsert_page_facts
 from fundamill.settings import AS_OF
 from fundamill.sources.folders import materialize
 from fundamill.sources.store import Store
@@ -35,7 +35,7 @@ def replay_archive(
     """
     store = Store(spark, data_dir, output_dir)
     judged = _judge_archive(worklist.fresh_pages(store.read("page_archive"), as_of), as_of)
-    merged = upsert_facts(store, statements.yearly_facts(judged))
+    merged = upsert_page_facts(store, judged)
     record_rejects(store, "replay", judged.withColumn("outcome", F.col("page.verdict")), ACCEPTED)
     return merged.select(*FACT_KEY, "value", (F.col("change") != "kept").alias("replayed"))
 

@@ -11,7 +11,7 @@ from fundamill.operators import statements
 from fundamill.operators.worklist import with_refreshed_pages
 from fundamill.plans.refresh.planning import find_due
 from fundamill.plans.securities.load import add_listed_securities, fill_profiles, mark_new
-from fundamill.plans.tables import of_source, record_rejects, stored_facts, upsert_facts
+from fundamill.plans.tables import of_source, record_rejects, stored_facts, upsert_page_facts
 from fundamill.settings import AS_OF
 from fundamill.sources.folders import materialize
 from fundamill.sources.store import Store
@@ -48,7 +48,7 @@ def _load_counts(securities: DataFrame, decisions: DataFrame) -> DataFrame:
 def store_facts(store: Store, as_of: datetime, source: str | None) -> DataFrame:
     """The first half of a refresh: write facts, rejects and counts. Returns the decisions."""
     decisions = materialize(_decide(store, as_of, source))
-    upsert_facts(store, statements.yearly_facts(decisions))
+    upsert_page_facts(store, decisions)
     record_rejects(store, "refresh", decisions, success=ACCEPTED)
     store.write("load_counts", _load_counts(of_source(store, "stock_base", source), decisions))
     return decisions

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundamill.errors import UsageError
-from fundamill.operators import facts, keyed, listings
+from fundamill.functions.statements import ACCEPTED
+from fundamill.operators import facts, keyed, listings, statements
 from fundamill.sources.store import Store
 
 FACTS = "yearly_facts"
@@ -51,6 +52,13 @@ def upsert_facts(store: Store, incoming: DataFrame) -> DataFrame:
     return store.write(FACTS, facts.merge_facts(stored_facts(store), incoming))
 
 
+def upsert_page_facts(store: Store, judged: DataFrame) -> DataFrame:
+    """`upsert_facts` for the accepted pages in a written table of `stock_id` and judged `page`."""
+    accepted = judged.where(F.col("page.verdict") == ACCEPTED)
+    incoming = statements.yearly_facts(accepted)
+    return store.write(FACTS, facts.merge_facts_of(accepted, stored_facts(store), incoming))
+
+
 def record_rejects(store: Store, stage: str, outcomes: DataFrame, success: str) -> DataFrame:
     """Bring the one table of open rejects (stock_id, stage, reason) up to date for a stage.
 
