@@ -22,15 +22,16 @@ MIN_SCORE = 0.5
 
 
 def _unfamiliar_cells(statement_tables: DataFrame) -> DataFrame:
-    """Each yearly cell of a metric without a column, with all the metrics on its page."""
+    """Each yearly cell of a metric without a column, with the known metrics on its page."""
     sections = computed_once(F.transform("tables", parse.parse_table))
+    known = F.array_intersect(parse.page_metrics(F.col("sections")), F.lit(METRICS))
     column = parse.column_of_year(F.col("periods"), F.col("year"))
     amount = F.get("amounts", column)
     value = F.when(~parse.is_bad(amount), amount)
     return (
         statements.delivered_pages(statement_tables)
         .select("stock_id", sections.alias("sections"))
-        .select("*", computed_once(parse.page_metrics(F.col("sections"))).alias("on_page"))
+        .select("*", computed_once(known).alias("on_page"))
         .select("stock_id", "on_page", F.inline("sections"))
         .select("stock_id", "on_page", "periods", F.inline("rows"))
         .where(~F.col("metric").isin(METRICS))
