@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 
 from fundamill.catalog import jobs
@@ -43,11 +43,16 @@ def _add_job(commands, name: str, job: Callable) -> None:
     command.add_argument("--show", type=int, default=20, metavar="N", help="result rows to print")
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name, and print the first rows of its result."""
+def main(
+    arguments: Sequence[str] | None = None, offered: Mapping[str, Callable] | None = None
+) -> None:
+    """Run the job that the arguments name, and print the first rows of its result.
+
+    The jobs on offer are those of the catalog, unless others are given.
+    """
     parser = argparse.ArgumentParser(prog="fundamill", description="Company fundamentals on Spark.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in sorted(jobs().items()):
+    for name, job in sorted((offered or jobs()).items()):
         _add_job(commands, name, job)
     options = vars(parser.parse_args(arguments))
     job, save, show = (options.pop(name) for name in ("job", "save", "show"))

@@ -94,6 +94,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     folder = new_folder(rows.sparkSession, "work")
     written = write_folder(rows, folder)
-    file_system, location = _open(rows.sparkSession, folder)
-    file_system.deleteOnExit(location)
+    _remove_at_exit(rows.sparkSession, folder)
+    return written
+
+
+def materialize_bucketed(rows: DataFrame, key: str) -> DataFrame:
+    """Like `materialize`, but in buckets of `key`, so that a join on it does not move the rows."""
+    spark = rows.sparkSession
+    folder, table = new_folder(spark, "work"), f"work_{uuid.uuid4().hex}"
+    limits = ("spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets")
+    buckets = min(int(spark.conf.get(setting)) for setting in limits)
+    rows.write.bucketBy(buckets, key).saveAsTable(table, "parquet", path=folder)
+    _remove_at_exit(spark, folder)
+    # Only a catalog table can have buckets. Once it is read, its name is no longer needed.
+    written = spark.table(table)
+    spark.sql(f"DROP TABLE {table}")
     return written
+
+
+def _remove_at_exit(spark: SparkSession, folder: str) -> None:
+    file_system, location = _open(spark, folder)
+    file_system.deleteOnExit(location)

@@ -111,11 +111,9 @@ def by_key(table: DataFrame, key: str, *columns: str) -> dict:
 def run_sql(sql: str, data_dir: Path | str) -> pa.Table:
     """The result of a DuckDB query over the tables in a folder."""
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
-            path = Path(data_dir, f"{table}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {table} AS FROM '{files}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")
         return connection.sql(sql).to_arrow_table()
 
 
