@@ -2,10 +2,15 @@ import os
 from pathlib import Path
 
 import pytest
+from hypothesis import settings
 
 from fundamill.session import build_session
 from tests.helpers import Inputs, as_on_large_data
 
+# Examples share the machine with Spark, so the time that one takes says nothing about it.
+settings.register_profile("untimed", deadline=None)
+settings.load_profile("untimed")
+
 # The tests run thousands of tiny jobs, whose time goes to compiling and to local checksum files.
 QUICK_START = {
     "spark.driver.extraJavaOptions": (
@@ -44,6 +49,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def samples() -> Path:
     """The folder that holds sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
