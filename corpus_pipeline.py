@@ -1,4 +1,4 @@
-"""From raw documents to token ids: language filter, exact and near dedup, decontamination, encoding.
+"""From documents to token ids: language filter, exact and near dedup, decontamination, encoding.
 
     spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR
 
@@ -6,8 +6,8 @@
 before it kept and is written as Parquet. All but the last keep the columns of `documents`.
 
 Null and empty texts have no language and go in the first stage; later stages treat them as empty.
-Of equal or nearly equal texts, repeated rows included, the row with the smallest id stays, a null id
-coming last. Texts of any length are read whole, other columns are carried along whatever their
+Of equal or nearly equal texts, repeated rows included, the row with the smallest id stays, a null
+id coming last. Texts of any length are read whole, other columns are carried along whatever their
 names, and an empty table gives an empty result.
 """
 

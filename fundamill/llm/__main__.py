@@ -7,4 +7,5 @@ from fundamill.llm import queries
 
 if __name__ == "__main__":
     functions = inspect.getmembers(queries, inspect.isfunction)
-    main(offered={name: f for name, f in functions if "data_dir" in inspect.signature(f).parameters})
+    jobs = {name: job for name, job in functions if "data_dir" in inspect.signature(job).parameters}
+    main(offered=jobs)

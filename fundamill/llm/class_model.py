@@ -74,7 +74,7 @@ def _word_counts(blocks: WordBlocks) -> DataFrame:
 
 @dataclass(frozen=True)
 class _CommonWords:
-    """The commonest words, clustered. After the open classes come the end's and one for the rest."""
+    """The commonest words, clustered. Two more classes hold the end and all other words."""
 
     classes: dict[bytes, int]
     pairs: np.ndarray

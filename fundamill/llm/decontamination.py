@@ -40,7 +40,8 @@ MAX_INDEX_BYTES = 16 << 20
 
 # Items are indexed in pieces. Passages overlap by a piece, so one of them holds any piece whole.
 _PIECE_WORDS = 32
-_PASSAGE_STRIDE = 96
+_PASSAGE_WORDS = 128
+_PASSAGE_STRIDE = _PASSAGE_WORDS - _PIECE_WORDS
 _GRAM_WORDS = 4
 # These scripts have no spaces between words, so each of their characters counts as one.
 _UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}])"
@@ -80,8 +81,8 @@ def split_items(benchmark: DataFrame) -> DataFrame:
     An item of one sentence is all question.
     """
     text = whole_text()
-    asked, stated = (F.regexp_substr(text, F.lit(rf"(?s)^.*{end}\s+(?=\S)")) for end in ("[?]", "[.!:]"))
-    question = F.coalesce(asked, stated, text)
+    cuts = [F.regexp_substr(text, F.lit(rf"(?s)^.*{end}\s+(?=\S)")) for end in ("[?]", "[.!:]")]
+    question = F.coalesce(*cuts, text)
     answer = F.substr(text, F.length(question) + 1)
     return benchmark.select("item_id", question.alias("question"), answer.alias("answer"))
 
@@ -144,7 +145,8 @@ class ItemIndex:
         shared = (places >= _PASSAGE_STRIDE) & (places % _PASSAGE_STRIDE < _PIECE_WORDS)
         queries = np.concatenate([passages, passages[shared] - _PASSAGE_STRIDE])
         hits = self.index.search(queries, np.concatenate([terms, terms[shared]]), min_score)
-        return ((owners[first], first, self.piece_items[piece], score) for first, piece, score in hits)
+        for first, piece, score in hits:
+            yield owners[first], first, self.piece_items[piece], score
 
     def leaks(self, texts: pa.StringArray, criteria: Criteria) -> Iterator[tuple[int, tuple]]:
         """For each leak the text's row, and the item's id, score and two overlaps."""
@@ -157,7 +159,7 @@ class ItemIndex:
             item_words = self.numbers[self.starts[item] : self.starts[item + 1]]
             firsts, scores = zip(*passages)
             low = max(min(firsts) - len(item_words), starts[row])
-            high = min(max(firsts) + _PASSAGE_STRIDE + _PIECE_WORDS + len(item_words), starts[row + 1])
+            high = min(max(firsts) + _PASSAGE_WORDS + len(item_words), starts[row + 1])
             covered = _covered_words(item_words, numbers[low:high])
             if criteria.are_met(covered, self.question_words[item]):
                 parts = np.split(covered, [self.question_words[item]])
@@ -188,9 +190,7 @@ def _leaks_by_document(
     An index is built from about `max_index_bytes` of items at most. More items are dealt over
     several indexes, and the documents are read once for each.
     """
-    parts = [
-        F.make_valid_utf8(F.coalesce(part, F.lit(""))).alias(part) for part in ("question", "answer")
-    ]
+    parts = readable_text("question"), readable_text("answer")
     items = items.select(F.col("item_id").cast("long"), *parts).distinct()
     size = items.agg(F.sum(F.octet_length(F.concat("question", "answer")) + 8)).first()[0] or 1
     n_indexes = math.ceil(size / max_index_bytes)

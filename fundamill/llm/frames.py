@@ -20,14 +20,14 @@ LOOKUP_ROW_BYTES = 96
 _SEGMENT_BYTES = 128 << 10
 
 
-def whole_text() -> Column:
-    """The column `text`, with null as the empty string."""
-    return F.coalesce(F.col("text").cast("string"), F.lit(""))
+def whole_text(name: str = "text") -> Column:
+    """A column of texts, with null as the empty string."""
+    return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
 
-def readable_text() -> Column:
+def readable_text(name: str = "text") -> Column:
     """`whole_text` for Python code: bytes that aren't UTF-8 become the replacement character."""
-    return F.make_valid_utf8(whole_text()).alias("text")
+    return F.make_valid_utf8(whole_text(name)).alias(name)
 
 
 def doc_id() -> Column:

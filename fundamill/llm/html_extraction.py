@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from fundamill.llm.alignment import common_subsequence
 from fundamill.llm.arrays import compress, decompress, rows_in
+from fundamill.llm.frames import readable_text
 from fundamill.llm.html_lines import Line, text_lines
 from fundamill.operators.ordered import number_rows
 from fundamill.operators.skew import salted_join
@@ -47,7 +48,8 @@ def main_text(lines: list[Line], partners: list[list[int]]) -> str:
 
     zones = {line.zone for line in lines}
     best = next((zone for zone in ("article", "main") if zone in zones), "page")
-    body_kinds = {line.kind for at, line in enumerate(lines) if at not in shared and line.zone == best}
+    unshared = (line for at, line in enumerate(lines) if at not in shared)
+    body_kinds = {line.kind for line in unshared if line.zone == best}
 
     def stays(at: int, line: Line) -> bool:
         if line.zone == "article":
@@ -133,12 +135,12 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         url.alias("url"),
         F.lower(host).alias("host"),
         F.regexp_replace(path, _TRACKING, "").alias("path"),
-        F.make_valid_utf8(F.coalesce(F.col("html").cast("string"), F.lit(""))).alias("html"),
+        readable_text("html"),
     )
     outlines = located.where(F.col("host") != "").withColumn(
         "outline", F.arrow_udf(_outlines, "binary")("html")
     )
     packed = located.withColumn("html", F.arrow_udf(_compressed, "binary")("html"))
     paired = salted_join(packed, nearest_partners(outlines), ["host", "path"], ["page_id"], "left")
-    texts = paired.drop("host", "path").mapInArrow(_extract, "page_id LONG, url STRING, text STRING")
+    texts = paired.mapInArrow(_extract, "page_id LONG, url STRING, text STRING")
     return texts.withColumn("n_chars", F.length("text").cast("long"))

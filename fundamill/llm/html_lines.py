@@ -24,10 +24,10 @@ FURNITURE_ROLES = frozenset(
 )
 # Words in a class or id that name furniture.
 FURNITURE_NAMES = frozenset(
-    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments "
-    "consent cookie cookies footer header masthead menu modal nav navbar navigation newsletter "
-    "notice pagination popup promo related replies reply share sharing sidebar social sponsor "
-    "sponsored subscribe".split()
+    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment "
+    "comments consent cookie cookies footer header masthead menu modal nav navbar navigation "
+    "newsletter notice pagination popup promo related replies reply share sharing sidebar social "
+    "sponsor sponsored subscribe".split()
 )
 # First words of a class that describes an element, as in `has-sidebar`, instead of naming it.
 DESCRIBING = frozenset("category has is no tag with without".split())
@@ -83,7 +83,8 @@ def _describe(name: str, attribute_text: str) -> tuple[str | None, str]:
         words = [word.lower() for word in _NAME_WORD.findall(label)]
         if DESCRIBING.isdisjoint(words[:1]):
             names |= FURNITURE_NAMES.intersection(words)
-    if name in UNSEEN or "hidden" in attributes or _NOT_DISPLAYED.search(attributes.get("style", "")):
+    is_hidden = "hidden" in attributes or _NOT_DISPLAYED.search(attributes.get("style", ""))
+    if is_hidden or name in UNSEEN:
         return "unseen", classes
     if name == "main" or role == "main":
         return "main", classes

@@ -111,7 +111,8 @@ def _grams(words: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
     buckets = np.empty((_LONGEST_GRAM, len(data)), np.uint32)
     for extra in range(_LONGEST_GRAM):
         packed = packed << 8 | np.roll(data, -extra)
-        buckets[extra] = np.where(extra < room, packed * _HASH_FACTOR >> 32 - _BUCKET_BITS, _BUCKETS)
+        hashed = (packed * _HASH_FACTOR) >> (32 - _BUCKET_BITS)
+        buckets[extra] = np.where(extra < room, hashed, _BUCKETS)
     return buckets, offsets
 
 
@@ -159,7 +160,8 @@ class LanguageIdentifier:
         buckets, offsets = _grams(words)
         scores = np.empty((len(words), len(self.languages)), np.float32)
         for language, weights in enumerate(self.weights):
-            scores[:, language] = np.add.reduceat(sum(weights[row] for row in buckets), offsets[:-1])
+            by_position = sum(weights.take(row) for row in buckets)
+            scores[:, language] = np.add.reduceat(by_position, offsets[:-1])
         candidates = self.uses_script[_scripts(words)]
         known = candidates.any(axis=1)
         scores -= scores.max(axis=1, keepdims=True, where=candidates, initial=-np.inf)
@@ -189,9 +191,9 @@ class LanguageIdentifier:
         names = pa.array([*self.languages, UNDETERMINED])
         firsts = np.flatnonzero(np.diff(owners * n_languages + states, prepend=-1))
         lasts = np.flatnonzero(np.diff(owners * n_languages + states, append=-1))
+        starts, ends = words.starts[firsts], words.starts[lasts] + letters[lasts]
         spans = pa.StructArray.from_arrays(
-            [words.starts[firsts], words.starts[lasts] + letters[lasts], names.take(states[firsts])],
-            ["start", "end", "lang"],
+            [starts, ends, names.take(states[firsts])], ["start", "end", "lang"]
         )
         return pa.StructArray.from_arrays(
             [
@@ -227,7 +229,7 @@ def learn_languages(labelled: DataFrame) -> LanguageIdentifier:
                 table[:, languages.index(language)] += counts.astype(np.int64)
 
     table = fold_arrays(labelled, (_BUCKETS + _N_SCRIPTS, len(languages)), count)
-    grams, scripts = (part / np.maximum(part.sum(axis=0), 1) for part in np.split(table, [_BUCKETS]))
+    grams, scripts = (part / part.sum(axis=0).clip(min=1) for part in np.split(table, [_BUCKETS]))
     weights = np.zeros((len(languages), _BUCKETS + 1), np.float32)
     weights[:, :_BUCKETS] = np.log((1 - _SMOOTHING) * grams.T + _SMOOTHING / _BUCKETS)
     # Where no word was seen at all, nothing can be ruled out.
@@ -250,8 +252,8 @@ def identify_language(
 
     @F.arrow_udf(f"STRUCT<{_LABEL}>")
     def label(texts: pa.Array) -> pa.Array:
-        batches = rebatch([pa.record_batch({"text": texts})])
-        return pa.concat_arrays([identifier.label(part["text"], switch_penalty) for part in batches])
+        parts = rebatch([pa.record_batch({"text": texts})])
+        return pa.concat_arrays([identifier.label(part["text"], switch_penalty) for part in parts])
 
     return label(readable_text())
 

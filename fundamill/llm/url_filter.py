@@ -125,7 +125,7 @@ def fitting_rule(rules: Sequence[Rule]) -> Column:
     for verdict, host, path in rules:
         fields = {"size": len(host + path), "host_size": len(host), "verdict": verdict}
         fields |= {"rule": host + path, "path": path}
-        by_host[host].append(F.struct(*(F.lit(value).alias(name) for name, value in fields.items())))
+        by_host[host].append(F.struct(*(F.lit(fields[name]).alias(name) for name in fields)))
     if not by_host:
         return F.lit(None).cast("struct<rule: string, verdict: string>")
     table = F.map_from_arrays(F.lit(list(by_host)), F.array(*map(F.array, by_host.values())))

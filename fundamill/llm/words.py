@@ -11,7 +11,7 @@ def blank_out_separators(texts: pa.StringArray, keep_digits: bool) -> pa.StringA
     """The texts in lower case, with a space for each character that is not part of a word.
 
     Words are made of letters, the combining marks that follow them, and optionally digits. Every
-    character stays in its place. ASCII is handled by a byte table, many times faster than a pattern.
+    character stays in its place. ASCII goes through a byte table, much faster than a pattern.
     """
     also = r"\pN" if keep_digits else ""
     lowered = pc.replace_substring_regex(pc.utf8_lower(texts), rf"[^\x00-\x7F\pL\pM{also}]", " ")
