@@ -11,6 +11,7 @@ BATCH_BYTES = 4 << 20
 # What a row counts for besides its text, so that a batch of empty texts is bounded too.
 _ROW_BYTES = 64
 _SIZE_BYTES = 5
+_LEVEL = 6
 
 
 def rebatch(
@@ -69,7 +70,7 @@ def string_bytes(strings: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
 
 def compress(data: bytes) -> bytes:
     """Bytes compressed with Zstandard, which packs text far better than a shuffle's own codec."""
-    return len(data).to_bytes(_SIZE_BYTES) + pa.compress(data, "zstd", asbytes=True)
+    return len(data).to_bytes(_SIZE_BYTES) + pa.Codec("zstd", _LEVEL).compress(data, asbytes=True)
 
 
 def decompress(packed: bytes) -> bytes:
@@ -79,14 +80,11 @@ def decompress(packed: bytes) -> bytes:
 
 
 def pack_numbers(numbers: np.ndarray) -> bytes:
-    """Non-negative integers in the narrowest type, compressed with all low bytes coming first."""
+    """Non-negative integers in the narrowest type that holds them, compressed."""
     width = np.min_scalar_type(numbers.max(initial=0)).itemsize
-    planes = numbers.astype(f"<u{width}").reshape(-1).view(np.uint8).reshape(-1, width).T
-    return bytes([width]) + compress(planes.tobytes())
+    return bytes([width]) + compress(numbers.astype(f"<u{width}").tobytes())
 
 
 def unpack_numbers(packed: bytes) -> np.ndarray:
     """Undo `pack_numbers`, giving a flat array of that narrowest type."""
-    width = packed[0]
-    planes = np.frombuffer(decompress(packed[1:]), np.uint8).reshape(width, -1)
-    return planes.T.flatten().view(f"<u{width}")
+    return np.frombuffer(decompress(packed[1:]), f"<u{packed[0]}")

@@ -11,7 +11,7 @@ however frequent it is.
 """
 
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
 from typing import Protocol
@@ -19,6 +19,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,7 +52,7 @@ class Block:
     rows: pa.RecordBatch
     """The documents' columns, with `n_words` in place of `text`."""
     words: list[bytes]
-    """The distinct words, ordered by hash."""
+    """The distinct words, sorted, which makes them compress well."""
     codes: np.ndarray
     """For each position in the documents, laid end to end, the index of its word."""
     answers: pa.ListArray | None
@@ -93,20 +94,23 @@ def _unpack_lists(parts: list[list[bytes]]) -> pa.ListArray:
     return as_lists(values, lengths)
 
 
-def _hashes(words: list[bytes]) -> np.ndarray:
-    return np.fromiter(map(crc32, words), np.int64, len(words))
+def _by_shard(words: list[bytes], n_shards: int) -> dict[int, np.ndarray]:
+    """The places of the words that each shard owns, in order of shard."""
+    owners = (np.fromiter(map(crc32, words), np.int64, len(words)) % n_shards).astype(np.uint16)
+    places = np.argsort(owners, kind="stable")
+    shards, starts = np.unique(owners[places], return_index=True)
+    return dict(zip(shards.tolist(), np.split(places, starts[1:])))
 
 
-def _by_shard(words: list[bytes], n_shards: int) -> Iterator[tuple[int, slice]]:
-    """A shard owns a range of hashes, and so one stretch of a block's words."""
-    shards, starts = np.unique(_hashes(words) * n_shards >> 32, return_index=True)
-    return zip(shards.tolist(), map(slice, starts.tolist(), [*starts[1:].tolist(), len(words)]))
+def _in_word_order(words: list[bytes], answers: list | None, n_shards: int) -> pa.ListArray:
+    places = np.concatenate([np.zeros(0, int), *_by_shard(words, n_shards).values()])
+    return _unpack_lists(answers or []).take(np.argsort(places))
 
 
 def _encode_block(batch: pa.RecordBatch, words: pa.ListArray) -> pa.RecordBatch:
     encoded = words.flatten().cast(pa.binary()).dictionary_encode()
     distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
-    order = np.argsort(_hashes(distinct))
+    order = pc.sort_indices(encoded.dictionary).to_numpy()
     codes = np.argsort(order).astype(np.uint32)[encoded.indices.to_numpy()]
     rows = batch.drop_columns("text").append_column("n_words", pa.array(list_lengths(words)))
     stream = pa.BufferOutputStream()
@@ -123,14 +127,11 @@ def _encode_block(batch: pa.RecordBatch, words: pa.ListArray) -> pa.RecordBatch:
 
 def blocks_in(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
     """Unpack the rows of `WordBlocks.table`, one at a time."""
-    for number, rows, words, codes, *answers in rows_in(batches):
-        yield Block(
-            number,
-            pa.ipc.open_stream(rows).read_next_batch(),
-            _unpack_words(words),
-            unpack_numbers(codes),
-            _unpack_lists(answers[0] or []) if answers else None,
-        )
+    for number, rows, packed_words, codes, *joined in rows_in(batches):
+        words = _unpack_words(packed_words)
+        answers = _in_word_order(words, *joined) if joined else None
+        documents = pa.ipc.open_stream(rows).read_next_batch()
+        yield Block(number, documents, words, unpack_numbers(codes), answers)
 
 
 @dataclass(frozen=True)
@@ -162,7 +163,7 @@ class WordBlocks:
         evidence: Callable[[Block], pa.ListArray] | None = None,
         reused: bool = False,
     ) -> "WordBlocks":
-        """The same blocks with `answers` in place of `words`.
+        """The same blocks with the `answers` of the shards that own their words.
 
         `evidence` gives a list of numbers for each of a block's words, for its shard to learn from.
         If the result is `reused`, the answers are written out so that they are computed only once.
@@ -170,14 +171,15 @@ class WordBlocks:
         n_shards = min(self.table.count(), _MAX_SHARDS)
 
         def messages(block: int, words: list[bytes], lists: pa.ListArray | None) -> pa.RecordBatch:
-            parts = dict(_by_shard(words, n_shards))
-            told = [None if lists is None else _pack_lists(lists[at]) for at in parts.values()]
+            parts, by_place = _by_shard(words, n_shards), np.array(words, object)
+            named = [_pack_words(by_place[at].tolist()) for at in parts.values()]
+            told = [None if lists is None else _pack_lists(lists.take(at)) for at in parts.values()]
             return pa.record_batch(
                 {
                     "shard": pa.array(list(parts), pa.int64()),
                     "is_question": np.full(len(parts), lists is None),
                     "block": np.full(len(parts), block),
-                    "words": pa.array([_pack_words(words[at]) for at in parts.values()], "binary"),
+                    "words": pa.array(named, pa.binary()),
                     "lists": pa.array(told, pa.list_(pa.binary())),
                 }
             )
@@ -211,5 +213,5 @@ class WordBlocks:
             .agg(F.sort_array(F.collect_list(F.struct("shard", "lists")))["lists"].alias("answers"))
         )
         answers = materialize_bucketed(answers, "block") if reused else answers
-        wordless = self.table.withColumn("words", F.lit(_pack_words([])))
-        return replace(self, table=wordless.join(answers.hint("merge"), "block", "left"))
+        joined = self.table.join(answers.hint("merge"), "block", "left")
+        return WordBlocks(joined.withColumn("n_shards", F.lit(n_shards)))
