@@ -47,14 +47,9 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's SentencePiece `ids`, and a digest of the text that they decode to."""
-    model = tokenization.PieceModel.load()
-    return tokenization.encode(docs, model).select(
-        "doc_id",
-        "ids",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(tokenization.decode("ids", model), 256).alias("decoded_sha256"),
-    )
+    """Each document's SentencePiece `ids`, with digests of them and of their decoded text."""
+    encoded = tokenization.encode(docs, tokenization.PieceModel.load(), round_trip=True)
+    return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
 
 
 STAGES = [

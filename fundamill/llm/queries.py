@@ -5,10 +5,6 @@ The tables are `documents(doc_id, text, lang)`, `pages(page_id, url, html)` and
 values, so that two runs or two systems can be compared cheaply.
 """
 
-from collections.abc import Iterator
-from hashlib import sha256
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,21 +59,12 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return mark_contaminated(store.read("documents"), split_items(store.read("benchmark")))
 
 
-def _digest_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    for lists in batches:
-        as_bytes = (ids.values.to_numpy().astype("<u4").tobytes() for ids in lists)
-        yield pa.array((sha256(ids).hexdigest() for ids in as_bytes), pa.string())
-
-
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each document with SentencePiece and decode it again, giving digests of both."""
-    model = tokenization.PieceModel.load()
-    return tokenization.encode(Store(spark, data_dir).read("documents"), model).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.arrow_udf(_digest_ids, "string")("ids").alias("ids_sha256"),
-        F.sha2(tokenization.decode("ids", model), 256).alias("decoded_sha256"),
-    )
+    documents = Store(spark, data_dir).read("documents")
+    encoded = tokenization.encode(documents, tokenization.PieceModel.load(), round_trip=True)
+    n_tokens = F.size("ids").cast("long").alias("n_tokens")
+    return encoded.select("doc_id", n_tokens, "ids_sha256", "decoded_sha256")
 
 
 def document_perplexities(spark: SparkSession, data_dir: str) -> DataFrame:

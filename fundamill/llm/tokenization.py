@@ -8,6 +8,7 @@ corpus is then segmented once, and its ids are joined back to every position tha
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
+from hashlib import sha256
 from itertools import pairwise
 from pathlib import Path
 
@@ -104,15 +105,37 @@ def _ids_by_position(block: Block, ends: tuple[int, int] | None) -> Iterator[pa.
         )
 
 
+def _decoded(processor: SentencePieceProcessor, lists: pa.ListArray) -> Iterator[str | None]:
+    for ids in lists:
+        yield processor.decode(ids.values.to_numpy().tolist()) if ids.is_valid else None
+
+
+def _with_digests(batch: pa.RecordBatch, processor: SentencePieceProcessor) -> pa.RecordBatch:
+    contents = {
+        "ids_sha256": (ids.values.to_numpy().astype("<u4").tobytes() for ids in batch["ids"]),
+        "decoded_sha256": (text.encode() for text in _decoded(processor, batch["ids"])),
+    }
+    for name, values in contents.items():
+        batch = batch.append_column(name, pa.array([sha256(one).hexdigest() for one in values]))
+    return batch
+
+
 def encode(
-    docs: DataFrame, model: PieceModel, add_ends: bool = True, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame,
+    model: PieceModel,
+    add_ends: bool = True,
+    block_bytes: int = BLOCK_BYTES,
+    round_trip: bool = False,
 ) -> DataFrame:
     """For each row of `docs(doc_id, text)`: `doc_id` and the `ids` that SentencePiece gives.
 
-    With `add_ends` they stand between the begin and the end id. A null or empty text has no other
-    ids, and texts and words of any length are encoded whole. Null ids and repeated rows are kept
-    as they are, and an empty table gives an empty result. A model whose pieces can span two words
-    is refused.
+    With `add_ends` they stand between the begin and the end id. With `round_trip` they are decoded
+    again in the same pass, and two digests are added: `ids_sha256`, of the ids as little-endian
+    32-bit numbers, and `decoded_sha256`, of the decoded text.
+
+    A null or empty text has no ids of its own, and texts and words of any length are encoded whole.
+    Null ids and repeated rows are kept as they are, and an empty table gives an empty result. A
+    model whose pieces can span two words is refused.
     """
     processor = model.processor()
     if any(map(crosses_marker, processor.id_to_piece(list(range(len(processor)))))):
@@ -126,12 +149,15 @@ def encode(
         return marked_chunks(pa.array((normalize(text.as_py()) for text in texts), pa.string()))
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        decoder = model.processor()
         for block in blocks_in(batches):
-            yield from _ids_by_position(block, ends)
+            for batch in _ids_by_position(block, ends):
+                yield _with_digests(batch, decoder) if round_trip else batch
 
     blocks = WordBlocks.of(docs.select(doc_id(), readable_text()), split, block_bytes)
     joined = blocks.join(lambda: ChunkTable(model))
-    return joined.table.mapInArrow(assemble, "doc_id LONG, ids ARRAY<INT>")
+    digests = ", ids_sha256 STRING, decoded_sha256 STRING" if round_trip else ""
+    return joined.table.mapInArrow(assemble, f"doc_id LONG, ids ARRAY<INT>{digests}")
 
 
 def decode(ids: Column | str, model: PieceModel) -> Column:
@@ -141,10 +167,6 @@ def decode(ids: Column | str, model: PieceModel) -> Column:
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         processor = model.processor()
         for lists in batches:
-            texts = (
-                processor.decode(one.values.to_numpy().tolist()) if one.is_valid else None
-                for one in lists
-            )
-            yield pa.array(texts, pa.string())
+            yield pa.array(_decoded(processor, lists), pa.string())
 
     return decoded(ids)
