@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from collections.abc import Iterator
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +39,7 @@ def _hashes(lines: list[tuple[int, bytes, list[int]]]) -> np.ndarray:
 
 
 def _suspected_lines(texts: DataFrame, min_chars: int, max_filter_bytes: int) -> DataFrame:
-    """Rows of (`document`, `key`, `lines`) for the keys that may be in more than one document."""
+    """Rows of (`document`, `key`, `lines`) for the keys, as digests, that may be repeated."""
 
     def hash_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rebatch(batches):
@@ -55,13 +56,13 @@ def _suspected_lines(texts: DataFrame, min_chars: int, max_filter_bytes: int) ->
                 yield pa.record_batch(
                     {
                         "document": batch["document"].take(pa.array(rows)),
-                        "key": pa.array(keys, pa.string()),
+                        "key": [sha256(key).digest() for key in keys],
                         "lines": pa.array(numbers, pa.list_(pa.int32())),
                     }
                 )
 
     document = texts.schema["document"].dataType.simpleString()
-    return texts.mapInArrow(pick_suspects, f"document {document}, key STRING, lines ARRAY<INT>")
+    return texts.mapInArrow(pick_suspects, f"document {document}, key BINARY, lines ARRAY<INT>")
 
 
 def remove_repeated_lines(
@@ -79,7 +80,7 @@ def remove_repeated_lines(
     smallest id, a null id coming last.
 
     A first pass fills a once-seen and a twice-seen Bloom filter. In a second only the suspected
-    repeats are shuffled, and are confirmed by their text. The third cuts the lines out.
+    repeats are shuffled, and are confirmed by SHA-256. The third cuts the lines out.
 
     A null or empty text is one empty line, and texts and lines may have any length. Rows equal in
     id and text are one document and get the same result. An empty table gives an empty result.
