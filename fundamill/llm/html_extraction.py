@@ -50,12 +50,16 @@ def main_text(lines: list[Line], partners: list[list[int]]) -> str:
     best = next((zone for zone in ("article", "main") if zone in zones), "page")
     unshared = (line for at, line in enumerate(lines) if at not in shared)
     body_kinds = {line.kind for line in unshared if line.zone == best}
+    # In a page's header, only a comparison can tell the article's title from the site's name.
+    title_zones = ("page", "main", "header") if alignments else ("page", "main")
+    if any((line.tag, line.zone) == ("h1", best) for line in lines):
+        title_zones = (best,)
 
     def stays(at: int, line: Line) -> bool:
         if line.zone == "article":
             in_body = line.kind in body_kinds or line.tag == "h1" or not body_kinds
             return in_body or at not in shared
-        is_title = line.tag == "h1" and line.zone != "furniture"
+        is_title = line.tag == "h1" and line.zone in title_zones
         return at not in shared and (is_title or line.zone == best and not line.only_links)
 
     return " ".join(line.text for at, line in enumerate(lines) if stays(at, line))

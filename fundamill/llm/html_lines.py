@@ -54,7 +54,7 @@ class Line(NamedTuple):
 
     text: str
     zone: str
-    """`furniture`, `article`, `main`, or `page` where the markup says nothing."""
+    """`furniture`, `header`, `article`, `main`, or `page` where the markup says nothing."""
     tag: str
     kind: tuple
     """Equal for blocks with the same parent, tag and class."""
@@ -102,7 +102,7 @@ def _zone_inside(outer: str, opened: str | None) -> str:
     if opened is None or outer == "unseen":
         return outer
     if opened == "header":
-        return outer if outer in ("article", "main") else "furniture"
+        return "header" if outer == "page" else outer
     # Comments and teasers are articles too, but a page has only one main part.
     return outer if (outer, opened) in (("furniture", "article"), ("article", "main")) else opened
 

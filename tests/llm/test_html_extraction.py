@@ -68,6 +68,14 @@ def test_an_article_loses_shared_widgets_but_not_shared_paragraphs():
     assert extract(article("a"), article("b"), article("c")) == "News a A proverb."
 
 
+def test_a_heading_in_the_page_header_stays_only_if_it_is_the_pages_own():
+    def headed(heading: str, story: str) -> str:
+        return f"<header><h1>{heading}</h1>{story} ago</header><article><p>{story}</article>"
+
+    assert extract(headed("Title", "a"), headed("Other title", "b")) == "Title a"
+    assert extract(headed("Site", "a"), headed("Site", "b")) == extract(headed("Site", "a")) == "a"
+
+
 def test_a_copy_or_one_similar_neighbour_deletes_no_content():
     page = unmarked("s", "story", "Monday")
     assert extract(page, page, unmarked("s", "other")) == "story Monday"
