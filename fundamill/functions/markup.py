@@ -33,14 +33,19 @@ _NO_ELEMENT = "<!>"
 
 
 class Element(NamedTuple):
-    """An element's attributes and content, both as written."""
+    """An element, known by its start tag. Its end is looked for only if its content is needed."""
 
-    attributes: str
-    content: str
+    start_tag: re.Match
+
+    @property
+    def content(self) -> str:
+        """What stands between its tags, as written."""
+        html = self.start_tag.string
+        return html[self.start_tag.end() : _content_end(html, self.start_tag)]
 
     def get(self, name: str) -> str | None:
         """The decoded value of an attribute."""
-        for found, *values in _ATTRIBUTE.findall(self.attributes):
+        for found, *values in _ATTRIBUTE.findall(self.start_tag[3]):
             if found.lower() == name:
                 return _ENTITY.sub(lambda entity: unescape(entity[0]), "".join(values))
         return None
@@ -75,6 +80,8 @@ def _content_end(html: str, start_tag: re.Match) -> int:
         depth += -1 if tag[1] else 1
         if not depth:
             return tag.start()
+        if name == "p":
+            break
     next_block = name == "p" and _BLOCK.search(html, start_tag.end())
     return next_block.start() if next_block else len(html)
 
@@ -93,13 +100,13 @@ def _descendant_tags(html: str, name: str, wanted_id: str) -> Iterator[re.Match]
     return _tags(name).finditer(html, start, end)
 
 
-def _follow(parents: Iterable[Element], step: tuple[str, ...]) -> Iterator[Element]:
+def _follow(contents: Iterable[str], step: tuple[str, ...]) -> Iterator[Element]:
     relation, name, wanted_id, classes, nth = step
     wanted_classes = set(classes.split(".")[1:])
-    for _, html in parents:
+    for html in contents:
         tags = _child_tags(html) if relation == ">" else _descendant_tags(html, name, wanted_id)
         for number, tag in enumerate(tags, 1):
-            element = Element(tag[3], "")
+            element = Element(tag)
             if (
                 wanted_id in tag[3]
                 and name in ("", tag[2].lower())
@@ -107,15 +114,25 @@ def _follow(parents: Iterable[Element], step: tuple[str, ...]) -> Iterator[Eleme
                 and (not wanted_id or element.get("id") == wanted_id)
                 and (not classes or wanted_classes <= set((element.get("class") or "").split()))
             ):
-                yield Element(tag[3], html[tag.end() : _content_end(html, tag)])
+                yield element
+
+
+def _outermost_contents(elements: Iterable[Element]) -> Iterator[str]:
+    """The contents of the elements that don't lie in an earlier one, so nothing is read twice."""
+    html, end = None, 0
+    for (tag,) in elements:
+        if tag.string is not html or tag.start() >= end:
+            html, end = tag.string, _content_end(tag.string, tag)
+            yield html[tag.end() : end]
 
 
 def select(html: str, path: str) -> Iterator[Element]:
     """The elements on a CSS path made of tags, ids, classes, `>` and `>tag:nth-child(n)`."""
-    found = iter([Element("", html)])
-    for step in _STEP.findall(path):
-        found = _follow(found, step)
-    return found
+    *steps, last = _STEP.findall(path)
+    contents = [html]
+    for step in steps:
+        contents = _outermost_contents(_follow(contents, step))
+    return _follow(contents, last)
 
 
 def first(html: str, path: str) -> Element | None:
@@ -135,9 +152,9 @@ def tight_text(html: str) -> str:
     return "".join([unescape(node).strip(WHITE_SPACE) for node in _TAG.split(html)])
 
 
-def own_markup(table: Element) -> str:
+def own_markup(html: str) -> str:
     """A table's content, with the tables inside it reduced to their text."""
-    html, position, pieces = table.content, 0, []
+    position, pieces = 0, []
     while inner := _tags("table").search(html, position):
         end = _content_end(html, inner)
         pieces += html[position : inner.start()], _TAG.sub(_NO_ELEMENT, html[inner.start() : end])

@@ -63,11 +63,12 @@ def _find_statement(html: str, section: str) -> tuple[str, str | None]:
         "missing_tab": SECTION_TABS.get(section),
         "missing_table": STATEMENT_TABLE,
     }
-    element = markup.Element("", html)
     for error, path in steps.items():
-        if path and not (element := markup.first(element.content, path)):
-            return "", error
-    return markup.own_markup(element), None
+        if path:
+            if not (element := markup.first(html, path)):
+                return "", error
+            html = element.content
+    return markup.own_markup(html), None
 
 
 def _cell_texts(head: str, body: str) -> tuple[list[str], list[list[str]], None]:
@@ -129,8 +130,8 @@ def endpoint_table_rows(html: Column) -> Column:
     def read(page: str) -> list[list[str]]:
         for table in markup.select(page, "table"):
             if table.get("class") == ENDPOINT_TABLE_CLASS:
-                rows = map(markup.DATA_CELL.findall, markup.ROW.findall(markup.own_markup(table)))
-                return [[markup.text(cell) for cell in row[:2]] for row in rows]
+                rows = markup.ROW.findall(markup.own_markup(table.content))
+                return [list(map(markup.text, markup.DATA_CELL.findall(row)[:2])) for row in rows]
         return []
 
     return _per_page(html, read, "array<array<string>>")
