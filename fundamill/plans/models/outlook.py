@@ -4,12 +4,14 @@ A row's features use only that year and earlier ones, and a model is trained onl
 were known before the year it predicts. So the reported quality is free of hindsight.
 """
 
+import math
+import sys
 from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,8 +24,11 @@ from fundamill.settings import AS_OF
 from fundamill.sources.folders import materialize
 from fundamill.sources.store import Store
 
-# Sales that change by more than this in their logarithm in a year are taken for a slip of units.
-_MAX_LOG_GROWTH = 1.0
+# A jump of sales by about this many powers of ten, or more, is taken for a change of units.
+_LEAST_SLIP = 2
+# Errors in log growth beyond this count in proportion instead of squared (Huber, 1964).
+_HUBER_LIMIT = 0.15
+_REWEIGHTINGS = 3
 # A short history is trusted as if it had this many more years of average growth.
 _PRIOR_YEARS = 2
 
@@ -32,42 +37,67 @@ def _features(*values: Column) -> Column:
     return array_to_vector(F.array(*[F.coalesce(value, F.lit(0.0)) for value in values]))
 
 
-def _believable(growth: Column) -> Column:
-    return F.when(F.abs(growth) < _MAX_LOG_GROWTH, growth)
+def _slip(growth: Column) -> Column:
+    """The part of a log growth that is a change of units: a power of ten, or 0."""
+    powers = F.round(growth / math.log(10))
+    return F.when(F.abs(powers) >= _LEAST_SLIP, powers * math.log(10)).otherwise(0.0)
 
 
 def _growth_examples(figures: DataFrame) -> DataFrame:
-    """Each year with sales: how the company has outgrown the market, and its next growth."""
+    """Each year with sales: how the company has outgrown the market, and its next growth.
+
+    Changes of units are taken out of each growth, and `usual_units` are those that the company has
+    mostly used so far. No row is left out.
+    """
     log_sales = F.log("sales")
-    history = figures.where(F.col("sales") > 0).select(
-        *YEAR_KEY,
-        "sales",
-        years_later(F.col("sales"), 1).alias("next_sales"),
-        _believable(log_sales - years_later(log_sales, -1)).alias("growth"),
+    growth, next_growth = log_sales - years_later(log_sales, -1), F.log("next_sales") - log_sales
+    history = (
+        figures.where(F.col("sales") > 0)
+        .select(
+            *YEAR_KEY,
+            "sales",
+            years_later(F.col("sales"), 1).alias("next_sales"),
+            (growth - _slip(growth)).alias("growth"),
+            _slip(log_sales - F.lag(log_sales).over(by_year())).alias("slip"),
+        )
+        .withColumn("units", F.sum("slip").over(by_year()))
+        .withColumn("usual_units", F.percentile_approx("units", 0.5).over(by_year()))
     )
     excess = F.col("growth") - F.col("market")
     usual_excess = F.sum(excess).over(by_year()) / (F.count(excess).over(by_year()) + _PRIOR_YEARS)
     return with_group_totals(history, ["year"], ["stock_id"], market=F.avg("growth")).select(
         *history.columns,
         _features(usual_excess, excess).alias("features"),
-        _believable(F.log("next_sales") - log_sales).alias("label"),
+        (next_growth - _slip(next_growth)).alias("label"),
     )
 
 
+def _fit_robustly(training: DataFrame) -> LinearRegressionModel:
+    """Least squares, reweighted towards Huber's loss: an outlier counts, but can't dominate."""
+    regression = LinearRegression(solver="normal", regParam=1e-3, weightCol="weight")
+    error = F.abs(F.col("label") - F.col("prediction"))
+    weight = _HUBER_LIMIT / F.greatest(error, F.lit(_HUBER_LIMIT))
+    scored = training.withColumn("prediction", F.lit(0.0))
+    for _ in range(_REWEIGHTINGS):
+        model = regression.fit(scored.withColumn("weight", weight).drop("prediction"))
+        scored = model.transform(training)
+    return model
+
+
 def _forecast(examples: DataFrame, target_year: int) -> DataFrame:
     training = examples.where(F.col("year") + 1 < target_year).dropna(subset=["label"])
     latest = examples.where(F.col("year") + 1 == target_year)
     if training.isEmpty():
         scored = latest.withColumn("prediction", F.lit(0.0))
     else:
-        scored = LinearRegression(solver="normal", regParam=1e-3).fit(training).transform(latest)
-    growth = clamp(F.col("prediction"), -_MAX_LOG_GROWTH, _MAX_LOG_GROWTH)
+        scored = _fit_robustly(training).transform(latest)
+    forecast = F.col("sales") * F.exp(F.col("usual_units") - F.col("units") + F.col("prediction"))
     return scored.select(
         "stock_id",
         F.lit(target_year).alias("target_year"),
         F.col("sales").alias("last_sales"),
         F.col("next_sales").alias("actual_sales"),
-        (F.col("sales") * F.exp(growth)).alias("forecast_sales"),
+        clamp(forecast, sys.float_info.min, sys.float_info.max).alias("forecast_sales"),
     )
 
 

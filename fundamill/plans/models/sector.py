@@ -1,22 +1,19 @@
 """Guessing a sector from a company's name and figures."""
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundamill.functions.columns import nonzero, ratio
+from fundamill.functions.columns import computed_once, nonzero, ratio
 from fundamill.functions.text import name_words, non_empty, strip
+from fundamill.operators.skew import salted_join
 from fundamill.plans.tables import financials
 from fundamill.sources.folders import materialize
 from fundamill.sources.store import Store
 
 # Every security whose id is a multiple of this is held out to measure the model.
 HOLD_OUT_EVERY = 5
-# The model keeps this many of the commonest tokens, whatever the size of the data.
-_VOCABULARY = 2**16
+# What is added to the count of every token in every sector.
+_SMOOTHING = 0.2
 
 
 def _business_traits() -> dict[str, tuple[Column, float]]:
@@ -53,6 +50,35 @@ def _examples(securities: DataFrame, figures: DataFrame) -> DataFrame:
     )
 
 
+def _naive_bayes(examples: DataFrame, training: DataFrame) -> DataFrame:
+    """Each security's `scores`: for every sector its `log_odds`, with the likeliest first.
+
+    The counts by token stay a table that is joined, so there is no limit on the vocabulary. Only
+    the list of sectors is sent to every task.
+    """
+    uses = training.select("label", F.explode("tokens").alias("token"))
+    gain = F.struct("label", F.log1p(F.col("count") / _SMOOTHING))
+    by_token = uses.groupBy("token", "label").count().groupBy("token")
+    gains = materialize(by_token.agg(F.map_from_entries(F.collect_list(gain)).alias("gains")))
+    unseen = -F.log(F.sum(F.size("tokens")) / _SMOOTHING + max(gains.count(), 1))
+    sectors = training.groupBy("label").agg(F.count("*").alias("size"), unseen.alias("unseen"))
+
+    def score(sector: Column) -> Column:
+        label, start = sector["label"], F.log(sector["size"]) + F.size("gains") * sector["unseen"]
+        total = F.aggregate("gains", start, lambda so_far, of: so_far + F.zeroifnull(of[label]))
+        return F.struct(F.round(total, 9).alias("log_odds"), label.alias("label"))
+
+    all_sectors = sectors.agg(F.collect_list(F.struct("*"))).scalar()
+    asked = examples.withColumn("token", F.explode_outer("tokens")).drop("tokens")
+    return (
+        salted_join(asked, gains, ["token"], ["stock_id"], "left")
+        .groupBy("stock_id", "split", "label")
+        .agg(F.collect_list("gains").alias("gains"))
+        .withColumn("sectors", computed_once(all_sectors))
+        .withColumn("scores", F.sort_array(F.transform("sectors", score), asc=False))
+    )
+
+
 def predict_missing_sector(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -68,29 +94,17 @@ def predict_missing_sector(
         unknown = {"predicted_sector": F.lit(None).cast("string"), "confidence": F.lit(0.0)}
         return examples.drop("tokens").withColumns(unknown)
 
-    stages = [
-        StringIndexer(inputCol="label", outputCol="class"),
-        CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=_VOCABULARY),
-        NaiveBayes(labelCol="class", smoothing=0.2),
-    ]
-    model = Pipeline(stages=stages).fit(training)
-    commonest_first = model.stages[0].labels
-    name_sector = IndexToString(
-        inputCol="prediction", outputCol="predicted_sector", labels=commonest_first
-    )
-    scored = model.transform(examples.withColumnRenamed("label", "known"))
-    predictions = name_sector.transform(scored).select(
-        "stock_id",
-        "split",
-        F.col("known").alias("label"),
-        "predicted_sector",
-        F.array_max(vector_to_array("probability")).alias("confidence"),
-    )
+    best = F.col("scores")[0]
+    odds = F.aggregate("scores.log_odds", F.lit(0.0), lambda a, b: a + F.exp(b - best["log_odds"]))
+    guess = {"predicted_sector": best["label"], "confidence": 1 / odds}
+    scored = _naive_bayes(examples, training).withColumns(guess)
+    predictions = materialize(scored.select("stock_id", "split", "label", *guess))
+    commonest = training.agg(F.mode("label", deterministic=True)).first()[0]
     label = F.col("label")
     quality = predictions.where(F.col("split") == "holdout").agg(
         F.count("*").alias("n_holdout"),
         F.avg((label == F.col("predicted_sector")).cast("int")).alias("accuracy"),
-        F.avg((label == commonest_first[0]).cast("int")).alias("baseline_accuracy"),
+        F.avg((label == commonest).cast("int")).alias("baseline_accuracy"),
     )
     store.report("sector_model_quality", **quality.first().asDict())
     return predictions

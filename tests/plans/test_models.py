@@ -105,3 +105,28 @@ def test_next_to_nothing_to_learn_from(inputs, years):
     assert rows_of(inputs.run(forecast_sales)) == [(1, 2023, 5, None, 5)]
     [(_, probability, actual)] = rows_of(inputs.run(predict_loss_year))
     assert 0 <= probability <= 0.5 and actual is None
+
+
+def test_the_rarest_of_many_tokens_still_decides(inputs):
+    filler = " ".join(f"w{number}" for number in range(70_000))
+    names = {1: (filler, "Banks"), 2: (filler, "Power"), 3: ("Vault", "Banks"), 4: ("Dam", "Power")}
+    names |= {6: ("Vault", None), 7: ("Dam", None)}
+    stored = [security(n, name=name, sector=sector) for n, (name, sector) in names.items()]
+    found = inputs.put(stock_base=stored, yearly_financials=[]).run(predict_missing_sector)
+    assert rows_of(found.where("stock_id > 5"), "stock_id", "predicted_sector", "confidence") == [
+        (6, "Banks", pytest.approx(6 / 7)),
+        (7, "Power", pytest.approx(6 / 7)),
+    ]
+
+
+def test_steep_growth_is_learned_and_a_slip_of_units_is_not(inputs):
+    def sales(stock_id: int, number: int) -> float:
+        return (10 + stock_id) * 3.0 ** (number - 2015) * (1 + (stock_id * number % 5) / 100)
+
+    rows = [year(n, when, sales=sales(n, when)) for n in range(12) for when in range(2015, 2024)]
+    for row in rows[3], rows[-1]:
+        row["sales"] *= 100
+    forecasts = inputs.put(yearly_financials=rows).run(forecast_sales).where("target_year = 2024")
+    assert by_key(forecasts, "stock_id", "forecast_sales") == pytest.approx(
+        {stock_id: sales(stock_id, 2024) for stock_id in range(12)}, rel=0.1
+    )
