@@ -9,7 +9,8 @@ longer text: at its start, shifted by at most one place, and at its end. But man
 in just two pieces, as the numbered series of one fund do.
 
 So texts that crowd under a piece signature are matched by deletion signatures instead: what is left
-after deleting up to two characters. These are many, but only nearly equal texts share one.
+after deleting up to two characters. These are many, but only nearly equal texts share one. Nothing is
+deleted from the start and the end that a whole crowd shares, as no edit is needed there.
 """
 
 from collections.abc import Iterable
@@ -57,17 +58,43 @@ def _piece_signatures(texts: DataFrame) -> DataFrame:
     )
 
 
+def _shared_start(one: Column, other: Column) -> Column:
+    """The number of characters with which both texts begin."""
+    same = F.zip_with(F.split(one, ""), F.split(other, ""), lambda a, b: a.eqNullSafe(b))
+    return (F.array_position(F.array_append(same, False), False) - 1).cast("int")
+
+
+def _crowds(pieces: DataFrame, crowd: int) -> DataFrame:
+    """Each crowded `signature`, with the lengths of the `head` and `tail` that its texts share."""
+    text, backwards = F.col("text"), F.reverse("text")
+    # What the first and the last text in order share, all those between them share too.
+    ends = {"first": F.min(text), "last": F.max(text), "shortest": F.min(F.length(text))}
+    ends |= {"first_back": F.min(backwards), "last_back": F.max(backwards)}
+    crowded = pieces.groupBy("signature").count().where(F.col("count") > crowd)
+    members = pieces.join(crowded, "signature", "left_semi").groupBy("signature")
+    head = F.least(_shared_start(F.col("first"), F.col("last")), "shortest")
+    tail = _shared_start(F.col("first_back"), F.col("last_back"))
+    return members.agg(*[end.alias(name) for name, end in ends.items()]).select(
+        "signature", head.alias("head"), F.least(tail, F.col("shortest") - head).alias("tail")
+    )
+
+
 def _deletion_signatures(texts: DataFrame) -> DataFrame:
-    """What is left of a text without any two, one or none of its characters."""
+    """What is left of a text without any two, one or no characters between `head` and `tail`."""
 
     def delete(text: Column, place: Column) -> Column:
         return F.concat(F.left(text, place - 1), F.substr(text, place + 1))
 
     # Place 0 deletes nothing.
     text, later, earlier = F.col("text"), F.col("later"), F.col("earlier")
+
+    def places_up_to(last: Column) -> Column:
+        places = F.when(last > F.col("head"), F.sequence(F.col("head") + 1, last))
+        return F.explode(F.array_append(F.coalesce(places, F.array()), 0))
+
     return (
-        texts.withColumn("later", F.explode(F.sequence(F.lit(0), F.length(text))))
-        .withColumn("earlier", F.explode(F.sequence(F.lit(0), F.greatest(later - 1, F.lit(0)))))
+        texts.withColumn("later", places_up_to(F.length(text) - F.col("tail")))
+        .withColumn("earlier", places_up_to(later - 1))
         .select(F.xxhash64(delete(delete(text, later), earlier)).alias("signature"), text)
         .distinct()
     )
@@ -93,10 +120,10 @@ def near_pairs(texts: DataFrame, crowd: int = 32) -> DataFrame:
     `crowd` only decides which kind of signature finds a pair, never whether it is found.
     """
     pieces = _piece_signatures(share_out(texts.toDF("text")))
-    sizes = pieces.groupBy("signature").count()
-    crowded = materialize(sizes.where(F.col("count") > crowd).select("signature"))
+    crowded = materialize(_crowds(pieces, crowd))
     sparse = pieces.join(crowded, "signature", "left_anti")
-    in_crowds = pieces.join(crowded, "signature", "left_semi").select("text").distinct()
+    margins = [F.min(side).alias(side) for side in ("head", "tail")]
+    in_crowds = pieces.join(crowded, "signature").groupBy("text").agg(*margins)
     deletions = _deletion_signatures(share_out(in_crowds))
     found = _verified_pairs(sparse.where("is_own"), sparse)
     return found.unionByName(_verified_pairs(deletions, deletions)).distinct()
