@@ -30,6 +30,12 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def needs_only_tables(job: Callable[..., DataFrame]) -> bool:
+    """Whether a job can be called with nothing but a session and a folder of tables."""
+    later = list(inspect.signature(job).parameters.values())[2:]
+    return all(parameter.default is not parameter.empty for parameter in later)
+
+
 def sql_files() -> dict[str, Path]:
     """The package's SQL files by name: whole results, and steps that several of them share."""
     return {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}

@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from fundamill.functions.columns import bind
 from fundamill.functions.text import matches_whole
 from fundamill.settings import SITE
 
@@ -77,9 +78,25 @@ def found_nothing(body: Column) -> Column:
     return matches_whole(body, r"[ \t\r\n]*\[[ \t\r\n]*\][ \t\r\n]*")
 
 
-def first_hit_url(body: Column) -> Column:
-    """The page that a search answer names first; null unless that is a JSON list of such hits."""
-    # Spark stops reading after the first JSON value. Nesting the answer exposes trailing junk.
-    answer = F.try_parse_json(F.concat(F.lit('{"hits":'), body, F.lit("}")))
-    path = F.try_variant_get(answer, "$.hits[0].url", "variant")
-    return F.when(F.schema_of_variant(path) == "STRING", F.concat(F.lit(SITE), path.cast("string")))
+def first_hit(body: Column) -> Column:
+    """The `url` and `name` that a search answer gives first.
+
+    Null unless the answer is a JSON list whose first element has a text as its `url`.
+    """
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    # Spark stops reading after the first JSON value. So the answer is nested in a list and followed
+    # by its own digest, which it can't contain: that comes second only after exactly one value.
+    seal = F.sha2(body, 256)
+    sealed = F.concat(F.lit("["), body, F.lit(',"'), seal, F.lit('"]'))
+    is_json = F.get(F.from_json(sealed, "array<string>", strict), 1) == seal
+    first = F.get(F.from_json(body, "array<string>", strict), 0)
+    first_object = F.when(is_json & body.rlike(r"^\s*\[\s*\{"), first)
+
+    def text(value: Column) -> Column:
+        return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+
+    def as_hit(fields: Column) -> Column:
+        url = F.concat(F.lit(SITE), text(fields["url"])).alias("url")
+        return F.when(url.isNotNull(), F.struct(url, text(fields["name"]).alias("name")))
+
+    return bind(F.from_json(first_object, "url variant, name variant", strict), as_hit)

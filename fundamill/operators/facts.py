@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundamill.operators.keyed import key_list
 from fundamill.sources.schemas import METRICS
 
 YEAR_KEY = ["stock_id", "year"]
@@ -45,16 +46,16 @@ def merge_facts(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     )
 
 
-def merge_facts_of(
-    suppliers: DataFrame, stored: DataFrame, incoming: DataFrame, max_broadcast: int = 1_000_000
-) -> DataFrame:
-    """`merge_facts`, given the `stock_id` of at least every security that has incoming facts.
+def overlay(wide: DataFrame, facts: DataFrame) -> DataFrame:
+    """The wide table with these facts in their cells, and new rows for new years. None is lost.
 
-    A daily run touches few securities. While their ids are few enough to broadcast, the facts of
-    all the others are carried over without a shuffle.
+    While the securities with facts are few, the rows of all others pass without a shuffle.
     """
-    if suppliers.count() > max_broadcast:
-        return merge_facts(stored, incoming)
-    ids = F.broadcast(suppliers.select("stock_id"))
-    untouched = stored.join(ids, "stock_id", "left_anti").withColumn("change", F.lit("kept"))
-    return merge_facts(stored.join(ids, "stock_id", "left_semi"), incoming).unionByName(untouched)
+    touched = key_list(facts.select("stock_id").distinct())
+    newer = to_wide(facts).select(*YEAR_KEY, F.struct(*METRICS).alias("newer"))
+    merged = (
+        wide.join(touched, "stock_id", "left_semi")
+        .join(newer, YEAR_KEY, "full")
+        .select(*YEAR_KEY, *[F.coalesce(f"newer.{name}", name).alias(name) for name in METRICS])
+    )
+    return wide.join(touched, "stock_id", "left_anti").unionByName(merged)

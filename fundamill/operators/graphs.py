@@ -6,10 +6,12 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundamill.operators.keyed import probably_among
 from fundamill.operators.skew import salted_join, with_group_totals
 from fundamill.sources.folders import materialize
 
 _STEPS_PER_PASS = 12
+_HOPS_PER_PRUNING = 8
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -58,20 +60,27 @@ def nearest_seeds(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     those that near. This is a breadth-first search from all seeds at once, one pass per hop, with
     no limit on the length.
     """
-    # Edges into a seed lead nowhere new, and most edges do.
-    into = seeds.select(F.col("node").alias("dst"), F.lit(True).alias("into_seed"))
-    marked = salted_join(_both_ways(edges), into, ["dst"], ["src"], "left")
-    edges = materialize(marked.where(F.col("into_seed").isNull()).select("src", "dst"))
-    rings = [seeds.select("node", "seed", F.lit(0).alias("hops"))]
+    settled, recent, hops = None, [seeds.select("node", "seed", F.lit(0).alias("hops"))], 0
+    rings = recent.copy()
+    edges = _both_ways(edges)
     while not rings[-1].isEmpty():
-        steps = salted_join(edges, rings[-1].withColumnRenamed("node", "src"), ["src"], ["dst"])
-        arrivals = steps.groupBy(F.col("dst").alias("node")).agg(
-            F.min("seed").alias("seed"), (F.min("hops") + 1).alias("hops")
-        )
+        if hops % _HOPS_PER_PRUNING == 0:
+            # Edges into a settled node lead nowhere new, and soon most edges do.
+            newly = reduce(DataFrame.union, recent)
+            into = newly.select(F.col("node").alias("dst"), "hops")
+            marked = salted_join(edges, into, ["dst"], ["src"], "left")
+            edges = materialize(marked.where(F.col("hops").isNull()).select("src", "dst"))
+            settled, recent = materialize(settled.union(newly)) if settled else newly, []
+        # Only the edges that leave the last ring are shuffled.
+        front = rings[-1].withColumnRenamed("node", "src")
+        steps = salted_join(probably_among(edges, front.select("src")), front, ["src"], ["dst"])
+        arrivals = steps.groupBy(F.col("dst").alias("node")).agg(F.min("seed").alias("seed"))
         # A ring's neighbours lie in the ring before it, in itself, or in the next.
-        visited = reduce(DataFrame.union, rings[-2:])
-        rings.append(materialize(arrivals.join(visited, "node", "left_anti")))
-    return reduce(DataFrame.union, rings)
+        ring = arrivals.join(reduce(DataFrame.union, rings), "node", "left_anti")
+        hops += 1
+        rings = [rings[-1], materialize(ring.withColumn("hops", F.lit(hops)))]
+        recent.append(rings[-1])
+    return reduce(DataFrame.union, filter(None, [settled, *recent]))
 
 
 def _walk(flows: DataFrame, scores: DataFrame) -> DataFrame:

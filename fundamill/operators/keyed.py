@@ -5,6 +5,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_KEYS = 1_000_000
+# A Bloom filter has at most this many 64-bit words, which are enough for about 30 million keys.
+_FILTER_WORDS = 2**22
+
 
 def _one_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable[..., Column]
@@ -35,6 +39,32 @@ def top_per_key(
     return rows.withColumn(rank, number).where(F.col(rank) <= count)
 
 
+def key_list(keys: DataFrame) -> DataFrame:
+    """Whole-number keys for a semi or anti join, marked for broadcast if a count shows them few."""
+    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
+
+
+def probably_among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose values in the columns of `keys` are listed there, and perhaps some others.
+
+    No row is shuffled. The keys are broadcast as a blocked Bloom filter, whose size has a fixed
+    limit: more keys than it is made for only let more other rows through.
+    """
+    hashed = F.xxhash64(*keys.columns)
+    word = F.pmod(hashed, _FILTER_WORDS)
+    bits = F.lit(0).cast("bigint")
+    for shift in (40, 46, 52, 58):
+        one_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), _six_bits(hashed, shift))
+        bits = bits.bitwiseOR(one_bit)
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(words), is_set, "left_semi")
+
+
+def _six_bits(number: Column, shift: int) -> Column:
+    return F.shiftright(number, shift).bitwiseAND(63).cast("int")
+
+
 def upsert(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Incoming rows replace stored ones with the same key, and the others are added."""
     return stored.join(incoming, list(keys), "left_anti").unionByName(incoming)

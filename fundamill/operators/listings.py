@@ -7,18 +7,16 @@ from fundamill.functions import csv_lines
 from fundamill.functions.columns import computed_once
 from fundamill.functions.text import non_empty, strip
 from fundamill.operators.keyed import first_per_key
-from fundamill.operators.skew import salted_join
 
 # The columns that a listing file must have, and the order in which its records were published.
 REQUIRED_COLUMNS = ("symbol", "name", "date_of_listing", "isin_number")
 RECORD_ORDER = ("fetched_at", "file_id", "line_no")
 SECURITY_KEY = ("index_id", "symbol")
+# The reasons that hold for a whole file.
+REFUSALS = ("not_csv", "missing_columns")
 
-# The schema of `file_headers`.
-HEADERS = (
-    "file_id BIGINT, n_fields INT, "
-    f"places STRUCT<{', '.join(f'{name}: INT' for name in REQUIRED_COLUMNS)}>, missing STRING"
-)
+# A file is read in blocks of this many lines, each with its own copy of the header.
+_BLOCK_LINES = 20_000
 
 
 def is_csv_source() -> Column:
@@ -27,14 +25,10 @@ def is_csv_source() -> Column:
     return F.coalesce(is_csv, F.lit(False))
 
 
-def _csv_source_ids(sources: DataFrame) -> DataFrame:
-    """The `index_id` of each CSV source, marked for broadcast: there is one per exchange."""
-    return F.broadcast(sources.where(is_csv_source()).select("index_id"))
-
-
-def lines_of_csv_sources(lines: DataFrame, sources: DataFrame) -> DataFrame:
-    """The lines that came from a CSV source."""
-    return lines.join(_csv_source_ids(sources), "index_id", "left_semi")
+def mark_csv_lines(lines: DataFrame, sources: DataFrame) -> DataFrame:
+    """Add whether each line's source `is_csv`. There is one source per exchange, so few."""
+    csv_sources = sources.where(is_csv_source()).select("index_id", F.lit(True).alias("is_csv"))
+    return lines.join(F.broadcast(csv_sources), "index_id", "left").fillna(False, ["is_csv"])
 
 
 def find_sources(requests: DataFrame, sources: DataFrame) -> DataFrame:
@@ -44,44 +38,54 @@ def find_sources(requests: DataFrame, sources: DataFrame) -> DataFrame:
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
-    """One row per file with a line 1: where its required columns stand, and which are `missing`."""
+    """Each file's `last_line`, where its required columns stand, and which are `missing`.
+
+    A file whose line 1 is not among the `lines` lacks them all, and has a null `n_fields`.
+    """
     line = csv_lines.bare_line(F.col("line"))
     fields = F.when(~csv_lines.has_unclosed_quote(line), csv_lines.raw_fields(line))
     names = F.coalesce(F.transform(fields, csv_lines.column_name), F.array())
-    headers = lines.where(F.col("line_no") == 1).select("file_id", "line").distinct()
+    is_header = F.col("line_no") == 1
+    headers = lines.groupBy("file_id").agg(
+        F.max("line_no").alias("last_line"),
+        F.bool_or(is_header).alias("has_header"),
+        F.get(F.collect_set(F.when(is_header, F.col("line"))), 0).alias("line"),
+    )
     absent = F.array_except(F.lit(sorted(REQUIRED_COLUMNS)), "names")
     places = [
         (F.array_position("names", name) - 1).cast("int").alias(name) for name in REQUIRED_COLUMNS
     ]
     return headers.withColumn("names", computed_once(names)).select(
         "file_id",
-        F.size("names").alias("n_fields"),
+        "last_line",
+        F.when(F.col("has_header"), F.size("names")).alias("n_fields"),
         F.struct(*places).alias("places"),
         non_empty(F.array_join(absent, ",")).alias("missing"),
     )
 
 
-def _missing_columns() -> Column:
-    """After a left join to `file_headers`: a file without a header lacks every column."""
-    everything = ",".join(sorted(REQUIRED_COLUMNS))
-    return F.when(F.col("n_fields").isNull(), everything).otherwise(F.col("missing"))
-
-
 def parse_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """Read every line after line 1 by its own file's header.
+    """Read lines from `mark_csv_lines`, each by its own file's row in `file_headers`.
 
     Gives the line's columns, the four required ones, and the `reason` why it is no record, if any.
     Repeated lines count once, and a large file is read by many tasks.
     """
-    data_lines = lines.where(F.col("line_no") > 1).distinct()
-    joined = salted_join(data_lines, headers, ["file_id"], ["line_no"], "left")
+
+    def block_of(line_no: str) -> Column:
+        return F.floor(F.greatest(line_no, F.lit(0)) / _BLOCK_LINES)
+
+    copies = headers.withColumn("block", F.explode(F.sequence(F.lit(0), block_of("last_line"))))
+    in_blocks = lines.distinct().withColumn("block", block_of("line_no"))
+    joined = in_blocks.join(copies, ["file_id", "block"], "left")
     line = csv_lines.bare_line(F.col("line"))
     value = {
         name: csv_lines.field_value(F.get("fields", F.col("places")[name]))
         for name in REQUIRED_COLUMNS
     }
     reason = (
-        F.when(_missing_columns().isNotNull(), "missing_columns")
+        F.when(~F.col("is_csv"), "not_csv")
+        .when(F.col("missing").isNotNull(), "missing_columns")
+        .when(F.col("line_no") <= 1, "header")
         .when(line.isNull() | (strip(line) == ""), "blank_line")
         .when(csv_lines.has_unclosed_quote(line), "unclosed_quote")
         .when(F.size("fields") > F.col("n_fields"), "too_many_fields")
@@ -92,38 +96,37 @@ def parse_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
         *lines.columns,
         *[column.alias(name) for name, column in value.items()],
         reason.alias("reason"),
-        _missing_columns().alias("missing"),
+        F.when(F.col("is_csv"), F.col("missing")).alias("missing"),
     )
 
 
 def parse_listings(lines: DataFrame, sources: DataFrame) -> DataFrame:
-    """`parse_lines` for the files of all CSV sources."""
-    return parse_lines(lines_of_csv_sources(lines, sources), file_headers(lines))
+    """`parse_lines` for whole files."""
+    return parse_lines(mark_csv_lines(lines, sources), file_headers(lines))
 
 
 def records(parsed: DataFrame) -> DataFrame:
     """The parsed lines that describe a security."""
-    return parsed.where(F.col("reason").isNull()).select(
+    return parsed.where(F.col("is_csv") & F.col("reason").isNull()).select(
         "file_id", "line_no", "index_id", "fetched_at", *REQUIRED_COLUMNS
     )
 
 
 def skipped_lines(parsed: DataFrame) -> DataFrame:
-    """The parsed lines that don't, as they were received, with the reason."""
-    return parsed.where(F.col("reason").isNotNull()).drop(*REQUIRED_COLUMNS)
-
-
-def file_verdicts(lines: DataFrame, sources: DataFrame) -> DataFrame:
-    """One row per file: `not_csv`, `missing_columns` or `ok`, and its number of data lines."""
-    data_line = F.when(F.col("line_no") > 1, F.col("line_no"))
-    files = lines.groupBy("file_id", "index_id").agg(F.count_distinct(data_line).alias("n_lines"))
-    is_csv = F.col("is_csv").isNotNull()
-    missing = F.when(is_csv, _missing_columns())
-    verdict = F.when(~is_csv, "not_csv").when(missing.isNull(), "ok").otherwise("missing_columns")
-    return (
-        files.join(_csv_source_ids(sources).withColumn("is_csv", F.lit(True)), "index_id", "left")
-        .join(file_headers(lines), "file_id", "left")
-        .select(
-            "file_id", "index_id", verdict.alias("verdict"), missing.alias("missing"), "n_lines"
-        )
+    """The data lines of CSV files that give no record, as they were received, with the reason."""
+    is_skipped = F.col("is_csv") & (F.col("line_no") > 1) & F.col("reason").isNotNull()
+    return parsed.where(is_skipped).drop("is_csv", *REQUIRED_COLUMNS)
+
+
+def refused_lines(parsed: DataFrame) -> DataFrame:
+    """All lines, the first too, of the files that can't be loaded."""
+    return parsed.where(F.col("reason").isin(*REFUSALS))
+
+
+def file_verdicts(parsed: DataFrame, **more: Column) -> DataFrame:
+    """One row per file: `not_csv`, `missing_columns` or `ok`, its data lines, and `more` counts."""
+    verdict = F.when(F.col("reason").isin(*REFUSALS), F.col("reason")).otherwise("ok")
+    return parsed.groupBy("file_id", "index_id", verdict.alias("verdict"), "missing").agg(
+        F.count_if(F.col("line_no") > 1).alias("n_lines"),
+        *[count.alias(name) for name, count in more.items()],
     )

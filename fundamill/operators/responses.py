@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundamill.functions import urls
-from fundamill.operators.keyed import last_per_key
+from fundamill.operators.keyed import last_per_key, probably_among
 from fundamill.operators.skew import salted_join
 
 # Responses are ordered by when they were fetched, not by when they landed; the id breaks ties.
@@ -23,6 +23,27 @@ def newest(responses: DataFrame, keys: Sequence[str] = ("url",)) -> DataFrame:
     return last_per_key(responses, keys, FETCH_ORDER)
 
 
+def contenders(responses: DataFrame, wanted: DataFrame | None) -> DataFrame:
+    """The newest response of each wanted URL, and a few others. No body is sorted or shuffled."""
+    keys = list(dict.fromkeys(["url", *(wanted.columns if wanted else [])]))
+    winners = newest(responses.select(*keys, *FETCH_ORDER), keys)
+    if wanted:
+        winners = winners.join(wanted, wanted.columns, "left_semi")
+    return probably_among(responses, winners.select("response_id"))
+
+
+def newest_pages(responses: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+    """`newest` for large bodies, perhaps only where some columns have the values in `wanted`.
+
+    The winners are chosen on URL, time and id. Only their bodies leave the scan, to lose their
+    copies and be spread over the tasks that parse them.
+    """
+    latest = newest(contenders(responses, wanted))
+    if wanted:
+        latest = latest.join(wanted, wanted.columns, "left_semi")
+    return latest.select(*responses.columns)
+
+
 def company_responses(responses: DataFrame) -> DataFrame:
     """The responses to requests for company pages."""
     return responses.where(urls.is_company_page(F.col("url")))
@@ -42,6 +63,11 @@ def digests(responses: DataFrame) -> DataFrame:
     return responses.select("url", *FETCH_ORDER, _digest()).distinct()
 
 
+def distinct_bodies(responses: DataFrame) -> DataFrame:
+    """Each different `body` once, with its `digest`."""
+    return responses.select(_digest(), "body").dropDuplicates(["digest"])
+
+
 def with_body_results(
     fetches: DataFrame, responses: DataFrame, read: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
@@ -49,8 +75,7 @@ def with_body_results(
 
     Most refetches bring the same page again, so each different body is read only once.
     """
-    bodies = responses.select(_digest(), "body").dropDuplicates(["digest"])
-    results = read(bodies).drop("body")
+    results = read(distinct_bodies(responses)).drop("body")
     return salted_join(fetches, results.hint("merge"), ["digest"], ["response_id"])
 
 
@@ -61,10 +86,11 @@ def with_address(responses: DataFrame) -> DataFrame:
     return named.where(F.col("_address").isNotNull()).select(*responses.columns, "_address.*")
 
 
-def newest_by_symbol(responses: DataFrame) -> DataFrame:
+def newest_by_symbol(responses: DataFrame, symbols: DataFrame) -> DataFrame:
     """One row per symbol with the newest `consolidated` and `standalone` response, or null.
 
-    Each is a struct (response_id, ok, body). Both variants come out of one scan and one shuffle.
+    Each is a struct (response_id, ok, body), chosen as in `newest_pages`. Join the result to the
+    wanted `symbols`: it may hold a few others, with any of their responses.
     """
     response = F.struct(
         "response_id", is_ok().alias("ok"), F.when(is_ok(), F.col("body")).alias("body")
@@ -74,4 +100,5 @@ def newest_by_symbol(responses: DataFrame) -> DataFrame:
         order = F.when(F.col("variant") == variant, F.struct(*FETCH_ORDER))
         return F.max_by(response, order).alias(variant)
 
-    return with_address(responses).groupBy("symbol").agg(*map(newest_of, urls.VARIANTS))
+    chosen = contenders(with_address(responses), symbols)
+    return chosen.groupBy("symbol").agg(*map(newest_of, urls.VARIANTS))

@@ -61,9 +61,3 @@ def share_out(rows: DataFrame) -> DataFrame:
     Left alone, Spark would size the tasks by the few bytes that go into that step.
     """
     return rows.repartition(_shuffle_partitions(rows))
-
-
-def share_out_if_small(scanned: DataFrame) -> DataFrame:
-    """`share_out` for a scan that has too few splits to keep all cores busy; a large one stays."""
-    cores = scanned.sparkSession.sparkContext.defaultParallelism
-    return scanned if scanned.rdd.getNumPartitions() > 2 * cores else share_out(scanned)

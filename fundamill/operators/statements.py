@@ -104,8 +104,7 @@ def choose_fetched(securities: DataFrame, responses: DataFrame, this_year: int)
 
     That is `variant` and `outcome`, and the deciding `response_id` with its `html` and `page`.
     """
-    # While the securities are few enough to broadcast, Spark moves this below the shuffle.
-    wanted = newest_by_symbol(responses).join(securities, "symbol", "left_semi")
+    wanted = newest_by_symbol(responses, securities.select("symbol"))
     # Pages compress so well that Spark would take a large set of them for small, and broadcast it.
     chosen = choose_variant(
         securities.join(wanted.hint("merge"), "symbol", "left"),

@@ -7,8 +7,13 @@ from fundamill.errors import UsageError
 from fundamill.functions import addresses
 from fundamill.operators import endpoints
 from fundamill.operators.keyed import first_per_key
+from fundamill.operators.skew import salted_join
 from fundamill.sources.folders import materialize
 from fundamill.sources.store import Store
+from fundamill.sources.text_files import list_entries
+
+# The protocols over which an endpoint can be tried.
+PROBED_PROTOCOLS = ("http", "https", "socks4", "socks5")
 
 
 def all_mentions(store: Store, protocol: str | None = None) -> DataFrame:
@@ -97,3 +102,30 @@ def refresh_working_endpoints(
         n_hosts=published.count(),
     )
     return per_host.select("host", "endpoint", "probed_at", "time_taken")
+
+
+def check_endpoint_list(
+    spark: SparkSession, data_dir: str, output_dir: str, files: str, protocol: str = "http"
+) -> DataFrame:
+    """Check your own list of endpoints against the recorded probes, and give each host's first.
+
+    A line works if it is exactly an endpoint, without padding, and its newest probe succeeded. All
+    working lines replace the text list `checked_endpoints`, in their order, and the numbers at each
+    step go to `checked_endpoint_counts`.
+    """
+    if protocol.lower() not in PROBED_PROTOCOLS:
+        raise UsageError(f"The protocol must be one of {', '.join(PROBED_PROTOCOLS)}.")
+    store = Store(spark, data_dir, output_dir)
+    lines = list_entries(spark, files).withColumnRenamed("line", "endpoint")
+    valid = lines.where(addresses.is_endpoint(F.col("endpoint")))
+    probed = endpoints.working_endpoints(store.read("endpoint_probes"), protocol.lower())
+    working = materialize(salted_join(valid, probed.select("endpoint"), ["endpoint"], ["line_no"]))
+    store.write_lines("checked_endpoints", working.orderBy("line_no").select("endpoint"))
+    per_host = working.groupBy(addresses.host_of(F.col("endpoint")).alias("host")).agg(
+        F.min_by("endpoint", "line_no").alias("endpoint"),
+        F.min("line_no").alias("line_no"),
+        F.count("*").alias("n_working"),
+    )
+    counts = {"n_lines": lines.count(), "n_working": working.count(), "n_hosts": per_host.count()}
+    store.report("checked_endpoint_counts", **counts)
+    return per_host

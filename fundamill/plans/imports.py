@@ -5,14 +5,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fundamill.errors import UsageError
-from fundamill.operators.keyed import upsert
 from fundamill.plans.tables import source_id
 from fundamill.sources.database import Database
-from fundamill.sources.schemas import SCHEMAS
+from fundamill.sources.schemas import LOG_KEYS, SCHEMAS
 from fundamill.sources.store import Store
 from fundamill.sources.text_files import listing_lines
 
 
+def _add_to_log(store: Store, table: str, rows: DataFrame) -> DataFrame:
+    """Add the rows that a log lacks, as a part beside the input, which may go on growing."""
+    if store.has(table):
+        rows = rows.join(store.read(table), LOG_KEYS[table], "left_anti")
+    store.write(table, rows, part=True)
+    return store.read(table)
+
+
 def import_listing_files(
     spark: SparkSession, data_dir: str, output_dir: str, files: str, source: str
 ) -> DataFrame:
@@ -22,9 +29,7 @@ def import_listing_files(
     """
     store = Store(spark, data_dir, output_dir)
     lines = listing_lines(spark, files, F.lit(source_id(store, source)))
-    if store.has("listing_lines"):
-        lines = upsert(store.read("listing_lines"), lines, ["file_id", "line_no"])
-    return store.write("listing_lines", lines)
+    return _add_to_log(store, "listing_lines", lines)
 
 
 def import_database_table(
@@ -32,6 +37,7 @@ def import_database_table(
 ) -> DataFrame:
     """Copy one of the input tables out of a relational database, in its declared types.
 
+    The rows of a log, such as `responses`, are added to it; any other table is replaced.
     `origin` is the table or view to read if it has another name there; the column names must match.
     For the connection, see `Database.from_settings`.
     """
@@ -41,4 +47,5 @@ def import_database_table(
     database = Database.from_settings(spark, embedded_in=output_dir)
     rows = database.read(origin or table, split_by=schema.names[0])
     typed = rows.select(*[F.col(one.name).cast(one.dataType).alias(one.name) for one in schema])
-    return Store(spark, data_dir, output_dir).write(table, typed)
+    store = Store(spark, data_dir, output_dir)
+    return _add_to_log(store, table, typed) if table in LOG_KEYS else store.write(table, typed)

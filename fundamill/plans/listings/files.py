@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundamill.operators import listings
-from fundamill.sources.folders import materialize
+from fundamill.plans.tables import checked_listing_records
 from fundamill.sources.store import Store
 
 
@@ -26,14 +26,10 @@ def lookup_listing_sources(
 def read_listings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read the listing files, each by its own header, into typed security records.
 
-    Lines that give no record go to `skipped_listing_lines` with the reason, and with the names of
-    the missing columns where their file lacks some.
+    Files that can't be loaded go to `refused_listing_files` with the names of any missing columns,
+    and lines that give no record to `skipped_listing_lines` with the reason.
     """
-    store = Store(spark, data_dir, output_dir)
-    lines = store.read("listing_lines")
-    parsed = materialize(listings.parse_listings(lines, store.read("index_base")))
-    store.write("skipped_listing_lines", listings.skipped_lines(parsed))
-    return listings.records(parsed)
+    return checked_listing_records(Store(spark, data_dir, output_dir))
 
 
 def listing_file_audit(
@@ -41,11 +37,11 @@ def listing_file_audit(
 ) -> DataFrame:
     """Tell for every downloaded listing file whether it can be loaded, and how clean it is."""
     store = Store(spark, data_dir, output_dir)
-    lines, sources = store.read("listing_lines"), store.read("index_base")
-    records = listings.records(listings.parse_listings(lines, sources))
-    counts = records.groupBy("file_id").agg(
-        F.count("*").alias("n_records"),
-        F.count_distinct("symbol").alias("n_symbols"),
-        F.count_if(F.col("date_of_listing").isNull()).alias("n_undated"),
+    parsed = listings.parse_listings(store.read("listing_lines"), store.read("index_base"))
+    is_record = F.col("reason").isNull()
+    return listings.file_verdicts(
+        parsed,
+        n_records=F.count_if(is_record),
+        n_symbols=F.count_distinct(F.when(is_record, F.col("symbol"))),
+        n_undated=F.count_if(is_record & F.col("date_of_listing").isNull()),
     )
-    return listings.file_verdicts(lines, sources).join(counts, "file_id", "left").fillna(0)

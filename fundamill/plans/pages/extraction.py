@@ -19,7 +19,7 @@ def latest_responses(
     store = Store(spark, data_dir, output_dir)
     log = store.read("responses")
     counts = log.groupBy("url").agg(F.count_distinct("response_id").alias("n_responses"))
-    latest = responses.newest(log).join(counts.hint("merge"), "url")
+    latest = responses.newest_pages(log).join(counts.hint("merge"), "url")
     latest = store.write("latest_responses", latest)
     store.write("failed_responses", latest.where(~responses.is_ok()))
     return latest.select(
@@ -38,7 +38,7 @@ def extract_profiles(
 ) -> DataFrame:
     """Extract name, links, description, sector and industry from each company's newest page."""
     log = Store(spark, data_dir, output_dir).read("responses")
-    return securities.profiles(responses.newest(responses.company_responses(log)))
+    return securities.profiles(responses.newest_pages(responses.company_responses(log)))
 
 
 def extract_statement_tables(
@@ -50,7 +50,7 @@ def extract_statement_tables(
     by `|` and rows by line feeds.
     """
     store = Store(spark, data_dir, output_dir)
-    latest = responses.newest(responses.company_responses(store.read("responses")))
+    latest = responses.newest_pages(responses.company_responses(store.read("responses")))
     found = F.posexplode(pages.statement_tables(F.col("body"))).alias("index", "table")
     section = F.lit(list(pages.SECTIONS))[F.col("index")].alias("section")
     tables = latest.where(responses.is_ok()).select("url", found).select("url", section, "table.*")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fundamill.functions import urls
 from fundamill.operators import statements
-from fundamill.operators.ordered import with_previous
+from fundamill.operators.ordered import running_total, with_previous
 from fundamill.operators.responses import FETCH_ORDER, company_pages, digests, with_body_results
 from fundamill.settings import AS_OF
 from fundamill.sources.store import Store
@@ -29,25 +29,23 @@ def fact_history(
     """Write `fact_history`: what each reported figure was at any moment, for unbiased back-tests.
 
     A version lasts until an accepted page shows another value; a page without the figure ends none.
+    A figure's history is worked through in ranges of time, however often its page was fetched.
     """
     store = Store(spark, data_dir, output_dir)
     pages = company_pages(store.read("responses"))
     changed = _with_previous_digest(pages).where(~F.col("digest").eqNullSafe(F.col("previous")))
     judged = _with_judged_page(changed, pages, as_of)
     seen = statements.yearly_facts(judged, ["url", *FETCH_ORDER]).where("is_reported")
-    # However often a URL is fetched, this window has one row per real change of its page.
-    in_time = Window.partitionBy("url", "year", "metric").orderBy(*FETCH_ORDER)
-    repeats = F.col("value").eqNullSafe(F.lag("value").over(in_time))
-    starts = seen.withColumn("repeats", repeats).where(~F.col("repeats"))
-    history = starts.select(
-        "url",
-        "year",
-        "metric",
-        F.row_number().over(in_time).alias("version"),
+    fact = ["url", "year", "metric"]
+    starts = with_previous(seen, fact, FETCH_ORDER, "value").where("NOT value <=> previous")
+    versions = running_total(starts, fact, FETCH_ORDER, F.lit(1)).select(
+        *fact,
+        F.col("running").cast("int").alias("version"),
         "value",
         F.col("fetched_at").alias("valid_from"),
-        F.lead("fetched_at").over(in_time).alias("valid_to"),
     )
+    ends = versions.selectExpr(*fact, "version - 1 AS version", "valid_from AS valid_to")
+    history = versions.join(ends, [*fact, "version"], "left")
     return store.write("fact_history", history)
 
 

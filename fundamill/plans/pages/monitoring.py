@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundamill.functions.columns import computed_once
+from fundamill.functions.columns import bind, computed_once
 from fundamill.functions.pages import SECTION_TABS, SECTIONS, STATEMENT_TABLE
 from fundamill.operators import responses
 from fundamill.operators.skew import with_group_totals
@@ -18,8 +18,9 @@ from fundamill.sources.store import Store
 _TRACKED_URLS = 2048
 _REPORTED_SHARE = 0.0075
 
-# A layout counts as new for this long after it was first seen.
+# A landmark counts as new for this long after it was first seen.
 NEW_FOR = timedelta(days=14)
+NO_LAYOUT = "no_layout"
 
 # The landmarks that extraction can't do without.
 _ANCHORS = [
@@ -77,13 +78,17 @@ def landmarks(html: Column) -> Column:
 
 
 def _layouts(pages: DataFrame) -> DataFrame:
-    """One row per different `layout`, with when and how often it was seen."""
-    of_body = computed_once(landmarks(F.col("body")))
+    """One row per different `layout` of whole pages, and one with a null layout for all others."""
+    marks = F.when(F.col("body").rlike(r"(?i)</html\s*>"), landmarks(F.col("body")))
+    # An error page that is served with status 200 is no layout of a company page either.
+    of_body = computed_once(
+        bind(marks, lambda found: F.when(F.arrays_overlap(found, F.lit(_ANCHORS)), found))
+    )
     fetches = responses.with_body_results(
         responses.digests(pages), pages, lambda bodies: bodies.withColumn("layout", of_body)
     )
     return fetches.groupBy("layout").agg(
-        F.md5(F.array_join("layout", " ")).alias("layout_id"),
+        F.coalesce(F.md5(F.array_join("layout", " ")), F.lit(NO_LAYOUT)).alias("layout_id"),
         F.count("*").alias("n_pages"),
         F.count_distinct("url").alias("n_urls"),
         F.min("fetched_at").alias("first_seen"),
@@ -92,37 +97,52 @@ def _layouts(pages: DataFrame) -> DataFrame:
     )
 
 
-def page_layout_drift(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = AS_OF
-) -> DataFrame:
-    """Group all fetched pages by layout, and flag the layouts that have only just appeared.
-
-    A layout `is_new` if it was first seen in the last 14 days. That may be a rare mix of known
-    parts; `new_landmarks`, which no page had before then, mean that the site itself has changed.
-    Each layout also shows what it has `added` to and `removed` from the commonest one, and the
-    `missing_anchors` that extraction needs. A change that keeps them passes the gate unnoticed.
-    """
-    pages = responses.company_pages(Store(spark, data_dir, output_dir).read("responses"))
-    layouts = materialize(_layouts(pages))
+def _layout_drift(log: DataFrame, as_of: datetime) -> DataFrame:
+    layouts = materialize(_layouts(responses.company_pages(log)))
     layout = F.col("layout")
-    is_new = F.col("first_seen") >= F.lit(str(as_of - NEW_FOR)).cast("timestamp_ntz")
+    is_recent = F.col("first_seen") >= F.lit(str(as_of - NEW_FOR)).cast("timestamp_ntz")
     uses = layouts.select("layout_id", "first_seen", F.explode(layout).alias("landmark"))
     novelties = (
-        with_group_totals(uses, ["landmark"], ["layout_id"], unseen_before=F.bool_and(is_new))
+        with_group_totals(uses, ["landmark"], ["layout_id"], unseen_before=F.bool_and(is_recent))
         .where("unseen_before")
         .groupBy("layout_id")
         .agg(F.array_join(F.sort_array(F.collect_list("landmark")), " ").alias("new_landmarks"))
     )
-    usual = layouts.agg(F.max_by(layout, F.struct("n_pages", layout))).scalar()
+    usual = layouts.dropna().agg(F.max_by(layout, F.struct("n_pages", layout))).scalar()
 
     def lacking(wanted: Column, present: Column) -> Column:
-        return F.array_join(F.array_except(wanted, present), " ")
+        return F.concat_ws(" ", F.array_except(wanted, present))
 
-    return layouts.join(novelties, "layout_id", "left").select(
+    described = layouts.join(novelties, "layout_id", "left").select(
         *layouts.drop("layout").columns,
-        is_new.alias("is_new"),
+        F.col("new_landmarks").isNotNull().alias("is_new"),
         F.coalesce("new_landmarks", F.lit("")).alias("new_landmarks"),
         lacking(layout, usual).alias("added"),
         lacking(usual, layout).alias("removed"),
         lacking(F.lit(_ANCHORS), layout).alias("missing_anchors"),
     )
+    has_only_lost = (F.col("missing_anchors") != "") & (F.col("added") == "")
+    return described.withColumn("is_damage", has_only_lost | (F.col("layout_id") == NO_LAYOUT))
+
+
+def page_layout_drift(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = AS_OF
+) -> DataFrame:
+    """Group all fetched pages by layout, and flag the layouts that have only just appeared.
+
+    A layout `is_new` if it has `new_landmarks`, which no page had until the last 14 days: the site
+    itself has changed. Each layout also shows what it has `added` to and `removed` from the
+    commonest one, and the `missing_anchors` that extraction needs. A change that keeps those passes
+    the quality gate unnoticed.
+
+    Damage raises no alarm. `is_damage` marks the layouts that have lost anchors and gained nothing,
+    and the one row `no_layout` that counts all cut-off, empty and unrelated bodies.
+    """
+    return _layout_drift(Store(spark, data_dir, output_dir).read("responses"), as_of)
+
+
+def preview_layout_drift(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = AS_OF
+) -> DataFrame:
+    """Run `page_layout_drift` on the monitor's fetches, which are served each redesign early."""
+    return _layout_drift(Store(spark, data_dir, output_dir).read("preview_responses"), as_of)

@@ -15,7 +15,7 @@ def peer_edges(symbols: DataFrame, log: DataFrame) -> DataFrame:
     """The distinct links (src, dst) between symbols, from their last good consolidated pages."""
     good = responses.with_address(responses.company_pages(log))
     consolidated = good.where(F.col("variant") == urls.CONSOLIDATED)
-    latest = responses.newest(consolidated, ["symbol"]).join(symbols, "symbol", "left_semi")
+    latest = responses.newest_pages(consolidated, symbols.select("symbol"))
     targets = F.transform(
         pages.peer_links(F.col("body")), lambda link: urls.page_address(link, site="")["symbol"]
     )

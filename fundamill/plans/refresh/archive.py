@@ -10,7 +10,6 @@ from fundamill.functions.text import strip
 from fundamill.operators import statements, worklist
 from fundamill.operators.facts import FACT_KEY
 from fundamill.operators.ordered import number_rows
-from fundamill.operators.skew import share_out_if_small
 from fundamill.plans.tables import financials, record_rejects, stored_facts, upsert_page_facts
 from fundamill.settings import AS_OF
 from fundamill.sources.folders import materialize
@@ -21,8 +20,7 @@ _TOLERANCE = 0.001
 
 
 def _judge_archive(pages: DataFrame, as_of: datetime) -> DataFrame:
-    pages = share_out_if_small(pages.select("stock_id", "html"))
-    return materialize(statements.judge_html(pages, "html", as_of.year))
+    return materialize(statements.judge_html(pages.select("stock_id", "html"), "html", as_of.year))
 
 
 def replay_archive(
@@ -35,7 +33,7 @@ def replay_archive(
     """
     store = Store(spark, data_dir, output_dir)
     judged = _judge_archive(worklist.fresh_pages(store.read("page_archive"), as_of), as_of)
-    merged = upsert_page_facts(store, judged)
+    merged = upsert_page_facts(store, judged).whole
     record_rejects(store, "replay", judged.withColumn("outcome", F.col("page.verdict")), ACCEPTED)
     return merged.select(*FACT_KEY, "value", (F.col("change") != "kept").alias("replayed"))
 

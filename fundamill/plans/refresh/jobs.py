@@ -8,12 +8,21 @@ from pyspark.sql import functions as F
 from fundamill.functions.statements import ACCEPTED, page_metrics, page_years
 from fundamill.functions.urls import STANDALONE
 from fundamill.operators import statements
-from fundamill.operators.worklist import with_refreshed_pages
+from fundamill.operators.facts import YEAR_KEY
+from fundamill.operators.worklist import dated_pages
 from fundamill.plans.refresh.planning import find_due
 from fundamill.plans.securities.load import add_listed_securities, fill_profiles, mark_new
-from fundamill.plans.tables import of_source, record_rejects, stored_facts, upsert_page_facts
+from fundamill.plans.tables import (
+    MergedFacts,
+    financials,
+    of_source,
+    record_rejects,
+    stored_facts,
+    upsert_page_facts,
+)
 from fundamill.settings import AS_OF
 from fundamill.sources.folders import materialize
+from fundamill.sources.schemas import METRICS
 from fundamill.sources.store import Store
 
 
@@ -45,13 +54,13 @@ def _load_counts(securities: DataFrame, decisions: DataFrame) -> DataFrame:
     )
 
 
-def store_facts(store: Store, as_of: datetime, source: str | None) -> DataFrame:
-    """The first half of a refresh: write facts, rejects and counts. Returns the decisions."""
+def store_facts(store: Store, as_of: datetime, source: str | None) -> tuple[DataFrame, MergedFacts]:
+    """The first half of a refresh: write facts, rejects and counts. Gives decisions and facts."""
     decisions = materialize(_decide(store, as_of, source))
-    upsert_page_facts(store, decisions)
+    merged = upsert_page_facts(store, decisions)
     record_rejects(store, "refresh", decisions, success=ACCEPTED)
     store.write("load_counts", _load_counts(of_source(store, "stock_base", source), decisions))
-    return decisions
+    return decisions, merged
 
 
 def archive_pages(store: Store, decisions: DataFrame, as_of: datetime) -> None:
@@ -60,11 +69,11 @@ def archive_pages(store: Store, decisions: DataFrame, as_of: datetime) -> None:
     It comes last, so after a stop at any earlier point the same securities are simply done again.
     """
     accepted = decisions.where(F.col("outcome") == ACCEPTED)
-    store.write("page_archive", with_refreshed_pages(store.read("page_archive"), accepted, as_of))
+    store.write("page_archive", dated_pages(accepted, as_of), part=True)
 
 
-def _with_fact_counts(rows: DataFrame, store: Store) -> DataFrame:
-    counts = stored_facts(store).groupBy("stock_id")
+def _with_fact_counts(rows: DataFrame, facts: DataFrame) -> DataFrame:
+    counts = facts.groupBy("stock_id")
     counts = counts.agg(F.count("*").alias("n_facts"), F.max("year").alias("last_year"))
     return rows.join(counts, "stock_id", "left").fillna(0, ["n_facts"])
 
@@ -83,8 +92,38 @@ def refresh_fundamentals(
     rejected security stays due.
     """
     store = Store(spark, data_dir, output_dir)
-    archive_pages(store, store_facts(store, as_of, source), as_of)
-    return stored_facts(store)
+    decisions, merged = store_facts(store, as_of, source)
+    archive_pages(store, decisions, as_of)
+    return merged.whole.drop("change")
+
+
+def publish_yearly_table(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: datetime = AS_OF,
+    source: str | None = None,
+) -> DataFrame:
+    """Run the refresh, and publish all figures as `yearly_financials`: a row per security and year.
+
+    A cell is overwritten where a page supplied its metric, and kept otherwise. Metrics without a
+    column stay in the fact table and are listed in `metrics_without_column`. The returned rows also
+    tell whether this run `refreshed` them, and how many such other metrics it brought for them.
+    """
+    store = Store(spark, data_dir, output_dir)
+    decisions, merged = store_facts(store, as_of, source)
+    archive_pages(store, decisions, as_of)
+    supplied = merged.touched.where(F.col("change") != "kept")
+    has_no_column = ~F.col("metric").isin(METRICS)
+    others = supplied.where(has_no_column).groupBy("metric")
+    n_securities = F.count_distinct("stock_id").alias("n_securities")
+    store.write("metrics_without_column", others.agg(n_securities, F.count("*").alias("n_facts")))
+    marks = supplied.groupBy(*YEAR_KEY).agg(
+        F.lit(True).alias("refreshed"),
+        F.count_if(has_no_column).cast("int").alias("n_other_metrics"),
+    )
+    table = store.write("yearly_financials", financials(store))
+    return table.join(marks, YEAR_KEY, "left").fillna({"refreshed": False, "n_other_metrics": 0})
 
 
 def load_then_refresh(
@@ -101,10 +140,10 @@ def load_then_refresh(
     store = Store(spark, data_dir, output_dir)
     new = add_listed_securities(store, source)
     fill_profiles(store, source)
-    decisions = store_facts(store, as_of, source)
+    decisions, merged = store_facts(store, as_of, source)
     archive_pages(store, decisions, as_of)
     return (
-        _with_fact_counts(mark_new(store.read("stock_base"), new), store)
+        _with_fact_counts(mark_new(store.read("stock_base"), new), merged.whole)
         .join(decisions.select("stock_id", "outcome"), "stock_id", "left")
         .fillna("not_due", ["outcome"])
         .select("index_id", "symbol", "is_new", "sector", "outcome", "n_facts", "last_year")
@@ -122,7 +161,7 @@ def resume_stopped_refresh(
     store = Store(spark, data_dir, output_dir)
     store_facts(store, as_of, source=None)
     refresh_fundamentals(spark, data_dir, store.output_dir, as_of)
-    return _with_fact_counts(store.read("page_archive"), store).select(
+    return _with_fact_counts(store.read("page_archive"), stored_facts(store)).select(
         "stock_id", "modifiedon", F.sha2("html", 256).alias("html_sha256"), "n_facts"
     )
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fundamill.operators import worklist
 from fundamill.plans.tables import of_source
 from fundamill.settings import AS_OF
+from fundamill.sources.folders import materialize
 from fundamill.sources.store import Store
 
 
@@ -39,7 +40,8 @@ def sector_worklist(
         return F.concat_ws(separator, in_order["text"]).alias(name)
 
     return (
-        parts.groupBy("index_id", "sector", "n_due", "backlog_rank")
+        worklist.with_backlog(parts)
+        .groupBy("index_id", "sector", "n_due", "backlog_rank")
         .agg(strung_together("stock_ids", ","), strung_together("urls", " "))
         .orderBy("index_id", "backlog_rank")
     )
@@ -54,7 +56,7 @@ def refresh_queue(
 ) -> DataFrame:
     """Write `refresh_queue`: each source's due securities in worklist order, with both URLs."""
     store = Store(spark, data_dir, output_dir)
-    parts = worklist.worklist(find_due(store, as_of, source))
+    parts = materialize(worklist.worklist(find_due(store, as_of, source)))
     return store.write("refresh_queue", worklist.fetch_queue(parts))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fundamill.functions import urls
 from fundamill.functions.text import name_form, strip
 from fundamill.operators import responses, securities
+from fundamill.operators.responses import FETCH_ORDER
 from fundamill.operators.skew import salted_join
 from fundamill.sources.folders import materialize
 from fundamill.sources.store import Store
@@ -19,50 +20,63 @@ def misdirected_searches(
 ) -> DataFrame:
     """Find securities that enrichment would give another company's sector.
 
-    A search's first hit is taken on trust. It is reported here if it leads to a stored symbol that
-    isn't the security's own, and no security with that symbol has the same name.
+    A search's first hit is taken on trust, so every hit on another symbol is judged here. It is the
+    same company if the hit, or a stored security with that symbol, has the security's name. If they
+    only have other names, the `verdict` is `other_company`; with no names to compare, `undecided`.
     """
     store = Store(spark, data_dir, output_dir)
     stored = store.read("stock_base")
     resolved = securities.resolve_urls(securities.search_requests(stored), store.read("responses"))
-    hit, form = F.col("hit_symbol"), name_form(urls.search_term(F.col("name")))
+
+    def form(name: str) -> Column:
+        return name_form(urls.search_term(F.col(name)))
+
+    is_own = F.col("hit_symbol").isin(F.col("symbol"), urls.search_term(F.col("symbol")))
     elsewhere = materialize(
-        resolved.withColumn("hit_symbol", urls.page_address(F.col("company_url"))["symbol"])
+        resolved.dropna(subset="company_url")
+        .withColumn("hit_symbol", urls.page_address(F.col("company_url"))["symbol"])
         .join(stored.select("stock_id", "symbol", "name"), "stock_id")
-        .where((hit != F.col("symbol")) & (hit != urls.search_term(F.col("symbol"))))
+        .where(~is_own.eqNullSafe(True))
     )
     # A symbol has at most one security, and so one name, for each exchange.
     holders = stored.groupBy(F.col("symbol").alias("hit_symbol")).agg(
-        F.collect_set(form).alias("forms"), F.min("name").alias("hit_name")
+        F.collect_set(form("name")).alias("forms"), F.min("name").alias("stored_name")
     )
+    theirs = F.array_compact(F.array_append(F.coalesce("forms", F.array()), form("hit_name")))
+    can_compare = form("name").isNotNull() & (F.size(theirs) > 0)
     return (
-        salted_join(elsewhere, holders, ["hit_symbol"], ["stock_id"])
-        .where(~F.array_contains("forms", form).eqNullSafe(True))
-        .select("stock_id", "symbol", "name", "matched_by", "hit_symbol", "hit_name")
+        salted_join(elsewhere, holders, ["hit_symbol"], ["stock_id"], "left")
+        .where(~F.array_contains(theirs, form("name")).eqNullSafe(True))
+        .withColumn("verdict", F.when(can_compare, "other_company").otherwise("undecided"))
+        .withColumn("hit_name", F.coalesce("hit_name", "stored_name"))
+        .select("stock_id", "symbol", "name", "matched_by", "hit_symbol", "hit_name", "verdict")
     )
 
 
 def profile_drift(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Find enriched securities whose last good page shows another sector or industry.
 
-    Enrichment never looks at a security again, so a reclassified or blank sector would stay.
+    Enrichment never looks at a security again, so a reclassified or blank sector would stay. Of
+    its consolidated and its standalone page, the newer one with a whole profile counts.
     """
     store = Store(spark, data_dir, output_dir)
     stored = store.read("stock_base").where(F.col("sector").isNotNull())
     stored = stored.select(
         "stock_id",
-        urls.consolidated_url(F.col("symbol")).alias("url"),
+        "symbol",
         F.col("sector").alias("stored_sector"),
         F.col("industry").alias("stored_industry"),
     )
-    latest = responses.newest(responses.company_pages(store.read("responses")))
-    found = securities.profiles(latest.join(stored, "url", "left_semi")).where("error IS NULL")
+    good = responses.with_address(responses.company_pages(store.read("responses")))
+    latest = responses.newest_pages(good, stored.select("symbol"))
+    shown = securities.profiles(latest, keep=["symbol", *FETCH_ORDER]).where("error IS NULL")
+    found = responses.newest(shown, ["symbol"])
 
     def differs(name: str) -> Column:
         return ~strip(F.col(f"stored_{name}")).eqNullSafe(F.col(name))
 
     return (
-        stored.join(found.hint("merge"), "url")
+        stored.join(found.hint("merge"), "symbol")
         .where(differs("sector") | differs("industry"))
         .select("stock_id", "stored_sector", "stored_industry", "sector", "industry")
     )

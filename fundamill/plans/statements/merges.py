@@ -6,17 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundamill.operators import facts, statements
-from fundamill.plans.tables import FACTS, record_rejects, stored_facts, upsert_facts
+from fundamill.plans.tables import stored_facts, upsert_page_facts
 from fundamill.settings import AS_OF
-from fundamill.sources.database import Database
 from fundamill.sources.folders import materialize
+from fundamill.sources.schemas import FACTS
 from fundamill.sources.store import Store
 
 
+def _chosen_pages(store: Store, as_of: datetime) -> DataFrame:
+    return statements.choose_delivered(store.read("statement_tables"), as_of.year)
+
+
 def incoming_facts(store: Store, as_of: datetime) -> DataFrame:
     """The facts on each delivered company's chosen page."""
-    chosen = statements.choose_delivered(store.read("statement_tables"), as_of.year)
-    return statements.yearly_facts(chosen)
+    return statements.yearly_facts(_chosen_pages(store, as_of))
 
 
 def align_yearly_facts(
@@ -42,12 +45,10 @@ def unpivot_financials(
 ) -> DataFrame:
     """Migrate the wide yearly table to `yearly_facts`, where a new metric needs no new column.
 
-    A fact table that already exists is newer than the wide one, and is left as it is.
+    Facts that have been merged in are newer than the wide table, and stay as they are.
     """
     store = Store(spark, data_dir, output_dir)
-    if not store.written_path(FACTS):
-        store.write(FACTS, stored_facts(store).withColumn("change", F.lit("inserted")))
-    return stored_facts(store)
+    return store.write(FACTS, stored_facts(store))
 
 
 def upsert_yearly_facts(
@@ -58,10 +59,10 @@ def upsert_yearly_facts(
     Filled zeros overwrite too. Writes the number of years per company to `years_loaded`.
     """
     store = Store(spark, data_dir, output_dir)
-    merged = upsert_facts(store, incoming_facts(store, as_of))
-    loaded = merged.where(F.col("change") != "kept").groupBy("stock_id")
+    merged = upsert_page_facts(store, materialize(_chosen_pages(store, as_of)))
+    loaded = merged.touched.where(F.col("change") != "kept").groupBy("stock_id")
     store.write("years_loaded", loaded.agg(F.count_distinct("year").alias("n_years")))
-    return merged
+    return merged.whole
 
 
 def upsert_reported_facts(
@@ -69,32 +70,7 @@ def upsert_reported_facts(
 ) -> DataFrame:
     """Merge only the written numbers into `yearly_facts`, so that no blank wipes out a figure."""
     store = Store(spark, data_dir, output_dir)
-    merged = upsert_facts(store, incoming_facts(store, as_of).where("is_reported"))
+    chosen = materialize(_chosen_pages(store, as_of))
+    merged = upsert_page_facts(store, chosen, reported_only=True).whole
     origin = F.when(F.col("change") == "kept", "stored").otherwise("incoming")
     return merged.select(*facts.FACT_KEY, "value", origin.alias("origin"))
-
-
-def upsert_financials_database(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    as_of: datetime = AS_OF,
-    database: Database | None = None,
-) -> DataFrame:
-    """Upsert delivered statements into the wide table of a relational database, and read it back.
-
-    The database is first given the stored rows that it lacks. Only the columns that a company
-    supplied are overwritten. A company with a metric that has no column is refused whole and goes
-    to `rejects`. For the connection, see `Database.from_settings`.
-    """
-    store = Store(spark, data_dir, output_dir)
-    database = database or Database.from_settings(spark, embedded_in=store.output_dir)
-    incoming = materialize(facts.to_wide(incoming_facts(store, as_of)))
-    # A page has each of its metrics in each of its years, so this holds for all or none of them.
-    fits = F.col("n_other_metrics") == 0
-    outcome = F.when(fits, "stored").otherwise("unknown_metric").alias("outcome")
-    record_rejects(store, "database", incoming.select("stock_id", outcome).distinct(), "stored")
-    table = "yearly_financials"
-    database.insert_absent(table, store.read(table), facts.YEAR_KEY)
-    database.upsert(table, incoming.where(fits).drop("n_other_metrics"), facts.YEAR_KEY)
-    return database.read(table, split_by="stock_id")

@@ -1,17 +1,33 @@
 """The tables that several jobs share: listing records, facts and rejects."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundamill.errors import UsageError
 from fundamill.functions.statements import ACCEPTED
 from fundamill.operators import facts, keyed, listings, statements
+from fundamill.sources.folders import materialize
+from fundamill.sources.schemas import FACTS
 from fundamill.sources.store import Store
 
-FACTS = "yearly_facts"
 REJECTS = "rejects"
 
 
+class MergedFacts(NamedTuple):
+    """The fact table after a merge, with `change` telling what the merge did to each fact."""
+
+    touched: DataFrame
+    """All facts of the securities that supplied any. Only these were shuffled and written."""
+    untouched: DataFrame
+
+    @property
+    def whole(self) -> DataFrame:
+        """Both together."""
+        return self.touched.unionByName(self.untouched.withColumn("change", F.lit("kept")))
+
+
 def source_id(store: Store, name: str) -> int:
     """The `index_id` of the listing source with this name."""
     request = store.spark.range(1, numPartitions=1).select(F.lit(name).alias("request"))
@@ -21,9 +37,9 @@ def source_id(store: Store, name: str) -> int:
     return index_id
 
 
-def of_source(store: Store, table: str, source: str | None) -> DataFrame:
+def of_source(store: Store, table: str | DataFrame, source: str | None) -> DataFrame:
     """The rows of a table that belong to the named listing source; all of them without a name."""
-    rows = store.read(table)
+    rows = store.read(table) if isinstance(table, str) else table
     return rows if source is None else rows.where(F.col("index_id") == source_id(store, source))
 
 
@@ -33,30 +49,37 @@ def listing_records(store: Store) -> DataFrame:
     return listings.records(parsed)
 
 
+def checked_listing_records(store: Store, source: str | None = None) -> DataFrame:
+    """`listing_records`, having written `refused_listing_files` and `skipped_listing_lines`."""
+    lines = of_source(store, "listing_lines", source)
+    parsed = materialize(listings.parse_listings(lines, store.read("index_base")))
+    store.write("refused_listing_files", listings.file_verdicts(listings.refused_lines(parsed)))
+    store.write("skipped_listing_lines", listings.skipped_lines(parsed))
+    return listings.records(parsed)
+
+
 def stored_facts(store: Store) -> DataFrame:
-    """The long fact table. Until a job has written it, it is read out of the wide one."""
-    if store.written_path(FACTS):
-        return store.read(FACTS).select(*facts.FACT_KEY, "value")
-    return facts.to_long(store.read("yearly_financials"))
+    """The long fact table."""
+    return store.read(FACTS).select(*facts.FACT_KEY, "value")
 
 
 def financials(store: Store) -> DataFrame:
     """The wide yearly table, with everything that has been merged into the facts since."""
-    if store.written_path(FACTS):
-        return facts.to_wide(store.read(FACTS)).drop("n_other_metrics")
-    return store.read("yearly_financials")
-
-
-def upsert_facts(store: Store, incoming: DataFrame) -> DataFrame:
-    """Merge facts into the fact table and write it. Its `change` tells what this merge did."""
-    return store.write(FACTS, facts.merge_facts(stored_facts(store), incoming))
+    wide = store.read("yearly_financials")
+    if not store.written_path(FACTS):
+        return wide
+    return facts.overlay(wide, store.read(FACTS, written_only=True))
 
 
-def upsert_page_facts(store: Store, judged: DataFrame) -> DataFrame:
-    """`upsert_facts` for the accepted pages in a written table of `stock_id` and judged `page`."""
+def upsert_page_facts(store: Store, judged: DataFrame, reported_only: bool = False) -> MergedFacts:
+    """Merge the accepted pages in a written table of `stock_id` and judged `page` into the facts."""
     accepted = judged.where(F.col("page.verdict") == ACCEPTED)
-    incoming = statements.yearly_facts(accepted)
-    return store.write(FACTS, facts.merge_facts_of(accepted, stored_facts(store), incoming))
+    incoming = statements.yearly_facts(accepted).where(F.col("is_reported") | (not reported_only))
+    suppliers, stored = keyed.key_list(accepted.select("stock_id")), stored_facts(store)
+    merged = facts.merge_facts(stored.join(suppliers, "stock_id", "left_semi"), incoming)
+    return MergedFacts(
+        store.write(FACTS, merged, part=True), stored.join(suppliers, "stock_id", "left_anti")
+    )
 
 
 def record_rejects(store: Store, stage: str, outcomes: DataFrame, success: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,10 +42,32 @@ def entries(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def count_files(spark: SparkSession, path: str) -> int:
-    """The number of files at or below `path`."""
+def count_files(spark: SparkSession, pattern: str) -> int:
+    """The number of files at or below the paths that match `pattern`."""
+    file_system, location = _open(spark, pattern)
+    found = file_system.globStatus(location) or []
+    return sum(file_system.getContentSummary(one.getPath()).getFileCount() for one in found)
+
+
+def file_stamp(spark: SparkSession, path: str) -> str:
+    """A text that changes whenever a file's time or length does."""
+    file_system, location = _open(spark, path)
+    status = file_system.getFileStatus(location)
+    return f"{status.getModificationTime()}-{status.getLen()}"
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make a short text the content of a file."""
+    file_system, location = _open(spark, path)
+    with closing(file_system.create(location)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
     file_system, location = _open(spark, path)
-    return file_system.getContentSummary(location).getFileCount()
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
 
 
 def runs_on_one_machine(spark: SparkSession) -> bool:
@@ -98,6 +122,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return written
 
 
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """`materialize` for the length of a `with` block, as in each batch of a long-running stream."""
+    folder = new_folder(rows.sparkSession, "work")
+    written = write_folder(rows, folder)
+    try:
+        yield written
+    finally:
+        file_system, location = _open(rows.sparkSession, folder)
+        file_system.delete(location, True)
+
+
 def materialize_bucketed(rows: DataFrame, key: str) -> DataFrame:
     """Like `materialize`, but in buckets of `key`, so that a join on it does not move the rows."""
     spark = rows.sparkSession

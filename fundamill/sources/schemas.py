@@ -14,6 +14,8 @@ RATIOS = "debtor_days roce roe"
 SHAREHOLDING = "promoters institutions retail no_of_shareholders"
 METRICS = f"{PROFIT_AND_LOSS} {BALANCE_SHEET} {CASH_FLOW} {RATIOS} {SHAREHOLDING}".split()
 
+_FETCH_LOG = "response_id BIGINT, url STRING, status INT, body STRING, fetched_at TIMESTAMP_NTZ"
+
 SCHEMAS = {
     "index_base": (
         "index_id BIGINT, name STRING, link STRING, linktype STRING, country STRING, "
@@ -26,9 +28,8 @@ SCHEMAS = {
         "stock_id BIGINT, index_id BIGINT, symbol STRING, name STRING, date_of_listing DATE, "
         "isin_number STRING, sector STRING, industry STRING, about STRING"
     ),
-    "responses": (
-        "response_id BIGINT, url STRING, status INT, body STRING, fetched_at TIMESTAMP_NTZ"
-    ),
+    "responses": _FETCH_LOG,
+    "preview_responses": _FETCH_LOG,
     "page_archive": "stock_id BIGINT, html STRING, modifiedon DATE",
     "statement_tables": (
         "stock_id BIGINT, variant STRING, section STRING, headers ARRAY<STRING>, "
@@ -44,3 +45,15 @@ SCHEMAS = {
         "time_taken DOUBLE, failure STRING"
     ),
 }
+
+# The long table (stock_id, year, metric, value) that jobs make out of `yearly_financials`.
+FACTS = "yearly_facts"
+
+# The tables that only ever grow, with the columns in which a row's copies are equal.
+LOG_KEYS = {
+    "listing_lines": ["file_id", "line_no"],
+    "responses": ["response_id"],
+    "preview_responses": ["response_id"],
+    "endpoint_lists": ["list_id"],
+    "endpoint_probes": ["probe_id"],
+}

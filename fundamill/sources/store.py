@@ -1,26 +1,36 @@
 """Where a job finds its tables and leaves its results."""
 
 import logging
+import re
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundamill.errors import UsageError
+from fundamill.operators.facts import to_long
+from fundamill.operators.keyed import key_list
 from fundamill.sources import folders
-from fundamill.sources.schemas import SCHEMAS
+from fundamill.sources.schemas import FACTS, LOG_KEYS, SCHEMAS
 
 log = logging.getLogger(__name__)
 
 # The endings that an input table may have, with Spark's name for each format.
 INPUT_FORMATS = {"parquet": "parquet", "jsonl": "json"}
+# The ending of a folder that holds only a part of its table, and the file that names a text list.
+PART = "-part"
+POINTER = "CURRENT"
+
+_VERSION = re.compile(rf"(\d+)(?:{PART})?")
 
 
 class Store:
     """A read-only input folder, overlaid by an output folder.
 
     Inputs are `data_dir/NAME.parquet` or `NAME.jsonl`, each a file or a folder. Every write goes to
-    a new folder `output_dir/NAME/NNNNNN`, and reads take the newest one that is complete, or else
-    the input. So a job can replace a table that it is reading, a failed write leaves the earlier
+    a new folder: `output_dir/NAME/NNNNNN` for a whole table, or `NNNNNN-part` for some of its rows.
+    A read takes the newest whole one that is complete, or else the input, and the complete parts
+    after it. So a job can replace a table that it is reading, a failed write leaves the earlier
     table in force, and a job that is started again carries on from what was written. Old versions
     are never deleted here. One job at a time may write to an output folder.
     """
@@ -36,34 +46,69 @@ class Store:
         self._output_dir = self._output_dir or folders.new_folder(self.spark, "output")
         return self._output_dir
 
-    def find_input(self, name: str) -> tuple[str, str]:
-        """The path and the format of the input table `name`."""
-        if found := self._inputs(name):
-            return found[0]
-        raise UsageError(f"There is no table {name} in {self.data_dir}.")
+    def find_input(self, name: str) -> tuple[str, str] | None:
+        """The path and the format of the input table `name`, if there is one."""
+        places = [(f"{self.data_dir}/{name}.{end}", kind) for end, kind in INPUT_FORMATS.items()]
+        return next((place for place in places if folders.exists(self.spark, place[0])), None)
 
     def written_path(self, name: str) -> str | None:
-        """The newest complete version of `name`, if one was written."""
-        paths = (self._version_path(name, version) for version in reversed(self._versions(name)))
-        return next((path for path in paths if folders.is_complete(self.spark, path)), None)
+        """The newest complete folder of `name`, if one was written."""
+        return next(iter(self._in_force(name)), None)
 
     def has(self, name: str) -> bool:
         """Whether `name` was written or is among the inputs."""
-        return bool(self.written_path(name) or self._inputs(name))
-
-    def read(self, name: str) -> DataFrame:
-        """The table as it now stands."""
-        written = self.written_path(name)
-        path, file_format = (written, "parquet") if written else self.find_input(name)
-        return self.spark.read.load(path, file_format, SCHEMAS.get(name), mode="FAILFAST")
+        return bool(self.written_path(name) or self.find_input(name))
+
+    def n_parts(self, name: str) -> int:
+        """The number of parts that a read of `name` has to merge."""
+        return sum(path.endswith(PART) for path in self._in_force(name))
+
+    def read_input(self, name: str) -> DataFrame:
+        """A table as it was given. The long fact table is read out of the wide one."""
+        if name == FACTS:
+            return to_long(self.read("yearly_financials"))
+        if found := self.find_input(name):
+            return self._load(name, *found)
+        raise UsageError(f"There is no table {name} in {self.data_dir}.")
 
-    def write(self, name: str, rows: DataFrame, **options: object) -> DataFrame:
-        """Replace the table `name` by `rows`, and return them as read back."""
-        return folders.write_folder(rows, self._next_path(name), **options)
+    def read(self, name: str, written_only: bool = False) -> DataFrame:
+        """The table as it now stands, or only those of its rows that jobs have written."""
+        paths = self._in_force(name)
+        layers = [self._load(name, path, "parquet") for path in paths]
+        has_input = not written_only and (name == FACTS or self.find_input(name))
+        if not paths or (paths[-1].endswith(PART) and has_input):
+            layers.append(self.read_input(name))
+        if name in LOG_KEYS or len(layers) == 1:
+            return reduce(DataFrame.unionByName, layers)
+        return _newest_of_each_security(layers[:-1], layers[-1])
+
+    def write(self, name: str, rows: DataFrame, part: bool = False) -> DataFrame:
+        """Replace the table `name` by `rows`, and return them as read back.
+
+        A `part` costs only its own rows. In a log they are added. In another table they take the
+        place of all earlier rows of their securities.
+        """
+        return folders.write_folder(rows, self._next_path(name) + PART * part)
 
     def write_lines(self, name: str, lines: DataFrame) -> DataFrame:
-        """Replace the text list `name` by a one-column table, and return its lines as read back."""
-        return folders.write_folder(lines.toDF("line"), self._next_path(name), "text")
+        """Replace the text list `name` by a one-column table, and return its lines as read back.
+
+        Once they are complete, the file `output_dir/NAME/CURRENT` names the folder beside it that
+        holds them, so other programs find the list at a fixed address.
+        """
+        path = self._next_path(name)
+        folders.write_folder(lines.toDF("line"), path, "text")
+        folder, _, version = path.rpartition("/")
+        folders.write_text(self.spark, f"{folder}/{POINTER}", f"{version}\n")
+        return self.read_lines(name)
+
+    def read_lines(self, name: str) -> DataFrame:
+        """Each `line` of the text list `name`, as it was last published."""
+        folder = f"{self.output_dir}/{name}"
+        if not folders.exists(self.spark, f"{folder}/{POINTER}"):
+            raise UsageError(f"There is no list {name} in {self.output_dir}.")
+        version = folders.read_text(self.spark, f"{folder}/{POINTER}").strip()
+        return self.spark.read.text(f"{folder}/{version}").toDF("line")
 
     def report(self, name: str, **figures: int | float | None) -> None:
         """Log a run's key figures and keep them as the one-row table `name`."""
@@ -74,20 +119,37 @@ class Store:
         ]
         self.write(name, self.spark.range(1, numPartitions=1).select(*columns))
 
-    def _inputs(self, name: str) -> list[tuple[str, str]]:
-        places = [(f"{self.data_dir}/{name}.{end}", kind) for end, kind in INPUT_FORMATS.items()]
-        return [place for place in places if folders.exists(self.spark, place[0])]
-
-    def _versions(self, name: str) -> list[int]:
-        if not self._output_dir:
-            return []
-        names = folders.entries(self.spark, f"{self.output_dir}/{name}")
-        return sorted(int(entry) for entry in names if entry.isdigit())
+    def _load(self, name: str, path: str, file_format: str) -> DataFrame:
+        return self.spark.read.load(path, file_format, SCHEMAS.get(name), mode="FAILFAST")
 
-    def _version_path(self, name: str, version: int) -> str:
-        return f"{self.output_dir}/{name}/{version:06d}"
+    def _versions(self, name: str) -> dict[int, str]:
+        folder = f"{self._output_dir}/{name}"
+        entries = folders.entries(self.spark, folder) if self._output_dir else []
+        found = filter(None, map(_VERSION.fullmatch, entries))
+        return {int(version[1]): f"{folder}/{version[0]}" for version in found}
+
+    def _in_force(self, name: str) -> list[str]:
+        """The complete folders of a table, from the newest back to the last whole one."""
+        paths = []
+        for _, path in sorted(self._versions(name).items(), reverse=True):
+            if folders.is_complete(self.spark, path):
+                paths.append(path)
+                if not path.endswith(PART):
+                    break
+        return paths
 
     def _next_path(self, name: str) -> str:
-        path = self._version_path(name, max(self._versions(name), default=0) + 1)
+        path = f"{self.output_dir}/{name}/{max(self._versions(name), default=0) + 1:06d}"
         log.info("writing %s", path)
         return path
+
+
+def _newest_of_each_security(parts: list[DataFrame], base: DataFrame) -> DataFrame:
+    """Each `stock_id`'s rows from the first of `parts` that has any, or else from `base`."""
+    aged = [part.select(*base.columns, F.lit(age).alias("_age")) for age, part in enumerate(parts)]
+    changed = reduce(DataFrame.union, aged)
+    untouched = base.join(key_list(changed.select("stock_id").distinct()), "stock_id", "left_anti")
+    if len(parts) > 1:
+        newest = changed.groupBy("stock_id").agg(F.min("_age").alias("_age"))
+        changed = changed.join(newest, ["stock_id", "_age"], "left_semi")
+    return untouched.unionByName(changed.drop("_age"))

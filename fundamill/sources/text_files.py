@@ -3,22 +3,37 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundamill.operators.ordered import running_total
+from fundamill.operators.ordered import number_rows, running_total
 
 
-def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every `line` of the files at `path`, with its `file`, `modified_at` and `line_no` from 1.
-
-    A large file is read in splits and numbered across them, never held whole. Lines end at a line
-    feed and are otherwise untouched.
-    """
-    lines = spark.read.text(path, lineSep="\n").select(
+def _placed(text: DataFrame) -> DataFrame:
+    """Each `line` with its `file`, and the `split` and `sequence` that order it in there."""
+    return text.select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("modified_at"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("sequence"),
         F.col("value").alias("line"),
     )
+
+
+def list_entries(spark: SparkSession, path: str) -> DataFrame:
+    """The non-empty lines of the files at `path`, with `line_no` counting on from file to file.
+
+    Files are taken in order of their names. Lines end at line feeds and at carriage returns.
+    """
+    lines = _placed(spark.read.text(path)).where(F.col("line") != "")
+    numbered = number_rows(lines, ["file", "split", "sequence"])
+    return numbered.select(F.col("position").alias("line_no"), "line")
+
+
+def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every `line` of the files at `path`, with its `file`, `modified_at` and `line_no` from 1.
+
+    A large file is read in splits and numbered across them, never held whole. Lines end at a line
+    feed and are otherwise untouched.
+    """
+    lines = _placed(spark.read.text(path, lineSep="\n"))
     return running_total(lines, ["file"], ["split", "sequence"], F.lit(1)).select(
         "file", "modified_at", F.col("running").cast("int").alias("line_no"), "line"
     )

@@ -1,41 +1,57 @@
 """Running a stream over an input table until it has caught up."""
 
 import math
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from fundamill.errors import UsageError
 from fundamill.sources import folders
 from fundamill.sources.schemas import SCHEMAS
-from fundamill.sources.store import Store
+from fundamill.sources.store import PART, Store
 
 # A backlog is worked off in at least this many batches, of at most this many files for each core,
 # so that a stop loses little work and no batch grows with the backlog.
 MIN_BATCHES = 3
 MAX_FILES_PER_CORE = 16
 
+# Left alone, Spark skips a file whose time lies a week before that of the newest one it has seen.
+_MAX_FILE_AGE = "36500d"
 
-def _landing_folder(store: Store, table: str) -> tuple[str, str]:
-    """The folder to watch and its format. A single file is first cut into several, once."""
-    path, file_format = store.find_input(table)
-    if folders.is_folder(store.spark, path):
-        return path, file_format
-    landed = f"landed_{table}"
-    if not store.written_path(landed):
-        rows = store.read(table)
-        store.write(landed, rows, maxRecordsPerFile=math.ceil(rows.count() / MIN_BATCHES))
-    return store.written_path(landed), "parquet"
+
+def _landing_place(store: Store, table: str) -> tuple[str, str]:
+    """The folder or pattern to watch for the input, and its format.
+
+    A stream never reads a file twice. So a table that is a single file is copied, cut into several,
+    each time that its length or time has changed. The streams count a repeated row once.
+    """
+    spark, landed = store.spark, f"{store.output_dir}/landed_{table}"
+    if found := store.find_input(table):
+        if folders.is_folder(spark, found[0]):
+            return found
+        edition = f"{landed}/{folders.file_stamp(spark, found[0])}"
+        if not folders.count_files(spark, f"{edition}-*/_SUCCESS"):
+            rows = store.read_input(table)
+            per_file = math.ceil(rows.count() / MIN_BATCHES)
+            folders.write_folder(rows, f"{edition}-{uuid.uuid4().hex}", maxRecordsPerFile=per_file)
+    return f"{landed}/*", "parquet"
 
 
 def read_stream(store: Store, table: str) -> DataFrame:
-    """An input table as a stream of its files, with its declared schema."""
+    """An input table and the parts imported into it as a stream, with its declared schema."""
     spark = store.spark
-    folder, file_format = _landing_folder(store, table)
-    most_files = MAX_FILES_PER_CORE * spark.sparkContext.defaultParallelism
-    files = min(folders.count_files(spark, folder) // MIN_BATCHES, most_files) or 1
-    return spark.readStream.load(
-        folder, file_format, SCHEMAS[table], maxFilesPerTrigger=files, mode="FAILFAST"
-    )
+    if not store.has(table):
+        raise UsageError(f"There is no table {table} in {store.data_dir}.")
+
+    def watch(place: str, file_format: str) -> DataFrame:
+        most_files = MAX_FILES_PER_CORE * spark.sparkContext.defaultParallelism
+        files = min(folders.count_files(spark, place) // MIN_BATCHES, most_files) or 1
+        reader = spark.readStream.options(maxFilesPerTrigger=files, maxFileAge=_MAX_FILE_AGE)
+        return reader.load(place, file_format, SCHEMAS[table], mode="FAILFAST")
+
+    imported = watch(f"{store.output_dir}/{table}/*{PART}", "parquet")
+    return watch(*_landing_place(store, table)).union(imported)
 
 
 def catch_up(

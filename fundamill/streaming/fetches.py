@@ -10,7 +10,7 @@ from functools import partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from fundamill.functions import urls
@@ -18,6 +18,7 @@ from fundamill.functions.clock import seconds_between, slot_start, time_slot
 from fundamill.functions.text import matches_whole
 from fundamill.operators import responses
 from fundamill.operators.keyed import last_per_key
+from fundamill.operators.ordered import running_total, with_previous
 from fundamill.sources.store import Store
 from fundamill.streaming.feeds import catch_up, read_stream
 from fundamill.streaming.sinks import UpsertTable
@@ -26,6 +27,8 @@ from fundamill.streaming.sinks import UpsertTable
 RETRY_GAP = timedelta(minutes=5)
 FALLBACK_DELAY = timedelta(minutes=5)
 
+_GRID_LINES = 4
+
 
 def _each_once(log: DataFrame) -> DataFrame:
     """Each response the first time it arrives, without its body."""
@@ -73,7 +76,7 @@ def stream_fetch_health(
         .withColumn("ok_share", F.col("n_ok") / F.col("n_responses"))
     )
     catch_up(store, health.name, hourly, health.upsert, output_mode="update")
-    return health.read()
+    return health.compacted()
 
 
 def _combine(pieces: GroupedData) -> DataFrame:
@@ -86,18 +89,21 @@ def _combine(pieces: GroupedData) -> DataFrame:
     ).select("url", "started_at", "last.*", "n_attempts", "n_failures")
 
 
-def merge_sessions(pieces: DataFrame) -> DataFrame:
-    """Join up the pieces of sessions that overlap or lie within `RETRY_GAP` of each other.
+def fold_by_slot(pieces: DataFrame) -> DataFrame:
+    """One piece for each URL and time slot. A slot is too short to hold a gap between sessions."""
+    return _combine(pieces.groupBy("url", time_slot(F.col("started_at"), RETRY_GAP)))
+
+
+def join_sessions(pieces: DataFrame) -> DataFrame:
+    """Join up the pieces from `fold_by_slot` that lie within `RETRY_GAP` of each other.
 
-    Pieces that start in one time slot always belong together and are folded before the shuffle. So
-    the window holds at most one row per slot, however often a URL was fetched.
+    A URL's history is worked through in ranges of time, so no task holds all of it.
     """
-    by_slot = _combine(pieces.groupBy("url", time_slot(F.col("started_at"), RETRY_GAP)))
-    in_time = Window.partitionBy("url").orderBy("started_at")
-    reach = F.max("ended_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-    starts = F.when(F.col("started_at") <= reach + F.lit(RETRY_GAP), 0).otherwise(1)
-    numbered = by_slot.withColumn("session", F.sum(starts).over(in_time))
-    return _combine(numbered.groupBy("url", "session"))
+    in_time = ["url"], ["started_at"]
+    continues = F.col("started_at") <= F.col("previous") + F.lit(RETRY_GAP)
+    starts = F.when(continues, 0).otherwise(1)
+    numbered = running_total(with_previous(pieces, *in_time, "ended_at"), *in_time, starts)
+    return _combine(numbered.groupBy("url", "running"))
 
 
 def stream_retry_sessions(
@@ -106,15 +112,16 @@ def stream_retry_sessions(
     """Keep each URL's bursts of retries in `retry_sessions`, with whether they ended in success.
 
     Spark's own session windows either drop late rows or rewrite every session in every batch, and
-    keep a URL in one task. Here each batch adds its own pieces, and a late row can join two.
+    keep a URL in one task. Here each batch adds its counts by time slot to `retry_slots`, and these
+    are joined into sessions when the stream has caught up. So a late row can join two.
     """
     store = Store(spark, data_dir, output_dir)
-    sessions = UpsertTable(
+    slots = UpsertTable(
         store,
-        "retry_sessions",
+        "retry_slots",
         "url STRING, started_at TIMESTAMP_NTZ, ended_at TIMESTAMP_NTZ, last_id BIGINT, "
         "succeeded BOOLEAN, n_attempts BIGINT, n_failures BIGINT",
-        merge_sessions,
+        fold_by_slot,
     )
     attempts = _each_once(read_stream(store, "responses")).select(
         "url",
@@ -125,16 +132,24 @@ def stream_retry_sessions(
         F.lit(1).alias("n_attempts"),
         (~responses.is_ok()).cast("int").alias("n_failures"),
     )
-    catch_up(store, sessions.name, attempts, sessions.merge_in)
-    return sessions.read().select(
+    catch_up(store, slots.name, attempts, slots.merge_in)
+    sessions = join_sessions(slots.compacted()).select(
         "url", "started_at", "ended_at", "n_attempts", "n_failures", "succeeded"
     )
+    return store.write("retry_sessions", sessions)
+
+
+def _grid_places(response_id: str, own: str, other: str) -> dict[str, Column]:
+    """A row's own line of a square grid, and every line across it: any two rows meet just once."""
+    every_line = F.explode(F.sequence(F.lit(0), F.lit(_GRID_LINES - 1)))
+    return {own: F.pmod(F.hash(response_id), _GRID_LINES), other: every_line}
 
 
 def fallback_pairs(log: DataFrame) -> DataFrame:
     """Each good consolidated page with the standalone fetches within `FALLBACK_DELAY` after it.
 
-    The join is on symbol and time slot, which spreads a much-fetched company over many tasks.
+    The join is on symbol and time slot, which spreads a much-fetched company over many tasks. A
+    grid spreads even the pairs of one burst.
     """
     named = responses.with_address(log).where(matches_whole(F.col("symbol"), "[^/]+"))
     slot = time_slot(F.col("fetched_at"), FALLBACK_DELAY)
@@ -152,8 +167,10 @@ def fallback_pairs(log: DataFrame) -> DataFrame:
         F.col("fetched_at").alias("second_at"),
         slot.alias("slot"),
     )
+    first = first.withColumns(_grid_places("consolidated_id", "across", "down"))
+    second = second.withColumns(_grid_places("standalone_id", "down", "across"))
     return (
-        first.join(second, ["symbol", "slot"])
+        first.join(second, ["symbol", "slot", "across", "down"])
         .withColumn("delay_seconds", seconds_between(F.col("first_at"), F.col("second_at")))
         .where(F.col("delay_seconds").between(0, FALLBACK_DELAY.total_seconds()))
         .select("consolidated_id", "standalone_id", "symbol", "standalone_status", "delay_seconds")
@@ -173,7 +190,6 @@ def stream_fallback_pairs(
         "fallback_pairs",
         "consolidated_id BIGINT, standalone_id BIGINT, symbol STRING, standalone_status INT, "
         "delay_seconds DOUBLE",
-        merge=lambda rows: rows,
     )
     catch_up(store, pairs.name, fallback_pairs(read_stream(store, "responses")), pairs.upsert)
     return pairs.read()

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fundamill.operators import listings
 from fundamill.operators.keyed import last_per_key
 from fundamill.operators.listings import SECURITY_KEY
-from fundamill.sources.folders import materialize
+from fundamill.sources.folders import materialized
 from fundamill.sources.schemas import SCHEMAS
 from fundamill.sources.store import Store
 from fundamill.streaming.feeds import catch_up, read_stream
@@ -25,7 +25,7 @@ def _merge_sightings(sightings: DataFrame) -> DataFrame:
 
 
 def _still_held(lines: DataFrame) -> DataFrame:
-    return last_per_key(lines, ["file_id", "line_no"], ["batch_id"]).dropna(subset=["reason"])
+    return last_per_key(lines, ["file_id", "line_no"], ["batch_id"]).where("reason <> 'header'")
 
 
 def quarantined_lines(store: Store) -> UpsertTable:
@@ -34,17 +34,22 @@ def quarantined_lines(store: Store) -> UpsertTable:
     return UpsertTable(store, "quarantined_listing_lines", schema, _still_held)
 
 
+def refused_files(store: Store) -> DataFrame:
+    """The streamed files that lack required columns, or whose header has not arrived yet."""
+    return listings.file_verdicts(listings.refused_lines(quarantined_lines(store).read()))
+
+
 def stream_new_securities(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep the listed securities that `stock_base` lacks in `new_securities`.
 
     Each has the values of its earliest record, even if that arrives last. Files that lack required
-    columns go to `quarantined_listing_lines`. A large file may come in several batches: lines that
-    are ahead of their header wait in that quarantine too, until it arrives.
+    columns go to `refused_listing_files`, and their lines to `quarantined_listing_lines`. A large
+    file may come in several batches: lines that are ahead of their header wait there too.
     """
     store = Store(spark, data_dir, output_dir)
-    headers = UpsertTable(store, "listing_headers", listings.HEADERS, lambda rows: rows.distinct())
+    headers = UpsertTable(store, "header_lines", SCHEMAS["listing_lines"], DataFrame.distinct)
     quarantine = quarantined_lines(store)
     new = UpsertTable(
         store,
@@ -55,20 +60,23 @@ def stream_new_securities(
     )
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        lines = listings.lines_of_csv_sources(batch, store.read("index_base"))
-        arrived = listings.file_headers(lines)
-        headers.upsert(arrived, batch_id)
+        arrived = batch.where(F.col("line_no") == 1)
+        headers.merge_in(arrived, batch_id)
         waiting = quarantine.read(before=batch_id, keys=arrived.select("file_id"))
-        waiting = waiting.select(*lines.columns, F.lit(True).alias("waited"))
-        lines = lines.unionByName(waiting, allowMissingColumns=True)
-        parsed = materialize(listings.parse_lines(lines, headers.read()))
-        # A line leaves the quarantine by being written to it again without a reason.
-        quarantine.upsert(parsed.where(F.col("reason").isNotNull() | F.col("waited")), batch_id)
-        sightings = listings.records(parsed).withColumns(
-            dict.fromkeys(("first_seen", "last_seen"), F.col("fetched_at"))
-        )
-        stored = store.read("stock_base")
-        new.upsert(new.merge(sightings).join(stored, list(SECURITY_KEY), "left_anti"), batch_id)
+        waiting = waiting.select(*batch.columns, F.lit(True).alias("waited"))
+        lines = batch.unionByName(waiting, allowMissingColumns=True)
+        known = listings.file_headers(lines.unionByName(headers.read(), allowMissingColumns=True))
+        of_csv = listings.mark_csv_lines(lines, store.read("index_base")).where("is_csv")
+        with materialized(listings.parse_lines(of_csv, known)) as parsed:
+            # A line leaves the quarantine by being written to it again without a reason.
+            quarantine.upsert(parsed.where("reason <> 'header' OR waited"), batch_id)
+            seen = dict.fromkeys(("first_seen", "last_seen"), F.col("fetched_at"))
+            sightings = new.merge(listings.records(parsed).withColumns(seen))
+            absent = sightings.join(store.read("stock_base"), list(SECURITY_KEY), "left_anti")
+            new.upsert(absent, batch_id)
 
     catch_up(store, new.name, read_stream(store, "listing_lines"), load)
-    return new.read().select(*SECURITY_KEY, *_VALUES, "first_seen", "last_seen")
+    headers.compacted()
+    quarantine.compacted()
+    store.write("refused_listing_files", refused_files(store))
+    return new.compacted().select(*SECURITY_KEY, *_VALUES, "first_seen", "last_seen")

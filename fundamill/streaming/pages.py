@@ -11,7 +11,7 @@ from fundamill.operators import responses, statements
 from fundamill.operators.responses import FETCH_ORDER
 from fundamill.operators.skew import salted_join, share_out
 from fundamill.settings import AS_OF
-from fundamill.sources.folders import materialize
+from fundamill.sources.folders import materialized
 from fundamill.sources.store import Store
 from fundamill.streaming.feeds import catch_up, read_stream
 from fundamill.streaming.sinks import UpsertTable
@@ -29,7 +29,7 @@ def stream_last_good_pages(
     pages = UpsertTable(store, "last_good_pages", schema, responses.newest)
     good = responses.company_pages(read_stream(store, "responses")).where(F.col("body") != "")
     catch_up(store, pages.name, good, pages.merge_in)
-    return pages.read().withColumn("body_sha256", F.sha2("body", 256)).drop("body")
+    return pages.compacted().withColumn("body_sha256", F.sha2("body", 256)).drop("body")
 
 
 def rejected_pages(store: Store) -> UpsertTable:
@@ -44,7 +44,7 @@ def stream_fundamentals(
     """Keep `streamed_facts` current for both variants of every security, due or not.
 
     Each fact comes from the newest accepted page that has it. Pages that fail the quality gate
-    erase nothing and go to `rejected_pages`.
+    erase nothing and go to `rejected_pages`. A batch parses each different body once.
     """
     store = Store(spark, data_dir, output_dir)
     facts = UpsertTable(
@@ -57,14 +57,21 @@ def stream_fundamentals(
     rejects = rejected_pages(store)
 
     def load(pages: DataFrame, batch_id: int) -> None:
-        judged = materialize(statements.judge_html(pages.distinct(), "body", as_of.year))
-        securities = store.read("stock_base").select("stock_id", "symbol")
-        owned = share_out(salted_join(judged, securities, ["symbol"], ["response_id"]))
-        supplied = statements.yearly_facts(owned, ["stock_id", "variant", *FETCH_ORDER])
-        facts.merge_in(supplied, batch_id)
-        verdicts = judged.withColumn("reason", F.col("page.verdict"))
-        rejects.upsert(verdicts.where(F.col("reason") != ACCEPTED), batch_id)
+        fetches = responses.with_address(responses.digests(pages))
+        bodies = responses.distinct_bodies(pages)
+        with materialized(statements.judge_html(bodies, "body", as_of.year)) as judged:
+            # Of the fetches that brought one and the same page, only the newest can give a fact.
+            latest = responses.newest(fetches, ["url", "digest"])
+            owned = salted_join(latest, securities, ["symbol"], ["response_id"])
+            with_page = salted_join(owned, judged.hint("merge"), ["digest"], ["response_id"])
+            keep = ["stock_id", "variant", *FETCH_ORDER]
+            facts.merge_in(statements.yearly_facts(share_out(with_page), keep), batch_id)
+            reasons = judged.select("digest", F.col("page.verdict").alias("reason"))
+            failed = reasons.where(F.col("reason") != ACCEPTED)
+            rejects.upsert(salted_join(fetches, failed, ["digest"], ["response_id"]), batch_id)
 
+    securities = store.read("stock_base").select("stock_id", "symbol")
     landed = responses.with_address(responses.company_pages(read_stream(store, "responses")))
     catch_up(store, facts.name, landed, load)
-    return facts.read().drop("fetched_at")
+    rejects.compacted()
+    return facts.compacted().drop("fetched_at")

@@ -40,6 +40,7 @@ def stream_endpoint_status(
 
     A late success can fall anywhere in that run, so the failures themselves must be remembered.
     They are rows of the table `recent_probes`, as one state entry could not hold a long run.
+    A batch reads only the buckets of that table in which its own endpoints lie.
     """
     store = Store(spark, data_dir, output_dir)
     recent = UpsertTable(
@@ -47,6 +48,7 @@ def stream_endpoint_status(
         "recent_probes",
         "endpoint STRING, protocol STRING, probed_at TIMESTAMP_NTZ, probe_id BIGINT, ok BOOLEAN",
         _since_last_success,
+        bucket_by=tuple(_KEY),
     )
     status = UpsertTable(
         store,
@@ -61,4 +63,5 @@ def stream_endpoint_status(
         status.upsert(_status(recent.read(keys=probes.select(*_KEY))), batch_id)
 
     catch_up(store, status.name, read_stream(store, "endpoint_probes"), update)
-    return status.read().drop("batch_id")
+    recent.compacted()
+    return status.compacted().drop("batch_id")

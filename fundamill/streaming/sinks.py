@@ -4,7 +4,7 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -14,56 +14,85 @@ from fundamill.sources.store import Store
 
 _CHANGES = "changes"
 _WHOLE = "whole"
+_BUCKETS = 16
 
 
 @dataclass(frozen=True)
 class UpsertTable:
     """Each batch writes only its own rows, and `merge` settles rows of one key when reading.
 
-    Every `compact_every` batches the merged table is written whole, and reading starts from there.
-    So `merge` must give the same result on its own earlier output as on the rows behind it. Of a
-    batch that was written twice, because a stream was restarted, only one copy is ever read.
+    No batch rewrites the table. Once a stream has caught up and `compact_every` parts have piled
+    up, the merged table is written whole, and reading starts from there. So `merge` must give the
+    same result on its own earlier output as on the rows behind it; without one, rows are only ever
+    appended. Of a batch that was written twice, after a restart, only one copy is ever read.
+
+    With `bucket_by`, each part has a folder for each hash bucket of those columns, and a read for
+    some keys opens only their buckets.
     """
 
     store: Store
     name: str
     schema: str
-    merge: Callable[[DataFrame], DataFrame]
+    merge: Callable[[DataFrame], DataFrame] | None = None
     compact_every: int = 16
+    bucket_by: tuple[str, ...] = ()
 
     def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
         """The table as it stands or as it stood `before` a batch, perhaps only for some `keys`."""
-        rows = self._unmerged(self._parts(before))
+        parts = list(self._parts(before).values())
+        rows = self._unmerged(parts, keys)
         if keys is not None:
             rows = salted_join(rows, keys.distinct(), keys.columns, salt_from=rows.columns)
-        return self.merge(rows)
+        return self.merge(rows) if self.merge else rows
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Add one batch's rows. If the schema has a column `batch_id`, it is filled in."""
         stamped = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        rows, kind = stamped.select(*StructType.fromDDL(self.schema).names), _CHANGES
-        earlier = self._parts(before=batch_id)
-        if len(earlier) >= self.compact_every:
-            rows, kind = self.merge(self._unmerged(earlier).unionByName(rows)), _WHOLE
-        folders.write_folder(rows, f"{self._folder}/{batch_id:012d}-{uuid.uuid4().hex}-{kind}")
+        self._write(stamped, batch_id, _CHANGES)
 
     def merge_in(self, rows: DataFrame, batch_id: int) -> None:
         """`upsert` for a batch that may itself hold many rows of one key."""
         self.upsert(self.merge(rows), batch_id)
 
+    def compacted(self) -> DataFrame:
+        """The table, first written whole if that is due. Only for a stream that has caught up."""
+        parts = self._parts(None)
+        if self.merge and len(parts) > self.compact_every:
+            self._write(self.read(), max(parts), _WHOLE)
+        return self.read()
+
     @property
     def _folder(self) -> str:
         return f"{self.store.output_dir}/{self.name}"
 
-    def _parts(self, before: int | None) -> list[str]:
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.bucket_by), _BUCKETS).alias("bucket")
+
+    def _write(self, rows: DataFrame, batch_id: int, kind: str) -> None:
+        folder = f"{self._folder}/{batch_id:012d}-{kind}-{uuid.uuid4().hex}"
+        rows = rows.select(*StructType.fromDDL(self.schema).names)
+        if self.bucket_by:
+            bucketed = rows.select("*", self._bucket()).hint("rebalance", "bucket")
+            folders.write_folder(bucketed, folder, partitionBy="bucket")
+        else:
+            folders.write_folder(rows, folder)
+
+    def _parts(self, before: int | None) -> dict[int, str]:
+        """The folder of each batch, back to the last whole one, which sorts after its changes."""
         spark, parts = self.store.spark, {}
         for entry in reversed(folders.entries(spark, self._folder)):
             batch_id, path = int(entry.partition("-")[0]), f"{self._folder}/{entry}"
             if (before is None or batch_id < before) and folders.is_complete(spark, path):
                 parts[batch_id] = path
-                if entry.endswith(_WHOLE):
+                if _WHOLE in entry:
                     break
-        return list(parts.values())
+        return parts
 
-    def _unmerged(self, parts: list[str]) -> DataFrame:
-        return self.store.spark.read.schema(self.schema).parquet(*parts)
+    def _unmerged(self, parts: list[str], keys: DataFrame | None) -> DataFrame:
+        spark = self.store.spark
+        if self.bucket_by and keys is not None:
+            buckets = keys.select(self._bucket()).distinct().collect()
+            wanted = {f"bucket={row.bucket}" for row in buckets}
+            present = {part: wanted.intersection(folders.entries(spark, part)) for part in parts}
+            parts = [f"{part}/{bucket}" for part in parts for bucket in present[part]]
+        return spark.read.schema(self.schema).parquet(*parts, recursiveFileLookup=True)
