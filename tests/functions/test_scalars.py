@@ -65,7 +65,7 @@ def test_page_address(check):
 
 def test_only_a_string_url_in_the_first_element_is_a_hit(check):
     check(
-        urls.first_hit_url,
+        lambda body: urls.first_hit(body)["url"],
         {
             ' [{"url": "/company/A\\u0026B/"}, {"url": "/company/Z/"}, 3]\n': standalone("A&B"),
             '[{"name": "all"}, {"url": "/company/Z/"}]': None,
@@ -75,6 +75,14 @@ def test_only_a_string_url_in_the_first_element_is_a_hit(check):
             '[{"url": "/company/A/"}, {"u': None,
             '[{"url": "/company/A/"}] and more': None,
             "[{'url': '/company/A/'}]": None,
+            '[{"url":"/a/"}]} junk': None,
+            '[{"url":"/a/"}],"x":1': None,
+            '[{"url":"/a/"}]] junk': None,
+            '[{"url":"/a/"}],"x"': None,
+            '[{"url":"/a/"},NaN]': None,
+            r'["{\"url\":\"/a/\"}"]': None,
+            '[{"url":"/a/"},{"id":1,"id":2}]': f"{SITE}/a/",
+            '[{"id":1,"id":2,"url":"/a/","name":7}]': f"{SITE}/a/",
             "": None,
             None: None,
         },

@@ -167,7 +167,9 @@ class Inputs:
         return rows_of(self.store.read(name), *columns)
 
     def written_lines(self, name: str) -> list[str]:
-        files = Path(self.store.written_path(name)).glob("part-*")
+        """A text list, found as any other program would find it."""
+        folder = self.output_dir / name
+        files = (folder / (folder / "CURRENT").read_text().strip()).glob("part-*")
         return sorted(line for file in files for line in file.read_text().splitlines())
 
 

@@ -1,4 +1,8 @@
-from fundamill.operators import keyed
+import re
+
+from fundamill.operators import keyed, responses
+from fundamill.sources.schemas import SCHEMAS
+from tests.builders import at
 from tests.helpers import frame, rows_of
 
 SCHEMA = "key INT, time INT, value STRING"
@@ -23,3 +27,25 @@ def test_update_sets_only_the_given_columns_of_known_keys(spark):
     changes = frame(spark, [(6, None), (7, "new"), (99, "stray")], "key INT, value STRING")
     updated = keyed.update_by_key(stored, changes, ["key"])
     assert rows_of(updated) == [(6, 1, None), (7, 1, "new"), (8, 1, "c")]
+
+
+def test_the_key_filter_misses_no_key_even_when_it_is_overfull(spark, monkeypatch):
+    def passed() -> set:
+        found = keyed.probably_among(spark.range(20_000), spark.range(0, 20_000, 20))
+        return {row.id for row in found.collect()}
+
+    assert passed() == set(range(0, 20_000, 20))
+    monkeypatch.setattr(keyed, "_FILTER_WORDS", 64)
+    assert passed() > set(range(0, 20_000, 20))
+
+
+def test_the_newest_responses_are_chosen_without_moving_a_body(spark, many_partitions):
+    rows = [(number, f"url {number % 10}", 200, "page", at(number)) for number in range(100)]
+    log, wanted = frame(spark, rows, SCHEMAS["responses"]), frame(spark, [("url 3",)], "url STRING")
+    contenders = responses.contenders(log, wanted)
+    explain = spark._jvm.PythonSQLUtils.explainString
+    plan = explain(contenders._jdf.queryExecution(), "formatted")
+    moved = re.findall(r"\) \w*(?:Sort|Exchange)\w*\nInput .*", plan)
+    assert moved and not any("body" in step for step in moved)
+    assert rows_of(contenders, "response_id") == [(93,)]
+    assert rows_of(responses.newest_pages(log.union(log), wanted)) == [rows[93]]

@@ -129,3 +129,19 @@ def test_drift_from_the_newest_listing(inputs):
         "NEW": ("not_stored", None),
         "T3": ("not_stored", None),
     }
+
+
+def test_a_file_of_one_bad_line_is_refused_by_name(inputs):
+    lines = listing(1, "<html>Access denied</html>") + listing(2, HEADER)
+    inputs.put(index_base=SOURCES, listing_lines=lines + listing(3, HEADER, "A,B", index_id=3))
+    assert inputs.run(files.read_listings).isEmpty()
+    assert inputs.written("refused_listing_files") == [
+        (1, 1, "missing_columns", "date_of_listing,isin_number,name,symbol", 0),
+        (3, 3, "not_csv", None, 1),
+    ]
+
+
+def test_every_block_of_a_long_file_gets_the_header(inputs):
+    lines = listing(1, HEADER, *[f"S{number},Name" for number in range(45_000)])
+    inputs.put(index_base=SOURCES, listing_lines=lines)
+    assert inputs.run(files.read_listings).count() == 45_000

@@ -1,7 +1,10 @@
 """The damaged pages in these tests are made up."""
 
+from unittest.mock import patch
+
 from pyspark.sql import functions as F
 
+from fundamill.operators import ordered
 from fundamill.operators.facts import FACT_KEY
 from fundamill.plans.pages import history, monitoring, recovery
 from fundamill.plans.tables import stored_facts
@@ -17,7 +20,7 @@ from tests.builders import (
     security,
     with_sales,
 )
-from tests.helpers import by_key, rows_of, run_sql
+from tests.helpers import by_key, largest_partition_share, rows_of, run_sql
 
 URL = consolidated("A")
 
@@ -147,3 +150,32 @@ def test_failing_urls_among_more_urls_than_the_sketch_holds(inputs):
             responses=[(part * 10**6 + n, url, None, None, at()) for n, url in enumerate(urls)]
         )
     _assert_heavy_urls_found(inputs.run(monitoring.approx_failing_urls), inputs.data_dir)
+
+
+def test_damage_raises_no_layout_alarm(inputs):
+    damaged = [page()[:1500], None, "<html><p class=sorry></html>", page({"ratios": None})]
+    rows = [(number, URL, 200, body, at()) for number, body in enumerate(damaged, 1)]
+    inputs.put(responses=[(0, URL, 200, page(), at(days=-60)), *rows])
+    layouts = inputs.run(monitoring.page_layout_drift)
+    assert rows_of(layouts, "is_damage", "n_pages", "missing_anchors", "is_new") == [
+        (False, 1, "", False),
+        (True, 1, "section#ratios", False),
+        (True, 3, "", False),
+    ]
+
+
+def test_only_the_log_that_is_served_redesigns_raises_an_alarm(spark, samples):
+    data_dir = str(samples / "sf0.01")
+    assert monitoring.page_layout_drift(spark, data_dir).where("is_new").isEmpty()
+    assert not monitoring.preview_layout_drift(spark, data_dir).where("is_new").isEmpty()
+
+
+def test_the_history_of_a_page_that_always_differs_is_spread_over_tasks(inputs, many_partitions):
+    bodies = [f"{page(with_sales(str(n // 3), '1'))}<!-- request {n} -->" for n in range(300)]
+    inputs.put(responses=log(*[(URL, body) for body in bodies]))
+    with patch.object(ordered, "materialize", wraps=ordered.materialize) as ranged:
+        versions = inputs.run(history.fact_history).where("metric = 'sales' AND year = 2023")
+    assert largest_partition_share(ranged.call_args.args[0]) < 0.25
+    assert rows_of(versions, "version", "value", "valid_from", "valid_to") == [
+        (n + 1, n, at(3 * n + 1), at(3 * n + 4) if n < 99 else None) for n in range(100)
+    ]

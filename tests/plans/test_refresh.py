@@ -3,8 +3,9 @@ from datetime import date, datetime
 import pyarrow.parquet as pq
 import pytest
 
-from fundamill.operators import worklist
+from fundamill.operators import keyed, worklist
 from fundamill.plans.analytics.companies import growth_rates
+from fundamill.plans.compaction import compact_tables
 from fundamill.plans.refresh import archive, jobs, planning
 from tests.builders import (
     HEADER,
@@ -214,3 +215,54 @@ def test_a_replay_closes_the_gaps_of_fresh_pages(inputs):
         (2, "accepted", 20, 20, 0),
         (3, "missing_section", 0, 0, 0),
     ]
+
+
+@pytest.mark.parametrize("max_broadcast", [0, 10], ids=["shuffled", "broadcast"])
+def test_a_refresh_writes_only_its_own_securities(inputs, monkeypatch, max_broadcast):
+    monkeypatch.setattr(keyed, "MAX_BROADCAST_KEYS", max_broadcast)
+    inputs.put(
+        stock_base=[security(number) for number in range(100)],
+        page_archive=[(n, "page", None if n else date(2024, 1, 1)) for n in range(100)],
+        yearly_financials=[year(number, 2023, sales=1.0, eps=2.0) for number in range(100)],
+    )
+    for number, sales in enumerate(("5", "6")):
+        as_of, body = datetime(2024, 6 + number, 16), page(with_sales(sales, ""))
+        inputs.put(responses=[(number, consolidated("S0"), 200, body, as_of)])
+        returned = rows_of(inputs.run(jobs.refresh_fundamentals, as_of=as_of))
+        for table, n_rows in (("yearly_facts", 21), ("page_archive", 1)):
+            assert len(pq.read_table(inputs.store.written_path(table))) == n_rows
+    facts, pages = inputs.written("yearly_facts"), inputs.written("page_archive")
+    assert facts == returned and len(facts) == 21 + 99 * 2 and (0, 2023, "sales", 6) in facts
+    assert len(pages) == 100 and pages[0][2] == date(2024, 7, 16)
+
+    assert rows_of(inputs.run(compact_tables)) == [("page_archive", 2), ("yearly_facts", 2)]
+    assert (inputs.written("yearly_facts"), inputs.written("page_archive")) == (facts, pages)
+    assert inputs.store.n_parts("yearly_facts") == 0
+
+
+def test_the_published_table_has_supplied_columns_overwritten_and_loses_no_row(inputs):
+    orders = {"ratios": (["", "Mar 2023", "Mar 2024"], [["Order Book", "1", "2"]])}
+    inputs.put(
+        stock_base=[security(1), security(2)],
+        page_archive=[],
+        yearly_financials=[year(1, 2010), year(1, 2023, sales=1.0, eps=2.0), year(9, 2023)],
+        responses=log((consolidated("S1"), page(with_sales("", "15") | orders))),
+    )
+    columns = "stock_id", "year", "sales", "eps", "refreshed", "n_other_metrics"
+    assert rows_of(inputs.run(jobs.publish_yearly_table), *columns) == [
+        (1, 2010, None, None, False, 0),
+        *[(1, number, 0, None, True, 1) for number in (2021, 2022)],
+        (1, 2023, 0, 2, True, 1),
+        (1, 2024, 15, None, True, 1),
+        (9, 2023, None, None, False, 0),
+    ]
+    assert inputs.written("metrics_without_column") == [("order_book", 1, 4)]
+    first = inputs.written("yearly_financials")
+
+    inputs.put(responses=[(9, consolidated("S2"), 200, NEW_PAGE, datetime(2024, 6, 16))])
+    with stop_at_write("yearly_financials"):
+        inputs.run(jobs.publish_yearly_table)
+    assert inputs.written("yearly_financials") == first
+    again = inputs.run(jobs.publish_yearly_table).drop("refreshed", "n_other_metrics")
+    assert rows_of(again.where("stock_id <> 2")) == first
+    assert rows_of(again.where("stock_id = 2 AND year = 2024"), "sales") == [(15,)]

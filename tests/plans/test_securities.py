@@ -168,17 +168,27 @@ def test_issuers_follow_codes_and_names_in_turn(inputs):
 
 
 def test_a_search_is_misdirected_only_if_it_leads_to_another_company(inputs):
+    named_hit = '[{"url": "/company/BOLT/", "name": "BOLT LIMITED"}]'
     inputs.put(
         stock_base=[
             security(1, "ACME", name="Acme Ltd", sector="Metals"),
             security(2, "ACME-RE", name="Acme-RE"),
             security(3, "FORMER", name="ACME LIMITED"),
             security(4, "ACE", name="Ace Looms"),
+            security(5, "RENAMED", name="Bolt Ltd"),
+            security(6, "STRAY", name="Nut Ltd"),
+            security(7, "VAGUE", name="Nut Ltd"),
         ],
-        responses=log(*[(search(term), _hit("ACME")) for term in ("ACME", "FORMER", "ACE")]),
+        responses=log(
+            *[(search(term), _hit("ACME")) for term in ("ACME", "FORMER", "ACE")],
+            *[(search(term), named_hit) for term in ("RENAMED", "STRAY")],
+            (search("VAGUE"), _hit("BOLT")),
+        ),
     )
     assert rows_of(inputs.run(upkeep.misdirected_searches)) == [
-        (4, "ACE", "Ace Looms", "symbol", "ACME", "Acme Ltd")
+        (4, "ACE", "Ace Looms", "symbol", "ACME", "Acme Ltd", "other_company"),
+        (6, "STRAY", "Nut Ltd", "symbol", "BOLT", "BOLT LIMITED", "other_company"),
+        (7, "VAGUE", "Nut Ltd", "symbol", "BOLT", None, "undecided"),
     ]
 
 
@@ -189,7 +199,7 @@ def test_profile_drift_ignores_padding(inputs):
             security(number, "A", number, sector=sector, industry="Refineries")
             for number, sector in enumerate(sectors)
         ],
-        responses=log((consolidated("A"), page(sector="Power")), (consolidated("A"), page())),
+        responses=log((consolidated("A"), page(sector="Power")), (standalone("A"), page())),
     )
     assert rows_of(inputs.run(upkeep.profile_drift), "stored_sector", "sector") == [
         ("", "Oil & Gas"),

@@ -1,5 +1,6 @@
 from datetime import datetime
 
+from fundamill.plans.database.loads import upsert_financials_database
 from fundamill.plans.statements import aliases, checks, merges, reviews
 from tests.builders import NOT_A_NUMBER, OUTDATED, STATEMENTS, delivery, with_sales, year
 from tests.helpers import by_key, rows_of
@@ -132,7 +133,7 @@ def test_the_database_refuses_a_company_with_an_unknown_metric_whole(inputs):
         yearly_financials=[year(1, 2023, sales=9.0, eps=4.0), year(2, 2023, sales=8.0)],
     )
     for _ in range(2):
-        table = inputs.run(merges.upsert_financials_database).where("year >= 2023")
+        table = inputs.run(upsert_financials_database).where("year >= 2023")
         assert rows_of(table, "stock_id", "year", "sales", "eps") == [
             (1, 2023, 0, 4),
             (1, 2024, 11, None),

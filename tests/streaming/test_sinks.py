@@ -17,15 +17,25 @@ def test_compaction_changes_nothing_and_bounds_what_is_read(spark, inputs):
         table.upsert(frame(spark, rows.items(), SCHEMA), batch)
         assert rows_of(table.read(before=batch)) == sorted(expected.items())
         expected |= rows
-        assert rows_of(table.read()) == sorted(expected.items())
+        assert rows_of(table.compacted()) == sorted(expected.items())
         assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) <= 3
 
 
 def test_a_batch_that_is_written_twice_or_by_half_counts_once(spark, inputs):
-    table = UpsertTable(inputs.store, "table", SCHEMA, lambda rows: rows, compact_every=2)
+    table = UpsertTable(inputs.store, "table", SCHEMA, compact_every=2)
     for batch in (0, 0, 1, 1, 2, 2, 3):
         table.upsert(frame(spark, [(1, batch)], SCHEMA), batch)
-    unfinished = inputs.output_dir / "table" / "000000000004-stopped-changes"
+    unfinished = inputs.output_dir / "table" / "000000000004-changes-stopped"
     unfinished.mkdir()
     (unfinished / "part-0.parquet").write_text("made-up debris")
-    assert rows_of(table.read()) == [(1, 0), (1, 1), (1, 2), (1, 3)]
+    assert rows_of(table.compacted()) == [(1, 0), (1, 1), (1, 2), (1, 3)]
+    assert not list((inputs.output_dir / "table").glob("*whole*"))
+
+
+def test_a_read_for_one_key_opens_only_its_bucket(spark, inputs):
+    table = UpsertTable(inputs.store, "table", SCHEMA, bucket_by=("key",))
+    for batch in range(2):
+        table.upsert(frame(spark, [(key, batch) for key in range(200)], SCHEMA), batch)
+    found = table.read(keys=frame(spark, [(7,)], "key INT"))
+    assert rows_of(found) == [(7, 0), (7, 1)]
+    assert len(found.inputFiles()) == 2 < len(table.read().inputFiles()) / 10

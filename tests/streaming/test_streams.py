@@ -1,11 +1,15 @@
+import shutil
 from functools import partial
 from hashlib import sha256
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from fundamill.catalog import jobs
+from fundamill.plans.imports import import_listing_files
+from fundamill.plans.listings.files import read_listings
 from fundamill.streaming import fetches, listings, pages, probes
 from fundamill.streaming.sinks import UpsertTable
 from tests.builders import (
@@ -143,4 +147,40 @@ def test_lines_wait_for_their_header_and_the_earliest_record_wins(inputs):
         ("NEW", "Earliest", at(), at(days=2))
     ]
     quarantined = listings.quarantined_lines(inputs.store).read()
-    assert rows_of(quarantined, "file_id", "missing") == [(3, "date_of_listing,isin_number")]
+    assert rows_of(quarantined, "file_id", "line_no", "missing") == [
+        (3, line_no, "date_of_listing,isin_number") for line_no in (1, 2)
+    ]
+
+
+def test_batch_and_stream_both_see_input_that_lands_after_an_import(inputs, tmp_path):
+    inputs.put(index_base=SOURCES, stock_base=[], listing_lines=listing(1, HEADER, "FIRST,A"))
+    inputs.run(listings.stream_new_securities)
+    (tmp_path / "more.csv").write_text(f"{HEADER}\nIMPORTED,B\n")
+    inputs.run(import_listing_files, files=str(tmp_path / "more.csv"), source="north")
+    inputs.put(listing_lines=listing(2, HEADER, "LATER,C") + listing(3, "<html>Denied</html>"))
+    for job in (listings.stream_new_securities, read_listings):
+        assert rows_of(inputs.run(job), "symbol") == [("FIRST",), ("IMPORTED",), ("LATER",)]
+        assert inputs.written("refused_listing_files", "file_id", "n_lines") == [(3, 0)]
+
+
+@pytest.fixture(scope="module")
+def regrown(request, spark, samples, tmp_path_factory):
+    """Each stream's result after its input, a single file, has grown from a few rows to all."""
+
+    def run_twice(name: str):
+        folder = folders / name
+        shutil.copytree(samples / "sf0.001", folder, copy_function=shutil.copyfile)
+        for n_rows in (1, None):
+            for log in ("responses", "listing_lines", "endpoint_probes"):
+                whole = pq.read_table(samples / "sf0.001" / f"{log}.parquet")
+                pq.write_table(whole[:n_rows], folder / f"{log}.parquet")
+            result = jobs()[name](spark, str(folder), f"{folder}-output")
+        return result
+
+    folders = tmp_path_factory.mktemp("regrown")
+    return side_by_side(request, run_twice)
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_single_file_that_has_grown_is_read_again_without_doubling(regrown, samples, name):
+    assert_matches_sql(regrown[name].result(), name, samples / "sf0.001")

@@ -8,12 +8,12 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import DataFrame
 
-from fundamill.catalog import jobs
+from fundamill.catalog import jobs, needs_only_tables
 from fundamill.sources import folders
 from fundamill.sources.schemas import SCHEMAS
 from tests.helpers import Inputs, as_on_large_data, side_by_side
 
-JOBS = {name: job for name, job in jobs().items() if not name.startswith("import_")}
+JOBS = {name: job for name, job in jobs().items() if needs_only_tables(job)}
 NEVER = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "FlatMapGroups")
 
 
@@ -93,3 +93,8 @@ def test_rows_are_dropped_in_the_scan_or_before_the_shuffle(plans, name, step):
 )
 def test_each_kind_of_page_goes_through_python_once(plans, name, passes):
     assert plans[name].result().count("read_pages(") == passes
+
+
+@pytest.mark.parametrize(("name", "most"), [("sector_worklist", 9), ("load_securities", 24)])
+def test_the_daily_jobs_stay_within_their_shuffles(plans, name, most):
+    assert len(re.findall(r"^\(\d+\) Exchange", plans[name].result(), re.MULTILINE)) <= most
