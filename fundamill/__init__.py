@@ -1,3 +1,3 @@
 """Company fundamentals on Spark: from landed listings and pages to checked yearly facts."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

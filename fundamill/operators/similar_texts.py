@@ -9,8 +9,8 @@ longer text: at its start, shifted by at most one place, and at its end. But man
 in just two pieces, as the numbered series of one fund do.
 
 So texts that crowd under a piece signature are matched by deletion signatures instead: what is left
-after deleting up to two characters. These are many, but only nearly equal texts share one. Nothing is
-deleted from the start and the end that a whole crowd shares, as no edit is needed there.
+after deleting up to two characters. These are many, but only nearly equal texts share one. Nothing
+is deleted from the start and the end that a whole crowd shares, as no edit is needed there.
 """
 
 from collections.abc import Iterable

@@ -28,7 +28,7 @@ def snapshots(records: DataFrame) -> DataFrame:
         .withColumn("previous_date", F.lag("snapshot_date").over(in_time))
         .withColumn("next_date", F.lead("snapshot_date").over(in_time))
     )
-    return listed.join(F.broadcast(calendar), _SNAPSHOT_KEY)
+    return listed.join(calendar, _SNAPSHOT_KEY)
 
 
 def transitions(listed: DataFrame) -> DataFrame:

@@ -25,7 +25,8 @@ WITH hits AS (
     LEFT JOIN forms own ON own.name = hits.name
     LEFT JOIN forms given ON given.name = given_name
 )
-SELECT stock_id, symbol, name, matched_by, hit_symbol, coalesce(given_name, stored_name) AS hit_name,
+SELECT stock_id, symbol, name, matched_by, hit_symbol,
+    coalesce(given_name, stored_name) AS hit_name,
     if(form IS NULL OR list_count(theirs) = 0, 'undecided', 'other_company') AS verdict
 FROM judged
 WHERE coalesce(hit_symbol NOT IN (symbol, regexp_replace(symbol, '(?is)-re.*', '')), true)

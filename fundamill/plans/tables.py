@@ -72,7 +72,7 @@ def financials(store: Store) -> DataFrame:
 
 
 def upsert_page_facts(store: Store, judged: DataFrame, reported_only: bool = False) -> MergedFacts:
-    """Merge the accepted pages in a written table of `stock_id` and judged `page` into the facts."""
+    """Merge in the accepted pages of a written table of `stock_id` and judged `page`."""
     accepted = judged.where(F.col("page.verdict") == ACCEPTED)
     incoming = statements.yearly_facts(accepted).where(F.col("is_reported") | (not reported_only))
     suppliers, stored = keyed.key_list(accepted.select("stock_id")), stored_facts(store)

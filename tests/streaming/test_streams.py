@@ -33,7 +33,7 @@ STREAMS = {
     "stream_fundamentals": "rejected_pages",
     "stream_last_good_pages": "last_good_pages",
     "stream_fetch_health": "fetch_health",
-    "stream_retry_sessions": "retry_sessions",
+    "stream_retry_sessions": "retry_slots",
     "stream_fallback_pairs": "fallback_pairs",
     "stream_new_securities": "new_securities",
     "stream_endpoint_status": "endpoint_status",
