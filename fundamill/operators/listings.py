@@ -75,8 +75,13 @@ def parse_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
         return F.floor(F.greatest(line_no, F.lit(0)) / _BLOCK_LINES)
 
     copies = headers.withColumn("block", F.explode(F.sequence(F.lit(0), block_of("last_line"))))
-    in_blocks = lines.distinct().withColumn("block", block_of("line_no"))
-    joined = in_blocks.join(copies, ["file_id", "block"], "left")
+    own_columns = F.struct(*lines.drop("file_id").columns)
+    joined = (
+        lines.groupBy("file_id", block_of("line_no").alias("block"))
+        .agg(F.collect_set(own_columns).alias("block_lines"))
+        .join(copies, ["file_id", "block"], "left")
+        .select(*headers.columns, F.inline("block_lines"))
+    )
     line = csv_lines.bare_line(F.col("line"))
     value = {
         name: csv_lines.field_value(F.get("fields", F.col("places")[name]))

@@ -25,8 +25,8 @@ def newest(responses: DataFrame, keys: Sequence[str] = ("url",)) -> DataFrame:
 
 def contenders(responses: DataFrame, wanted: DataFrame | None) -> DataFrame:
     """The newest response of each wanted URL, and a few others. No body is sorted or shuffled."""
-    keys = list(dict.fromkeys(["url", *(wanted.columns if wanted else [])]))
-    winners = newest(responses.select(*keys, *FETCH_ORDER), keys)
+    columns = dict.fromkeys(["url", *(wanted.columns if wanted else []), *FETCH_ORDER])
+    winners = newest(responses.select(*columns))
     if wanted:
         winners = winners.join(wanted, wanted.columns, "left_semi")
     return probably_among(responses, winners.select("response_id"))

@@ -38,7 +38,8 @@ def salted_join(
 ) -> DataFrame:
     """An inner or left equi-join for `rows` with hot keys; `salt_from` tells their rows apart."""
     salted = _with_salt(rows, salt_from)
-    copies = salted.select(*keys, _SALT).distinct().join(lookup, list(keys))
+    salts = salted.groupBy(*keys).agg(F.collect_set(_SALT).alias(_SALT))
+    copies = salts.join(lookup, list(keys)).withColumn(_SALT, F.explode(_SALT))
     return _join_on_salt(salted, copies, keys, how)
 
 
