@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fundamill.operators.keyed import probably_among
 from fundamill.operators.skew import salted_join, with_group_totals
-from fundamill.sources.folders import materialize
+from fundamill.sources.folders import Passes, materialize
 
 _STEPS_PER_PASS = 12
 _HOPS_PER_PRUNING = 8
@@ -47,9 +47,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     downward = edges.where(F.col("src") != F.col("dst")).select(
         F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")
     )
-    edges = materialize(downward.distinct())
+    passes = Passes()
+    edges = passes.materialize(downward.distinct())
     while not _are_stars(edges):
-        edges = materialize(_contract(edges))
+        edges = passes.materialize(_contract(edges))
     return edges.toDF("node", "component")
 
 
@@ -62,15 +63,15 @@ def nearest_seeds(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     """
     settled, recent, hops = None, [seeds.select("node", "seed", F.lit(0).alias("hops"))], 0
     rings = recent.copy()
-    edges = _both_ways(edges)
+    edges, prunings, gatherings = _both_ways(edges), Passes(), Passes()
     while not rings[-1].isEmpty():
         if hops % _HOPS_PER_PRUNING == 0:
             # Edges into a settled node lead nowhere new, and soon most edges do.
             newly = reduce(DataFrame.union, recent)
             into = newly.select(F.col("node").alias("dst"), "hops")
             marked = salted_join(edges, into, ["dst"], ["src"], "left")
-            edges = materialize(marked.where(F.col("hops").isNull()).select("src", "dst"))
-            settled, recent = materialize(settled.union(newly)) if settled else newly, []
+            edges = prunings.materialize(marked.where(F.col("hops").isNull()).select("src", "dst"))
+            settled, recent = gatherings.materialize(settled.union(newly)) if settled else newly, []
         # Only the edges that leave the last ring are shuffled.
         front = rings[-1].withColumnRenamed("node", "src")
         steps = salted_join(probably_among(edges, front.select("src")), front, ["src"], ["dst"])
@@ -131,9 +132,9 @@ def page_rank(
     own = nodes.select("src", F.col("src").alias("dst"), F.lit(0.0).alias("share"))
     flows = materialize(shares.unionByName(own))
     scores = nodes.withColumn("x0", F.lit(1.0))
-    extrapolate, last_length = True, np.inf
+    extrapolate, last_length, passes = True, np.inf, Passes()
     while True:
-        walked = materialize(_walk(flows, scores))
+        walked = passes.materialize(_walk(flows, scores))
         gram, movement = _measure_steps(walked)
         if movement <= tolerance:
             break

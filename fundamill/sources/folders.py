@@ -130,8 +130,24 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     try:
         yield written
     finally:
-        file_system, location = _open(rows.sparkSession, folder)
-        file_system.delete(location, True)
+        _remove(rows.sparkSession, folder)
+
+
+class Passes:
+    """The passes of an iteration, of which only the latest is kept on disk."""
+
+    def __init__(self):
+        self._folder: str | None = None
+
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        """Like `materialize`. What this returned before can't be read any more."""
+        spark, folder = rows.sparkSession, new_folder(rows.sparkSession, "work")
+        written = write_folder(rows, folder)
+        _remove_at_exit(spark, folder)
+        if self._folder:
+            _remove(spark, self._folder)
+        self._folder = folder
+        return written
 
 
 def materialize_bucketed(rows: DataFrame, key: str) -> DataFrame:
@@ -148,6 +164,11 @@ def materialize_bucketed(rows: DataFrame, key: str) -> DataFrame:
     return written
 
 
-def _remove_at_exit(spark: SparkSession, folder: str) -> None:
-    file_system, location = _open(spark, folder)
+def _remove(spark: SparkSession, work_folder: str) -> None:
+    file_system, location = _open(spark, work_folder)
+    file_system.delete(location, True)
+
+
+def _remove_at_exit(spark: SparkSession, work_folder: str) -> None:
+    file_system, location = _open(spark, work_folder)
     file_system.deleteOnExit(location)

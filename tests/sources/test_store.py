@@ -47,3 +47,15 @@ def test_a_cluster_never_gets_a_local_temporary_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(UsageError, match="spark.checkpoint.dir"):
         folders.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_work_folders_go_once_a_batch_or_the_next_pass_is_done(spark):
+    def is_there(rows) -> bool:
+        return folders.exists(spark, rows.inputFiles()[0])
+
+    with folders.materialized(spark.range(3)) as batch:
+        assert is_there(batch)
+    passes = folders.Passes()
+    first = passes.materialize(spark.range(3))
+    second = passes.materialize(first.where("id > 0"))
+    assert (is_there(batch), is_there(first), second.count()) == (False, False, 2)
