@@ -61,7 +61,10 @@ def test_a_large_sector_is_cut_into_parts_without_gaps_in_the_queue(spark, many_
     rows = [(number, 1, "Big" if number % 3 else None, f"S{number}") for number in range(1, 101)]
     due = frame(spark, rows, "stock_id BIGINT, index_id BIGINT, sector STRING, symbol STRING")
     parts = worklist.worklist(due, part_size=8)
-    assert max(len(ids) for (ids,) in rows_of(parts, "stock_ids")) == 8
+    assert by_key(parts.where("sector = 'Big'"), "part", "stock_ids") == {
+        part: [number for number in range(1, 101) if number % 3 and number // 8 == part]
+        for part in range(13)
+    }
     in_order = sorted(rows, key=lambda row: (row[2] is None, row[0]))
     assert rows_of(worklist.fetch_queue(parts), "queue_pos", "standalone_url") == [
         (place, standalone(row[3])) for place, row in enumerate(in_order, 1)
