@@ -108,7 +108,9 @@ class Store:
         if not folders.exists(self.spark, f"{folder}/{POINTER}"):
             raise UsageError(f"There is no list {name} in {self.output_dir}.")
         version = folders.read_text(self.spark, f"{folder}/{POINTER}").strip()
-        return self.spark.read.text(f"{folder}/{version}").toDF("line")
+        # The file is empty for the instant in which it is being written.
+        path = f"{folder}/{version}" if version else self.written_path(name)
+        return self.spark.read.text(path).toDF("line")
 
     def report(self, name: str, **figures: int | float | None) -> None:
         """Log a run's key figures and keep them as the one-row table `name`."""
