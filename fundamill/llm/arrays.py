@@ -32,6 +32,8 @@ def rebatch(
                 pending, room = [], max_bytes
     if pending:
         yield pa.concat_batches(pending)
+    # A Python worker outlives its task, and would keep its peak memory while it waits for another.
+    pa.default_memory_pool().release_unused()
 
 
 def rows_in(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:

@@ -28,6 +28,7 @@ from fundamill.llm.arrays import list_lengths, offsets_of, owners_of, rebatch
 from fundamill.llm.bm25 import Bm25Index
 from fundamill.llm.frames import (
     document_key,
+    limit_arrow_batches,
     lookup_table,
     readable_text,
     whole_row,
@@ -195,6 +196,7 @@ def _leaks_by_document(
     size = items.agg(F.sum(F.octet_length(F.concat("question", "answer")) + 8)).first()[0] or 1
     n_indexes = math.ceil(size / max_index_bytes)
     index_number = F.pmod(F.xxhash64(*items.columns), n_indexes)
+    limit_arrow_batches(docs.sparkSession)
     texts = docs.select(document_key(), readable_text())
     found = [_search(texts, items.where(index_number == n), criteria) for n in range(n_indexes)]
     leaks = F.sort_array(F.collect_set("leak")).alias("leaks")

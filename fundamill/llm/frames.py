@@ -7,10 +7,10 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundamill.llm.arrays import pack_numbers, rows_in, unpack_numbers
+from fundamill.llm.arrays import BATCH_BYTES, pack_numbers, rows_in, unpack_numbers
 from fundamill.operators.keyed import first_per_key
 from fundamill.sources.folders import materialize
 
@@ -18,6 +18,17 @@ MAX_BROADCAST_BYTES = 32 << 20
 LOOKUP_ROW_BYTES = 96
 
 _SEGMENT_BYTES = 128 << 10
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have the session hand texts to Python a few megabytes at a time, unless it has its own limit.
+
+    Each task holds several copies of a batch outside the JVM's heap, where Spark's default size
+    for it can exhaust an executor.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
 
 
 def whole_text(name: str = "text") -> Column:
@@ -74,6 +85,7 @@ def fold_arrays(
     Each task starts from zeros and calls `add` with its batches. The tasks' tables are cut into
     segments that are merged on the executors, so only one table is ever collected.
     """
+    limit_arrow_batches(rows.sparkSession)
     step = max(1, _SEGMENT_BYTES // (shape[1] * np.dtype(dtype).itemsize))
     schema = "start LONG, cells BINARY"
 

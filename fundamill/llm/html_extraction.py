@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from fundamill.llm.alignment import common_subsequence
 from fundamill.llm.arrays import compress, decompress, rows_in
-from fundamill.llm.frames import readable_text
+from fundamill.llm.frames import limit_arrow_batches, readable_text
 from fundamill.llm.html_lines import Line, text_lines
 from fundamill.operators.ordered import number_rows
 from fundamill.operators.skew import salted_join
@@ -132,6 +132,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     alone on its host, is judged by its markup only. Rows with the same path are never each other's
     partners, so repeated rows get the same text. An empty table gives an empty result.
     """
+    limit_arrow_batches(pages.sparkSession)
     url = F.make_valid_utf8(F.col("url").cast("string"))
     host, path = (F.coalesce(F.regexp_extract(url, _URL, part), F.lit("")) for part in (1, 2))
     located = pages.select(

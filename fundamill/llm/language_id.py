@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from fundamill.errors import UsageError
 from fundamill.llm.arrays import (
+    BATCH_BYTES,
     as_lists,
     list_lengths,
     offsets_of,
@@ -252,7 +253,7 @@ def identify_language(
 
     @F.arrow_udf(f"STRUCT<{_LABEL}>")
     def label(texts: pa.Array) -> pa.Array:
-        parts = rebatch([pa.record_batch({"text": texts})])
+        parts = rebatch([pa.record_batch({"text": texts})], 2 * BATCH_BYTES)
         return pa.concat_arrays([identifier.label(part["text"], switch_penalty) for part in parts])
 
     return label(readable_text())

@@ -26,6 +26,7 @@ from xxhash import xxh64_intdigest
 from fundamill.errors import UsageError
 from fundamill.llm.frames import (
     document_key,
+    limit_arrow_batches,
     lookup_table,
     one_row_per_group,
     whole_row,
@@ -66,6 +67,7 @@ def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
             prints = [fingerprint(text.as_py(), shingle_words) for text in batch["text"]]
             yield batch.set_column(1, "fingerprint", pa.array(prints, pa.int64()))
 
+    limit_arrow_batches(docs.sparkSession)
     texts = docs.select(document_key(), whole_text().cast("binary").alias("text"))
     document = texts.schema["document"].dataType.simpleString()
     return texts.mapInArrow(hash_texts, f"document {document}, fingerprint LONG")

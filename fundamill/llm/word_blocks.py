@@ -33,6 +33,7 @@ from fundamill.llm.arrays import (
     rows_in,
     unpack_numbers,
 )
+from fundamill.llm.frames import limit_arrow_batches
 from fundamill.sources.folders import materialize_bucketed
 
 BLOCK_BYTES = 8 << 20
@@ -132,6 +133,7 @@ def blocks_in(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
         answers = _in_word_order(words, *joined) if joined else None
         documents = pa.ipc.open_stream(rows).read_next_batch()
         yield Block(number, documents, words, unpack_numbers(codes), answers)
+    pa.default_memory_pool().release_unused()
 
 
 @dataclass(frozen=True)
@@ -153,6 +155,7 @@ class WordBlocks:
             for batch in rebatch(batches, block_bytes):
                 yield _encode_block(batch, split(batch["text"]))
 
+        limit_arrow_batches(docs.sparkSession)
         blocks = docs.mapInArrow(encode, "rows BINARY, words BINARY, codes BINARY")
         numbered = blocks.select(F.monotonically_increasing_id().alias("block"), "*")
         return cls(materialize_bucketed(numbered, "block"))
