@@ -2,7 +2,7 @@
 
 The items go into a BM25 index whose terms are pairs of neighbouring words. Every passage of every
 document is a query, and every item that scores above a threshold is retrieved. It has leaked if its
-question, its answer or both together then prove to overlap with the text around that passage.
+question, its answer, both together or a long excerpt then prove to be in the text around there.
 
 Words are runs of letters and digits in lower case, so case, punctuation and line breaks hide
 nothing. The documents are searched where they are read; only the leaks are shuffled.
@@ -37,10 +37,10 @@ from fundamill.llm.frames import (
 from fundamill.llm.words import blank_out_separators
 from fundamill.sources.folders import materialize
 
-MAX_INDEX_BYTES = 16 << 20
+MAX_INDEX_BYTES = 8 << 20
 
 # Items are indexed in pieces. Passages overlap by a piece, so one of them holds any piece whole.
-_PIECE_WORDS = 32
+_PIECE_WORDS = 16
 _PASSAGE_WORDS = 128
 _PASSAGE_STRIDE = _PASSAGE_WORDS - _PIECE_WORDS
 _GRAM_WORDS = 4
@@ -66,11 +66,14 @@ class Criteria:
     """The share of the question, the answer or both that must lie in four-word runs of the text."""
     min_words: int = 10
     """How many words that must be at least. A shorter item must be found in full."""
+    min_run: int = 13
+    """So many words in a row are a leak whatever share of the item they are."""
 
     def are_met(self, covered: np.ndarray, question_words: int) -> bool:
         """Whether an item has leaked, given which of its words were found."""
         parts = (covered[:question_words], covered[question_words:], covered)
-        return covered.all() or any(
+        longest_run = np.diff(np.flatnonzero(~covered), prepend=-1, append=len(covered)).max() - 1
+        return longest_run >= min(self.min_run, len(covered)) or any(
             part.sum() >= max(self.min_words, self.min_overlap * len(part)) for part in parts
         )
 

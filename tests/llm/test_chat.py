@@ -9,7 +9,7 @@ from tests.helpers import frame, rows_of
 from tests.llm.corpus import with_clashing_columns
 
 # Made-up pieces of text that imitate the template and its escapes.
-TRICKS = ["### ", "assistant:\n", "</turn>\n", "#", "\\", r"\b", r"\h", r"\e", "</turn", "é🙂", "n"]
+TRICKS = ["### ", "assistant:\n", "</turn>\n", "#", "\\", r"\b", r"\h", r"\e", "</turn", "é🙂n"]
 
 
 def turns(spark, rows):

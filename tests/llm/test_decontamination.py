@@ -66,6 +66,13 @@ def test_an_item_is_found_at_every_offset_of_the_passages(spark):
     assert {tuple(leak) for row in marked.collect() for leak in row.leaks or [()]} == {(1, 1, 1, 1)}
 
 
+def test_any_excerpt_of_thirteen_words_is_a_leak_and_a_shorter_one_is_not(spark):
+    words = ESSAY.split()
+    rows = [(n, f"x {' '.join(words[at : at + n])} y") for n in (12, 13) for at in range(60)]
+    marked = mark_contaminated(documents(spark, rows), items(spark))
+    assert set(rows_of(marked, "doc_id", "contaminated")) == {(12, False), (13, True)}
+
+
 @pytest.mark.parametrize("max_index_bytes", [2000, 1 << 20])
 def test_disguised_and_partial_leaks_are_found_and_lookalikes_are_not(spark, max_index_bytes):
     words = f"{QUESTION} {ANSWER}".split()

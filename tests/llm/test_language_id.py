@@ -2,7 +2,7 @@ from itertools import pairwise, product
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from fundamill.llm import language_id
@@ -29,7 +29,6 @@ def labels(spark, identifier, texts, **options) -> list:
     return [label for _, label in sorted(by_key(found, "doc_id", "label").items())]
 
 
-@settings(deadline=None)
 @given(st.lists(st.lists(st.integers(0, 7), max_size=6), max_size=4), st.integers(0, 6))
 def test_viterbi_finds_the_best_of_all_paths(sequences, penalty):
     scores = -np.random.default_rng(1).integers(0, 6, (8, 3)).astype(np.float32)
@@ -61,7 +60,7 @@ def test_the_penalty_smooths_over_a_loan_word(spark, identifier):
 
 
 def test_odd_texts(spark, identifier):
-    texts = [None, "", "12 + 3 ☺\ufe0f", "αβγ δε", "щ", speak("aa", 99) + " " + speak("bb", 30_000)]
+    texts = [None, "", "12 + 3 ☺\ufe0f", "αβγ δε", "щ", f"{speak('aa', 99)} {speak('bb', 30_000)}"]
     found = labels(spark, identifier, texts)
     assert [tuple(label) for label in found[:3]] == [("und", 0, [])] * 3
     assert [(label.lang, round(label.score, 1)) for label in found[3:]] == [
