@@ -10,6 +10,7 @@ A task holds one block or one shard of the vocabulary at a time, and a word is s
 however frequent it is.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import groupby
@@ -171,7 +172,9 @@ class WordBlocks:
         `evidence` gives a list of numbers for each of a block's words, for its shard to learn from.
         If the result is `reused`, the answers are written out so that they are computed only once.
         """
-        n_shards = min(self.table.count(), _MAX_SHARDS)
+        # A vocabulary grows about as the square root of its corpus (Heaps' law).
+        n_blocks = self.table.count()
+        n_shards = min(n_blocks, 16 * math.isqrt(n_blocks), _MAX_SHARDS)
 
         def messages(block: int, words: list[bytes], lists: pa.ListArray | None) -> pa.RecordBatch:
             parts, by_place = _by_shard(words, n_shards), np.array(words, object)

@@ -2,12 +2,14 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from xxhash import xxh64
 
 from fundamill.llm import frames, simhash
+from fundamill.llm.queries import simhash_groups
 from tests.helpers import frame, rows_of
 from tests.llm.corpus import documents, in_order, prose
 
@@ -95,3 +97,13 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark, monkeypatch):
 
 def test_an_empty_table_stays_empty(spark):
     assert simhash.group_near_duplicates(documents(spark, [])).collect() == []
+
+
+def test_the_job_on_the_sample_tables(spark, samples):
+    rows = pq.read_table(samples / "sf0.001" / "documents.parquet").to_pylist()
+    prints = {row["doc_id"]: slow_fingerprint(row["text"]) for row in rows}
+    close = [(a, b) for a, b in combinations(prints, 2) if distance(prints[a], prints[b]) <= 2]
+    found = simhash_groups(spark, str(samples / "sf0.001"))
+    assert rows_of(found, "doc_id", "fingerprint", "component_id") == sorted(
+        (n, f"{prints[n]:016x}", group) for n, group in components(prints, close).items()
+    )
