@@ -5,7 +5,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from fundamill.llm import frames
-from fundamill.llm.arrays import pack_numbers, rebatch, unpack_numbers
+from fundamill.llm.arrays import BATCH_BYTES, pack_numbers, rebatch, unpack_numbers
 from fundamill.llm.bloom import build_repeat_filter
 from fundamill.llm.words import blank_out_separators
 
@@ -52,3 +52,13 @@ def test_a_lookup_table_is_broadcast_only_below_its_bound(spark, many_partitions
 
     assert is_broadcast(0)
     assert not is_broadcast(frames.MAX_BROADCAST_BYTES)
+
+
+def test_a_batch_limit_that_was_set_by_hand_is_kept(spark):
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    spark.conf.set(setting, "9m")
+    frames.limit_arrow_batches(spark)
+    assert spark.conf.get(setting) == "9m"
+    spark.conf.unset(setting)
+    frames.limit_arrow_batches(spark)
+    assert spark.conf.get(setting) == str(BATCH_BYTES)

@@ -2,6 +2,7 @@
 
 import html
 import re
+import runpy
 import struct
 from hashlib import sha256
 from zlib import crc32
@@ -88,3 +89,11 @@ def test_languages_of_held_out_documents(spark, data_dir):
     assert all(0 <= row.score <= 1 for row in rows)
     right = [row.lang_pred == languages[row.doc_id] for row in rows if row.held_out]
     assert sum(right) > 0.98 * len(right)
+
+
+def test_a_job_runs_from_the_command_line(spark, data_dir, tmp_path, monkeypatch):
+    options = ["--data-dir", data_dir, "--save", str(tmp_path / "copies"), "--show", "0"]
+    monkeypatch.setattr("sys.argv", ["fundamill.llm", "exact_copies", *options])
+    monkeypatch.setattr("fundamill.cli.build_session", lambda settings: spark)
+    runpy.run_module("fundamill.llm", run_name="__main__")
+    assert len(pq.read_table(tmp_path / "copies")) == len(column(data_dir, "documents", "text"))
