@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
 
 # What a row counts for besides its text, so that a batch of empty texts is bounded too.
 _ROW_BYTES = 64
@@ -14,6 +14,11 @@ _SIZE_BYTES = 5
 _LEVEL = 6
 
 
+def release_memory() -> None:
+    """Give back what Arrow has freed. A worker outlives its task, and would keep it otherwise."""
+    pa.default_memory_pool().release_unused()
+
+
 def rebatch(
     batches: Iterable[pa.RecordBatch], max_bytes: int = BATCH_BYTES
 ) -> Iterator[pa.RecordBatch]:
@@ -28,12 +33,12 @@ def rebatch(
             room -= ends[last] - taken
             first, taken = last + 1, ends[last]
             if room <= 0:
-                yield pa.concat_batches(pending)
-                pending, room = [], max_bytes
+                full, pending, room = pa.concat_batches(pending), [], max_bytes
+                yield full
+                release_memory()
     if pending:
         yield pa.concat_batches(pending)
-    # A Python worker outlives its task, and would keep its peak memory while it waits for another.
-    pa.default_memory_pool().release_unused()
+    release_memory()
 
 
 def rows_in(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:

@@ -8,6 +8,7 @@ corpus is then segmented once, and its ids are joined back to every position tha
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from hashlib import sha256
 from itertools import pairwise
 from pathlib import Path
@@ -49,6 +50,15 @@ class PieceModel:
         """A new processor for this model."""
         return SentencePieceProcessor(model_proto=self.proto)
 
+    def chunks(self, texts: pa.StringArray) -> pa.ListArray:
+        """The texts normalised as this model wants them, and cut into `marked_chunks`."""
+        normalised = (self._normaliser.normalize(text.as_py()) for text in texts)
+        return marked_chunks(pa.array(normalised, pa.string()))
+
+    @cached_property
+    def _normaliser(self) -> SentencePieceProcessor:
+        return self.processor()
+
 
 def crosses_marker(piece: str) -> bool:
     """Whether a piece reaches from one word into the space after it."""
@@ -144,17 +154,13 @@ def encode(
     if ends and min(ends) < 0:
         raise UsageError("This model has no begin or no end id.")
 
-    def split(texts: pa.StringArray) -> pa.ListArray:
-        normalize = model.processor().normalize
-        return marked_chunks(pa.array((normalize(text.as_py()) for text in texts), pa.string()))
-
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decoder = model.processor()
         for block in blocks_in(batches):
             for batch in _ids_by_position(block, ends):
                 yield _with_digests(batch, decoder) if round_trip else batch
 
-    blocks = WordBlocks.of(docs.select(doc_id(), readable_text()), split, block_bytes)
+    blocks = WordBlocks.of(docs.select(doc_id(), readable_text()), model.chunks, block_bytes)
     joined = blocks.join(lambda: ChunkTable(model))
     digests = ", ids_sha256 STRING, decoded_sha256 STRING" if round_trip else ""
     return joined.table.mapInArrow(assemble, f"doc_id LONG, ids ARRAY<INT>{digests}")

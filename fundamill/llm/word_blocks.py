@@ -31,6 +31,7 @@ from fundamill.llm.arrays import (
     list_lengths,
     pack_numbers,
     rebatch,
+    release_memory,
     rows_in,
     unpack_numbers,
 )
@@ -39,6 +40,9 @@ from fundamill.sources.folders import materialize_bucketed
 
 BLOCK_BYTES = 8 << 20
 
+Split = Callable[[pa.StringArray], pa.ListArray]
+
+_SPLIT_BYTES = 1 << 20
 # With more shards, a block would send each of them too few words to compress.
 _MAX_SHARDS = 16_384
 # No UTF-8 text holds this byte.
@@ -109,19 +113,29 @@ def _in_word_order(words: list[bytes], answers: list | None, n_shards: int) -> p
     return _unpack_lists(answers or []).take(np.argsort(places))
 
 
-def _encode_block(batch: pa.RecordBatch, words: pa.ListArray) -> pa.RecordBatch:
-    encoded = words.flatten().cast(pa.binary()).dictionary_encode()
-    distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
-    order = pc.sort_indices(encoded.dictionary).to_numpy()
-    codes = np.argsort(order).astype(np.uint32)[encoded.indices.to_numpy()]
-    rows = batch.drop_columns("text").append_column("n_words", pa.array(list_lengths(words)))
+def _sorted_dictionary(words: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
+    """The distinct words in order, and for each position the index of its word."""
+    encoded = words.dictionary_encode()
+    distinct = encoded.chunks[0].dictionary if encoded.chunks else pa.array([], pa.binary())
+    order = pc.sort_indices(distinct).to_numpy()
+    indices = pa.chunked_array((chunk.indices for chunk in encoded.chunks), pa.int32())
+    return distinct.take(order), pc.take(np.argsort(order).astype(np.uint32), indices).to_numpy()
+
+
+def _encode_block(batch: pa.RecordBatch, split: Split) -> pa.RecordBatch:
+    # Splitting takes several times the memory of its texts, so it is done in small parts.
+    words = pa.chunked_array(split(part["text"]) for part in rebatch([batch], _SPLIT_BYTES))
+    lengths = list_lengths(words)
+    words, codes = _sorted_dictionary(pc.list_flatten(words).cast(pa.binary()))
+    release_memory()
+    rows = batch.drop_columns("text").append_column("n_words", pa.array(lengths))
     stream = pa.BufferOutputStream()
     with pa.ipc.new_stream(stream, rows.schema) as writer:
         writer.write_batch(rows)
     return pa.record_batch(
         {
             "rows": [stream.getvalue().to_pybytes()],
-            "words": [_pack_words(distinct[order].tolist())],
+            "words": [_pack_words(words.to_numpy(zero_copy_only=False).tolist())],
             "codes": [pack_numbers(codes)],
         }
     )
@@ -134,7 +148,7 @@ def blocks_in(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
         answers = _in_word_order(words, *joined) if joined else None
         documents = pa.ipc.open_stream(rows).read_next_batch()
         yield Block(number, documents, words, unpack_numbers(codes), answers)
-    pa.default_memory_pool().release_unused()
+        release_memory()
 
 
 @dataclass(frozen=True)
@@ -144,17 +158,12 @@ class WordBlocks:
     table: DataFrame
 
     @classmethod
-    def of(
-        cls,
-        docs: DataFrame,
-        split: Callable[[pa.StringArray], pa.ListArray],
-        block_bytes: int = BLOCK_BYTES,
-    ) -> "WordBlocks":
+    def of(cls, docs: DataFrame, split: Split, block_bytes: int = BLOCK_BYTES) -> "WordBlocks":
         """Cut each non-null `text` into words with `split`. Other columns are carried along."""
 
         def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in rebatch(batches, block_bytes):
-                yield _encode_block(batch, split(batch["text"]))
+                yield _encode_block(batch, split)
 
         limit_arrow_batches(docs.sparkSession)
         blocks = docs.mapInArrow(encode, "rows BINARY, words BINARY, codes BINARY")
