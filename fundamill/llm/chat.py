@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from fundamill.errors import UsageError
 from fundamill.operators.ordered import running_total
 from fundamill.operators.skew import salted_join, with_group_totals
+from fundamill.sources.folders import materialize
 
 BUDGET = 2048
 HISTORY = 512
@@ -89,10 +90,12 @@ def _plan_windows(slots: DataFrame, budget: int, history: int) -> DataFrame:
     stride = room - overlap
     cell = F.greatest(F.ceil((F.col("slot.end") - reserved - room) / stride), F.lit(0))
     too_long = (cell > 0) & (F.col("slot.start") - reserved < cell * stride)
-    spans = slots.groupBy("conv_id", "system", cell, too_long).agg(
-        F.min("slot.start").alias("token_offset"),
-        F.max("slot.end").alias("span_end"),
-        F.collect_list("slot").alias("own"),
+    spans = materialize(
+        slots.groupBy("conv_id", "system", cell.alias("cell"), too_long.alias("too_long")).agg(
+            F.min("slot.start").alias("token_offset"),
+            F.max("slot.end").alias("span_end"),
+            F.collect_list("slot").alias("own"),
+        )
     )
 
     def border(offset: str) -> Column:
@@ -133,9 +136,11 @@ def format_windows(
     if budget < 2 or history < 0:
         raise UsageError("The budget must be at least 2 tokens, and the history at least 0.")
     formatted = _formatted_turns(turns)
-    plan = _plan_windows(_with_offsets(formatted, count_tokens), budget, history)
-    # A system turn is wanted by every window of its conversation.
-    placed = salted_join(plan, formatted.dropDuplicates(["key"]), ["key"], ["token_offset"])
+    plan = materialize(_plan_windows(_with_offsets(formatted, count_tokens), budget, history))
+    # A system turn is wanted by every window of its conversation, any other turn by two at most.
+    texts, is_system = formatted.dropDuplicates(["key"]), F.col("key.role") == "system"
+    retained = salted_join(plan.where(is_system), texts.where(is_system), ["key"], ["token_offset"])
+    placed = plan.where(~is_system).join(texts.where(~is_system), "key").unionByName(retained)
 
     whole_turn = F.concat("header", "body", F.lit(TURN_END))
     so_far = Window.partitionBy("conv_id", "token_offset").orderBy("start")
