@@ -50,6 +50,15 @@ def probably_among(rows: DataFrame, keys: DataFrame) -> DataFrame:
     No row is shuffled. The keys are broadcast as a blocked Bloom filter, whose size has a fixed
     limit: more keys than it is made for only let more other rows through.
     """
+    return _join_to_filter(rows, keys, "left_semi")
+
+
+def certainly_not_among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Exactly the rows that `probably_among` leaves out."""
+    return _join_to_filter(rows, keys, "left_anti")
+
+
+def _join_to_filter(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     hashed = F.xxhash64(*keys.columns)
     word = F.pmod(hashed, _FILTER_WORDS)
     bits = F.lit(0).cast("bigint")
@@ -58,7 +67,7 @@ def probably_among(rows: DataFrame, keys: DataFrame) -> DataFrame:
         bits = bits.bitwiseOR(one_bit)
     words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(words), is_set, "left_semi")
+    return rows.join(F.broadcast(words), is_set, how)
 
 
 def _six_bits(number: Column, shift: int) -> Column:

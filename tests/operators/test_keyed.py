@@ -39,6 +39,15 @@ def test_the_key_filter_misses_no_key_even_when_it_is_overfull(spark, monkeypatc
     assert passed() > set(range(0, 20_000, 20))
 
 
+def test_the_key_filter_puts_every_row_on_exactly_one_side(spark, monkeypatch):
+    monkeypatch.setattr(keyed, "_FILTER_WORDS", 2)
+    rows = frame(spark, [(key,) for key in [None, None, *range(200)]], "key INT")
+    keys = rows.where("key IS NULL OR key < 30")
+    passed, others = keyed.probably_among(rows, keys), keyed.certainly_not_among(rows, keys)
+    assert rows_of(passed.union(others)) == rows_of(rows)
+    assert min(key for (key,) in rows_of(others)) >= 30
+
+
 def test_the_newest_responses_are_chosen_without_moving_a_body(spark, many_partitions):
     rows = [(number, f"url {number % 10}", 200, "page", at(number)) for number in range(100)]
     log, wanted = frame(spark, rows, SCHEMAS["responses"]), frame(spark, [("url 3",)], "url STRING")
