@@ -12,6 +12,8 @@ DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Pages unpack to ten times their size on disk, and a split is sorted before it is combined.
     "spark.sql.files.maxPartitionBytes": "64m",
+    # A shuffled megabyte of pages takes seconds to parse, too long to leave other cores idle for.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # One job generates more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for every expression slows down building a plan.
