@@ -4,8 +4,9 @@ A turn is written as `### ROLE:`, a line break, its text, `</turn>` and a line b
 and texts the control strings are escaped, so that no text can pose as a turn: `\` becomes `\b`,
 `###` becomes `\h` and `</turn>` becomes `\e`; in a role a line break becomes `\n`.
 
-The windows are planned on the turns' sizes alone, from prefix sums that are computed in ranges. The
-texts join in afterwards, and no task holds more of a conversation than one window.
+Prefix sums of the turns' tokens decide where a conversation is cut. An ordinary conversation is
+shuffled once, and summed and cut in the task where it lands. A long one is summed in ranges and cut
+by the same rule on many tasks, so no task ever holds it whole.
 """
 
 from collections.abc import Callable
@@ -14,16 +15,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundamill.errors import UsageError
+from fundamill.llm.frames import whole_text
+from fundamill.operators.keyed import certainly_not_among, probably_among
 from fundamill.operators.ordered import running_total
-from fundamill.operators.skew import salted_join, with_group_totals
+from fundamill.operators.skew import with_group_totals
 from fundamill.sources.folders import materialize
 
 BUDGET = 2048
 HISTORY = 512
+LONG_BYTES = 1 << 20
 
 TURN_START, ROLE_END, TURN_END = "### ", ":\n", "</turn>\n"
 _TEXT_ESCAPES = (("\\", r"\b"), ("###", r"\h"), ("</turn>", r"\e"))
 _ROLE_ESCAPES = (*_TEXT_ESCAPES, ("\n", r"\n"))
+# What a turn takes in memory beside its role and text.
+_TURN_BYTES = 64
 
 
 def _escape(text: Column, escapes: tuple = _TEXT_ESCAPES) -> Column:
@@ -43,73 +49,155 @@ def estimate_tokens(text: Column) -> Column:
     return F.ceil(F.octet_length(text) / 4)
 
 
-def _formatted_turns(turns: DataFrame) -> DataFrame:
-    """Each turn's `header` and `body`, and a `key` that names it and sorts its conversation."""
-    role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("role", "text"))
-    key = F.struct(
-        "conv_id",
-        F.col("turn").isNull().alias("unnumbered"),
-        "turn",
-        role.alias("role"),
-        F.xxhash64(text).alias("text_hash"),
+def _formatted_turns(turns: DataFrame, count_tokens: Callable[[Column], Column]) -> DataFrame:
+    """Each turn's `order`, its `text` in the template, its `tokens`, and any `target_chars`."""
+    role, text = F.col("role"), F.col("text")
+    order = F.struct(
+        F.col("turn").isNull().alias("unnumbered"), "turn", role, F.xxhash64(text).alias("hash")
     )
     header = F.concat(F.lit(TURN_START), _escape(role, _ROLE_ESCAPES), F.lit(ROLE_END))
-    return turns.select(key.alias("key"), header.alias("header"), _escape(text).alias("body"))
-
-
-def _with_offsets(formatted: DataFrame, count_tokens: Callable[[Column], Column]) -> DataFrame:
-    """A row per turn: its `slot` (`start`, `end`, `key`) and that of the opening `system` turn."""
-    tokens = F.greatest(count_tokens(F.concat("header", "body", F.lit(TURN_END))), F.lit(1))
-    sizes = formatted.groupBy("key", tokens.cast("long").alias("tokens")).count()
-    summed = running_total(
-        sizes.withColumn("conv_id", F.col("key.conv_id")),
-        ["conv_id"],
-        ["key"],
-        F.col("tokens") * F.col("count"),
+    formatted = turns.withColumn("body", _escape(text)).select(
+        "conv_id",
+        order.alias("order"),
+        F.concat(header, "body", F.lit(TURN_END)).alias("text"),
+        F.when(role == "assistant", F.length("body")).alias("target_chars"),
+    )
+    return formatted.withColumn("tokens", F.greatest(count_tokens(text), F.lit(1)).cast("long"))
+
+
+def _slot(end: Column) -> Column:
+    """A formatted turn with the token offsets at which it starts and ends."""
+    start = end - F.col("tokens")
+    return F.struct(start.alias("start"), end.alias("end"), "text", "target_chars")
+
+
+def _summed_in_place(formatted: DataFrame) -> DataFrame:
+    """A row per turn: its `slot`, and that of the `system` turn if one opens the conversation."""
+    in_order = Window.partitionBy("conv_id").orderBy("order")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    opening = F.when(F.col("order.role") == "system", _slot(F.col("tokens")))
+    return formatted.select(
+        "conv_id",
+        _slot(F.sum("tokens").over(so_far)).alias("slot"),
+        F.first(opening).over(so_far).alias("system"),
     )
-    end = F.col("running") - F.col("copy") * F.col("tokens")
-    slot = F.struct((end - F.col("tokens")).alias("start"), end.alias("end"), "key")
-    slots = summed.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("count") - 1))).select(
-        "conv_id", slot.alias("slot")
+
+
+def _summed_in_ranges(formatted: DataFrame) -> DataFrame:
+    """`_summed_in_place` for conversations of any length."""
+    tokens, copies = F.col("tokens"), F.col("count")
+    distinct = formatted.groupBy(*formatted.columns).count()
+    slots = (
+        running_total(distinct, ["conv_id"], ["order"], tokens * copies)
+        .withColumn("copy", F.explode(F.sequence(F.lit(0), copies - 1)))
+        .select("conv_id", "order.role", _slot(F.col("running") - F.col("copy") * tokens))
+        .toDF("conv_id", "role", "slot")
     )
-    opens = (F.col("slot.start") == 0) & (F.col("slot.key.role") == "system")
-    system = F.max(F.when(opens, F.col("slot")))
-    return with_group_totals(slots, ["conv_id"], ["slot.start"], system=system)
+    opening = F.when((F.col("slot.start") == 0) & (F.col("role") == "system"), F.col("slot"))
+    return with_group_totals(slots, ["conv_id"], ["slot.start"], system=F.max(opening))
 
 
-def _plan_windows(slots: DataFrame, budget: int, history: int) -> DataFrame:
-    """A row for each turn in each window, which is named by `conv_id` and `token_offset`.
+def _cut(slots: DataFrame, budget: int, history: int) -> DataFrame:
+    """The `slots` of each window, which is named by `conv_id` and `token_offset`.
 
     After the system turn, a conversation is laid on a grid of cells. A cell is as long as the room
     beside the system turn and overlaps the one before by the history. The turns that end in a cell
     are its span. One that began before the cell would overfill it, and is a span of its own.
     """
-    reserved = F.zeroifnull("system.end")
+    reserved, offset, span = F.col("reserved"), F.col("token_offset"), F.col("slots")
     room = F.greatest(budget - reserved, F.lit(budget // 2))
     overlap = F.least(F.lit(history), F.floor(room / 2))
     stride = room - overlap
-    cell = F.greatest(F.ceil((F.col("slot.end") - reserved - room) / stride), F.lit(0))
+
+    def cell_at(place: str) -> Column:
+        return F.greatest(F.ceil((F.col(place) - reserved - room) / stride), F.lit(0))
+
+    def since(start: Column) -> Column:
+        return F.filter(span, lambda slot: slot["start"] >= start)
+
+    cell = cell_at("slot.end")
     too_long = (cell > 0) & (F.col("slot.start") - reserved < cell * stride)
-    spans = materialize(
-        slots.groupBy("conv_id", "system", cell.alias("cell"), too_long.alias("too_long")).agg(
+    system = F.first("system", ignorenulls=True).alias("system")
+    spans = (
+        slots.withColumn("reserved", F.zeroifnull("system.end"))
+        # One copy of the system turn is enough for a cell: its first span lends it to the second.
+        .withColumn("system", F.when(cell_at("slot.start") < cell, F.col("system")))
+        .groupBy("conv_id", reserved, cell.alias("cell"), too_long.alias("too_long"))
+        .agg(
+            system,
             F.min("slot.start").alias("token_offset"),
             F.max("slot.end").alias("span_end"),
-            F.collect_list("slot").alias("own"),
+            F.collect_list("slot").alias("slots"),
+        )
+    )
+    end = F.col("span_end")
+    own = F.struct(offset, end, span)
+    lent = F.struct(end.alias("token_offset"), end, since(end - overlap).alias("slots"))
+    retained = F.array_compact(F.array(F.when(offset > 0, F.col("system"))))
+    fitting = since(F.least(offset, F.greatest(end - room, reserved)))
+    return (
+        spans.select("conv_id", reserved, "system", F.inline(F.array(own, lent)))
+        .groupBy("conv_id", reserved, offset)
+        .agg(
+            system,
+            F.max(end).alias("span_end"),
+            F.sort_array(F.flatten(F.collect_list(span))).alias("slots"),
         )
+        .where(end > offset)
+        .select("conv_id", offset, F.concat(retained, fitting).alias("slots"))
     )
 
-    def border(offset: str) -> Column:
-        return F.struct("conv_id", F.col(offset).alias("offset")).alias("border")
 
-    earlier = spans.select(border("span_end"), F.col("own").alias("earlier"))
-    oldest = F.greatest(F.col("token_offset") - overlap, F.col("span_end") - room, reserved)
-    recalled = F.filter(F.coalesce("earlier", F.array()), lambda slot: slot["start"] >= oldest)
-    retained = F.array_compact(F.array(F.when(F.col("token_offset") > 0, F.col("system"))))
-    return (
-        spans.select("conv_id", "system", "token_offset", "span_end", "own", border("token_offset"))
-        .join(earlier, "border", "left")
-        .select("conv_id", "token_offset", F.inline(F.concat(retained, recalled, "own")))
+def _rendered(windows: DataFrame) -> DataFrame:
+    """Each window's `slots` as one text, with a loss span on each new assistant text."""
+    slots, offset = F.col("slots"), F.col("token_offset")
+
+    def append(so_far: Column, slot: Column) -> Column:
+        chars = so_far["chars"] + F.length(slot["text"])
+        end = chars - len(TURN_END)
+        target = F.struct((end - slot["target_chars"]).alias("start"), end.alias("end"))
+        is_target = (slot["start"] >= offset) & slot["target_chars"].isNotNull()
+        spans = F.when(is_target, F.array_append(so_far["spans"], target))
+        return F.struct(chars.alias("chars"), spans.otherwise(so_far["spans"]).alias("spans"))
+
+    nothing = F.struct(F.lit(0), F.array()).cast(
+        "STRUCT<chars: LONG, spans: ARRAY<STRUCT<start: LONG, end: LONG>>>"
+    )
+    n_tokens = F.aggregate(slots, F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return windows.select(
+        "conv_id",
+        offset,
+        F.array_join(slots["text"], "").alias("text"),
+        n_tokens.alias("n_tokens"),
+        F.size(F.filter(slots["start"], lambda start: start < offset)).alias("n_repeated"),
+        F.aggregate(slots, nothing, append)["spans"].alias("loss_spans"),
+    )
+
+
+def ordinary_and_long_windows(
+    turns: DataFrame,
+    budget: int = BUDGET,
+    history: int = HISTORY,
+    count_tokens: Callable[[Column], Column] = estimate_tokens,
+    long_bytes: int = LONG_BYTES,
+) -> tuple[DataFrame, DataFrame]:
+    """The two halves of `format_windows`, which have no conversation in common.
+
+    The first is partitioned by `conv_id`, so further work on each conversation needs no shuffle.
+    """
+    if budget < 2 or history < 0:
+        raise UsageError("The budget must be at least 2 tokens, and the history at least 0.")
+    texts = (whole_text(name).alias(name) for name in ("role", "text"))
+    turns = turns.select("conv_id", "turn", *texts)
+    size = F.sum(F.octet_length("role") + F.octet_length("text") + _TURN_BYTES)
+    sizes = turns.groupBy("conv_id").agg(size.alias("size"))
+    long_ids = materialize(sizes.where(F.col("size") > long_bytes).select("conv_id"))
+    ordinary = certainly_not_among(turns, long_ids).repartition("conv_id")
+    summed = (
+        _summed_in_place(_formatted_turns(ordinary, count_tokens)),
+        _summed_in_ranges(_formatted_turns(probably_among(turns, long_ids), count_tokens)),
     )
+    return tuple(_rendered(_cut(slots, budget, history)) for slots in summed)
 
 
 def format_windows(
@@ -117,6 +205,7 @@ def format_windows(
     budget: int = BUDGET,
     history: int = HISTORY,
     count_tokens: Callable[[Column], Column] = estimate_tokens,
+    long_bytes: int = LONG_BYTES,
 ) -> DataFrame:
     """Cut `turns(conv_id, turn, role, text)` into windows of whole turns, one row each.
 
@@ -127,37 +216,15 @@ def format_windows(
     and `end` in code points of each new assistant text, so a repeated one is never a target again.
 
     Nothing is cut off: a window exceeds the `budget` only if a single turn does so together with
-    the system turn, or if the system turn takes more than half of it.
+    the system turn, or if the system turn takes more than half of it. A conversation of more than
+    `long_bytes` is spread over many tasks, which changes none of its windows.
 
     A null text or role is empty. Rows without `conv_id` are one conversation, and turns without a
     number come last. Turns with the same number are all kept, repeated rows too, in order of role
-    and then of a hash of the text. An empty table gives an empty result.
+    and then of a hash of the text. Other columns are ignored. An empty table gives an empty result.
     """
-    if budget < 2 or history < 0:
-        raise UsageError("The budget must be at least 2 tokens, and the history at least 0.")
-    formatted = _formatted_turns(turns)
-    plan = materialize(_plan_windows(_with_offsets(formatted, count_tokens), budget, history))
-    # A system turn is wanted by every window of its conversation, any other turn by two at most.
-    texts, is_system = formatted.dropDuplicates(["key"]), F.col("key.role") == "system"
-    retained = salted_join(plan.where(is_system), texts.where(is_system), ["key"], ["token_offset"])
-    placed = plan.where(~is_system).join(texts.where(~is_system), "key").unionByName(retained)
-
-    whole_turn = F.concat("header", "body", F.lit(TURN_END))
-    so_far = Window.partitionBy("conv_id", "token_offset").orderBy("start")
-    body_end = F.sum(F.length(whole_turn)).over(so_far) - len(TURN_END)
-    is_new = F.col("start") >= F.col("token_offset")
-    body = F.struct((body_end - F.length("body")).alias("start"), body_end.alias("end"))
-    in_order = F.sort_array(F.collect_list(F.struct("start", whole_turn.alias("text"))))
-    return (
-        placed.withColumn("target", F.when(is_new & (F.col("key.role") == "assistant"), body))
-        .groupBy("conv_id", "token_offset")
-        .agg(
-            F.array_join(in_order["text"], "").alias("text"),
-            F.sum(F.col("end") - F.col("start")).alias("n_tokens"),
-            F.count_if(~is_new).cast("int").alias("n_repeated"),
-            F.sort_array(F.collect_list("target")).alias("loss_spans"),
-        )
-    )
+    ordinary, long = ordinary_and_long_windows(turns, budget, history, count_tokens, long_bytes)
+    return ordinary.union(long)
 
 
 def read_turns(text: Column) -> Column:

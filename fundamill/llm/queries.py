@@ -99,11 +99,16 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
 
     A digest covers a whole conversation, so this audit, unlike the windows, holds each in one row.
     """
+    ordinary, long = map(_window_digests, chat.ordinary_and_long_windows(turns))
+    return ordinary.union(long)
+
+
+def _window_digests(windows: DataFrame) -> DataFrame:
     text, n_repeated = F.col("text"), F.col("n_repeated")
     new_turns = F.filter(chat.read_turns(text), lambda _, place: place >= n_repeated)
     line_break = F.lit("\n")
     lines = F.transform(new_turns, lambda t: F.concat(t["role"], line_break, t["text"], line_break))
-    windows = chat.format_windows(turns).select(
+    parts = windows.select(
         "conv_id",
         F.length(text).alias("n_chars"),
         F.struct(
@@ -112,7 +117,7 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
             F.array_join(chat.read_targets(text, F.col("loss_spans")), "").alias("targets"),
         ).alias("part"),
     )
-    conversations = windows.groupBy("conv_id").agg(
+    conversations = parts.groupBy("conv_id").agg(
         F.sort_array(F.collect_list("part")).alias("parts"),
         F.sum("n_chars").alias("formatted_chars"),
     )

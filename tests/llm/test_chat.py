@@ -48,7 +48,11 @@ def test_windows_fit_the_budget_and_give_every_turn_once(spark, many_partitions,
             (role, "".join(chance.choices(TRICKS, k=size))) for role, size in zip(roles, sizes)
         ]
     rows = [(c, n, *turn) for c, said in conversations.items() for n, turn in enumerate(said)]
-    found = read_back(chat.format_windows(turns(spark, rows), budget, history, F.length))
+    found, in_ranges = (
+        read_back(chat.format_windows(turns(spark, rows), budget, history, F.length, long_bytes))
+        for long_bytes in (chat.LONG_BYTES, 2000)
+    )
+    assert found == in_ranges
     assert {window.conv_id for window in found} == {row[0] for row in rows}
     recalled = 0
     for conv_id, windows in groupby(found, lambda window: window.conv_id):
@@ -71,12 +75,13 @@ def test_windows_fit_the_budget_and_give_every_turn_once(spark, many_partitions,
     assert (recalled > 100) == (history == 90)
 
 
-def test_nulls_ties_and_long_texts(spark):
+@pytest.mark.parametrize("long_bytes", [0, 10_000, 2 << 20])
+def test_nulls_ties_and_long_texts(spark, long_bytes):
     long = "word " * 200_000
     rows = [(1, None, "user", "last"), (1, 0, "user", None), (1, 0, "assistant", "tie")]
     rows += [(1, 0, "assistant", "tie"), (1, 1, None, "no role"), (1, 2, "odd:\n###", "role")]
     rows += [(None, 0, "user", "no id"), (None, 1, "assistant", long)]
-    windows = read_back(chat.format_windows(turns(spark, rows)))
+    windows = read_back(chat.format_windows(turns(spark, rows), long_bytes=long_bytes))
     assert [(w.conv_id, w.targets) for w in windows] == [
         (None, []),
         (None, [long]),
@@ -90,6 +95,19 @@ def test_nulls_ties_and_long_texts(spark):
     ]
 
 
+def test_ordinary_conversations_are_shuffled_once_and_a_long_one_is_spread(spark, many_partitions):
+    conv_id = F.when(F.col("id") < 3000, -1).otherwise(F.col("id") % 500).alias("conv_id")
+    said = F.lit("user").alias("role"), F.lit("word " * 50).alias("text")
+    table = spark.range(9000).select(conv_id, F.col("id").alias("turn"), *said)
+    ordinary, long = chat.ordinary_and_long_windows(table, long_bytes=100_000)
+    plan = ordinary._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(conv_id") == 1
+    assert ordinary.count() == 500
+    tasks = long.groupBy("conv_id", F.spark_partition_id()).count().collect()
+    assert {task.conv_id for task in tasks} == {-1}
+    assert max(task["count"] for task in tasks) < sum(task["count"] for task in tasks) / 3
+
+
 def test_an_empty_table_stays_empty_and_no_python_runs(spark):
     assert rows_of(chat.format_windows(turns(spark, []))) == []
     plan = chat.format_windows(turns(spark, [(1, 0, "user", "hi")]))._jdf.queryExecution()
