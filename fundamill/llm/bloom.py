@@ -1,4 +1,4 @@
-"""A pair of Bloom filters that tells which hashes may occur more than once."""
+"""Bloom filters that tell which hashes may occur at all, and which more than once."""
 
 import math
 from collections.abc import Iterator
@@ -36,38 +36,29 @@ def _merge(one: np.ndarray, other: np.ndarray) -> np.ndarray:
 
 
 @dataclass(frozen=True)
-class RepeatFilter:
-    """The bits that were set at least twice. It never misses a repeated hash."""
+class BloomFilter:
+    """A set of hashes that never misses one of its own, but may take another for one."""
 
-    twice: Broadcast
+    bits: Broadcast
     probes: int
 
-    def may_repeat(self, hashes: np.ndarray) -> np.ndarray:
-        """For each signed 64-bit hash, False if it certainly occurs at most once."""
-        twice = self.twice.value
-        places, masks = _byte_and_mask(_bit_numbers(hashes, len(twice), self.probes))
-        return (twice[places] & masks).all(axis=0)
+    def may_hold(self, hashes: np.ndarray) -> np.ndarray:
+        """For each signed 64-bit hash, False if it is certainly not in the set."""
+        bits = self.bits.value
+        places, masks = _byte_and_mask(_bit_numbers(hashes, len(bits), self.probes))
+        return (bits[places] & masks).all(axis=0)
 
     def suspects(self, hashes: Column) -> Column:
-        """`may_repeat` for a column. Only the hashes leave the JVM."""
+        """`may_hold` for a column. Only the hashes leave the JVM."""
 
         @F.arrow_udf("boolean")
-        def may_repeat(values: pa.Array) -> pa.Array:
-            return pa.array(self.may_repeat(values.to_numpy()))
+        def may_hold(values: pa.Array) -> pa.Array:
+            return pa.array(self.may_hold(values.to_numpy()))
 
-        return may_repeat(hashes)
+        return may_hold(hashes)
 
 
-def build_repeat_filter(
-    hashes: DataFrame, expected: int, max_bytes: int = MAX_FILTER_BYTES
-) -> RepeatFilter:
-    """Find the possibly repeated values among about `expected` longs, given as the only column.
-
-    Each task fills a once-seen and a twice-seen filter. When two tasks' filters are merged, a bit
-    that both have seen once has been seen twice. Only the twice-seen filter is broadcast, and it
-    never exceeds `max_bytes`. Up to that size it wrongly suspects under 1% of the unique values;
-    beyond it that share rises, which costs shuffling but changes no result.
-    """
+def _build(hashes: DataFrame, expected: int, max_bytes: int, seen: int) -> BloomFilter:
     expected = max(expected, 1)
     n_bytes = min(math.ceil(expected * BITS_PER_HASH / 8), max_bytes)
     probes = min(max(round(math.log(2) * 8 * n_bytes / expected), 1), _MAX_PROBES)
@@ -82,5 +73,24 @@ def build_repeat_filter(
             np.bitwise_or.at(filters[:, _ONCE], places, masks)
 
     filters = fold_arrays(hashes, (n_bytes, 2), add, _merge, np.uint8)
-    twice = hashes.sparkSession.sparkContext.broadcast(filters[:, _TWICE].copy())
-    return RepeatFilter(twice, probes)
+    return BloomFilter(hashes.sparkSession.sparkContext.broadcast(filters[:, seen].copy()), probes)
+
+
+def build_repeat_filter(
+    hashes: DataFrame, expected: int, max_bytes: int = MAX_FILTER_BYTES
+) -> BloomFilter:
+    """Find the possibly repeated values among about `expected` longs, given as the only column.
+
+    Each task fills a once-seen and a twice-seen filter. When two tasks' filters are merged, a bit
+    that both have seen once has been seen twice. Only the twice-seen filter is broadcast, and it
+    never exceeds `max_bytes`. Up to that size it wrongly suspects under 1% of the unique values;
+    beyond it that share rises, which costs shuffling but changes no result.
+    """
+    return _build(hashes, expected, max_bytes, _TWICE)
+
+
+def build_member_filter(
+    hashes: DataFrame, expected: int, max_bytes: int = MAX_FILTER_BYTES
+) -> BloomFilter:
+    """Like `build_repeat_filter`, but for all the values that occur."""
+    return _build(hashes, expected, max_bytes, _ONCE)

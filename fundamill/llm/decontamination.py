@@ -26,10 +26,10 @@ from pyspark.sql import functions as F
 
 from fundamill.llm.arrays import list_lengths, offsets_of, owners_of, rebatch
 from fundamill.llm.bm25 import Bm25Index
+from fundamill.llm.findings import attach_findings
 from fundamill.llm.frames import (
     document_key,
     limit_arrow_batches,
-    lookup_table,
     readable_text,
     whole_row,
     whole_text,
@@ -186,10 +186,10 @@ def _search(texts: DataFrame, items: DataFrame, criteria: Criteria) -> DataFrame
     return materialize(texts.mapInArrow(search, f"document {document}, leak {leak}"))
 
 
-def _leaks_by_document(
+def _with_leaks(
     docs: DataFrame, items: DataFrame, criteria: Criteria, max_index_bytes: int
 ) -> DataFrame:
-    """The `leaks` of each `document` that has any.
+    """Each `row` of `docs` with its `document` and its `leaks`, null if it has none.
 
     An index is built from about `max_index_bytes` of items at most. More items are dealt over
     several indexes, and the documents are read once for each.
@@ -204,7 +204,8 @@ def _leaks_by_document(
     found = [_search(texts, items.where(index_number == n), criteria) for n in range(n_indexes)]
     leaks = F.sort_array(F.collect_set("leak")).alias("leaks")
     by_document = reduce(DataFrame.union, found).groupBy("document").agg(leaks)
-    return lookup_table(by_document, 48 * F.size("leaks"))
+    rows = docs.select(whole_row(), document_key())
+    return attach_findings(rows, by_document, 48 * F.size("leaks"))
 
 
 def mark_contaminated(
@@ -218,15 +219,10 @@ def mark_contaminated(
     The columns are `doc_id`, `contaminated` and `leaks`. Each leak has the `item_id`, its best BM25
     `score`, and the `question_overlap` and `answer_overlap`, null where that part has no words.
     """
-    leaks = _leaks_by_document(docs, items, criteria, max_index_bytes)
-    return (
-        docs.select(document_key())
-        .join(leaks, "document", "left")
-        .select(
-            "document.doc_id",
-            F.col("leaks").isNotNull().alias("contaminated"),
-            F.coalesce("leaks", F.array()).alias("leaks"),
-        )
+    return _with_leaks(docs, items, criteria, max_index_bytes).select(
+        "document.doc_id",
+        F.col("leaks").isNotNull().alias("contaminated"),
+        F.coalesce("leaks", F.array()).alias("leaks"),
     )
 
 
@@ -237,6 +233,5 @@ def drop_contaminated(
     max_index_bytes: int = MAX_INDEX_BYTES,
 ) -> DataFrame:
     """The rows of `docs(doc_id, text, ...)` that hold none of the `items`."""
-    leaks = _leaks_by_document(docs, items, criteria, max_index_bytes)
-    rows = docs.select(whole_row(), document_key())
-    return rows.join(leaks, "document", "left_anti").select("row.*")
+    marked = _with_leaks(docs, items, criteria, max_index_bytes)
+    return marked.where(F.col("leaks").isNull()).select("row.*")

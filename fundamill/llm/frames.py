@@ -12,10 +12,6 @@ from pyspark.sql import functions as F
 
 from fundamill.llm.arrays import BATCH_BYTES, pack_numbers, rows_in, unpack_numbers
 from fundamill.operators.keyed import first_per_key
-from fundamill.sources.folders import materialize
-
-MAX_BROADCAST_BYTES = 32 << 20
-LOOKUP_ROW_BYTES = 96
 
 _SEGMENT_BYTES = 128 << 10
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -63,16 +59,6 @@ def one_row_per_group(alone: DataFrame, grouped: DataFrame) -> DataFrame:
     return alone.select("row.*").union(winners.select("row.*"))
 
 
-def lookup_table(rows: DataFrame, extra_bytes: Column | int = 0) -> DataFrame:
-    """Compute the right side of a join once, and mark it for broadcast if it proves to be small.
-
-    `extra_bytes` is what a row's texts and arrays take. A larger table is joined by a shuffle.
-    """
-    rows = materialize(rows)
-    size = rows.agg(F.sum(F.lit(LOOKUP_ROW_BYTES) + extra_bytes)).first()[0] or 0
-    return F.broadcast(rows) if size <= MAX_BROADCAST_BYTES else rows
-
-
 def fold_arrays(
     rows: DataFrame,
     shape: tuple[int, int],

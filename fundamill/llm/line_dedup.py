@@ -14,7 +14,8 @@ from fundamill.errors import UsageError
 from fundamill.functions.columns import after_first
 from fundamill.llm.arrays import rebatch
 from fundamill.llm.bloom import MAX_FILTER_BYTES, build_repeat_filter
-from fundamill.llm.frames import document_key, lookup_table, readable_text
+from fundamill.llm.findings import attach_findings
+from fundamill.llm.frames import document_key, readable_text
 from fundamill.operators.skew import salted_join
 from fundamill.sources.folders import materialize
 
@@ -51,7 +52,7 @@ def _suspected_lines(texts: DataFrame, min_chars: int, max_filter_bytes: int) ->
     def pick_suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rebatch(batches):
             lines = list(_keyed_lines(batch, min_chars))
-            if suspects := [lines[at] for at in np.flatnonzero(repeats.may_repeat(_hashes(lines)))]:
+            if suspects := [lines[at] for at in np.flatnonzero(repeats.may_hold(_hashes(lines)))]:
                 rows, keys, numbers = zip(*suspects)
                 yield pa.record_batch(
                     {
@@ -101,7 +102,7 @@ def remove_repeated_lines(
         .groupBy("document")
         .agg(F.flatten(F.collect_set(lost)).alias("lost"))
     )
-    marked = texts.join(lookup_table(losses, 4 * F.size("lost")), "document", "left").select(
+    marked = attach_findings(texts, losses, 4 * F.size("lost")).select(
         "document.doc_id",
         F.split("text", "\n").alias("lines"),
         F.coalesce("lost", F.array()).alias("lost"),

@@ -24,10 +24,10 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from fundamill.errors import UsageError
+from fundamill.llm.findings import attach_findings
 from fundamill.llm.frames import (
     document_key,
     limit_arrow_batches,
-    lookup_table,
     one_row_per_group,
     whole_row,
     whole_text,
@@ -209,9 +209,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The rows of `docs(doc_id, text, ...)` that stay: of each group the one with the least id."""
     members = _grouped_documents(docs, shingle_words, max_distance, tile_size)
-    groups = lookup_table(
-        members.where(F.col("component_size") > 1).select("document", "group").distinct()
-    )
-    rows = docs.select(whole_row(), document_key())
-    alone = rows.join(groups, "document", "left_anti")
-    return one_row_per_group(alone, rows.join(groups, "document"))
+    groups = members.where(F.col("component_size") > 1).select("document", "group").distinct()
+    rows = attach_findings(docs.select(whole_row(), document_key()), groups)
+    is_alone = F.col("group").isNull()
+    return one_row_per_group(rows.where(is_alone), rows.where(~is_alone))

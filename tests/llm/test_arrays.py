@@ -45,15 +45,6 @@ def test_the_filter_finds_repeats_across_tasks_and_suspects_few_others(spark):
     assert len(suspected) < 500 + 0.01 * 40_000
 
 
-def test_a_lookup_table_is_broadcast_only_below_its_bound(spark, many_partitions):
-    def is_broadcast(extra_bytes: int) -> bool:
-        joined = spark.range(9).join(frames.lookup_table(spark.range(2), extra_bytes), "id")
-        return "Broadcast" in joined._jdf.queryExecution().executedPlan().toString()
-
-    assert is_broadcast(0)
-    assert not is_broadcast(frames.MAX_BROADCAST_BYTES)
-
-
 def test_a_batch_limit_that_was_set_by_hand_is_kept(spark):
     setting = "spark.sql.execution.arrow.maxBytesPerBatch"
     spark.conf.set(setting, "9m")

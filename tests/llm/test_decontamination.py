@@ -4,7 +4,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from fundamill.llm import frames
+from fundamill.llm import findings
 from fundamill.llm.bm25 import Bm25Index
 from fundamill.llm.decontamination import drop_contaminated, mark_contaminated, split_items
 from tests.helpers import by_key, frame, rows_of
@@ -103,7 +103,7 @@ def test_disguised_and_partial_leaks_are_found_and_lookalikes_are_not(spark, max
 
 
 def test_only_rows_with_a_leak_are_dropped(spark, monkeypatch):
-    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(findings, "MAX_BROADCAST_BYTES", 0)
     rows = [(1, QUESTION), (1, QUESTION), (1, "same id"), (None, ANSWER), (None, "no id")]
     docs = documents(spark, [*rows, (2, None)])
     kept = drop_contaminated(docs, items(spark))

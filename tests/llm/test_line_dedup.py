@@ -4,7 +4,7 @@ from collections import defaultdict
 import pytest
 
 from fundamill.errors import UsageError
-from fundamill.llm import frames
+from fundamill.llm import findings
 from fundamill.llm.line_dedup import remove_repeated_lines
 from tests.helpers import rows_of
 from tests.llm.corpus import documents, in_order, prose
@@ -53,7 +53,7 @@ def test_the_first_occurrence_stays(spark):
 
 @pytest.mark.parametrize(("min_documents", "keep_first", "size"), [(2, True, 2), (10, False, 1e6)])
 def test_random_lines_with_any_filter_and_join(spark, monkeypatch, min_documents, keep_first, size):
-    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", size)
+    monkeypatch.setattr(findings, "MAX_BROADCAST_BYTES", size)
     chance = random.Random(5)
     pool = ["", " ", *(prose(seed, 3) for seed in range(60))]
     rows = [(n, "\n".join([*chance.choices(pool, k=10), prose(100 + n, 4)])) for n in range(60)]

@@ -8,7 +8,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from xxhash import xxh64
 
-from fundamill.llm import frames, simhash
+from fundamill.llm import findings, simhash
 from fundamill.llm.queries import simhash_groups
 from tests.helpers import frame, rows_of
 from tests.llm.corpus import documents, in_order, prose
@@ -86,7 +86,7 @@ def test_groups_equal_those_of_all_pairs(spark):
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark, monkeypatch):
-    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(findings, "MAX_BROADCAST_BYTES", 0)
     text = prose(1, 5000)
     rows = [(None, text), (2, text + " more"), (1, text.upper()), (3, "twice"), (3, "twice")]
     docs = documents(spark, [*rows, (3, "same id, other text"), (None, "no id"), (4, None)])
