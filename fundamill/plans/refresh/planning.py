@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundamill.operators import worklist
@@ -33,18 +33,7 @@ def sector_worklist(
     """
     store = Store(spark, data_dir, output_dir)
     parts = store.write("worklist", worklist.worklist(find_due(store, as_of, source)))
-
-    def strung_together(name: str, separator: str) -> Column:
-        text = F.concat_ws(separator, F.col(name).cast("array<string>")).alias("text")
-        in_order = F.sort_array(F.collect_list(F.struct("part", text)))
-        return F.concat_ws(separator, in_order["text"]).alias(name)
-
-    return (
-        worklist.with_backlog(parts)
-        .groupBy("index_id", "sector", "n_due", "backlog_rank")
-        .agg(strung_together("stock_ids", ","), strung_together("urls", " "))
-        .orderBy("index_id", "backlog_rank")
-    )
+    return worklist.sector_overview(parts).orderBy("index_id", "backlog_rank")
 
 
 def refresh_queue(
