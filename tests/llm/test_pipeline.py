@@ -3,7 +3,7 @@ import pytest
 
 import corpus_pipeline
 from fundamill.llm.tokenization import PieceModel
-from tests.helpers import arrow_table, by_key, stop_at_write
+from tests.helpers import arrow_table, by_key, rows_of, stop_at_write
 from tests.llm.corpus import documents, prose
 
 ITEM, STORY = prose(1, 30), prose(2, 20_000)
@@ -41,6 +41,24 @@ def test_each_stage_drops_its_cases_and_a_stopped_run_carries_on(inputs, monkeyp
     }
 
 
+@pytest.mark.parametrize(
+    ("name", "kept"),
+    [
+        ("language_id", [None, 1, 1, 4]),
+        ("exact_dedup", [None, 1, 2, 4]),
+        ("simhash_near_dedup", [None, 1, 2, 4]),
+        ("benchmark_decontamination", [None, 1, 1, 2, 3]),
+        ("sentencepiece", [None, 1, 1, 2, 3, 4]),
+    ],
+)
+def test_each_stage_takes_odd_rows_that_earlier_ones_would_have_dropped(inputs, name, kept):
+    rows = [(1, STORY, "xx"), (1, STORY, "xx"), (None, prose(3, 80), None)]
+    rows += [(2, None, "xx"), (3, "", None), (4, f"{prose(4, 80)} {ITEM}", "xx")]
+    stage = dict(corpus_pipeline.STAGES)[name]
+    result = stage(inputs.spark, land(inputs, rows), str(inputs.data_dir))
+    assert [doc_id for (doc_id,) in rows_of(result, "doc_id")] == kept
+
+
 def test_an_empty_corpus_stays_empty(inputs):
     land(inputs, [])
     assert inputs.run(corpus_pipeline.run).collect() == []
