@@ -64,6 +64,8 @@ _SMOOTHING = 0.01
 # The most that one word can count against a language, so that no name or code forces a switch.
 _MAX_WORD_EVIDENCE = 10.0
 _RULED_OUT = -1e4
+_STRETCH_WORDS = 256
+_RUN_UP_PART = 8
 _LABEL = "lang STRING, score DOUBLE, spans ARRAY<STRUCT<start: LONG, end: LONG, lang: STRING>>"
 
 
@@ -117,33 +119,74 @@ def _grams(words: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
     return buckets, offsets
 
 
+class _Trellis:
+    """Viterbi's notes on each position: which state leads, and which lag by more than a switch."""
+
+    def __init__(self, scores: np.ndarray, codes: np.ndarray, penalty: float):
+        self.scores, self.codes, self.penalty = np.ascontiguousarray(scores.T), codes, penalty
+        self.leaders = np.zeros(len(codes), np.uint8)
+        self.outrun = np.zeros((len(self.scores), len(codes)), bool)
+
+    def advance(self, starts: np.ndarray, lengths: np.ndarray, lags: np.ndarray) -> np.ndarray:
+        """Walk stretches side by side, from each state's lag before them to its lag after them."""
+        order = np.argsort(-lengths, kind="stable")
+        starts, lags = starts[order], lags.take(order, axis=1)
+        n_running = np.searchsorted(-lengths[order], -np.arange(lengths.max(initial=0)))
+        for step, running in enumerate(n_running):
+            at, lag = starts[:running] + step, lags[:, :running]
+            lag += self.scores.take(self.codes[at], axis=1)
+            self.leaders[at] = lag.argmax(axis=0)
+            lag -= lag.max(axis=0)
+            self.outrun[:, at] = lag < -self.penalty
+            np.maximum(lag, -self.penalty, out=lag)
+        return lags[:, np.argsort(order)]
+
+    def trace_back(self, offsets: np.ndarray) -> np.ndarray:
+        """The best paths, span by span: a leader's reaches back to where it was last outrun."""
+        places = np.arange(len(self.codes), dtype=np.int32)
+        before_span = np.empty_like(places)
+        for state, outrun in enumerate(self.outrun):
+            last_outrun = np.maximum.accumulate(np.where(outrun, places, -1))
+            np.copyto(before_span, last_outrun, where=self.leaders == state)
+        ends_span = np.zeros(len(places), bool)
+        firsts, at = offsets[:-1], offsets[1:] - 1
+        while (inside := at >= firsts).any():
+            ends_span[at[inside]] = True
+            firsts, at = firsts[inside], before_span[at[inside]]
+        return np.repeat(self.leaders[ends_span], np.diff(places[ends_span], prepend=-1))
+
+
 def best_paths(
-    scores: np.ndarray, codes: np.ndarray, lengths: np.ndarray, penalty: float
+    scores: np.ndarray,
+    codes: np.ndarray,
+    lengths: np.ndarray,
+    penalty: float,
+    stretch: int = _STRETCH_WORDS,
 ) -> np.ndarray:
     """Viterbi for many sequences at once: the state at each position on its best path.
 
     The sequences are `codes` cut into `lengths`. A position gains `scores[code, state]`, and each
     change of state costs `penalty`. Of equal choices, staying and then the lowest state win.
+
+    Long sequences are cut into stretches that are walked side by side. Each starts from the lags
+    that a short run-up suggests, and is walked again if the one before it ends on others. So
+    `stretch` changes the time taken and never the result.
     """
-    longest_first = np.argsort(-lengths)
-    starts = offsets_of(lengths)[longest_first]
-    n_running = np.searchsorted(-lengths[longest_first], -np.arange(lengths.max(initial=0)))
-    # Each state's best path is kept as how far it lags behind the leading state's.
-    lags = np.zeros((len(lengths), scores.shape[1]), scores.dtype)
-    states = np.zeros(len(codes), np.uint8)
-    switched = np.zeros((len(codes), scores.shape[1]), bool)
-    sequences = np.arange(len(lengths))
-    for step, running in enumerate(n_running):
-        at, lags = starts[:running] + step, lags[:running]
-        switched[at] = lags < -penalty
-        lags = np.maximum(lags, -penalty) + scores.take(codes[at], axis=0)
-        states[at] = leaders = lags.argmax(axis=1)
-        lags -= lags[sequences[:running], leaders][:, None]
-    for step in range(len(n_running) - 1, 0, -1):
-        at = starts[: n_running[step]] + step
-        stayed = at[~switched[at, states[at]]]
-        states[stayed - 1] = states[stayed]
-    return states
+    trellis, offsets = _Trellis(scores, codes, penalty), offsets_of(lengths)
+    n_stretches = -(-lengths // stretch)
+    owners = owners_of(n_stretches)
+    places = stretch * (np.arange(len(owners)) - offsets_of(n_stretches)[owners])
+    starts, sizes = offsets[owners] + places, np.minimum(lengths[owners] - places, stretch)
+
+    before = np.zeros((scores.shape[1], len(owners)), scores.dtype)
+    run_ups = np.minimum(places, stretch // _RUN_UP_PART)
+    before = trellis.advance(starts - run_ups, run_ups, before)
+    after = trellis.advance(starts, sizes, before)
+    while (misled := (places > 0) & (before != np.roll(after, 1, axis=1)).any(axis=0)).any():
+        again = np.flatnonzero(misled & ~np.roll(misled, 1))
+        before[:, again] = after[:, again - 1]
+        after[:, again] = trellis.advance(starts[again], sizes[again], before[:, again])
+    return trellis.trace_back(offsets)
 
 
 @dataclass(frozen=True)

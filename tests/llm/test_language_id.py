@@ -43,6 +43,27 @@ def test_viterbi_finds_the_best_of_all_paths(sequences, penalty):
         assert value(found) == max(map(value, product(range(3), repeat=len(codes))))
 
 
+def plain_viterbi(gains: np.ndarray, penalty: float) -> list[int]:
+    totals, paths = np.zeros(gains.shape[1]), [[] for _ in gains.T]
+    for gain in gains:
+        leader, floor = totals.argmax(), totals.max() - penalty
+        paths = [paths[leader if total < floor else at] + [at] for at, total in enumerate(totals)]
+        totals = np.maximum(totals, floor) + gain
+    return paths[totals.argmax()]
+
+
+@pytest.mark.parametrize("stretch", [1, 5, 16, 256])
+@pytest.mark.parametrize("penalty", [0, 3, 15, 1000])
+def test_cutting_into_stretches_changes_no_path_and_no_tie(stretch, penalty):
+    chance = np.random.default_rng(penalty)
+    scores = -chance.integers(0, 4, (20, 3)).astype(np.float32)
+    lengths = np.array([0, 1, 700, 16, 0, 257, 33, 0])
+    codes = chance.integers(0, len(scores), lengths.sum())
+    states = language_id.best_paths(scores, codes, lengths, penalty, stretch)
+    sequences = np.split(scores[codes], np.cumsum(lengths))
+    assert states.tolist() == sum((plain_viterbi(gains, penalty) for gains in sequences), [])
+
+
 def test_mixed_text_is_cut_into_spans(spark, identifier):
     parts = [("aa", speak("aa", 10)), ("bb", speak("bb", 40).upper()), ("cc", speak("cc", 1))]
     text = "🙂 12 " + "!\n«".join(part for _, part in parts) + "»"
