@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundamill.operators.skew import salted_join
+from fundamill.operators.skew import salted_join, share_out
 from fundamill.sources.folders import materialize
 
 # Words that mark a host as gambling, adult, pill-selling, advertising or malicious. They label the
@@ -31,9 +31,8 @@ SUSPECT_WORDS = (
     "porn roulette slots spam viagra xxx"
 ).split()
 
-# The dictionary holds the words with at least this share of all words, so at most its inverse.
-MIN_WORD_SHARE = 2e-6
-
+# A word that is added to the dictionary counts as having at least this share of all words.
+_ADDED_WORD_SHARE = 2e-6
 _LONGEST_WORD = 24
 # In nats, what a stretch of letters costs that is not in the dictionary.
 _UNKNOWN_WORD_COST = 8.0
@@ -75,19 +74,71 @@ class Segmenter:
             end = best[end][1]
         return words[::-1]
 
-    def host_words(self, hosts: Column) -> Column:
-        """The words of each host. A host is split once in a batch, however many rows it has."""
+    def split_host(self, host: str) -> list[str]:
+        """The words of all runs of letters in a host."""
+        return [word for letters in _LETTERS.findall(host) for word in self.split(letters)]
+
+    def with_host_words(self, rows: DataFrame) -> DataFrame:
+        """Add `host_words`. A `host` is split once in a batch, however many rows it has."""
 
         @F.arrow_udf("array<string>")
         def segment(values: pa.Array) -> pa.Array:
             encoded = values.dictionary_encode()
-            words = [
-                [word for letters in _LETTERS.findall(host) for word in self.split(letters)]
-                for host in encoded.dictionary.to_pylist()
-            ]
+            words = [self.split_host(host) for host in encoded.dictionary.to_pylist()]
             return pa.array(words, pa.list_(pa.string())).take(encoded.indices)
 
-        return segment(hosts)
+        return rows.withColumn("host_words", segment("host"))
+
+
+def _possible_words(letters: str) -> set[str]:
+    """Every stretch of `letters` that Viterbi looks up."""
+    return {
+        letters[start:end]
+        for end in range(1, len(letters) + 1)
+        for start in range(max(end - _LONGEST_WORD, 0), end)
+    }
+
+
+def _possible_host_words(hosts: pa.Array) -> pa.Array:
+    runs = map(_LETTERS.findall, hosts.to_pylist())
+    words = (sorted(set().union(*map(_possible_words, letters))) for letters in runs)
+    return pa.array(words, pa.list_(pa.string()))
+
+
+def _split_hosts(hosts: pa.Array, costs: pa.Array) -> pa.Array:
+    words = (
+        Segmenter(dict(own.as_py() or ())).split_host(host.as_py())
+        for host, own in zip(hosts, costs)
+    )
+    return pa.array(words, pa.list_(pa.string()))
+
+
+@dataclass(frozen=True)
+class TableSegmenter:
+    """A unigram model of any size, as a table of each `word` and its `cost`."""
+
+    costs: DataFrame
+
+    def split(self, letters: str) -> list[str]:
+        """Like `Segmenter.split`. Only the words that occur in `letters` are fetched."""
+        own = self.costs.where(F.col("word").isin(sorted(_possible_words(letters))))
+        return Segmenter(dict(own.collect())).split(letters)
+
+    def with_host_words(self, rows: DataFrame) -> DataFrame:
+        """Add `host_words`. Each distinct `host` is split with the costs of the words in it."""
+        # A number stands in for the host, which would otherwise be copied for each of its words.
+        number = F.monotonically_increasing_id().alias("number")
+        hosts = materialize(rows.select("host").distinct().select("host", number))
+        possible = F.arrow_udf(_possible_host_words, "array<string>")("host")
+        wanted = share_out(hosts).select("number", F.explode(possible).alias("word"))
+        matched = (
+            salted_join(wanted, self.costs, ["word"], ["number"])
+            .groupBy("number")
+            .agg(F.map_from_entries(F.collect_list(F.struct("word", "cost"))).alias("costs"))
+        )
+        words = F.arrow_udf(_split_hosts, "array<string>")("host", "costs").alias("host_words")
+        split = hosts.join(matched, "number", "left").select("host", words)
+        return salted_join(rows, split, ["host"], rows.columns, "left")
 
 
 def _words(text: Column) -> Column:
@@ -101,19 +152,23 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
     return host.alias("host"), F.regexp_extract(valid, _URL, 2).alias("path")
 
 
-def learn_segmenter(texts: DataFrame, also: Iterable[str] = SUSPECT_WORDS) -> Segmenter:
+def learn_segmenter(texts: DataFrame, also: Iterable[str] = SUSPECT_WORDS) -> TableSegmenter:
     """Count the words of all `texts`, given as the only column: titles, say, or the paths of URLs.
 
-    The words in `also` are in the dictionary even if the texts lack them.
+    Every word of 3 to 24 letters is in the dictionary, however rare it is. So are the words in
+    `also`, even if the texts lack them.
     """
     words = texts.select(F.explode(_words(texts[0])).alias("word"))
     counts = materialize(words.groupBy("word").count())
     total = counts.agg(F.sum("count")).first()[0] or 0
-    common = counts.where(
-        (F.col("count") >= MIN_WORD_SHARE * total) & F.length("word").between(3, _LONGEST_WORD)
+    seen = counts.where(F.length("word").between(3, _LONGEST_WORD)).select(
+        "word", F.log(total / F.col("count")).alias("cost")
     )
-    costs = dict.fromkeys(also, -math.log(MIN_WORD_SHARE))
-    return Segmenter(costs | {word: math.log(total / count) for word, count in common.collect()})
+    added = texts.sparkSession.range(1, numPartitions=1).select(
+        F.explode(F.lit(list(also)).cast("array<string>")), F.lit(-math.log(_ADDED_WORD_SHARE))
+    )
+    costs = seen.union(added).groupBy("word").agg(F.min("cost").alias("cost"))
+    return TableSegmenter(materialize(costs))
 
 
 def fitting_rule(rules: Sequence[Rule]) -> Column:
@@ -157,7 +212,7 @@ def _log_odds(rows: DataFrame) -> DataFrame:
 
 def judge_urls(
     pages: DataFrame,
-    segmenter: Segmenter,
+    segmenter: Segmenter | TableSegmenter,
     rules: Sequence[Rule] = (),
     label: Column | None = None,
 ) -> DataFrame:
@@ -172,9 +227,9 @@ def judge_urls(
     `block_probability` and `host_words`.
     """
     given = F.lit(None) if label is None else label
-    split = pages.select(
-        "page_id", *host_and_path(F.col("url")), given.cast("boolean").alias("label")
-    ).withColumn("host_words", segmenter.host_words(F.col("host")))
+    split = segmenter.with_host_words(
+        pages.select("page_id", *host_and_path(F.col("url")), given.cast("boolean").alias("label"))
+    )
     if label is None:
         split = split.withColumn("label", F.arrays_overlap("host_words", F.lit(SUSPECT_WORDS)))
     rows = materialize(split.withColumn("row", F.monotonically_increasing_id()))

@@ -100,3 +100,17 @@ def test_empty_tables_repeated_rows_and_null_ids(spark):
     twice = pages(spark, ["http://a.net/es/"] * 2).withColumn("page_id", F.lit(None).cast("int"))
     judged = judge_urls(twice, WORDS, URL_RULES)
     assert rows_of(judged, "page_id", "verdict") == [(None, "block")] * 2
+
+
+def test_a_word_seen_once_among_600_000_still_splits_its_host(spark):
+    titles = [("garden news " * 1000,)] * 300 + [("Zorblat",)]
+    segmenter = learn_segmenter(frame(spark, titles, "title STRING"))
+    # The hosts are made up for the test.
+    urls = ["http://zorblatpoker.test/", "http://gardennews.test/", "http://qq.7/", None]
+    judged = judge_urls(pages(spark, urls), segmenter)
+    assert rows_of(judged, "page_id", "host_words", "verdict") == [
+        (0, ["zorblat", "poker", "test"], "block"),
+        (1, ["garden", "news", "test"], "allow"),
+        (2, ["qq"], "allow"),
+        (3, [], "allow"),
+    ]
