@@ -2,7 +2,8 @@
 
 Pages whose URLs are next to each other are usually made from the same template. So each host's
 pages are put in order of their paths, a page's lines are aligned with those of its two nearest
-neighbours by longest common subsequence, and the lines shared with both are deleted.
+neighbours by longest common subsequence, and the lines shared with both are deleted. A run of
+copies of one page, however long, counts as one neighbour, so its members meet different pages.
 
 The markup then corrects what a comparison can't know. Adverts and comments differ from page to
 page, but go if they are marked as such; and a paragraph in the body of an article stays even if the
@@ -23,12 +24,16 @@ from fundamill.llm.alignment import common_subsequence
 from fundamill.llm.arrays import compress, decompress, rows_in
 from fundamill.llm.frames import limit_arrow_batches, readable_text
 from fundamill.llm.html_lines import Line, text_lines
-from fundamill.operators.ordered import number_rows
-from fundamill.operators.skew import salted_join
+from fundamill.operators.ordered import number_rows, running_total, with_previous
+from fundamill.operators.skew import salted_join, with_group_totals
+from fundamill.sources.folders import materialize
 
 N_PARTNERS = 2
 
 _ADDRESSES_PER_RANGE = 64
+# The share of their bodies' characters that near copies have in common.
+_COPY_SHARE = 0.75
+_SKETCH = pa.struct({"outline": pa.binary(), "body": pa.list_(pa.int64())})
 _URL = r"(?s)://([^/?#]*)([^#]*)"
 # Query parameters that track a visit and don't choose the page.
 _TRACKING = r"[?&](?:utm_\w+|fbclid|gclid)=[^&]*"
@@ -39,6 +44,23 @@ def outline(lines: list[Line]) -> list[int]:
     return [crc32(line.text.encode()) for line in lines]
 
 
+def _best_zone(lines: list[Line]) -> str:
+    zones = {line.zone for line in lines}
+    return next((zone for zone in ("article", "main") if zone in zones), "page")
+
+
+def _body(lines: list[Line]) -> list[int]:
+    """The distinct lines that the markup allows to be main text, each as `length << 32 | hash`."""
+    best = _best_zone(lines)
+    texts = {
+        line.text
+        for line in lines
+        if (line.zone == best and not line.only_links)
+        or (line.tag == "h1" and line.zone != "furniture")
+    }
+    return sorted({len(text) << 32 | crc32(text.encode()) for text in texts})
+
+
 def main_text(lines: list[Line], partners: list[list[int]]) -> str:
     """The lines that are a page's own, joined by spaces, given the outlines of its partners."""
     own = outline(lines)
@@ -46,8 +68,7 @@ def main_text(lines: list[Line], partners: list[list[int]]) -> str:
     alignments = [common_subsequence(own, other) for other in partners if other != own]
     shared = set.intersection(*alignments) if alignments else set()
 
-    zones = {line.zone for line in lines}
-    best = next((zone for zone in ("article", "main") if zone in zones), "page")
+    best = _best_zone(lines)
     unshared = (line for at, line in enumerate(lines) if at not in shared)
     body_kinds = {line.kind for line in unshared if line.zone == best}
     # In a page's header, only a comparison can tell the article's title from the site's name.
@@ -65,9 +86,10 @@ def main_text(lines: list[Line], partners: list[list[int]]) -> str:
     return " ".join(line.text for at, line in enumerate(lines) if stays(at, line))
 
 
-def _outlines(pages: pa.Array) -> pa.Array:
-    hashes = (np.array(outline(text_lines(html.as_py())), "<u4").tobytes() for html in pages)
-    return pa.array(hashes, pa.binary())
+def _sketches(pages: pa.Array) -> pa.Array:
+    parsed = (text_lines(html.as_py()) for html in pages)
+    sketches = [(np.array(outline(lines), "<u4").tobytes(), _body(lines)) for lines in parsed]
+    return pa.array(sketches, _SKETCH)
 
 
 def _compressed(pages: pa.Array) -> pa.Array:
@@ -122,6 +144,49 @@ def nearest_partners(outlines: DataFrame) -> DataFrame:
     )
 
 
+def _are_near_copies(body: Column, other: Column) -> Column:
+    """Whether two bodies have the same longest line and most of their characters in common."""
+
+    def n_chars(lines: Column) -> Column:
+        return F.aggregate(lines, F.lit(0).cast("long"), lambda n, line: n + F.shiftright(line, 32))
+
+    needed = _COPY_SHARE * F.greatest(n_chars(body), n_chars(other))
+    same_longest = F.array_max(body).eqNullSafe(F.array_max(other))
+    return same_longest & (n_chars(F.array_intersect(body, other)) >= needed)
+
+
+def _runs_of_copies(addresses: DataFrame) -> DataFrame:
+    """For each `host` and `path`, its `run` of neighbouring copies and whether it `opens` that."""
+    page = F.struct(F.substring_index("path", " ", 1).alias("file"), "body").alias("page")
+    pairs = with_previous(addresses.select("host", "path", page), ["host"], ["path"], "page")
+    body, other = F.col("page.body"), F.col("previous.body")
+    differs = other.isNull() | ~_are_near_copies(body, other)
+    may_differ = (F.col("page.file") != F.col("previous.file")) & (body != other)
+    steps = materialize(
+        pairs.select("host", "path", differs.alias("differs"), may_differ.alias("may_differ"))
+    )
+    counted = with_group_totals(steps, ["host"], ["path"], n_runs=F.count_if("differs"))
+    # What all paths of a host have in common is its template, however little is left besides.
+    opens = F.col("differs") | ((F.col("n_runs") == 1) & F.col("may_differ"))
+    marked = counted.select("host", "path", opens.alias("opens"))
+    numbered = running_total(marked, ["host"], ["path"], F.col("opens").cast("long"))
+    return numbered.select("host", "path", "opens", F.col("running").alias("run"))
+
+
+def _different_partners(sketches: DataFrame) -> DataFrame:
+    """`nearest_partners` for every address, with each run of copies standing in as its first."""
+    distinct = sketches.groupBy("host", "path").agg(F.max("sketch").alias("sketch"))
+    addresses = materialize(
+        distinct.select("host", "path", "sketch.*").where(F.length("outline") > 0)
+    )
+    runs = _runs_of_copies(addresses)
+    firsts = runs.where("opens")
+    outlines = addresses.drop("body").join(firsts, ["host", "path"], "left_semi")
+    by_run = nearest_partners(outlines).join(firsts, ["host", "path"]).drop("path", "opens")
+    paired = salted_join(runs, by_run, ["host", "run"], ["path"])
+    return paired.select("host", "path", "partners")
+
+
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """For each row of `pages(page_id, url, html)`: `page_id`, `url`, `text` and its `n_chars`.
 
@@ -131,6 +196,10 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     A null or empty page gives an empty text. A page whose URL is null or has no host, or that is
     alone on its host, is judged by its markup only. Rows with the same path are never each other's
     partners, so repeated rows get the same text. An empty table gives an empty result.
+
+    Neighbouring copies and near copies are not each other's partners either. If a host has nothing
+    else, near copies on one path are judged by their markup, whatever their query strings, while
+    those on different paths are taken for short pages in a large template.
     """
     limit_arrow_batches(pages.sparkSession)
     url = F.make_valid_utf8(F.col("url").cast("string"))
@@ -139,13 +208,13 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         F.col("page_id").cast("long"),
         url.alias("url"),
         F.lower(host).alias("host"),
-        F.regexp_replace(path, _TRACKING, "").alias("path"),
+        # A space sorts first, which keeps all query strings of a path next to it.
+        F.translate(F.regexp_replace(path, _TRACKING, ""), "?&", "  ").alias("path"),
         readable_text("html"),
     )
-    outlines = located.where(F.col("host") != "").withColumn(
-        "outline", F.arrow_udf(_outlines, "binary")("html")
-    )
+    sketch = F.arrow_udf(_sketches, "struct<outline: binary, body: array<long>>")("html")
+    partners = _different_partners(located.where(F.col("host") != "").withColumn("sketch", sketch))
     packed = located.withColumn("html", F.arrow_udf(_compressed, "binary")("html"))
-    paired = salted_join(packed, nearest_partners(outlines), ["host", "path"], ["page_id"], "left")
+    paired = salted_join(packed, partners, ["host", "path"], ["page_id"], "left")
     texts = paired.mapInArrow(_extract, "page_id LONG, url STRING, text STRING")
     return texts.withColumn("n_chars", F.length("text").cast("long"))

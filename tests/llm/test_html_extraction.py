@@ -115,3 +115,34 @@ def test_each_host_loses_its_own_template(spark):
 def test_every_row_gets_one_result(spark):
     assert extract_main_text(pages(spark, [])).collect() == []
     assert len(extract_main_text(pages(spark, [(1, "http://a/", "x")] * 3)).collect()) == 3
+
+
+def test_a_large_group_of_copies_is_compared_with_different_pages(spark, many_partitions):
+    story, cases = prose(1, 80), []
+    for n in range(150):
+        # The adverts are made up for the test.
+        advert = f"Offer {n}"
+        cases += [
+            (f"equal.test/a?ref={n}", [story], story),
+            (f"marked.test/a?ref={n}", [story, f"<aside>{advert}</aside>"], story),
+            (f"plain.test/a?ref={n}", [story, advert], f"{story} {advert}"),
+            (f"paths.test/a/{n}", [story, advert], f"{story} {advert}"),
+        ]
+    for host in ("equal", "marked", "plain", "paths"):
+        cases += [(f"{host}.test/b{n}", [prose(n, 30)], prose(n, 30)) for n in (2, 3)]
+    rows = [(n, f"http://{url}", unmarked("s", *own)) for n, (url, own, _) in enumerate(cases)]
+    found = rows_of(extract_main_text(pages(spark, rows)), "page_id", "text")
+    assert found == [(n, text) for n, (*_, text) in enumerate(cases)]
+
+
+def test_hosts_whose_pages_are_all_alike_keep_their_own_text(spark):
+    story, cases = prose(9, 200), []
+    for n in range(4):
+        cases += [
+            (f"copies.test/a?ref={n}", f"<main><p>{story}<p>{n}</main>", f"{story} {n}"),
+            (f"query.test/show?id={n}", unmarked("s", prose(n, 9)), prose(n, 9)),
+            (f"template.test/{n}", unmarked("s", prose(n, 9), story), prose(n, 9)),
+        ]
+    rows = [(n, f"http://{url}", html) for n, (url, html, _) in enumerate(cases)]
+    found = rows_of(extract_main_text(pages(spark, rows)), "page_id", "text")
+    assert found == [(n, text) for n, (*_, text) in enumerate(cases)]
