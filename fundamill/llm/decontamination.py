@@ -3,6 +3,7 @@
 The items go into a BM25 index whose terms are pairs of neighbouring words. Every passage of every
 document is a query, and every item that scores above a threshold is retrieved. It has leaked if its
 question, its answer, both together or a long excerpt then prove to be in the text around there.
+A question and an answer that are both there in full are a leak whatever stands between them.
 
 Words are runs of letters and digits in lower case, so case, punctuation and line breaks hide
 nothing. The documents are searched where they are read; only the leaks are shuffled.
@@ -44,6 +45,8 @@ _PIECE_WORDS = 16
 _PASSAGE_WORDS = 128
 _PASSAGE_STRIDE = _PASSAGE_WORDS - _PIECE_WORDS
 _GRAM_WORDS = 4
+# Up to this length, the word pair that joins question and answer could outweigh all other pairs.
+_SHORT_ITEM_WORDS = 12
 # These scripts have no spaces between words, so each of their characters counts as one.
 _UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}])"
 _LEAK = pa.struct(
@@ -117,6 +120,24 @@ def _covered_words(item: np.ndarray, text: np.ndarray) -> np.ndarray:
     return np.convolve([gram in present for gram in _grams(item)], np.ones(_GRAM_WORDS)) > 0
 
 
+def _occurrences(part: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """The places in a text where all words of `part` follow each other."""
+    places = np.arange(len(text) - len(part) + 1)
+    for shift, word in enumerate(part):
+        places = places[text[places + shift] == word]
+        if not len(places):
+            break
+    return places
+
+
+def _holds_both(question: np.ndarray, answer: np.ndarray, text: np.ndarray) -> bool:
+    """Whether a text has the whole question and, before or after that, the whole answer."""
+    if not len(asked := _occurrences(question, text)):
+        return False
+    answered = _occurrences(answer, text)
+    return ((answered >= asked[0] + len(question)) | (answered + len(answer) <= asked[-1])).any()
+
+
 class ItemIndex:
     """Some test items as word numbers, and the BM25 index of their pieces."""
 
@@ -133,6 +154,9 @@ class ItemIndex:
         pieces = offsets_of(n_pieces)[owners] + places * n_pieces[owners] // lengths[owners]
         self.piece_items = owners_of(n_pieces)
         at, pairs = _word_pairs(np.where(lengths[owners] < _GRAM_WORDS, -1, self.numbers), pieces)
+        is_joint = places[at] + 1 == self.question_words[owners[at]]
+        indexed = ~is_joint | (lengths[owners[at]] > _SHORT_ITEM_WORDS)
+        at, pairs = at[indexed], pairs[indexed]
         terms, term_numbers = np.unique(pairs, return_inverse=True)
         self.terms, self.index = pa.array(terms), Bm25Index.build(pieces[at], term_numbers)
 
@@ -162,9 +186,14 @@ class ItemIndex:
         for (row, item), passages in matches.items():
             item_words = self.numbers[self.starts[item] : self.starts[item + 1]]
             firsts, scores = zip(*passages)
-            low = max(min(firsts) - len(item_words), starts[row])
-            high = min(max(firsts) + _PASSAGE_WORDS + len(item_words), starts[row + 1])
-            covered = _covered_words(item_words, numbers[low:high])
+            lows = np.maximum(np.array(firsts) - len(item_words), starts[row])
+            highs = np.minimum(np.array(firsts) + _PASSAGE_WORDS + len(item_words), starts[row + 1])
+            covered = _covered_words(item_words, numbers[lows.min() : highs.max()])
+            question, answer = np.split(item_words, [self.question_words[item]])
+            around = (numbers[low:high] for low, high in zip(lows, highs))
+            # Four-word runs can't cover a question or an answer of fewer words that stands alone.
+            if (~covered).sum() < 2 * _GRAM_WORDS and not covered.all():
+                covered |= any(_holds_both(question, answer, text) for text in around)
             if criteria.are_met(covered, self.question_words[item]):
                 parts = np.split(covered, [self.question_words[item]])
                 overlaps = [part.mean() if len(part) else None for part in parts]

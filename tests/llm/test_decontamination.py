@@ -126,3 +126,24 @@ def test_items_are_cut_into_question_and_answer(spark):
         2: ("Just this?", ""),
         3: ("", ""),
     }
+
+
+def test_a_short_question_and_its_answer_leak_with_words_between_them(spark):
+    # The quiz items and the texts are made up for the test.
+    quiz = [(1, "What is the capital of Australia?", "Canberra"), (2, "Who barks?", "The dog")]
+    quiz += [(3, "Is Bern or Basel the capital?", "Bern")]
+    quiz += [(n, "Which one comes next?", f"n{n}") for n in range(10, 90)]
+    texts = {
+        "What is the capital of Australia? Answer: Canberra": [1],
+        "Canberra, they say, if asked: what is the capital of Australia?": [1],
+        "Who barks? Surely the dog.": [2],
+        "Is Bern or Basel the capital? It is Bern.": [3],
+        "Which one comes next? Answer: n42": [42],
+        "What is the capital of Australia? Answer: Sydney": [],
+        f"What is the capital of Australia? {prose(1, 500)} Canberra": [],
+        "Is Bern or Basel the capital? Nobody knows.": [],
+    }
+    marked = mark_contaminated(documents(spark, list(enumerate(texts))), items(spark, quiz))
+    found = [row.leaks for row in sorted(marked.collect())]
+    assert [[leak.item_id for leak in leaks] for leaks in found] == list(texts.values())
+    assert {leak[2:] for leaks in found for leak in leaks} == {(1, 1)}
