@@ -98,17 +98,18 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format conversations as windows, read those back, and digest each one's turns and targets.
 
     A digest covers a whole conversation, so this audit, unlike the windows, holds each in one row.
+    For a long conversation, that row has only the text of one digest.
     """
-    ordinary, long = map(_window_digests, chat.ordinary_and_long_windows(turns))
-    return ordinary.union(long)
+    ordinary, long = map(_window_parts, chat.ordinary_and_long_windows(turns))
+    return _digests_together(ordinary).unionByName(_digests_apart(long))
 
 
-def _window_digests(windows: DataFrame) -> DataFrame:
+def _window_parts(windows: DataFrame) -> DataFrame:
     text, n_repeated = F.col("text"), F.col("n_repeated")
     new_turns = F.filter(chat.read_turns(text), lambda _, place: place >= n_repeated)
     line_break = F.lit("\n")
     lines = F.transform(new_turns, lambda t: F.concat(t["role"], line_break, t["text"], line_break))
-    parts = windows.select(
+    return windows.select(
         "conv_id",
         F.length(text).alias("n_chars"),
         F.struct(
@@ -117,6 +118,9 @@ def _window_digests(windows: DataFrame) -> DataFrame:
             F.array_join(chat.read_targets(text, F.col("loss_spans")), "").alias("targets"),
         ).alias("part"),
     )
+
+
+def _digests_together(parts: DataFrame) -> DataFrame:
     conversations = parts.groupBy("conv_id").agg(
         F.sort_array(F.collect_list("part")).alias("parts"),
         F.sum("n_chars").alias("formatted_chars"),
@@ -130,3 +134,37 @@ def _window_digests(windows: DataFrame) -> DataFrame:
         F.sha2(targets, 256).alias("loss_sha256"),
         "formatted_chars",
     )
+
+
+def _digests_apart(parts: DataFrame) -> DataFrame:
+    """Like `_digests_together`, with a group for each digest and counts summed over the windows."""
+    turns, targets = F.col("part.turns"), F.col("part.targets")
+
+    def piece(kind: str, text: Column, size: Column) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), text.alias("text"), size.alias("size"))
+
+    def of(kind: str, name: str) -> Column:
+        return F.max(F.when(F.col("kind") == kind, F.col(name)))
+
+    pieces = F.array(
+        piece("turns", F.array_join(turns, ""), F.size(turns)),
+        piece("loss", targets, F.length(targets)),
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("token_offset", "text")))
+    return (
+        parts.select("conv_id", "n_chars", "part.token_offset", F.inline(pieces))
+        .groupBy("conv_id", "kind")
+        .agg(
+            F.sha2(F.array_join(in_order["text"], ""), 256).alias("digest"),
+            F.sum("size").alias("size"),
+            F.sum("n_chars").alias("n_chars"),
+        )
+        .groupBy("conv_id")
+        .agg(
+            of("turns", "size").alias("n_turns"),
+            of("turns", "digest").alias("turns_sha256"),
+            of("loss", "size").alias("loss_chars"),
+            of("loss", "digest").alias("loss_sha256"),
+            of("turns", "n_chars").alias("formatted_chars"),
+        )
+    )

@@ -1,10 +1,13 @@
 import random
+import re
+from hashlib import sha256
 from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
 
 from fundamill.llm import chat
+from fundamill.llm.queries import conversation_digests
 from tests.helpers import frame, rows_of
 from tests.llm.corpus import with_clashing_columns
 
@@ -112,3 +115,18 @@ def test_an_empty_table_stays_empty_and_no_python_runs(spark):
     assert rows_of(chat.format_windows(turns(spark, []))) == []
     plan = chat.format_windows(turns(spark, [(1, 0, "user", "hi")]))._jdf.queryExecution()
     assert not any(word in plan.analyzed().toString() for word in ("Python", "Arrow", "Pandas"))
+
+
+def test_each_digest_of_a_long_conversation_has_a_group_of_its_own(spark):
+    # The turns are made up for the test.
+    said = [(("user", "assistant")[n % 2], f"é{n} " * 1000) for n in range(300)]
+    table = turns(spark, [(None, n, *turn) for n, turn in enumerate(said)])
+    whole = "".join(f"{role}\n{text}\n" for role, text in said)
+    loss = "".join(text for _, text in said[1::2])
+    of_whole, of_loss = (sha256(text.encode()).hexdigest() for text in (whole, loss))
+    n_chars = chat.format_windows(table).agg(F.sum(F.length("text"))).first()[0]
+    digests = conversation_digests(table)
+    plan = digests._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(conv_id#\w+, kind#", plan)
+    assert len(whole) > chat.LONG_BYTES
+    assert rows_of(digests) == [(None, 300, of_whole, len(loss), of_loss, n_chars)]
