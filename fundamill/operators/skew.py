@@ -56,9 +56,10 @@ def with_group_totals(
     return _join_on_salt(salted, groups.withColumn(_SALT, F.explode(_SALT)), keys, "inner")
 
 
-def share_out(rows: DataFrame) -> DataFrame:
+def share_out(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal rows out over all shuffle partitions, before a step that multiplies or parses each.
 
-    Left alone, Spark would size the tasks by the few bytes that go into that step.
+    Left alone, Spark would size the tasks by the few bytes that go into that step. Rows that are
+    equal in `keys` stay together.
     """
-    return rows.repartition(_shuffle_partitions(rows))
+    return rows.repartition(_shuffle_partitions(rows), *keys)
