@@ -68,6 +68,18 @@ def as_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray
     return pa.ListArray.from_arrays(pa.array(offsets_of(lengths), pa.int32()), values)
 
 
+def as_stars(links: np.ndarray) -> np.ndarray:
+    """Links that connect the same nodes, but only one from each: to its component's lowest."""
+    nodes, ends = np.unique(links, return_inverse=True)
+    roots = np.arange(len(nodes))
+    while (ends := ends[:, ends[0] != ends[1]]).size:
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+        ends = roots[ends]
+    return np.stack([nodes, nodes[roots]])[:, nodes != nodes[roots]]
+
+
 def string_bytes(strings: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all strings end to end, and the offsets of the strings in them."""
     _, offsets, data = strings.buffers()

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from fundamill.errors import UsageError
+from fundamill.llm.arrays import as_stars
 from fundamill.llm.findings import attach_findings
 from fundamill.llm.frames import (
     document_key,
@@ -128,18 +129,6 @@ def _close_pairs(left: np.ndarray, right: np.ndarray, radius: int) -> Iterator[n
             yield np.stack([left[start + close // len(right)], right[close % len(right)]])
 
 
-def _as_stars(links: np.ndarray) -> np.ndarray:
-    """Links that connect the same nodes, but only one from each: to its component's lowest."""
-    nodes, ends = np.unique(links, return_inverse=True)
-    roots = np.arange(len(nodes))
-    while (ends := ends[:, ends[0] != ends[1]]).size:
-        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
-        while (roots != roots[roots]).any():
-            roots = roots[roots]
-        ends = roots[ends]
-    return np.stack([nodes, nodes[roots]])[:, nodes != nodes[roots]]
-
-
 def link_fingerprints(
     prints: DataFrame, radius: int = MAX_DISTANCE, tile_size: int = TILE_SIZE
 ) -> DataFrame:
@@ -156,9 +145,9 @@ def link_fingerprints(
             for left, right in zip(batch["left"], batch["right"]):
                 tiles = left.values.to_numpy(), right.values.to_numpy()
                 if links := list(_close_pairs(*tiles, radius)):
-                    found.append(_as_stars(np.hstack(links)))
+                    found.append(as_stars(np.hstack(links)))
             if found:
-                src, dst = _as_stars(np.hstack(found))
+                src, dst = as_stars(np.hstack(found))
                 yield pa.record_batch({"src": src, "dst": dst})
 
     return tile_pairs(prints, radius, tile_size).mapInArrow(compare, "src LONG, dst LONG")
