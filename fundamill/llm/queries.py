@@ -1,20 +1,24 @@
 """The corpus operators with production settings, as jobs on a folder of tables.
 
 The tables are `documents(doc_id, text, lang)`, `pages(page_id, url, html)` and
-`benchmark(item_id, text)`. Each job gives a row per input row, with digests in place of long
+`benchmark(item_id, text)`. Most jobs give a row per input row, with digests in place of long
 values, so that two runs or two systems can be compared cheaply.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundamill.llm import chat, tokenization
+from fundamill.functions.columns import computed_once
+from fundamill.llm import chat, piece_table, tokenization
 from fundamill.llm.class_model import score_documents
 from fundamill.llm.decontamination import mark_contaminated, split_items
 from fundamill.llm.exact_dedup import mark_copies
 from fundamill.llm.html_extraction import extract_main_text
+from fundamill.llm.infilling import Infilling, fill_in_middle, original_pieces
 from fundamill.llm.language_id import identify_language, learn_languages
 from fundamill.llm.line_dedup import remove_repeated_lines
+from fundamill.llm.minhash import Similarity, group_similar
+from fundamill.llm.ranked_search import rank_documents
 from fundamill.llm.simhash import group_near_duplicates
 from fundamill.llm.url_filter import Rule, host_and_path, judge_urls, learn_segmenter
 from fundamill.sources.store import Store
@@ -94,6 +98,37 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return group_near_duplicates(Store(spark, data_dir).read("documents"))
 
 
+def minhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose sets of five-word shingles overlap by 85% of their union."""
+    return group_similar(Store(spark, data_dir).read("documents"), Similarity(min_percent=85))
+
+
+def infilling_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move the middle of half the documents to their end and restore them, giving both digests."""
+    infilling = Infilling()
+    filled = fill_in_middle(Store(spark, data_dir).read("documents"), infilling)
+    restored = original_pieces(F.col("output"), F.col("form"), infilling)
+
+    def digest(pieces: str, buffer: str) -> Column:
+        return piece_table.digest(F.col(pieces), F.col(buffer), infilling.sentinels)
+
+    return filled.withColumn("restored", computed_once(restored)).select(
+        "doc_id",
+        F.col("n_tokens").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        digest("pieces", "text").alias("output_sha256"),
+        digest("restored", "output").alias("restored_sha256"),
+    )
+
+
+def best_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank all documents for each item of the benchmark, and give its ten best."""
+    store = Store(spark, data_dir)
+    return rank_documents(store.read("documents"), store.read("benchmark"))
+
+
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format conversations as windows, read those back, and digest each one's turns and targets.
 

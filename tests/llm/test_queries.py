@@ -25,7 +25,10 @@ def column(data_dir: str, table: str, name: str) -> dict:
     return dict(zip(rows[0].to_pylist(), rows[name].to_pylist()))
 
 
-@pytest.mark.parametrize("name", ["exact_copies", "boilerplate_lines"])
+@pytest.mark.parametrize(
+    "name",
+    ["exact_copies", "boilerplate_lines", "minhash_groups", "infilling_digests", "best_documents"],
+)
 def test_against_sql(spark, data_dir, name):
     assert_matches_sql(getattr(queries, name)(spark, data_dir), name, data_dir)
 
