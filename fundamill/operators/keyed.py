@@ -2,12 +2,17 @@
 
 from collections.abc import Callable, Sequence
 
+import numpy as np
+from numpy.typing import ArrayLike
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_KEYS = 1_000_000
 # A Bloom filter has at most this many 64-bit words, which are enough for about 30 million keys.
 _FILTER_WORDS = 2**22
+# A scan is given at most so many ranges of keys, and a smaller gap would not let it skip anything.
+MAX_RANGES = 32
+_MIN_GAP = 64
 
 
 def _one_per_key(
@@ -44,6 +49,52 @@ def key_list(keys: DataFrame) -> DataFrame:
     return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
 
 
+def covering_ranges(ranges: ArrayLike) -> list[list[int]]:
+    """At most `MAX_RANGES` ranges (low, high) that cover these, leaving out the widest gaps."""
+    ranges = np.array(ranges, np.int64).reshape(-1, 2)
+    lows, highs = ranges[np.argsort(ranges[:, 0])].T
+    highs = np.maximum.accumulate(highs)
+    gaps = lows[1:].astype(float) - highs[:-1]
+    widest = np.sort(np.argsort(-gaps)[: MAX_RANGES - 1])
+    cuts = widest[gaps[widest] >= _MIN_GAP]
+    return np.column_stack([[*lows[:1], *lows[cuts + 1]], [*highs[cuts], *highs[-1:]]]).tolist()
+
+
+class KeySet:
+    """Values of one whole-number column, for picking their rows out of large tables.
+
+    A few ranges that cover the keys are pushed into the scan, which then skips the files, row
+    groups and pages outside them. The keys themselves are broadcast only if they are few.
+    """
+
+    def __init__(self, keys: DataFrame, count: int, ranges: ArrayLike):
+        [self._name], self._keys, self._are_few = keys.columns, keys, count <= MAX_BROADCAST_KEYS
+        few, key = covering_ranges(ranges), self._name
+        tests = [f"{key} >= {low}L AND {key} <= {high}L" for low, high in few]
+        self._is_in_range = F.expr(" OR ".join(tests) or "false")
+
+    @classmethod
+    def of(cls, keys: DataFrame) -> "KeySet":
+        """The non-null keys that are the only column of a table which is cheap to read again."""
+        some = keys.limit(MAX_BROADCAST_KEYS + 1).toArrow()[0].to_numpy()
+        if len(some) <= MAX_BROADCAST_KEYS:
+            return cls(keys, len(some), np.column_stack([some, some]))
+        return cls(keys, len(some), keys.agg(F.min(keys[0]), F.max(keys[0])).collect())
+
+    def among(self, rows: DataFrame) -> DataFrame:
+        """The rows with one of the keys. Hardly any others are shuffled, however many the keys."""
+        near = rows.where(self._is_in_range)
+        return self._join(near if self._are_few else probably_among(near, self._keys), "left_semi")
+
+    def others(self, rows: DataFrame) -> DataFrame:
+        """The rows with none of the keys."""
+        return self._join(rows, "left_anti")
+
+    def _join(self, rows: DataFrame, how: str) -> DataFrame:
+        keys = F.broadcast(self._keys) if self._are_few else self._keys
+        return rows.join(keys, self._name, how).select(*rows.columns)
+
+
 def probably_among(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows whose values in the columns of `keys` are listed there, and perhaps some others.
 

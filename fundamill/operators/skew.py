@@ -5,13 +5,24 @@ key is thus spread over all partitions while a rare one is not copied at all, an
 beforehand which keys are hot. Salts are hashes, so a task that is run again gets the same ones.
 """
 
+import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fundamill.sources.folders import materialize
+
+MAX_BROADCAST_BYTES = 32 << 20
+# The unpacked text that a task should parse: enough to be worth starting, and some minutes' work.
+MIN_TASK_BYTES = 256 << 10
+MAX_TASK_BYTES = 1 << 30
+
 _SALT = "_salt"
 _SALTS_PER_PARTITION = 4
+# With more readers of one split, unpacking it so often would cost as much as parsing it.
+_MAX_READERS = 16
 
 
 def _shuffle_partitions(rows: DataFrame) -> int:
@@ -43,6 +54,15 @@ def salted_join(
     return _join_on_salt(salted, copies, keys, how)
 
 
+def look_up(rows: DataFrame, lookup: DataFrame, key: str, salt_from: Sequence[str]) -> DataFrame:
+    """A left join to a table that is first measured: broadcast if it is small, else salted."""
+    lookup = materialize(lookup)
+    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    if (size or 0) <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(lookup), key, "left")
+    return salted_join(rows, lookup, [key], salt_from, "left")
+
+
 def with_group_totals(
     rows: DataFrame, keys: Sequence[str], salt_from: Sequence[str], **totals: Column
 ) -> DataFrame:
@@ -63,3 +83,20 @@ def share_out(rows: DataFrame, *keys: str) -> DataFrame:
     equal in `keys` stay together.
     """
     return rows.repartition(_shuffle_partitions(rows), *keys)
+
+
+def spread_scan(rows: DataFrame, key: str, text: str) -> DataFrame:
+    """The rows of a scan in tasks that are sized by the unpacked bytes of a column to be parsed.
+
+    Spark sizes scan tasks by packed bytes, before any filter, and can't cut a row group. Here the
+    texts are measured, and each split gets as many readers as it takes to give every core its
+    share. A reader keeps the rows with its hash of `key`. Unpacking is much cheaper than parsing,
+    and no text is shuffled.
+    """
+    splits = rows.groupBy(F.spark_partition_id()).agg(F.sum(F.octet_length(text)).alias("size"))
+    total, largest = (size or 1 for size in splits.agg(F.sum("size"), F.max("size")).first())
+    share = total / rows.sparkSession.sparkContext.defaultParallelism
+    task_bytes = min(max(share, MIN_TASK_BYTES), MAX_TASK_BYTES)
+    n_readers = min(math.ceil(largest / task_bytes), _MAX_READERS)
+    reader = F.pmod(F.xxhash64(key), n_readers)
+    return reduce(DataFrame.union, [rows.where(reader == number) for number in range(n_readers)])

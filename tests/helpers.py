@@ -7,6 +7,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from itertools import groupby
 from pathlib import Path
+from typing import NamedTuple
 from unittest.mock import patch
 
 import duckdb
@@ -20,6 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from fundamill.catalog import duckdb_sql
+from fundamill.sources import folders
 from fundamill.sources.schemas import SCHEMAS
 from fundamill.sources.store import Store
 
@@ -72,6 +74,47 @@ def stop_at_write(table: str):
         yield
 
 
+class Step(NamedTuple):
+    """A node of a plan that has run, with Spark's own metrics for it."""
+
+    name: str
+    columns: list[str]
+    n_files: int
+    n_rows: int
+
+
+def scans_of(rows: DataFrame, *names: str) -> list[Step]:
+    """Runs a DataFrame, and gives its scans or else the nodes with these names."""
+    execution = rows._jdf.queryExecution()
+    execution.toRdd().count()
+    steps, nodes = [], [execution.executedPlan()]
+    for node in nodes:
+        name, metrics, children = node.nodeName().split()[0], node.metrics(), node.children()
+        if name in (names or ["Scan"]):
+            keys = ("numFiles", "numOutputRows")
+            counts = [metrics.apply(key).value() if metrics.contains(key) else 0 for key in keys]
+            steps.append(Step(name, list(node.schema().fieldNames()), *counts))
+        if name == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif name.endswith("QueryStage"):
+            nodes.append(node.plan())
+        nodes += [children.apply(number) for number in range(children.size())]
+    return steps
+
+
+@contextmanager
+def recorded_scans(*names: str):
+    """Gives a list that gathers the `scans_of` everything which is written inside the block."""
+    steps, write_folder = [], folders.write_folder
+
+    def record_and_write(rows: DataFrame, *arguments, **options) -> DataFrame:
+        steps.extend(scans_of(rows, *names))
+        return write_folder(rows, *arguments, **options)
+
+    with patch.object(folders, "write_folder", record_and_write):
+        yield steps
+
+
 def arrow_table(rows: list, schema: str) -> pa.Table:
     """Rows are dicts or tuples; columns that they leave out are null."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))

@@ -1,5 +1,8 @@
 import re
 
+from hypothesis import given
+from hypothesis import strategies as st
+
 from fundamill.operators import keyed, responses
 from fundamill.sources.schemas import SCHEMAS
 from tests.builders import at
@@ -58,3 +61,16 @@ def test_the_newest_responses_are_chosen_without_moving_a_body(spark, many_parti
     assert moved and not any("body" in step for step in moved)
     assert rows_of(contenders, "response_id") == [(93,)]
     assert rows_of(responses.newest_pages(log.union(log), wanted)) == [rows[93]]
+
+
+@given(st.lists(st.integers(-(2**63), 2**63 - 1) | st.integers(0, 5000)))
+def test_a_few_ranges_cover_any_keys(keys):
+    ranges = keyed.covering_ranges([(key, key) for key in keys])
+    assert len(ranges) <= keyed.MAX_RANGES and {end for one in ranges for end in one} <= set(keys)
+    assert all(sum(low <= key <= high for low, high in ranges) == 1 for key in keys)
+
+
+def test_ranges_leave_out_the_widest_gaps(monkeypatch):
+    monkeypatch.setattr(keyed, "MAX_RANGES", 3)
+    ranges = [(10**15, 10**15), (0, 900), (5, 6), (1000, 1000), (3000, 3001), (3010, 3020)]
+    assert keyed.covering_ranges(ranges) == [[0, 1000], [3000, 3020], [10**15, 10**15]]
