@@ -1,7 +1,7 @@
 """Raw texts out of HTML columns, in Arrow batches."""
 
 import sys
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from itertools import batched
 
 import pyarrow as pa
@@ -77,8 +77,8 @@ def _cell_texts(head: str, body: str) -> tuple[list[str], list[list[str]], None]
     return headers, [[markup.tight_text(cell) for cell in row] for row in rows], None
 
 
-def statement_tables(html: Column) -> Column:
-    """A page's five statements in `SECTIONS` order, each as (headers, cell_rows, error)."""
+def statement_tables(html: Column, sections: Sequence[str] = SECTIONS) -> Column:
+    """A page's statements in the order of `sections`, each as (headers, cell_rows, error)."""
 
     def read_section(page: str, section: str) -> tuple:
         table, error = _find_statement(page, section)
@@ -87,7 +87,7 @@ def statement_tables(html: Column) -> Column:
             return _cell_texts(head[1], body[1])
         return None, None, error or "missing_table"
 
-    return _per_page(html, lambda page: [read_section(page, name) for name in SECTIONS], _TABLES)
+    return _per_page(html, lambda page: [read_section(page, name) for name in sections], _TABLES)
 
 
 def loose_statement_tables(html: Column) -> Column:

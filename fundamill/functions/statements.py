@@ -33,6 +33,9 @@ MIN_YEARS = 2
 # Young companies have hardly any shareholding history, which is no reason to distrust the page.
 MAY_BE_DOUBTFUL = "shareholding"
 
+# Verdicts are kept from run to run. Raise this with any change to how pages are read or judged.
+GATE_VERSION = 1
+
 ACCEPTED = "accepted"
 DOUBTFUL = "doubtful"
 

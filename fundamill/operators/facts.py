@@ -27,12 +27,21 @@ def to_wide(facts: DataFrame) -> DataFrame:
     )
 
 
+def clustered(rows: DataFrame) -> DataFrame:
+    """Long or wide rows in order of `stock_id`, so that each file written holds one range of ids.
+
+    A read for a `KeySet` then skips the files that hold none of its securities.
+    """
+    return rows.repartitionByRange("stock_id").sortWithinPartitions("stock_id")
+
+
 def merge_facts(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """Upsert facts: only the years and metrics that came in are overwritten, and nothing is lost.
 
-    `change` tells what happened to each: inserted, updated, unchanged or kept.
+    `change` tells what happened to each: inserted, updated, unchanged or kept. The one shuffle that
+    brings the two sides together also leaves the result `clustered`.
     """
-    old, new = F.col("old"), F.col("new")
+    value, old, new = F.col("value"), F.col("old"), F.col("new")
     change = (
         F.when(old.isNull(), "inserted")
         .when(new.isNull(), "kept")
@@ -40,9 +49,13 @@ def merge_facts(stored: DataFrame, incoming: DataFrame) -> DataFrame:
         .otherwise("updated")
     )
     return (
-        stored.select(*FACT_KEY, F.col("value").alias("old"))
-        .join(incoming.select(*FACT_KEY, F.col("value").alias("new")), FACT_KEY, "full")
+        stored.select(*FACT_KEY, value.alias("old"), F.lit(None).alias("new"))
+        .union(incoming.select(*FACT_KEY, F.lit(None), value))
+        .repartitionByRange("stock_id")
+        .groupBy(*FACT_KEY)
+        .agg(F.max(old).alias("old"), F.max(new).alias("new"))
         .select(*FACT_KEY, F.coalesce(new, old).alias("value"), change.alias("change"))
+        .sortWithinPartitions("stock_id")
     )
 
 

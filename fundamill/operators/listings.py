@@ -64,11 +64,12 @@ def file_headers(lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, headers: DataFrame, strict: bool = False) -> DataFrame:
     """Read lines from `mark_csv_lines`, each by its own file's row in `file_headers`.
 
     Gives the line's columns, the four required ones, and the `reason` why it is no record, if any.
-    Repeated lines count once, and a large file is read by many tasks.
+    Repeated lines count once, and a large file is read by many tasks. Text after a closing quote
+    belongs to its field, unless the reading is `strict`.
     """
 
     def block_of(line_no: str) -> Column:
@@ -93,6 +94,7 @@ def parse_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
         .when(F.col("line_no") <= 1, "header")
         .when(line.isNull() | (strip(line) == ""), "blank_line")
         .when(csv_lines.has_unclosed_quote(line), "unclosed_quote")
+        .when(F.lit(strict) & ~csv_lines.is_well_quoted(line), "text_after_quote")
         .when(F.size("fields") > F.col("n_fields"), "too_many_fields")
         .when(value["symbol"].isNull(), "empty_symbol")
     )
@@ -105,15 +107,15 @@ def parse_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     )
 
 
-def parse_listings(lines: DataFrame, sources: DataFrame) -> DataFrame:
+def parse_listings(lines: DataFrame, sources: DataFrame, strict: bool = False) -> DataFrame:
     """`parse_lines` for whole files."""
-    return parse_lines(mark_csv_lines(lines, sources), file_headers(lines))
+    return parse_lines(mark_csv_lines(lines, sources), file_headers(lines), strict)
 
 
-def records(parsed: DataFrame) -> DataFrame:
-    """The parsed lines that describe a security."""
+def records(parsed: DataFrame, *more: Column) -> DataFrame:
+    """The parsed lines that describe a security, perhaps with `more` columns."""
     return parsed.where(F.col("is_csv") & F.col("reason").isNull()).select(
-        "file_id", "line_no", "index_id", "fetched_at", *REQUIRED_COLUMNS
+        "file_id", "line_no", "index_id", "fetched_at", *REQUIRED_COLUMNS, *more
     )
 
 

@@ -84,21 +84,3 @@ def with_address(responses: DataFrame) -> DataFrame:
     address = urls.page_address(F.col("url"))
     named = company_responses(responses).withColumn("_address", address)
     return named.where(F.col("_address").isNotNull()).select(*responses.columns, "_address.*")
-
-
-def newest_by_symbol(responses: DataFrame, symbols: DataFrame) -> DataFrame:
-    """One row per symbol with the newest `consolidated` and `standalone` response, or null.
-
-    Each is a struct (response_id, ok, body), chosen as in `newest_pages`. Join the result to the
-    wanted `symbols`: it may hold a few others, with any of their responses.
-    """
-    response = F.struct(
-        "response_id", is_ok().alias("ok"), F.when(is_ok(), F.col("body")).alias("body")
-    )
-
-    def newest_of(variant: str) -> Column:
-        order = F.when(F.col("variant") == variant, F.struct(*FETCH_ORDER))
-        return F.max_by(response, order).alias(variant)
-
-    chosen = contenders(with_address(responses), symbols)
-    return chosen.groupBy("symbol").agg(*map(newest_of, urls.VARIANTS))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundamill.functions import pages
-from fundamill.functions.columns import computed_once
+from fundamill.functions.columns import bind, computed_once
 from fundamill.functions.statements import (
     ACCEPTED,
     DOUBTFUL,
@@ -18,9 +18,10 @@ from fundamill.functions.statements import (
     page_years,
 )
 from fundamill.functions.urls import CONSOLIDATED, STANDALONE, VARIANTS
-from fundamill.operators.responses import newest_by_symbol
+from fundamill.operators.responses import is_ok, with_address
 
 NO_RESPONSE = "no_response"
+BAD_STATUS = "bad_status"
 
 
 def _collect_tables(belongs: Column) -> Column:
@@ -99,29 +100,74 @@ def choose_delivered(statement_tables: DataFrame, this_year: int) -> DataFrame:
     return chosen.select("stock_id", "variant", "outcome", "page")
 
 
-def choose_fetched(securities: DataFrame, responses: DataFrame, this_year: int) -> DataFrame:
-    """Add to each security what its newest fetched pages come to.
+def with_newest_responses(
+    securities: DataFrame, newest: DataFrame, verdicts: DataFrame | None = None
+) -> DataFrame:
+    """Add to each security the entries of its newest `consolidated` and `standalone` response.
 
-    That is `variant` and `outcome`, and the deciding `response_id` with its `html` and `page`.
+    Each has a `result` if that is known without reading the page: from its status, or from earlier
+    `verdicts` (response_id, verdict).
     """
-    wanted = newest_by_symbol(responses, securities.select("symbol"))
-    # Pages compress so well that Spark would take a large set of them for small, and broadcast it.
-    chosen = choose_variant(
-        securities.join(wanted.hint("merge"), "symbol", "left"),
-        lambda response: judge_page(pages.statement_tables(response["body"]), this_year),
+    entries, known = with_address(newest), F.lit(None)
+    if verdicts:
+        entries, known = entries.join(verdicts, "response_id", "left"), F.col("verdict")
+    result = F.when(is_ok(), known).otherwise(BAD_STATUS).alias("result")
+    entry = F.struct("response_id", "fetched_at", "file_id", result)
+    return securities.join(_by_variant(entries, entry), "symbol", "left")
+
+
+def _by_variant(addressed: DataFrame, value: Column, suffix: str = "") -> DataFrame:
+    """One row per symbol, with the `value` of each variant's response. Copies collapse."""
+    values = {name + suffix: F.when(F.col("variant") == name, value) for name in VARIANTS}
+    return addressed.groupBy("symbol").agg(
+        *[F.first(own, ignorenulls=True).alias(name) for name, own in values.items()]
     )
-    outcome = (
-        F.when(F.col("chosen").isNull(), NO_RESPONSE)
-        .when(~F.col("chosen.ok"), "bad_status")
-        .otherwise(F.col("outcome"))
+
+
+def _is_undecided(entry: Column) -> Column:
+    return entry.isNotNull() & entry["result"].isNull()
+
+
+def undecided_responses(candidates: DataFrame) -> DataFrame:
+    """The entries from `with_newest_responses` whose pages may have to be parsed."""
+    main, fallback = F.col(CONSOLIDATED), F.col(STANDALONE)
+    may_fall_back = _is_undecided(main) | (main["result"] == DOUBTFUL)
+    entries = F.array(main, F.when(may_fall_back, fallback))
+    return candidates.select(F.inline(F.filter(entries, _is_undecided)))
+
+
+def choose_fetched(candidates: DataFrame, responses: DataFrame, this_year: int) -> DataFrame:
+    """What each row of `with_newest_responses` comes to, given the `undecided_responses` in full.
+
+    That is `variant` and `outcome`, and the deciding `response_id` with its `html` and `page` if it
+    was read. `newly_rejected` lists the (response_id, verdict) of the parsed pages that failed.
+    """
+    bodies = _by_variant(with_address(responses), F.col("body"), "_body")
+    # Pages compress so well that Spark would take a large set of them for small, and broadcast it.
+    companies = candidates.join(bodies.hint("merge"), "symbol", "left").withColumns(
+        {name: F.col(name).withField("body", F.col(f"{name}_body")) for name in VARIANTS}
     )
-    return chosen.select(
-        *securities.columns,
+
+    def judge(entry: Column) -> Column:
+        def unless_known(page: Column) -> Column:
+            return page.withField("verdict", F.coalesce(entry["result"], page["verdict"]))
+
+        return bind(judge_page(pages.statement_tables(entry["body"]), this_year), unless_known)
+
+    def rejection(entry: Column, verdict: Column) -> Column:
+        found = F.struct(entry["response_id"].alias("response_id"), verdict.alias("verdict"))
+        return F.when(_is_undecided(entry) & (verdict != ACCEPTED), found)
+
+    doubt = F.when(F.col("variant") == STANDALONE, DOUBTFUL)
+    rejections = rejection(F.col(CONSOLIDATED), doubt), rejection(F.col("chosen"), F.col("outcome"))
+    return choose_variant(companies, judge).select(
+        *[name for name in candidates.columns if name not in VARIANTS],
         "variant",
-        outcome.alias("outcome"),
+        F.when(F.col("chosen").isNull(), NO_RESPONSE).otherwise(F.col("outcome")).alias("outcome"),
         "chosen.response_id",
         F.col("chosen.body").alias("html"),
         "page",
+        F.array_compact(F.array(*rejections)).alias("newly_rejected"),
     )
 
 

@@ -2,18 +2,31 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundamill.sources.schemas import FACTS
+from fundamill.operators import facts, responses
+from fundamill.sources.schemas import FACTS, NEWEST_RESPONSES, REJECTED_RESPONSES
 from fundamill.sources.store import Store
 
 
 def compact_tables(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
-    """Write the facts and the page archive whole again, folding in the parts of earlier runs.
+    """Write the tables that daily jobs add parts to whole again, with those parts folded in.
 
-    Each refresh adds a part that every later read has to merge, so run this now and then. It
-    changes no row, and returns each table's number of parts before.
+    Every read has to merge the parts, so run this now and then. The facts come out clustered by
+    `stock_id`, and verdicts on superseded pages are forgotten. No result changes. Returns the
+    tables that had parts, and how many.
     """
     store = Store(spark, data_dir, output_dir)
-    n_parts = {table: store.n_parts(table) for table in (FACTS, "page_archive")}
-    for table in filter(n_parts.get, n_parts):
-        store.write(table, store.read(table))
+
+    def still_newest(verdicts: DataFrame) -> DataFrame:
+        return verdicts.distinct().join(store.read(NEWEST_RESPONSES), "response_id", "left_semi")
+
+    tidying = {
+        "stock_base": lambda rows: rows,
+        "page_archive": lambda rows: rows,
+        FACTS: facts.clustered,
+        NEWEST_RESPONSES: responses.newest,
+        REJECTED_RESPONSES: still_newest,
+    }
+    n_parts = {table: count for table in tidying if (count := store.n_parts(table))}
+    for table in n_parts:
+        store.write(table, tidying[table](store.read(table)))
     return spark.createDataFrame(n_parts.items(), "table STRING, n_parts INT")

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fundamill.errors import UsageError
+from fundamill.operators.responses import FETCH_ORDER
+from fundamill.plans.securities.load import reserve_stock_ids
 from fundamill.plans.tables import source_id
 from fundamill.sources.database import Database
 from fundamill.sources.schemas import LOG_KEYS, SCHEMAS
@@ -16,6 +18,9 @@ def _add_to_log(store: Store, table: str, rows: DataFrame) -> DataFrame:
     """Add the rows that a log lacks, as a part beside the input, which may go on growing."""
     if store.has(table):
         rows = rows.join(store.read(table), LOG_KEYS[table], "left_anti")
+    if table == "responses":
+        # With each fetch day in files of its own, a refresh can skip the days it has no use for.
+        rows = rows.orderBy(*FETCH_ORDER)
     store.write(table, rows, part=True)
     return store.read(table)
 
@@ -25,10 +30,11 @@ def import_listing_files(
 ) -> DataFrame:
     """Add a source's downloaded CSV files to `listing_lines`, ready for the securities load.
 
-    Importing an unchanged file again changes nothing.
+    A record whose quoted fields span lines becomes one row. Importing an unchanged file again
+    changes nothing.
     """
     store = Store(spark, data_dir, output_dir)
-    lines = listing_lines(spark, files, F.lit(source_id(store, source)))
+    lines = listing_lines(spark, files, source_id(store, source))
     return _add_to_log(store, "listing_lines", lines)
 
 
@@ -48,4 +54,8 @@ def import_database_table(
     rows = database.read(origin or table, split_by=schema.names[0])
     typed = rows.select(*[F.col(one.name).cast(one.dataType).alias(one.name) for one in schema])
     store = Store(spark, data_dir, output_dir)
-    return _add_to_log(store, table, typed) if table in LOG_KEYS else store.write(table, typed)
+    if table in LOG_KEYS:
+        return _add_to_log(store, table, typed)
+    if "stock_id" in schema.names:
+        reserve_stock_ids(store, typed)
+    return store.write(table, typed)

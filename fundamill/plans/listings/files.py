@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundamill.operators import listings
-from fundamill.plans.tables import checked_listing_records
+from fundamill.plans.tables import check_listings
 from fundamill.sources.store import Store
 
 
@@ -29,7 +29,8 @@ def read_listings(spark: SparkSession, data_dir: str, output_dir: str | None = N
     Files that can't be loaded go to `refused_listing_files` with the names of any missing columns,
     and lines that give no record to `skipped_listing_lines` with the reason.
     """
-    return checked_listing_records(Store(spark, data_dir, output_dir))
+    store = Store(spark, data_dir, output_dir)
+    return listings.records(check_listings(store, store.read("listing_lines")))
 
 
 def listing_file_audit(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fundamill.functions import statements as parse
 from fundamill.functions.columns import bind, computed_once
 from fundamill.functions.pages import loose_statement_tables
-from fundamill.operators import statements
+from fundamill.plans.refresh.decisions import judge_newest_pages
 from fundamill.settings import AS_OF
 from fundamill.sources.store import Store
 
@@ -79,7 +79,7 @@ def recover_broken_pages(
     """
     store = Store(spark, data_dir, output_dir)
     securities = store.read("stock_base").select("stock_id", "symbol")
-    decisions = statements.choose_fetched(securities, store.read("responses"), as_of.year)
+    decisions = judge_newest_pages(store, securities, as_of.year)
     damaged = decisions.where(F.col("outcome").isin(*DAMAGE)).select(
         "stock_id", "variant", "response_id", F.col("outcome").alias("reason"), "html"
     )

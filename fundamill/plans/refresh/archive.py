@@ -10,6 +10,7 @@ from fundamill.functions.text import strip
 from fundamill.operators import statements, worklist
 from fundamill.operators.facts import FACT_KEY
 from fundamill.operators.ordered import number_rows
+from fundamill.operators.skew import spread_scan
 from fundamill.plans.tables import financials, record_rejects, stored_facts, upsert_page_facts
 from fundamill.settings import AS_OF
 from fundamill.sources.folders import materialize
@@ -20,7 +21,8 @@ _TOLERANCE = 0.001
 
 
 def _judge_archive(pages: DataFrame, as_of: datetime) -> DataFrame:
-    return materialize(statements.judge_html(pages.select("stock_id", "html"), "html", as_of.year))
+    spread = spread_scan(pages.select("stock_id", "html"), "stock_id", "html")
+    return materialize(statements.judge_html(spread, "html", as_of.year))
 
 
 def replay_archive(

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from fundamill.functions.statements import ACCEPTED, page_metrics, page_years
 from fundamill.functions.urls import STANDALONE
-from fundamill.operators import statements
-from fundamill.operators.facts import YEAR_KEY
+from fundamill.operators.facts import YEAR_KEY, clustered
 from fundamill.operators.worklist import dated_pages
+from fundamill.plans.refresh.decisions import decide
 from fundamill.plans.refresh.planning import find_due
 from fundamill.plans.securities.load import add_listed_securities, fill_profiles, mark_new
 from fundamill.plans.tables import (
@@ -21,14 +21,13 @@ from fundamill.plans.tables import (
     upsert_page_facts,
 )
 from fundamill.settings import AS_OF
-from fundamill.sources.folders import materialize
 from fundamill.sources.schemas import METRICS
 from fundamill.sources.store import Store
 
 
 def _decide(store: Store, as_of: datetime, source: str | None) -> DataFrame:
     due = find_due(store, as_of, source).select("stock_id", "symbol", "index_id", "sector")
-    return statements.choose_fetched(due, store.read("responses"), as_of.year)
+    return decide(store, due, as_of.year)
 
 
 def _load_counts(securities: DataFrame, decisions: DataFrame) -> DataFrame:
@@ -56,7 +55,7 @@ def _load_counts(securities: DataFrame, decisions: DataFrame) -> DataFrame:
 
 def store_facts(store: Store, as_of: datetime, source: str | None) -> tuple[DataFrame, MergedFacts]:
     """The first half of a refresh: write facts, rejects and counts. Gives decisions and facts."""
-    decisions = materialize(_decide(store, as_of, source))
+    decisions = _decide(store, as_of, source)
     merged = upsert_page_facts(store, decisions)
     record_rejects(store, "refresh", decisions, success=ACCEPTED)
     store.write("load_counts", _load_counts(of_source(store, "stock_base", source), decisions))
@@ -89,7 +88,7 @@ def refresh_fundamentals(
 
     The consolidated page counts unless it is doubtful; then the standalone page does. Writes
     `yearly_facts`, `rejects`, `load_counts` and last `page_archive`, and returns all facts. A
-    rejected security stays due.
+    rejected security stays due, but its page is not read again until a newer one has landed.
     """
     store = Store(spark, data_dir, output_dir)
     decisions, merged = store_facts(store, as_of, source)
@@ -109,10 +108,10 @@ def publish_yearly_table(
     A cell is overwritten where a page supplied its metric, and kept otherwise. Metrics without a
     column stay in the fact table and are listed in `metrics_without_column`. The returned rows also
     tell whether this run `refreshed` them, and how many such other metrics it brought for them.
+    The pages are archived last, so a run that is stopped and started again reports the same.
     """
     store = Store(spark, data_dir, output_dir)
     decisions, merged = store_facts(store, as_of, source)
-    archive_pages(store, decisions, as_of)
     supplied = merged.touched.where(F.col("change") != "kept")
     has_no_column = ~F.col("metric").isin(METRICS)
     others = supplied.where(has_no_column).groupBy("metric")
@@ -122,7 +121,8 @@ def publish_yearly_table(
         F.lit(True).alias("refreshed"),
         F.count_if(has_no_column).cast("int").alias("n_other_metrics"),
     )
-    table = store.write("yearly_financials", financials(store))
+    table = store.write("yearly_financials", clustered(financials(store)))
+    archive_pages(store, decisions, as_of)
     return table.join(marks, YEAR_KEY, "left").fillna({"refreshed": False, "n_other_metrics": 0})
 
 
@@ -178,8 +178,7 @@ def refresh_outcomes(
     Writes `accepted_securities` and `rejects`, and leaves facts and archive alone.
     """
     store = Store(spark, data_dir, output_dir)
-    decisions = _decide(store, as_of, source)
-    outcomes = materialize(decisions.select("stock_id", "variant", "outcome", "response_id"))
+    outcomes = _decide(store, as_of, source).select("stock_id", "variant", "outcome", "response_id")
     store.write("accepted_securities", outcomes.where(F.col("outcome") == ACCEPTED))
     record_rejects(store, "refresh", outcomes, success=ACCEPTED)
     return outcomes

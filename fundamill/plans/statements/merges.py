@@ -45,10 +45,11 @@ def unpivot_financials(
 ) -> DataFrame:
     """Migrate the wide yearly table to `yearly_facts`, where a new metric needs no new column.
 
-    Facts that have been merged in are newer than the wide table, and stay as they are.
+    Facts that have been merged in are newer than the wide table, and stay as they are. The table is
+    clustered by `stock_id`, so later merges read only the files of their own securities.
     """
     store = Store(spark, data_dir, output_dir)
-    return store.write(FACTS, stored_facts(store))
+    return store.write(FACTS, facts.clustered(stored_facts(store)))
 
 
 def upsert_yearly_facts(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fundamill.errors import UsageError
 from fundamill.functions.statements import ACCEPTED
 from fundamill.operators import facts, keyed, listings, statements
+from fundamill.operators.ttm import mark_ttm
 from fundamill.sources.folders import materialize
 from fundamill.sources.schemas import FACTS
 from fundamill.sources.store import Store
@@ -49,37 +50,43 @@ def listing_records(store: Store) -> DataFrame:
     return listings.records(parsed)
 
 
-def checked_listing_records(store: Store, source: str | None = None) -> DataFrame:
-    """`listing_records`, having written `refused_listing_files` and `skipped_listing_lines`."""
-    lines = of_source(store, "listing_lines", source)
-    parsed = materialize(listings.parse_listings(lines, store.read("index_base")))
+def check_listings(store: Store, lines: DataFrame, strict: bool = False) -> DataFrame:
+    """The lines parsed, having written `refused_listing_files` and `skipped_listing_lines`."""
+    parsed = materialize(listings.parse_listings(lines, store.read("index_base"), strict))
     store.write("refused_listing_files", listings.file_verdicts(listings.refused_lines(parsed)))
     store.write("skipped_listing_lines", listings.skipped_lines(parsed))
-    return listings.records(parsed)
+    return parsed
 
 
 def stored_facts(store: Store) -> DataFrame:
     """The long fact table."""
-    return store.read(FACTS).select(*facts.FACT_KEY, "value")
+    return store.read(FACTS)
+
 
+def financials(store: Store, without_ttm: bool = False) -> DataFrame:
+    """The wide yearly table, with everything that has been merged into the facts since.
 
-def financials(store: Store) -> DataFrame:
-    """The wide yearly table, with everything that has been merged into the facts since."""
+    `without_ttm` leaves out the rows that hold trailing-twelve-months figures.
+    """
     wide = store.read("yearly_financials")
-    if not store.written_path(FACTS):
-        return wide
-    return facts.overlay(wide, store.read(FACTS, written_only=True))
+    if store.written_path(FACTS):
+        wide = facts.overlay(wide, store.read(FACTS, written_only=True))
+    if without_ttm:
+        return mark_ttm(wide, store.read("page_archive")).where("NOT is_ttm").select(*wide.columns)
+    return wide
 
 
 def upsert_page_facts(store: Store, judged: DataFrame, reported_only: bool = False) -> MergedFacts:
-    """Merge in the accepted pages of a written table of `stock_id` and judged `page`."""
+    """Merge in the accepted pages of a written table of `stock_id` and judged `page`.
+
+    Only the stored rows of their securities are unpivoted and shuffled, and only their files read.
+    """
     accepted = judged.where(F.col("page.verdict") == ACCEPTED)
     incoming = statements.yearly_facts(accepted).where(F.col("is_reported") | (not reported_only))
-    suppliers, stored = keyed.key_list(accepted.select("stock_id")), stored_facts(store)
-    merged = facts.merge_facts(stored.join(suppliers, "stock_id", "left_semi"), incoming)
-    return MergedFacts(
-        store.write(FACTS, merged, part=True), stored.join(suppliers, "stock_id", "left_anti")
-    )
+    suppliers = keyed.KeySet.of(accepted.select("stock_id"))
+    stored, untouched = (store.read(FACTS, pick=one) for one in (suppliers.among, suppliers.others))
+    touched = store.write(FACTS, facts.merge_facts(stored, incoming), part=True)
+    return MergedFacts(touched, untouched)
 
 
 def record_rejects(store: Store, stage: str, outcomes: DataFrame, success: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Declared schemas of the input tables. Nothing is inferred at read time."""
+"""Declared schemas of the tables that jobs read. Nothing is inferred at read time."""
 
 # The metric columns of the wide yearly table, by statement.
 PROFIT_AND_LOSS = (
@@ -48,6 +48,26 @@ SCHEMAS = {
 
 # The long table (stock_id, year, metric, value) that jobs make out of `yearly_financials`.
 FACTS = "yearly_facts"
+# What jobs note down so that the next run need not work it out again.
+NEWEST_RESPONSES = "newest_responses"
+INDEXED_FILES = "indexed_response_files"
+REJECTED_RESPONSES = "rejected_responses"
+LAST_STOCK_ID = "last_stock_id"
+LEDGER = "refresh_ledger"
+
+OWN_SCHEMAS = {
+    FACTS: "stock_id BIGINT, year INT, metric STRING, value DOUBLE",
+    NEWEST_RESPONSES: (
+        "response_id BIGINT, url STRING, status INT, fetched_at TIMESTAMP_NTZ, file_id BIGINT"
+    ),
+    INDEXED_FILES: "file_id BIGINT",
+    REJECTED_RESPONSES: "response_id BIGINT, verdict STRING, year INT, gate_version INT",
+    LAST_STOCK_ID: "stock_id BIGINT",
+    LEDGER: (
+        "run_date DATE, stock_id BIGINT, variant STRING, outcome STRING, response_id BIGINT, "
+        "n_inserted BIGINT, n_updated BIGINT"
+    ),
+}
 
 # The tables that only ever grow, with the columns in which a row's copies are equal.
 LOG_KEYS = {
@@ -56,4 +76,7 @@ LOG_KEYS = {
     "preview_responses": ["response_id"],
     "endpoint_lists": ["list_id"],
     "endpoint_probes": ["probe_id"],
+    NEWEST_RESPONSES: ["response_id"],
+    REJECTED_RESPONSES: ["response_id", "year", "gate_version"],
+    LEDGER: ["run_date", "stock_id"],
 }

@@ -2,16 +2,18 @@
 
 import logging
 import re
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fundamill.errors import UsageError
 from fundamill.operators.facts import to_long
 from fundamill.operators.keyed import key_list
 from fundamill.sources import folders
-from fundamill.sources.schemas import FACTS, LOG_KEYS, SCHEMAS
+from fundamill.sources.schemas import FACTS, LOG_KEYS, OWN_SCHEMAS, SCHEMAS
 
 log = logging.getLogger(__name__)
 
@@ -23,6 +25,9 @@ POINTER = "CURRENT"
 
 _VERSION = re.compile(rf"(\d+)(?:{PART})?")
 
+# A step that keeps the rows of some securities.
+Pick = Callable[[DataFrame], DataFrame]
+
 
 class Store:
     """A read-only input folder, overlaid by an output folder.
@@ -39,6 +44,7 @@ class Store:
         self.spark = spark
         self.data_dir = str(data_dir)
         self._output_dir = output_dir and str(output_dir)
+        self._replaced: dict[tuple[str, ...], DataFrame] = {}
 
     @property
     def output_dir(self) -> str:
@@ -63,24 +69,54 @@ class Store:
         """The number of parts that a read of `name` has to merge."""
         return sum(path.endswith(PART) for path in self._in_force(name))
 
-    def read_input(self, name: str) -> DataFrame:
+    def places(self, name: str) -> list[tuple[str, str]]:
+        """The path and format of all that makes up a table, from the newest part to the input."""
+        paths = self._in_force(name)
+        found = [(path, "parquet") for path in paths]
+        if all(path.endswith(PART) for path in paths) and (given := self.find_input(name)):
+            found.append(given)
+        if not found:
+            raise UsageError(f"There is no table {name} in {self.data_dir}.")
+        return found
+
+    def load(self, name: str, path: str, file_format: str = "parquet") -> DataFrame:
+        """The rows in one of a table's `places`, with just its declared columns if it has any."""
+        schema = SCHEMAS.get(name) or OWN_SCHEMAS.get(name)
+        rows = self.spark.read.load(path, file_format, schema, mode="FAILFAST")
+        return rows.select(*StructType.fromDDL(schema).names) if schema else rows
+
+    def read_input(self, name: str, pick: Pick = lambda rows: rows) -> DataFrame:
         """A table as it was given. The long fact table is read out of the wide one."""
         if name == FACTS:
-            return to_long(self.read("yearly_financials"))
+            return to_long(self.read("yearly_financials", pick=pick))
         if found := self.find_input(name):
-            return self._load(name, *found)
+            return pick(self.load(name, *found))
         raise UsageError(f"There is no table {name} in {self.data_dir}.")
 
-    def read(self, name: str, written_only: bool = False) -> DataFrame:
-        """The table as it now stands, or only those of its rows that jobs have written."""
+    def read(
+        self, name: str, written_only: bool = False, pick: Pick = lambda rows: rows
+    ) -> DataFrame:
+        """The table as it now stands, or only those of its rows that jobs have written.
+
+        `pick` is applied right at each scan, so only the rows it keeps are merged and unpivoted.
+        """
+        if name in LOG_KEYS:
+            layers = [pick(self.load(name, *place)) for place in self.places(name)]
+            return reduce(DataFrame.union, layers)
         paths = self._in_force(name)
-        layers = [self._load(name, path, "parquet") for path in paths]
-        has_input = not written_only and (name == FACTS or self.find_input(name))
-        if not paths or (paths[-1].endswith(PART) and has_input):
-            layers.append(self.read_input(name))
-        if name in LOG_KEYS or len(layers) == 1:
-            return reduce(DataFrame.unionByName, layers)
-        return _newest_of_each_security(layers[:-1], layers[-1])
+        parts = {path: self.load(name, path) for path in paths if path.endswith(PART)}
+
+        def not_replaced(rows: DataFrame) -> DataFrame:
+            rows = pick(rows)
+            return rows.join(self._securities_in(parts), "stock_id", "left_anti") if parts else rows
+
+        layers = [_newest_of_each_security(list(map(pick, parts.values())))] if parts else []
+        has_input = self.has("yearly_financials") if name == FACTS else self.find_input(name)
+        if len(paths) > len(parts):
+            layers.append(not_replaced(self.load(name, paths[-1])))
+        elif not parts or (has_input and not written_only):
+            layers.append(self.read_input(name, not_replaced))
+        return reduce(DataFrame.unionByName, layers)
 
     def write(self, name: str, rows: DataFrame, part: bool = False) -> DataFrame:
         """Replace the table `name` by `rows`, and return them as read back.
@@ -121,8 +157,12 @@ class Store:
         ]
         self.write(name, self.spark.range(1, numPartitions=1).select(*columns))
 
-    def _load(self, name: str, path: str, file_format: str) -> DataFrame:
-        return self.spark.read.load(path, file_format, SCHEMAS.get(name), mode="FAILFAST")
+    def _securities_in(self, parts: dict[str, DataFrame]) -> DataFrame:
+        """The `key_list` of some parts. They never change, so it is counted only once."""
+        if (paths := tuple(parts)) not in self._replaced:
+            ids = reduce(DataFrame.union, parts.values()).select("stock_id")
+            self._replaced[paths] = key_list(ids.distinct())
+        return self._replaced[paths]
 
     def _versions(self, name: str) -> dict[int, str]:
         folder = f"{self._output_dir}/{name}"
@@ -146,12 +186,11 @@ class Store:
         return path
 
 
-def _newest_of_each_security(parts: list[DataFrame], base: DataFrame) -> DataFrame:
-    """Each `stock_id`'s rows from the first of `parts` that has any, or else from `base`."""
-    aged = [part.select(*base.columns, F.lit(age).alias("_age")) for age, part in enumerate(parts)]
-    changed = reduce(DataFrame.union, aged)
-    untouched = base.join(key_list(changed.select("stock_id").distinct()), "stock_id", "left_anti")
-    if len(parts) > 1:
-        newest = changed.groupBy("stock_id").agg(F.min("_age").alias("_age"))
-        changed = changed.join(newest, ["stock_id", "_age"], "left_semi")
-    return untouched.unionByName(changed.drop("_age"))
+def _newest_of_each_security(parts: list[DataFrame]) -> DataFrame:
+    """Each `stock_id`'s rows from the first of `parts` that has any."""
+    if len(parts) == 1:
+        return parts[0]
+    aged = [part.withColumn("_age", F.lit(age)) for age, part in enumerate(parts)]
+    is_newest = F.col("_age") == F.min("_age").over(Window.partitionBy("stock_id"))
+    marked = reduce(DataFrame.union, aged).withColumn("_is_newest", is_newest)
+    return marked.where("_is_newest").drop("_age", "_is_newest")

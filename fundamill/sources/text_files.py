@@ -1,14 +1,20 @@
 """Text files on disk as numbered lines: downloaded listings, endpoint lists and the like."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundamill.errors import UsageError
+from fundamill.operators.csv_records import join_quoted_lines
 from fundamill.operators.ordered import number_rows, running_total
 
+# What the folders above a listing file may say about it, each named as `index_id=3` is.
+FOLDER_COLUMNS = {"file_id": "BIGINT", "index_id": "BIGINT", "fetched_at": "TIMESTAMP_NTZ"}
+
 
 def _placed(text: DataFrame) -> DataFrame:
     """Each `line` with its `file`, and the `split` and `sequence` that order it in there."""
     return text.select(
+        *[name for name in text.columns if name in FOLDER_COLUMNS],
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("modified_at"),
         F.col("_metadata.file_block_start").alias("split"),
@@ -31,23 +37,29 @@ def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every `line` of the files at `path`, with its `file`, `modified_at` and `line_no` from 1.
 
     A large file is read in splits and numbered across them, never held whole. Lines end at a line
-    feed and are otherwise untouched.
+    feed and are otherwise untouched. Those `FOLDER_COLUMNS` that the folders name come along.
     """
-    lines = _placed(spark.read.text(path, lineSep="\n"))
+    named = [name for name in spark.read.text(path).columns if name in FOLDER_COLUMNS]
+    schema = ", ".join(["value STRING", *(f"{name} {FOLDER_COLUMNS[name]}" for name in named)])
+    lines = _placed(spark.read.schema(schema).text(path, lineSep="\n"))
     return running_total(lines, ["file"], ["split", "sequence"], F.lit(1)).select(
-        "file", "modified_at", F.col("running").cast("int").alias("line_no"), "line"
+        *named, "file", "modified_at", F.col("running").cast("int").alias("line_no"), "line"
     )
 
 
-def listing_lines(spark: SparkSession, path: str, index_id: Column) -> DataFrame:
-    """Listing CSV files as rows of `listing_lines`; `index_id` may be worked out from `file`.
+def listing_lines(spark: SparkSession, path: str, index_id: int | None = None) -> DataFrame:
+    """Listing CSV files as rows of `listing_lines`. A record that spans lines is one such row.
 
-    A file counts as fetched when it was last modified, and keeps its id while it is unchanged.
+    What a file's folders say about it counts first. Otherwise its source is `index_id`, it counts
+    as fetched when it was last modified, and it keeps its id while it is unchanged.
     """
-    return numbered_lines(spark, path).select(
-        F.xxhash64("file", "modified_at").alias("file_id"),
-        index_id.cast("bigint").alias("index_id"),
-        F.col("modified_at").alias("fetched_at"),
-        "line_no",
-        "line",
-    )
+    lines = numbered_lines(spark, path)
+    if index_id is None and "index_id" not in lines.columns and not lines.isEmpty():
+        raise UsageError(f"Name the source of {path}, or put its files in folders like index_id=3.")
+    unless_named = {
+        "file_id": F.xxhash64("file", "modified_at"),
+        "index_id": F.lit(index_id).cast("bigint"),
+        "fetched_at": F.col("modified_at"),
+    }
+    unnamed = {name: value for name, value in unless_named.items() if name not in lines.columns}
+    return join_quoted_lines(lines).withColumns(unnamed).select(*FOLDER_COLUMNS, "line_no", "line")

@@ -269,3 +269,13 @@ def test_the_published_table_has_supplied_columns_overwritten_and_loses_no_row(i
     again = inputs.run(jobs.publish_yearly_table).drop("refreshed", "n_other_metrics")
     assert rows_of(again.where("stock_id <> 2")) == first
     assert rows_of(again.where("stock_id = 2 AND year = 2024"), "sales") == [(15,)]
+
+
+def test_a_stopped_publish_ends_with_the_report_of_an_unbroken_one(inputs):
+    orders = {"ratios": (["", "Mar 2023", "Mar 2024"], [["Order Book", "1", "2"]])}
+    responses = log((consolidated("S1"), page(orders)))
+    inputs.put(stock_base=[security(1)], page_archive=[], yearly_financials=[], responses=responses)
+    with stop_at_write("yearly_financials"):
+        inputs.run(jobs.publish_yearly_table)
+    assert rows_of(inputs.run(jobs.publish_yearly_table), "refreshed") == [(True,)] * 5
+    assert inputs.written("metrics_without_column") == [("order_book", 1, 5)]

@@ -95,6 +95,6 @@ def test_each_kind_of_page_goes_through_python_once(plans, name, passes):
     assert plans[name].result().count("read_pages(") == passes
 
 
-@pytest.mark.parametrize(("name", "most"), [("sector_worklist", 8), ("load_securities", 21)])
+@pytest.mark.parametrize(("name", "most"), [("sector_worklist", 8), ("load_securities", 15)])
 def test_the_daily_jobs_stay_within_their_shuffles(plans, name, most):
     assert len(re.findall(r"^\(\d+\) Exchange", plans[name].result(), re.MULTILINE)) <= most
