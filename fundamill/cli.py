@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from fundamill.catalog import jobs
 from fundamill.errors import UsageError
@@ -16,6 +16,9 @@ _OPTIONS = {
     "data_dir": {"help": "folder of the input tables"},
     "output_dir": {"help": "folder of the written tables; name it again to carry on from them"},
     "as_of": {"help": "the job's clock as ISO text; default now", "type": datetime.fromisoformat},
+    "first_day": {"help": "day of the first run, as ISO text", "type": date.fromisoformat},
+    "last_day": {"help": "day of the last run, as ISO text", "type": date.fromisoformat},
+    "without_ttm": {"help": "leave out trailing-twelve-months rows", "action": "store_true"},
     "source": {"help": "name of the listing source to work on"},
     "protocol": {"help": "protocol of the endpoints to work on"},
     "files": {"help": "file, folder or pattern of the downloaded files"},

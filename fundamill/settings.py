@@ -1,11 +1,13 @@
 """Values that every job shares."""
 
 import os
-from datetime import datetime
+from datetime import date, datetime
 
 # Jobs never read the wall clock, so that a run can be repeated. This is the moment they work at
 # unless they are given another one.
 AS_OF = datetime(2024, 6, 16, 12)
+# The day from which a backfill starts unless it is given another one.
+FIRST_FETCH_DAY = date(2024, 4, 1)
 
 # The site that the company pages and search results were fetched from.
 SITE = os.environ.get("FUNDAMILL_SITE", "https://example.com")
