@@ -43,10 +43,13 @@ def _equity() -> Column:
     return F.col("equity_capital") + F.col("reserves")
 
 
-def growth_rates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def growth_rates(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, without_ttm: bool = False
+) -> DataFrame:
     """Compute yearly and compound growth of sales and profit, as fractions.
 
     A rate needs positive figures at both ends; no other year stands in for a missing one.
+    `without_ttm` leaves out the rows that `mark_ttm_years` marks.
     """
 
     def growth(metric: str, years: int) -> Column:
@@ -54,7 +57,7 @@ def growth_rates(spark: SparkSession, data_dir: str, output_dir: str | None = No
         return F.pow(value / years_later(value, -years), 1 / years) - 1
 
     rates = [growth(*rule).alias(name) for name, rule in GROWTH_RATES.items()]
-    return financials(Store(spark, data_dir, output_dir)).select(*YEAR_KEY, *rates)
+    return financials(Store(spark, data_dir, output_dir), without_ttm).select(*YEAR_KEY, *rates)
 
 
 def financial_ratios(

@@ -102,15 +102,21 @@ def _forecast(examples: DataFrame, target_year: int) -> DataFrame:
 
 
 def forecast_sales(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: datetime = AS_OF,
+    without_ttm: bool = False,
 ) -> DataFrame:
     """Forecast each company's sales for this year, and for last year as a back-test.
 
     A regression learns how much of a company's lead over the market carries on. Reports the median
     relative error of the back-test in `forecast_quality`, beside that of forecasting no change.
+    `without_ttm` leaves out the rows that `mark_ttm_years` marks.
     """
     store = Store(spark, data_dir, output_dir)
-    examples = materialize(_growth_examples(financials(store).where(F.col("year") <= as_of.year)))
+    figures = financials(store, without_ttm).where(F.col("year") <= as_of.year)
+    examples = materialize(_growth_examples(figures))
     back_test = _forecast(examples, as_of.year - 1)
 
     def median_error(forecast: str) -> Column:

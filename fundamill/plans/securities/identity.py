@@ -78,12 +78,8 @@ def similar_security_names(
     )
 
 
-def issuer_groups(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Group securities into issuers along shared codes and names, however long the chain.
-
-    An issuer is named by its lowest `stock_id`.
-    """
-    securities = Store(spark, data_dir, output_dir).read("stock_base")
+def with_issuers(securities: DataFrame) -> DataFrame:
+    """Each security's `stock_id`, `index_id` and `issuer_id`, as `issuer_groups` describes them."""
     code = normal_isin(F.col("isin_number"))
     marks = (
         securities.select(
@@ -97,7 +93,15 @@ def issuer_groups(spark: SparkSession, data_dir: str, output_dir: str | None = N
     # Linking each holder of a mark to its first holder connects them as well as all pairs would.
     holders = with_group_totals(marks, ["kind", "mark"], ["stock_id"], dst=F.min("stock_id"))
     components = connected_components(holders.select(F.col("stock_id").alias("src"), "dst"))
-    members = securities.join(components.toDF("stock_id", "issuer_id"), "stock_id", "left").select(
+    return securities.join(components.toDF("stock_id", "issuer_id"), "stock_id", "left").select(
         "stock_id", "index_id", F.coalesce("issuer_id", "stock_id").alias("issuer_id")
     )
+
+
+def issuer_groups(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Group securities into issuers along shared codes and names, however long the chain.
+
+    An issuer is named by its lowest `stock_id`.
+    """
+    members = with_issuers(Store(spark, data_dir, output_dir).read("stock_base"))
     return _with_sizes(members, "issuer_id").drop("index_id")
