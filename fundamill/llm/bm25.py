@@ -25,6 +25,22 @@ def _run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.diff(values, prepend=-1))
 
 
+@dataclass(frozen=True)
+class Collection:
+    """What BM25 needs to know about all entries, of which an index may hold only some."""
+
+    n_entries: int
+    n_occurrences: int
+    spread: np.ndarray
+    """For each term of the index, the number of all entries that have it."""
+
+    @classmethod
+    def of(cls, entries: np.ndarray, terms: np.ndarray) -> "Collection":
+        """Count the occurrences of `terms` in `entries`."""
+        spread = np.bincount(np.unique(terms << _ENTRY_BITS | entries) >> _ENTRY_BITS)
+        return cls(len(np.unique(entries)), len(entries), spread)
+
+
 @dataclass(frozen=True)
 class Bm25Index:
     """Posting lists laid end to end. A posting is `term << 32 | entry`, so all are in order.
@@ -43,14 +59,19 @@ class Bm25Index:
 
     @classmethod
     def build(
-        cls, entries: np.ndarray, terms: np.ndarray, block_postings: int = BLOCK_POSTINGS
+        cls,
+        entries: np.ndarray,
+        terms: np.ndarray,
+        block_postings: int = BLOCK_POSTINGS,
+        collection: Collection | None = None,
     ) -> "Bm25Index":
         """Index the occurrences of `terms` in `entries`. Terms are numbered without gaps."""
         postings, times = np.unique(terms << _ENTRY_BITS | entries, return_counts=True)
         term, entry = postings >> _ENTRY_BITS, postings & _NO_ENTRY
         lengths, spread = np.bincount(entries), np.bincount(term)
-        rarity = np.log1p((np.count_nonzero(lengths) - spread + 0.5) / (spread + 0.5))
-        damping = K1 * (1 - B + B * lengths * np.count_nonzero(lengths) / max(len(entries), 1))
+        whole = collection or Collection.of(entries, terms)
+        rarity = np.log1p((whole.n_entries - whole.spread + 0.5) / (whole.spread + 0.5))
+        damping = K1 * (1 - B + B * lengths * whole.n_entries / max(whole.n_occurrences, 1))
         weights = rarity[term] * times * (K1 + 1) / (times + damping[entry])
         weights = np.ceil(_UNIT * weights / np.bincount(entry, weights)[entry]).astype(np.int64)
 

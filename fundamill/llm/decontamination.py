@@ -5,28 +5,29 @@ document is a query, and every item that scores above a threshold is retrieved.
 question, its answer, both together or a long excerpt then prove to be in the text around there.
 A question and an answer that are both there in full are a leak whatever stands between them.
 
-Words are runs of letters and digits in lower case, so case, punctuation and line breaks hide
-nothing. The documents are searched where they are read; only the leaks are shuffled.
-
-Null texts are empty. Documents and items of any length are read whole. An item of fewer than four
-words can't be told from chance and never matches. Repeated items count once, repeated documents get
-the same result, and ids may be null. With no items every document is clean.
+The statistics of BM25 are counted over all items in Spark. Executors then build the index in parts,
+and as many of these as prove to fit are broadcast for one pass over the documents. How the items
+are divided changes no score. The documents are searched where they are read; only leaks are
+shuffled.
+
+Null texts are empty. Documents and items of any length are read whole. A very short item must be
+found in full, and only one without any word never matches. Repeated items count once, repeated
+documents get the same result, and ids may be null. With no items every document is clean, and an
+empty table of documents gives an empty result.
 """
 
 import math
-from collections import defaultdict
+import pickle
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import reduce
+from itertools import chain
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundamill.llm.arrays import list_lengths, offsets_of, owners_of, rebatch
-from fundamill.llm.bm25 import Bm25Index
+from fundamill.llm.arrays import rebatch
+from fundamill.llm.bm25 import Collection
 from fundamill.llm.findings import attach_findings
 from fundamill.llm.frames import (
     document_key,
@@ -35,20 +36,14 @@ from fundamill.llm.frames import (
     whole_row,
     whole_text,
 )
-from fundamill.llm.words import blank_out_separators
+from fundamill.llm.item_index import Criteria, ItemIndex, Pieces, Words
+from fundamill.operators.skew import share_out, with_group_totals
 from fundamill.sources.folders import materialize
 
-MAX_INDEX_BYTES = 8 << 20
+# The items' text for one part of the index, and the built parts that are broadcast together.
+MAX_INDEX_BYTES = 2 << 20
+MAX_BROADCAST_BYTES = 256 << 20
 
-# Items are indexed in pieces. Passages overlap by a piece, so one of them holds any piece whole.
-_PIECE_WORDS = 16
-_PASSAGE_WORDS = 128
-_PASSAGE_STRIDE = _PASSAGE_WORDS - _PIECE_WORDS
-_GRAM_WORDS = 4
-# Up to this length, the word pair that joins question and answer could outweigh all other pairs.
-_SHORT_ITEM_WORDS = 12
-# These scripts have no spaces between words, so each of their characters counts as one.
-_UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}])"
 _LEAK = pa.struct(
     {
         "item_id": pa.int64(),
@@ -59,28 +54,6 @@ _LEAK = pa.struct(
 )
 
 
-@dataclass(frozen=True)
-class Criteria:
-    """When an item is retrieved, and when it then counts as leaked."""
-
-    min_score: float = 0.3
-    """The share of its own BM25 score that a piece of the item must reach in a passage."""
-    min_overlap: float = 0.5
-    """The share of the question, the answer or both that must lie in four-word runs of the text."""
-    min_words: int = 10
-    """How many words that must be at least. A shorter item must be found in full."""
-    min_run: int = 13
-    """So many words in a row are a leak whatever share of the item they are."""
-
-    def are_met(self, covered: np.ndarray, question_words: int) -> bool:
-        """Whether an item has leaked, given which of its words were found."""
-        parts = (covered[:question_words], covered[question_words:], covered)
-        longest_run = np.diff(np.flatnonzero(~covered), prepend=-1, append=len(covered)).max() - 1
-        return longest_run >= min(self.min_run, len(covered)) or any(
-            part.sum() >= max(self.min_words, self.min_overlap * len(part)) for part in parts
-        )
-
-
 def split_items(benchmark: DataFrame) -> DataFrame:
     """Cut `benchmark(item_id, text)` into `question` and `answer`.
 
@@ -94,143 +67,83 @@ def split_items(benchmark: DataFrame) -> DataFrame:
     return benchmark.select("item_id", question.alias("question"), answer.alias("answer"))
 
 
-def _words(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
-    """The words of all texts laid end to end, and how many each text has."""
-    cleaned = blank_out_separators(texts, keep_digits=True)
-    pieces = pc.ascii_split_whitespace(pc.replace_substring_regex(cleaned, _UNSPACED, r" \1 "))
-    is_word = pc.binary_length(pieces.flatten()).to_numpy() > 0
-    lengths = np.diff(offsets_of(is_word)[offsets_of(list_lengths(pieces))])
-    return pieces.flatten().filter(is_word), lengths
-
-
-def _word_pairs(numbers: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The places where two known words of one owner follow each other, and the pairs as numbers."""
-    places = np.flatnonzero((numbers[:-1] >= 0) & (numbers[1:] >= 0) & (owners[:-1] == owners[1:]))
-    return places, numbers[places].astype(np.int64) << 32 | numbers[places + 1]
-
-
-def _grams(numbers: np.ndarray) -> Iterator[tuple]:
-    words = numbers.tolist()
-    return zip(*(words[shift:] for shift in range(_GRAM_WORDS)))
-
+def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part, items in zip(batch["part"], batch["items"]):
+            pieces = Pieces(items.values)
+            counted = {"part": part.as_py(), "terms": pieces.terms, **vars(pieces.collection())}
+            yield pa.RecordBatch.from_pylist([counted])
 
-def _covered_words(item: np.ndarray, text: np.ndarray) -> np.ndarray:
-    """For each word of an item, whether it is in a run of `_GRAM_WORDS` that the text has too."""
-    present = set(_grams(text))
-    return np.convolve([gram in present for gram in _grams(item)], np.ones(_GRAM_WORDS)) > 0
 
+def _index_parts(items: DataFrame, max_index_bytes: int) -> DataFrame:
+    """Each `part` of the items with its packed `index` and that one's `size`."""
+    texts = readable_text("question"), readable_text("answer")
+    items = items.select(F.col("item_id").cast("long"), *texts).distinct()
+    size = items.agg(F.sum(F.octet_length(F.concat("question", "answer")) + 8)).first()[0] or 1
+    number = F.pmod(F.xxhash64(*items.columns), math.ceil(size / max_index_bytes)).alias("part")
+    parts = materialize(items.groupBy(number).agg(F.collect_list(F.struct("*")).alias("items")))
+
+    columns = "part LONG, terms ARRAY<LONG>, n_entries LONG, n_occurrences LONG, spread ARRAY<LONG>"
+    counted = materialize(share_out(parts).mapInArrow(_count_terms, columns))
+    n_entries, n_occurrences = counted.agg(F.sum("n_entries"), F.sum("n_occurrences")).first()
+    own = counted.select("part", F.inline(F.arrays_zip("terms", "spread")))
+    spreads = (
+        with_group_totals(own, ["terms"], ["part"], overall=F.sum("spread"))
+        .groupBy("part")
+        .agg(F.sort_array(F.collect_list(F.struct("terms", "overall")))["overall"].alias("spread"))
+    )
 
-def _occurrences(part: np.ndarray, text: np.ndarray) -> np.ndarray:
-    """The places in a text where all words of `part` follow each other."""
-    places = np.arange(len(text) - len(part) + 1)
-    for shift, word in enumerate(part):
-        places = places[text[places + shift] == word]
-        if not len(places):
-            break
-    return places
-
-
-def _holds_both(question: np.ndarray, answer: np.ndarray, text: np.ndarray) -> bool:
-    """Whether a text has the whole question and, before or after that, the whole answer."""
-    if not len(asked := _occurrences(question, text)):
-        return False
-    answered = _occurrences(answer, text)
-    return ((answered >= asked[0] + len(question)) | (answered + len(answer) <= asked[-1])).any()
-
-
-class ItemIndex:
-    """Some test items as word numbers, and the BM25 index of their pieces."""
-
-    def __init__(self, items: pa.Table):
-        questions, answers = (items[part].combine_chunks() for part in ("question", "answer"))
-        words, lengths = _words(pc.binary_join_element_wise(questions, answers, " "))
-        encoded = words.dictionary_encode()
-        self.item_ids = items["item_id"].to_pylist()
-        self.vocabulary, self.numbers = encoded.dictionary, encoded.indices.to_numpy()
-        self.starts, self.question_words = offsets_of(lengths), _words(questions)[1]
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, own_items, spread in zip(*batch.columns):
+                collection = Collection(n_entries, n_occurrences, spread.values.to_numpy())
+                index = Pieces(own_items.values).index(collection)
+                yield pa.record_batch({"part": [part], "index": [index], "size": [len(index)]})
 
-        owners, n_pieces = owners_of(lengths), -(-lengths // _PIECE_WORDS)
-        places = np.arange(len(owners)) - self.starts[owners]
-        pieces = offsets_of(n_pieces)[owners] + places * n_pieces[owners] // lengths[owners]
-        self.piece_items = owners_of(n_pieces)
-        at, pairs = _word_pairs(np.where(lengths[owners] < _GRAM_WORDS, -1, self.numbers), pieces)
-        is_joint = places[at] + 1 == self.question_words[owners[at]]
-        indexed = ~is_joint | (lengths[owners[at]] > _SHORT_ITEM_WORDS)
-        at, pairs = at[indexed], pairs[indexed]
-        terms, term_numbers = np.unique(pairs, return_inverse=True)
-        self.terms, self.index = pa.array(terms), Bm25Index.build(pieces[at], term_numbers)
+    joined = share_out(parts, "part").join(spreads.hint("merge"), "part")
+    return materialize(joined.mapInArrow(build, "part LONG, index BINARY, size LONG"))
 
-    def _retrieve(
-        self, numbers: np.ndarray, lengths: np.ndarray, min_score: float
-    ) -> Iterator[tuple[int, int, int, float]]:
-        """Query with each passage. Gives the text, the passage's first word, item and score."""
-        owners = owners_of(lengths)
-        at, pairs = _word_pairs(numbers, owners)
-        terms = pc.index_in(pairs, self.terms).fill_null(-1).to_numpy()
-        at, terms = at[terms >= 0], terms[terms >= 0]
-        places = at - offsets_of(lengths)[owners[at]]
-        passages = at - places % _PASSAGE_STRIDE
-        shared = (places >= _PASSAGE_STRIDE) & (places % _PASSAGE_STRIDE < _PIECE_WORDS)
-        queries = np.concatenate([passages, passages[shared] - _PASSAGE_STRIDE])
-        hits = self.index.search(queries, np.concatenate([terms, terms[shared]]), min_score)
-        for first, piece, score in hits:
-            yield owners[first], first, self.piece_items[piece], score
 
-    def leaks(self, texts: pa.StringArray, criteria: Criteria) -> Iterator[tuple[int, tuple]]:
-        """For each leak the text's row, and the item's id, score and two overlaps."""
-        words, lengths = _words(texts)
-        numbers = pc.index_in(words, self.vocabulary).fill_null(-1).to_numpy()
-        starts, matches = offsets_of(lengths), defaultdict(list)
-        for row, first, item, score in self._retrieve(numbers, lengths, criteria.min_score):
-            matches[row, item].append((first, score))
-        for (row, item), passages in matches.items():
-            item_words = self.numbers[self.starts[item] : self.starts[item + 1]]
-            firsts, scores = zip(*passages)
-            lows = np.maximum(np.array(firsts) - len(item_words), starts[row])
-            highs = np.minimum(np.array(firsts) + _PASSAGE_WORDS + len(item_words), starts[row + 1])
-            covered = _covered_words(item_words, numbers[lows.min() : highs.max()])
-            question, answer = np.split(item_words, [self.question_words[item]])
-            around = (numbers[low:high] for low, high in zip(lows, highs))
-            # Four-word runs can't cover a question or an answer of fewer words that stands alone.
-            if (~covered).sum() < 2 * _GRAM_WORDS and not covered.all():
-                covered |= any(_holds_both(question, answer, text) for text in around)
-            if criteria.are_met(covered, self.question_words[item]):
-                parts = np.split(covered, [self.question_words[item]])
-                overlaps = [part.mean() if len(part) else None for part in parts]
-                yield row, (self.item_ids[item], max(scores), *overlaps)
+def _loads(parts: DataFrame) -> list[DataFrame]:
+    """The parts in groups that can each be broadcast. There is always one, if only an empty one."""
+    groups, room = [[]], MAX_BROADCAST_BYTES
+    for part, size in parts.select("part", "size").collect():
+        if size > room and groups[-1]:
+            groups, room = [*groups, []], MAX_BROADCAST_BYTES
+        groups[-1].append(part)
+        room -= size
+    return [parts.where(F.col("part").isin(group)) for group in groups]
 
 
-def _search(texts: DataFrame, items: DataFrame, criteria: Criteria) -> DataFrame:
-    index = ItemIndex(items.toArrow())
+def _search(texts: DataFrame, parts: DataFrame, criteria: Criteria) -> DataFrame:
+    """Each `document` and `leak` for some parts. A text is cut into words once for all of them."""
+    unpacked = [pickle.loads(index) for (index,) in parts.select("index").toLocalIterator()]
+    indexes = texts.sparkSession.sparkContext.broadcast(unpacked)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rebatch(batches):
-            if found := list(index.leaks(batch["text"], criteria)):
+            words = Words.of(batch["text"])
+            leaks = (ItemIndex(*fields).leaks(words, criteria) for fields in indexes.value)
+            if found := list(chain.from_iterable(leaks)):
                 rows, leaks = zip(*found)
                 documents = batch["document"].take(pa.array(rows))
                 yield pa.record_batch({"document": documents, "leak": pa.array(leaks, _LEAK)})
 
     document = texts.schema["document"].dataType.simpleString()
     leak = "STRUCT<item_id: LONG, score: DOUBLE, question_overlap: DOUBLE, answer_overlap: DOUBLE>"
-    return materialize(texts.mapInArrow(search, f"document {document}, leak {leak}"))
+    found = materialize(texts.mapInArrow(search, f"document {document}, leak {leak}"))
+    indexes.unpersist()
+    return found
 
 
 def _with_leaks(
     docs: DataFrame, items: DataFrame, criteria: Criteria, max_index_bytes: int
 ) -> DataFrame:
-    """Each `row` of `docs` with its `document` and its `leaks`, null if it has none.
-
-    An index is built from about `max_index_bytes` of items at most. More items are dealt over
-    several indexes, and the documents are read once for each.
-    """
-    parts = readable_text("question"), readable_text("answer")
-    items = items.select(F.col("item_id").cast("long"), *parts).distinct()
-    size = items.agg(F.sum(F.octet_length(F.concat("question", "answer")) + 8)).first()[0] or 1
-    n_indexes = math.ceil(size / max_index_bytes)
-    index_number = F.pmod(F.xxhash64(*items.columns), n_indexes)
+    """Each `row` of `docs` with its `document` and its `leaks`, null if it has none."""
     limit_arrow_batches(docs.sparkSession)
     texts = docs.select(document_key(), readable_text())
-    found = [_search(texts, items.where(index_number == n), criteria) for n in range(n_indexes)]
+    loads = _loads(_index_parts(items, max_index_bytes))
+    found = [_search(texts, parts, criteria) for parts in loads]
     leaks = F.sort_array(F.collect_set("leak")).alias("leaks")
     by_document = reduce(DataFrame.union, found).groupBy("document").agg(leaks)
     rows = docs.select(whole_row(), document_key())

@@ -4,7 +4,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from fundamill.llm import findings
+from fundamill.llm import decontamination, findings
 from fundamill.llm.bm25 import Bm25Index
 from fundamill.llm.decontamination import drop_contaminated, mark_contaminated, split_items
 from tests.helpers import by_key, frame, rows_of
@@ -16,7 +16,7 @@ ITEMS = [
     (1, QUESTION, ANSWER),
     (2, ESSAY, None),
     (3, "which zebra owns", "two kites"),
-    (4, "ka to", "mi"),
+    (4, "Define photosynthesis?", "Chlorophyll"),
     (5, None, None),
     (None, "北京是哪个国家的首都", "中国"),
 ]
@@ -85,7 +85,8 @@ def test_disguised_and_partial_leaks_are_found_and_lookalikes_are_not(spark, max
         "unspaced": ("题目北京是哪个国家的首都？中国。", [None]),
         "shuffled": (" ".join(sorted(words)), []),
         "pairs": (" x ".join(f"{a} {b}" for a, b in zip(words, words[1:])), []),
-        "phrase": (" ".join(words[:8]) + " which zebra owns two ka to mi", []),
+        "phrase": (" ".join(words[:8]) + " which zebra owns two define photosynthesis", []),
+        "short": ("They say: define photosynthesis? Chlorophyll!", [4]),
         "clean": (prose(11, 100_000), []),
         "null": (None, []),
         "empty": ("", []),
@@ -147,3 +148,40 @@ def test_a_short_question_and_its_answer_leak_with_words_between_them(spark):
     found = [row.leaks for row in sorted(marked.collect())]
     assert [[leak.item_id for leak in leaks] for leaks in found] == list(texts.values())
     assert {leak[2:] for leaks in found for leak in leaks} == {(1, 1)}
+
+
+def test_items_of_one_to_three_words_must_be_found_in_full(spark):
+    # The quiz items and the texts are made up for the test.
+    quiz = [(1, "Mitochondrion", None), (2, "Sodium?", "Na"), (3, "", "red giant"), (4, "?", "!")]
+    texts = {
+        "mitochondrion": [1],
+        "sodium is written Na in a Red Giant": [2, 3],
+        "sodium in a giant red mitochondrial star?!": [],
+    }
+    marked = mark_contaminated(documents(spark, list(enumerate(texts))), items(spark, quiz))
+    assert [ids for _, ids in rows_of(marked, "doc_id", "leaks.item_id")] == list(texts.values())
+
+
+@pytest.mark.parametrize(("max_index_bytes", "max_broadcast"), [(1 << 20, 1 << 20), (60, 9000)])
+def test_leaks_and_scores_are_those_of_the_whole_benchmark_however_it_is_divided(
+    spark, monkeypatch, max_index_bytes, max_broadcast
+):
+    monkeypatch.setattr(decontamination, "MAX_BROADCAST_BYTES", max_broadcast)
+    stem = "which one of the following statements about this topic is".split()
+    quiz = [stem + [f"own{n}x{place}" for place in range(3 + n % 4)] for n in range(14)]
+    texts = [stem, *(item[:length] for item in quiz[:5] for length in range(11, len(item) + 1))]
+
+    def pairs(lists: list[list[str]]) -> list[list[tuple]]:
+        return [list(zip(words, words[1:])) for words in lists]
+
+    # Every text has ten words of every item in a row, so its score alone decides.
+    scores = all_scores(pairs(quiz), pairs(texts))
+    wanted = {pair: score for pair, score in scores.items() if score >= 0.3}
+    assert len(texts) / 2 < len(wanted) < len(texts)
+    marked = mark_contaminated(
+        documents(spark, [(n, " ".join(words)) for n, words in enumerate(texts)]),
+        items(spark, [(n, " ".join(words), None) for n, words in enumerate(quiz)]),
+        max_index_bytes=max_index_bytes,
+    )
+    found = {(n, leak.item_id): leak.score for n, _, leaks in marked.collect() for leak in leaks}
+    assert found == pytest.approx(wanted)
