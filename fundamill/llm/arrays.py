@@ -87,9 +87,9 @@ def string_bytes(strings: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def compress(data: bytes) -> bytes:
+def compress(data: bytes, level: int = _LEVEL) -> bytes:
     """Bytes compressed with Zstandard, which packs text far better than a shuffle's own codec."""
-    return len(data).to_bytes(_SIZE_BYTES) + pa.Codec("zstd", _LEVEL).compress(data, asbytes=True)
+    return len(data).to_bytes(_SIZE_BYTES) + pa.Codec("zstd", level).compress(data, asbytes=True)
 
 
 def decompress(packed: bytes) -> bytes:
@@ -98,10 +98,10 @@ def decompress(packed: bytes) -> bytes:
     return pa.decompress(packed[_SIZE_BYTES:], size, "zstd", asbytes=True)
 
 
-def pack_numbers(numbers: np.ndarray) -> bytes:
+def pack_numbers(numbers: np.ndarray, level: int = _LEVEL) -> bytes:
     """Non-negative integers in the narrowest type that holds them, compressed."""
     width = np.min_scalar_type(numbers.max(initial=0)).itemsize
-    return bytes([width]) + compress(numbers.astype(f"<u{width}").tobytes())
+    return bytes([width]) + compress(numbers.astype(f"<u{width}").tobytes(), level)
 
 
 def unpack_numbers(packed: bytes) -> np.ndarray:

@@ -2,10 +2,14 @@
 
     P(word | previous word) = P(its class | previous word's class) * P(word | its class)
 
-The classes come from exchange clustering in two steps. The commonest words are exchanged until they
-settle, on a table of their bigrams whose size is fixed. Then all other words make one exchange at
-the same time, on the executors, each to the class that suits its neighbours best. Every count
-covers all training documents, and the vocabulary has no limit: it is never collected or broadcast.
+The classes come from exchange clustering of all words; see `word_classes`. Every count covers all
+training documents, and the vocabulary has no limit: it is never collected or broadcast.
+
+Tokens are the words between ASCII white space, with A-Z in lower case, and one end. A null or empty
+text is just an end, and texts of any length are read whole. A row trains if `held_out` is null.
+Repeated rows count each time, and ids may be null. Of equally common words and equally good classes
+the lower one wins. With nothing to learn from every word is unknown, and an empty table gives an
+empty result.
 """
 
 from collections.abc import Iterator
@@ -18,233 +22,193 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundamill.llm.arrays import as_lists, list_lengths, owners_of
-from fundamill.llm.exchange import class_bigrams, exchange
+from fundamill.llm.arrays import as_lists, owners_of
 from fundamill.llm.frames import doc_id, fold_arrays, readable_text
 from fundamill.llm.word_blocks import BLOCK_BYTES, Block, WordBlocks, blocks_in
+from fundamill.llm.word_classes import (
+    Clustering,
+    cluster,
+    count_pairs,
+    smoothed_rows,
+    training_codes,
+    with_classes,
+)
 from fundamill.sources.folders import materialize
 
 N_CLASSES = 32
 N_COMMON_WORDS = 1024
+MIN_GAIN = 0.01
 
-# No word is empty, so the empty string can stand for a document's end.
-_END = b""
-# How many observations of the overall class distribution are added to each class's own.
-_PRIOR_STRENGTH = 20.0
-_WORDS_AT_ONCE = 2**14
 _SCORES = (
     "doc_id LONG, held_out BOOLEAN, n_tokens LONG, n_known LONG, base_score DOUBLE, score DOUBLE"
 )
 
 
 def _tokens(texts: pa.StringArray) -> pa.ListArray:
-    """Each text's words with A-Z in lower case, and then `_END`, left by a final space."""
+    """Each text's words with A-Z in lower case, and then the end, left by a final space."""
     ended = pc.binary_join_element_wise(pc.ascii_lower(texts), "", " ")
     return pc.ascii_split_whitespace(pc.ascii_ltrim_whitespace(ended))
 
 
-def _training_codes(block: Block) -> np.ndarray:
-    """The tokens of the training documents. Read as a ring, each document follows an end."""
-    held_out = block.rows["held_out"].to_numpy(zero_copy_only=False)
-    return block.codes[np.repeat(~held_out, block.lengths)]
+def _own_counts(block: Block) -> np.ndarray:
+    return np.bincount(training_codes(block), minlength=len(block.words))
 
 
-def _count_pairs(table: np.ndarray, ring: np.ndarray) -> None:
-    cells = np.roll(ring, 1).astype(np.int64) * len(table) + ring
-    table += np.bincount(cells, minlength=table.size).reshape(table.shape)
+def _one_each(numbers: np.ndarray) -> pa.ListArray:
+    return as_lists(numbers, np.ones(len(numbers), int))
 
 
-def _smoothed_rows(pairs: np.ndarray) -> np.ndarray:
-    """P(column | row), drawn towards P(column) where a row has few observations."""
-    overall = (pairs.sum(axis=0) + 1) / (pairs.sum() + pairs.shape[1])
-    return (pairs + _PRIOR_STRENGTH * overall) / (pairs.sum(axis=1)[:, None] + _PRIOR_STRENGTH)
+def _counts(block: Block) -> np.ndarray:
+    """After the join to `_Vocabulary`, how often all training documents have each of its words."""
+    return block.answers.flatten().to_numpy().astype(np.int64)
 
 
-def _word_counts(blocks: WordBlocks) -> DataFrame:
-    """Each `word` of the training documents with its `count`."""
+class _Vocabulary:
+    """One shard of the words, which adds up their counts."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks_in(batches):
-            counts = np.bincount(_training_codes(block), minlength=len(block.words))
-            yield pa.record_batch({"word": block.words, "count": counts}).filter(counts > 0)
+    def __init__(self):
+        self.counts: dict[bytes, int] = {}
 
-    by_block = blocks.table.mapInArrow(count, "word BINARY, count LONG")
-    return by_block.groupBy("word").agg(F.sum("count").alias("count"))
+    def learn(self, words: list[bytes], evidence: pa.ListArray) -> None:
+        so_far = np.fromiter(map(self.counts.get, words, repeat(0)), np.int64, len(words))
+        self.counts.update(zip(words, (so_far + evidence.flatten().to_numpy()).tolist()))
 
+    def answer(self, words: list[bytes]) -> pa.ListArray:
+        return _one_each(np.fromiter(map(self.counts.get, words), np.int64, len(words)))
 
-@dataclass(frozen=True)
-class _CommonWords:
-    """The commonest words, clustered. Two more classes hold the end and all other words."""
 
-    classes: dict[bytes, int]
-    pairs: np.ndarray
-    """The counts of class pairs."""
+def _totals(counted: WordBlocks, n_common_words: int) -> tuple[int, int, list[bytes]]:
+    """The numbers of all and of distinct training tokens, and the commonest words."""
 
-    @classmethod
-    def cluster(cls, blocks: WordBlocks, words: list[bytes], n_classes: int) -> "_CommonWords":
-        numbers = {word: number for number, word in enumerate([*words, _END])}
-        rest = len(numbers)
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks_in(batches):
+            counts = _counts(block)
+            sizes, groups = np.unique(counts, return_inverse=True)
+            n_tokens = np.bincount(groups, _own_counts(block)).astype(np.int64)
+            best = 1 + np.argsort(-counts[1:], kind="stable")[:n_common_words]
+            words = [None] * len(sizes) + [block.words[code] for code in best]
+            yield pa.record_batch(
+                {
+                    "word": pa.array(words, pa.binary()),
+                    "count": np.append(sizes, counts[best]),
+                    "n_tokens": np.append(n_tokens, np.zeros_like(best)),
+                }
+            )
+
+    columns = "word BINARY, count LONG, n_tokens LONG"
+    summaries = materialize(counted.table.mapInArrow(summarise, columns).where("count > 0"))
+    # The words that occur c times have c tokens each.
+    by_count = summaries.groupBy("count").agg(F.sum("n_tokens").alias("n_tokens"))
+    n_tokens, n_distinct = by_count.selectExpr("sum(n_tokens)", "sum(n_tokens div count)").first()
+    ranked = summaries.dropna().distinct().orderBy(F.desc("count"), "word")
+    return n_tokens or 0, n_distinct or 0, [bytes(row.word) for row in ranked.take(n_common_words)]
 
-        def count(table: np.ndarray, batches: Iterator[pa.RecordBatch]) -> None:
-            for block in blocks_in(batches):
-                found = np.fromiter(map(numbers.get, block.words, repeat(rest)), np.int32)
-                _count_pairs(table, found[_training_codes(block)])
 
-        bigrams = fold_arrays(blocks.table, (rest + 1, rest + 1), count).astype(float)
-        start = np.array([*np.arange(len(words)) % n_classes, n_classes, n_classes + 1])
-        classes = exchange(bigrams, start, n_classes)
-        pairs = class_bigrams(bigrams, classes, n_classes + 2)
-        return cls(dict(zip(numbers, classes.tolist())), pairs)
+@dataclass(frozen=True)
+class ClassModel:
+    """A corpus in blocks, with the count and the class of each of their words."""
 
-    def contexts(self, block: Block) -> pa.ListArray:
-        """For each of a block's words, its training contexts and how often it has each, by turns.
+    blocks: DataFrame
+    clustering: Clustering
+    n_tokens: int
+    n_distinct: int
 
-        A context is the class of the word before, or the number of classes plus that of the next.
+    @classmethod
+    def learn(
+        cls,
+        docs: DataFrame,
+        held_out: Column,
+        n_classes: int = N_CLASSES,
+        n_common_words: int = N_COMMON_WORDS,
+        block_bytes: int = BLOCK_BYTES,
+        min_gain: float = MIN_GAIN,
+    ) -> "ClassModel":
+        """Learn from the rows of `docs(doc_id, text)` that are not `held_out`.
+
+        The classes start from the `n_common_words` commonest words. Then all words are exchanged
+        until a step lowers the training perplexity by no more than the share `min_gain`.
         """
-        width = len(self.pairs)
-        classes = np.fromiter(map(self.classes.get, block.words, repeat(width - 1)), np.int32)
-        codes = _training_codes(block)
-        ring, cells = classes[codes], codes.astype(np.int64) * 2 * width
-        both = np.concatenate([cells + np.roll(ring, 1), cells + width + np.roll(ring, -1)])
-        cells, times = np.unique(both, return_counts=True)
-        words, contexts = np.divmod(cells, 2 * width)
-        lengths = 2 * np.bincount(words, minlength=len(block.words))
-        return as_lists(np.stack([contexts, times], axis=1, dtype=np.int32).ravel(), lengths)
-
-    def best_classes(self, contexts: np.ndarray) -> np.ndarray:
-        """For each row of context counts, the open class in which the text becomes likeliest.
-
-        This is the exchange criterion for a word that is too rare to change its class's counts.
+        marked = F.coalesce(held_out, F.lit(False)).alias("held_out")
+        blocks = WordBlocks.of(docs.select(doc_id(), marked, readable_text()), _tokens, block_bytes)
+        counted = blocks.join(_Vocabulary, lambda block: _one_each(_own_counts(block)), reused=True)
+        n_tokens, n_distinct, commonest = _totals(counted, n_common_words)
+        clustering, classes = cluster(blocks.table, n_distinct, commonest, n_classes, min_gain)
+        return cls(with_classes(counted.table, classes), clustering, n_tokens, n_distinct)
+
+    def words(self) -> DataFrame:
+        """Each training `word` with its `count` and `word_class`. The end is the empty word."""
+        clustering = self.clustering
+
+        def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block, classes in clustering.in_blocks(batches):
+                columns = [pa.array(block.words, pa.string()), _counts(block), classes]
+                yield pa.record_batch(columns, ["word", "count", "word_class"])
+
+        found = self.blocks.mapInArrow(listed, "word STRING, count LONG, word_class INT")
+        return found.where("count > 0").distinct()
+
+    def _class_statistics(self) -> tuple[np.ndarray, np.ndarray]:
+        """The probabilities of class transitions, and the number of tokens in each class.
+
+        Words that were never seen form the last class. As in Good-Turing estimation, it is taken to
+        behave like the words that were seen once.
         """
-        log_chances = np.log(np.hstack([_smoothed_rows(self.pairs.T), _smoothed_rows(self.pairs)]))
-        log_sizes = np.log1p(self.pairs.sum(axis=1))
-        return (contexts @ log_chances.T + log_sizes)[:, :-2].round(6).argmax(axis=1)
+        clustering, unknown = self.clustering, self.clustering.n_classes + 1
 
-
-class _Vocabulary:
-    """One shard of the words. It adds up their contexts, and tells each one's count and class."""
-
-    def __init__(self, common: _CommonWords):
-        self.common = common
-        self.width = 2 * len(common.pairs)
-        self.numbers: dict[bytes, int] = {}
-        # Sparse counts by word and context. The first part is summed up, the others are new.
-        self.cells, self.times = [np.zeros(0, np.int64)], [np.zeros(0)]
-        self.entries: np.ndarray | None = None
-
-    def learn(self, words: list[bytes], evidence: pa.ListArray) -> None:
-        numbers = np.array([self.numbers.setdefault(word, len(self.numbers)) for word in words])
-        contexts, times = evidence.flatten().to_numpy().astype(np.int64).reshape(-1, 2).T
-        self.cells.append(np.repeat(numbers, list_lengths(evidence) // 2) * self.width + contexts)
-        self.times.append(times)
-        if len(self.cells) % 16 == 0 and sum(map(len, self.cells)) > 2 * len(self.cells[0]):
-            self._sum_up()
-
-    def answer(self, words: list[bytes]) -> pa.ListArray:
-        if self.entries is None:
-            self.entries = self._counts_and_classes()
-        entries = self.entries[[self.numbers[word] for word in words]]
-        return as_lists(entries.ravel(), np.full(len(words), 2))
-
-    def _sum_up(self) -> None:
-        cells, places = np.unique(np.concatenate(self.cells), return_inverse=True)
-        self.cells, self.times = [cells], [np.bincount(places, np.concatenate(self.times))]
-
-    def _counts_and_classes(self) -> np.ndarray:
-        self._sum_up()
-        entries = np.zeros((len(self.numbers), 2), np.int64)
-        for first in range(0, len(entries), _WORDS_AT_ONCE):
-            part = entries[first : first + _WORDS_AT_ONCE]
-            contexts, offset = np.zeros((len(part), self.width)), first * self.width
-            low, high = np.searchsorted(self.cells[0], [offset, offset + contexts.size])
-            contexts.put(self.cells[0][low:high] - offset, self.times[0][low:high])
-            part[:, 0], part[:, 1] = contexts.sum(axis=1) / 2, self.common.best_classes(contexts)
-        for word in self.common.classes.keys() & self.numbers.keys():
-            entries[self.numbers[word], 1] = self.common.classes[word]
-        return entries
-
-
-def _counts_and_classes(block: Block) -> np.ndarray:
-    return block.answers.flatten().to_numpy().astype(np.int64).reshape(-1, 2).T
-
-
-def _class_statistics(joined: WordBlocks, unknown: int) -> tuple[np.ndarray, np.ndarray]:
-    """The probabilities of class transitions, and the number of tokens in each class.
-
-    Words that were never seen form the class `unknown`. As in Good-Turing estimation, it is taken
-    to behave like the words that were seen once.
-    """
-
-    def count(table: np.ndarray, batches: Iterator[pa.RecordBatch]) -> None:
-        as_seen, as_if_unknown = np.split(table, 2)
-        for block in blocks_in(batches):
-            (counts, classes), codes = _counts_and_classes(block), _training_codes(block)
-            _count_pairs(as_seen, classes[codes])
-            _count_pairs(as_if_unknown, np.where(counts == 1, unknown, classes)[codes])
-
-    table = fold_arrays(joined.table, (2 * (unknown + 1), unknown + 1), count)
-    pairs, as_if_unknown = np.split(table, 2)
-    pairs[unknown], pairs[:, unknown] = as_if_unknown[unknown], as_if_unknown[:, unknown]
-    return _smoothed_rows(pairs), np.maximum(pairs.sum(axis=0), 1)
-
-
-def score_documents(
-    docs: DataFrame,
-    held_out: Column,
-    n_classes: int = N_CLASSES,
-    n_common_words: int = N_COMMON_WORDS,
-    block_bytes: int = BLOCK_BYTES,
-) -> DataFrame:
-    """Learn from the rows of `docs(doc_id, text)` that are not `held_out`, and score all rows.
-
-    Tokens are the words between ASCII white space, with A-Z in lower case, and one end. The result
-    has `doc_id`, `held_out`, `n_tokens`, `n_known` (those seen in training), `train_tokens`, and
-    the text's log10 probability twice: `base_score` under an add-one unigram model, as a yardstick,
-    and `score` under the class model, followed by that model's `perplexity`. An unknown word is as
-    likely as a word seen once, so gibberish gains nothing.
-
-    A null or empty text is just an end, and texts of any length are scored whole. A row trains if
-    `held_out` is null. Repeated rows count each time, and ids may be null. Of equally common words
-    and equally good classes the lower one wins. With nothing to learn from every word is unknown,
-    and an empty table gives an empty result.
-    """
-    marked = F.coalesce(held_out, F.lit(False)).alias("held_out")
-    blocks = WordBlocks.of(docs.select(doc_id(), marked, readable_text()), _tokens, block_bytes)
-    counts = materialize(_word_counts(blocks))
-    train_tokens, n_distinct = counts.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
-    ranked = counts.where(F.length("word") > 0).orderBy(F.desc("count"), "word")
-    commonest = [bytes(row.word) for row in ranked.take(n_common_words)]
-    common = _CommonWords.cluster(blocks, commonest, n_classes)
-    joined = blocks.join(lambda: _Vocabulary(common), common.contexts, reused=True)
-    unknown = n_classes + 1
-    transitions, class_sizes = _class_statistics(joined, unknown)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks_in(batches):
-            counts, classes = _counts_and_classes(block)
-            classes = np.where(counts > 0, classes, unknown)
-            ring, owners = classes[block.codes], owners_of(block.lengths)
-            base = np.log10((counts + 1) / (train_tokens + n_distinct + 1))
-            emitted = np.log10(np.maximum(counts, 1) / class_sizes[classes])
-            chances = np.log10(transitions)[np.roll(ring, 1), ring] + emitted[block.codes]
-            yield pa.record_batch(
-                {
-                    "doc_id": block.rows["doc_id"],
-                    "held_out": block.rows["held_out"],
-                    "n_tokens": block.lengths.astype(np.int64),
-                    "n_known": np.bincount(owners, (counts > 0)[block.codes]).astype(np.int64),
-                    "base_score": np.bincount(owners, base[block.codes]),
-                    "score": np.bincount(owners, chances),
-                }
-            )
-
-    return joined.table.mapInArrow(score, _SCORES).select(
-        "doc_id",
-        "held_out",
-        "n_tokens",
-        "n_known",
-        F.lit(train_tokens).cast("long").alias("train_tokens"),
-        "base_score",
-        "score",
-        F.pow(10, -F.col("score") / F.col("n_tokens")).alias("perplexity"),
-    )
+        def count(table: np.ndarray, batches: Iterator[pa.RecordBatch]) -> None:
+            as_seen, as_if_unknown = np.split(table, 2)
+            for block, classes in clustering.in_blocks(batches):
+                codes = training_codes(block)
+                count_pairs(as_seen, classes[codes])
+                count_pairs(as_if_unknown, np.where(_counts(block) == 1, unknown, classes)[codes])
+
+        table = fold_arrays(self.blocks, (2 * (unknown + 1), unknown + 1), count)
+        pairs, as_if_unknown = np.split(table, 2)
+        pairs[unknown], pairs[:, unknown] = as_if_unknown[unknown], as_if_unknown[:, unknown]
+        return smoothed_rows(pairs), np.maximum(pairs.sum(axis=0), 1)
+
+    def scores(self) -> DataFrame:
+        """A row for each document, held out or not, with its log10 probability under two models.
+
+        The columns are `doc_id`, `held_out`, `n_tokens`, `n_known` (those seen in training),
+        `train_tokens`, `base_score` under an add-one unigram model as a yardstick, and `score` and
+        `perplexity` under the class model. An unknown word is as likely as a word seen once, so
+        gibberish gains nothing.
+        """
+        clustering, base_total = self.clustering, self.n_tokens + self.n_distinct + 1
+        transitions, class_sizes = self._class_statistics()
+
+        def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block, classes in clustering.in_blocks(batches):
+                counts = _counts(block)
+                classes = np.where(counts > 0, classes, clustering.n_classes + 1)
+                ring, owners = classes[block.codes], owners_of(block.lengths)
+                base = np.log10((counts + 1) / base_total)
+                emitted = np.log10(np.maximum(counts, 1) / class_sizes[classes])
+                chances = np.log10(transitions)[np.roll(ring, 1), ring] + emitted[block.codes]
+                yield pa.record_batch(
+                    {
+                        "doc_id": block.rows["doc_id"],
+                        "held_out": block.rows["held_out"],
+                        "n_tokens": block.lengths.astype(np.int64),
+                        "n_known": np.bincount(owners, (counts > 0)[block.codes]).astype(np.int64),
+                        "base_score": np.bincount(owners, base[block.codes]),
+                        "score": np.bincount(owners, chances),
+                    }
+                )
+
+        return self.blocks.mapInArrow(score, _SCORES).select(
+            "doc_id",
+            "held_out",
+            "n_tokens",
+            "n_known",
+            F.lit(self.n_tokens).cast("long").alias("train_tokens"),
+            "base_score",
+            "score",
+            F.pow(10, -F.col("score") / F.col("n_tokens")).alias("perplexity"),
+        )
+
+
+def score_documents(docs: DataFrame, held_out: Column, *settings, **named_settings) -> DataFrame:
+    """`ClassModel.learn` with these settings, and then its `scores`."""
+    return ClassModel.learn(docs, held_out, *settings, **named_settings).scores()

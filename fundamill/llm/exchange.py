@@ -2,8 +2,6 @@
 
 import numpy as np
 
-_MAX_SWEEPS = 50
-
 
 def _entropy_term(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))
@@ -47,7 +45,7 @@ def exchange(bigrams: np.ndarray, classes: np.ndarray, n_open: int) -> np.ndarra
     pairs = class_bigrams(bigrams, classes, n_classes)
     repeats = bigrams.diagonal()
     others = bigrams - np.diag(repeats)
-    for _ in range(_MAX_SWEEPS):
+    while True:
         earlier = classes.copy()
         for word in np.flatnonzero(classes < n_open):
             before = np.bincount(classes, others[:, word], n_classes)
@@ -58,8 +56,7 @@ def exchange(bigrams: np.ndarray, classes: np.ndarray, n_open: int) -> np.ndarra
                 classes[word] = gains.argmax()
             _shift(pairs, classes[word], before, after, repeats[word])
         if (classes == earlier).all():
-            break
-    return classes
+            return classes
 
 
 def _shift(

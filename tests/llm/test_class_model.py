@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fundamill.llm.class_model import score_documents
+from fundamill.llm import word_classes
+from fundamill.llm.class_model import ClassModel, score_documents
 from fundamill.llm.exchange import class_bigrams, exchange, log_likelihood
 from tests.helpers import by_key, rows_of
 from tests.llm.corpus import documents, in_order, prose
@@ -89,3 +90,69 @@ def test_nothing_to_learn_from(spark):
     assert score_documents(documents(spark, []), F.lit(False)).collect() == []
     [row] = score_documents(documents(spark, [(1, "a b")]), F.lit(True)).collect()
     assert row[:6] == (1, True, 3, 0, 0, 0) and -math.inf < row.score < 0
+
+
+def _ring(rows: list[tuple]) -> list[str]:
+    return [token for _, text in rows for token in (*text.split(), "")]
+
+
+def _class_pairs(ring: list[str], classes: dict, size: int) -> np.ndarray:
+    pairs = np.zeros((size, size))
+    for before, token in zip(["", *ring], ring):
+        pairs[classes.get(before, size - 1), classes.get(token, size - 1)] += 1
+    return pairs
+
+
+def _exchanged_in_one_place(ring: list[str], n_classes: int, n_seeds: int) -> tuple[dict, int]:
+    """The classes from steps over all words until one gains 1% or less, and their number."""
+    counts, size = Counter(filter(None, ring)), n_classes + 2
+    seeds = [*sorted(counts, key=lambda word: (-counts[word], word))[:n_seeds], ""]
+    bigrams = _class_pairs(ring, {word: n for n, word in enumerate(seeds)}, n_seeds + 2)
+    start = np.array([*np.arange(n_seeds) % n_classes, n_classes, size - 1])
+    classes, results = dict(zip(seeds, exchange(bigrams, start, n_classes))), []
+    while len(results) < 2 or math.exp(results[-2][0] - results[-1][0]) < 0.99:
+        contexts = {word: np.zeros(2 * size) for word in ring}
+        for before, token, after in zip(["", *ring], ring, ring[1:]):
+            contexts[token][classes.get(before, size - 1)] += 1
+            contexts[token][classes.get(after, size - 1) + size] += 1
+        pairs = _class_pairs(ring, classes, size)
+        best = word_classes.best_classes(np.array(list(contexts.values())), pairs)
+        classes = dict(zip(contexts, best.tolist())) | {"": n_classes}
+        results.append((log_likelihood(_class_pairs(ring, classes, size)) / len(ring), classes))
+    return max(results, key=lambda result: result[0])[1], len(results)
+
+
+def test_classes_and_scores_equal_those_of_a_plain_class_bigram_model(spark, monkeypatch):
+    monkeypatch.setattr(word_classes, "WORDS_PER_SHARD", 25)
+    # No seed is among the x, y and z, so only repeated steps can tell those apart.
+    others = str.maketrans("abc", "xyz")
+    rows = [(n, sentences(n, 60)) for n in range(12)] + [(20, "tied1 tied2"), (21, "tied2 tied1")]
+    rows += [(n, f"{sentences(n, 1)} {sentences(n, 2).translate(others)}") for n in range(30, 70)]
+    held_out = [(-1, sentences(99, 20)), (-2, "unheard a1 x1 unheard"), (-3, "")]
+    docs = documents(spark, rows + held_out)
+    model = ClassModel.learn(docs, F.expr(NEGATIVE_ID), 6, 6, block_bytes=1500)
+
+    ring = _ring(rows)
+    counts, (classes, n_steps) = Counter(ring), _exchanged_in_one_place(ring, 6, 6)
+    assert n_steps > 2
+    assert rows_of(model.words()) == sorted((word, counts[word], classes[word]) for word in counts)
+
+    pairs, unknown = _class_pairs(ring, classes, 8), 7
+    without_singles = _class_pairs(ring, {w: classes[w] for w in counts if counts[w] > 1}, 8)
+    pairs[unknown], pairs[:, unknown] = without_singles[unknown], without_singles[:, unknown]
+
+    def log_chance(before: str, token: str) -> float:
+        one, other = classes.get(before, unknown), classes.get(token, unknown)
+        size = pairs[:, other].sum()
+        overall = (size + 1) / (pairs.sum() + 8)
+        follows = (pairs[one, other] + 20 * overall) / (pairs[one].sum() + 20)
+        return math.log10(follows * max(counts[token], 1) / size)
+
+    tokens = {doc_id: _ring([(doc_id, text)]) for doc_id, text in rows + held_out}
+    assert by_key(model.scores(), "doc_id", "score") == pytest.approx(
+        {doc_id: sum(map(log_chance, ["", *own], own)) for doc_id, own in tokens.items()}
+    )
+
+
+def test_of_equally_good_classes_the_lowest_wins():
+    assert word_classes.best_classes(np.ones((1, 10)), np.ones((5, 5))).tolist() == [0]
