@@ -1,36 +1,58 @@
-"""The longest common subsequence of two sequences, in linear space (Hirschberg, 1975)."""
+"""The longest common subsequence of two sequences, in little space (Hirschberg, 1975).
 
-import numpy as np
+A row of the usual table is one whole number, with a zero bit wherever the length goes up
+(Crochemore et al., 2001). The time is still the product of the two lengths, but divided by the word
+size.
+"""
 
+from collections import defaultdict, deque
+from collections.abc import Iterator
 
-def _prefix_lengths(one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """For each prefix of `other`, the length of its longest common subsequence with `one`."""
-    lengths = np.zeros(len(other) + 1, np.int32)
-    for item in one:
-        lengths[1:] = np.maximum.accumulate(np.maximum(lengths[1:], lengths[:-1] + (other == item)))
-    return lengths
+import numpy as np
 
+# A table up to this size is kept whole and traced back.
+_TABLE_BITS = 2**27
+# The bit mask of a rarer item is cheaper to build again than to keep.
+_KEPT_FROM = 8
 
-def _common_start(one: np.ndarray, other: np.ndarray) -> int:
-    shorter = min(len(one), len(other))
-    differing = np.flatnonzero(one[:shorter] != other[:shorter])
-    return differing[0] if len(differing) else shorter
+
+def _rows(one: list[int], other: list[int]) -> Iterator[int]:
+    """The table's row for each prefix of `one`, the empty one first."""
+    places, masks = defaultdict(list), {}
+    for place, item in enumerate(other):
+        places[item].append(place)
+    yield (row := (ones := (1 << len(other)) - 1))
+    for item in one:
+        mask = masks.get(item) or sum(1 << place for place in places[item])
+        if len(places[item]) >= _KEPT_FROM:
+            masks[item] = mask
+        matched = row & mask
+        yield (row := (row + matched | row ^ matched) & ones)
 
 
-def _align(one: np.ndarray, other: np.ndarray, matched: np.ndarray) -> None:
-    head = _common_start(one, other)
-    tail = _common_start(one[head:][::-1], other[head:][::-1])
-    matched[:head] = matched[len(one) - tail :] = True
-    one, other, matched = (part[head : len(part) - tail] for part in (one, other, matched))
-    if len(one) <= 1 or not len(other):
-        matched[:] = [item in other for item in one]
-        return
-    half = len(one) // 2
-    forward = _prefix_lengths(one[:half], other)
-    backward = _prefix_lengths(one[half:][::-1], other[::-1])
-    cut = (forward + backward[::-1]).argmax()
-    _align(one[:half], other[:cut], matched[:half])
-    _align(one[half:], other[cut:], matched[half:])
+def _prefix_lengths(one: list[int], other: list[int]) -> np.ndarray:
+    """For each prefix of `other`, the length of its longest common subsequence with `one`."""
+    [row] = deque(_rows(one, other), maxlen=1)
+    packed = np.frombuffer(row.to_bytes(len(other) // 8 + 1, "little"), np.uint8)
+    stays = np.unpackbits(packed, count=len(other), bitorder="little")
+    return np.append(0, np.cumsum(stays == 0))
+
+
+def _align(one: list[int], other: list[int]) -> list[int]:
+    if len(one) > 1 and len(one) * len(other) > _TABLE_BITS:
+        half = len(one) // 2
+        forward = _prefix_lengths(one[:half], other)
+        backward = _prefix_lengths(one[half:][::-1], other[::-1])
+        cut = (forward + backward[::-1]).argmax()
+        later = _align(one[half:], other[cut:])
+        return _align(one[:half], other[:cut]) + [half + place for place in later]
+    rows, open_columns, places = list(_rows(one, other)), (1 << len(other)) - 1, []
+    for place in reversed(range(len(one))):
+        rises = ~rows[place + 1] & open_columns
+        if rises.bit_count() > (~rows[place] & open_columns).bit_count():
+            places.append(place)
+            open_columns = (1 << rises.bit_length() - 1) - 1
+    return places
 
 
 def common_subsequence(one: list[int], other: list[int]) -> set[int]:
@@ -38,8 +60,4 @@ def common_subsequence(one: list[int], other: list[int]) -> set[int]:
     both = set(one) & set(other)
     places = [place for place, item in enumerate(one) if item in both]
     own, theirs = [one[place] for place in places], [item for item in other if item in both]
-    if own == theirs:
-        return set(places)
-    matched = np.zeros(len(own), bool)
-    _align(np.array(own), np.array(theirs), matched)
-    return {places[at] for at in np.flatnonzero(matched)}
+    return set(places) if own == theirs else {places[at] for at in _align(own, theirs)}

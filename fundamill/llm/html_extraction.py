@@ -5,13 +5,14 @@ pages are put in order of their paths, a page's lines are aligned with those of
 neighbours by longest common subsequence, and the lines shared with both are deleted. A run of
 copies of one page, however long, counts as one neighbour, so its members meet different pages.
 
-The markup then corrects what a comparison can't know. Adverts and comments differ from page to
-page, but go if they are marked as such; and a paragraph in the body of an article stays even if the
-neighbours happen to have it too.
+What is left is the page's own, and its largest run is the main text, whatever wraps it. The markup
+only removes what a comparison can't know: the adverts, comments and teasers beside that run, which
+differ from page to page.
 
 Only hashes of lines are sorted and paired, in ranges of paths, so one host can be of any size.
 """
 
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from zlib import crc32
 
@@ -23,9 +24,9 @@ from pyspark.sql import functions as F
 from fundamill.llm.alignment import common_subsequence
 from fundamill.llm.arrays import compress, decompress, rows_in
 from fundamill.llm.frames import limit_arrow_batches, readable_text
-from fundamill.llm.html_lines import Line, text_lines
+from fundamill.llm.html_lines import Fence, Line, text_lines
 from fundamill.operators.ordered import number_rows, running_total, with_previous
-from fundamill.operators.skew import salted_join, with_group_totals
+from fundamill.operators.skew import look_up, salted_join, with_group_totals
 from fundamill.sources.folders import materialize
 
 N_PARTNERS = 2
@@ -33,6 +34,10 @@ N_PARTNERS = 2
 _ADDRESSES_PER_RANGE = 64
 # The share of their bodies' characters that near copies have in common.
 _COPY_SHARE = 0.75
+# The share of a host's neighbouring pages that must have a line of their articles in common.
+_HOST_WIDE_SHARE = 0.8
+# An untitled article is a teaser if the page has so many times its text around it.
+_TEASER_RATIO = 4
 _SKETCH = pa.struct({"outline": pa.binary(), "body": pa.list_(pa.int64())})
 _URL = r"(?s)://([^/?#]*)([^#]*)"
 # Query parameters that track a visit and don't choose the page.
@@ -44,46 +49,100 @@ def outline(lines: list[Line]) -> list[int]:
     return [crc32(line.text.encode()) for line in lines]
 
 
-def _best_zone(lines: list[Line]) -> str:
-    zones = {line.zone for line in lines}
-    return next((zone for zone in ("article", "main") if zone in zones), "page")
+def _n_chars(lines: list[Line]) -> int:
+    return sum(len(line.text) for line in lines if not line.only_links)
+
+
+def _wrappers(own: list[Line], all_lines: list[Line]) -> set[Fence | None]:
+    """The fences around the main run of a page's `own` lines, which thus hold no furniture.
+
+    Comments can outweigh a story, so a plain fence is overruled only for an article with no rival.
+    """
+    runs, n_lines = defaultdict(list, {None: []}), Counter(line.fence for line in all_lines)
+    for line in own:
+        runs[line.fence].append(line)
+
+    def has_story(fence: Fence | None) -> bool:
+        return any(line.zone not in ("page", "header") for line in runs[fence])
+
+    def is_titled(fence: Fence | None) -> bool:
+        return any(line.tag == "h1" and line.zone != "header" for line in runs[fence])
+
+    is_free_run_marked, is_unrivalled = has_story(None) or is_titled(None), not _n_chars(runs[None])
+
+    def may_wrap(fence: Fence) -> bool:
+        if has_story(fence):
+            return is_unrivalled or not fence.is_plain or (is_titled(fence) and not is_titled(None))
+        spans_page = is_titled(fence) or 2 * n_lines[fence] > len(all_lines)
+        return spans_page and not (fence.is_plain or is_free_run_marked)
+
+    candidates = [fence for fence in runs if fence is None or may_wrap(fence)]
+    wrappers, fence = {None}, max(candidates, key=lambda one: _n_chars(runs[one]))
+    while fence:
+        wrappers.add(fence)
+        fence = fence.outer
+    return wrappers
+
+
+def _without_furniture(own: list[Line], all_lines: list[Line], was_compared: bool) -> list[Line]:
+    """Those of a page's `own` lines that the markup does not set apart from its main run."""
+    wrappers = _wrappers(own, all_lines)
+    unfenced = [line for line in own if line.fence in wrappers]
+    has_main = any("main" in line.zone for line in unfenced)
+    inner, outer = ("main article", "main") if has_main else ("article", "page")
+    article, around = ([line for line in unfenced if line.zone == zone] for zone in (inner, outer))
+    is_titled = any(line.tag == "h1" for line in article)
+    is_enough = is_titled or _TEASER_RATIO * _n_chars(article) >= _n_chars(around)
+    zones = title_zones = {inner} if is_enough else {inner, outer}
+    if not any(line.tag == "h1" and line.zone in zones for line in unfenced):
+        # In a page's header, only a comparison can tell the article's title from the site's name.
+        title_zones = {"page", "main", "header"} if was_compared else {"page", "main"}
+
+    def stays(line: Line) -> bool:
+        if line.tag == "h1":
+            return line.zone in title_zones
+        return line.zone == inner or (line.zone in zones and not line.only_links)
+
+    return list(filter(stays, unfenced))
+
+
+def _sized_hash(line: Line) -> int:
+    return len(line.text) << 32 | crc32(line.text.encode())
 
 
 def _body(lines: list[Line]) -> list[int]:
     """The distinct lines that the markup allows to be main text, each as `length << 32 | hash`."""
-    best = _best_zone(lines)
-    texts = {
-        line.text
-        for line in lines
-        if (line.zone == best and not line.only_links)
-        or (line.tag == "h1" and line.zone != "furniture")
-    }
-    return sorted({len(text) << 32 | crc32(text.encode()) for text in texts})
+    return sorted(set(map(_sized_hash, _without_furniture(lines, lines, was_compared=True))))
 
 
-def main_text(lines: list[Line], partners: list[list[int]]) -> str:
-    """The lines that are a page's own, joined by spaces, given the outlines of its partners."""
-    own = outline(lines)
-    # A copy of the page says nothing about the template.
-    alignments = [common_subsequence(own, other) for other in partners if other != own]
+def _template(lines: list[Line], alignments: list[set[int]], host_wide: set[int]) -> set[int]:
+    """The places of the lines that a page shares with all its partners, and not just by chance.
+
+    A few articles may quote the same paragraph, so one goes only if it is also `host_wide`.
+    """
     shared = set.intersection(*alignments) if alignments else set()
+    story = {at for at, line in enumerate(lines) if "article" in line.zone}
+    body_tags = {"h1", "p", *(lines[at].tag for at in story - shared or story)}
+    body = (at for at in story & shared if lines[at].tag in body_tags)
+    return shared - {at for at in body if _sized_hash(lines[at]) not in host_wide}
 
-    best = _best_zone(lines)
-    unshared = (line for at, line in enumerate(lines) if at not in shared)
-    body_kinds = {line.kind for line in unshared if line.zone == best}
-    # In a page's header, only a comparison can tell the article's title from the site's name.
-    title_zones = ("page", "main", "header") if alignments else ("page", "main")
-    if any((line.tag, line.zone) == ("h1", best) for line in lines):
-        title_zones = (best,)
 
-    def stays(at: int, line: Line) -> bool:
-        if line.zone == "article":
-            in_body = line.kind in body_kinds or line.tag == "h1" or not body_kinds
-            return in_body or at not in shared
-        is_title = line.tag == "h1" and line.zone in title_zones
-        return at not in shared and (is_title or line.zone == best and not line.only_links)
+def _extracted(
+    lines: list[Line], partners: list[list[int]], host_wide: set[int]
+) -> tuple[str, int, int]:
+    """`main_text`, and how many lines the comparison and then the markup deleted."""
+    hashes = outline(lines)
+    # A copy of the page says nothing about the template.
+    alignments = [common_subsequence(hashes, other) for other in partners if other != hashes]
+    template = _template(lines, alignments, host_wide)
+    own = [line for at, line in enumerate(lines) if at not in template]
+    kept = _without_furniture(own, lines, was_compared=bool(alignments))
+    return " ".join(line.text for line in kept), len(template), len(own) - len(kept)
+
 
-    return " ".join(line.text for at, line in enumerate(lines) if stays(at, line))
+def main_text(lines: list[Line], partners: list[list[int]]) -> str:
+    """The lines that are a page's own, joined by spaces, given the outlines of its partners."""
+    return _extracted(lines, partners, host_wide=set())[0]
 
 
 def _sketches(pages: pa.Array) -> pa.Array:
@@ -98,14 +157,16 @@ def _compressed(pages: pa.Array) -> pa.Array:
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts = (
-            main_text(
+        results = (
+            _extracted(
                 text_lines(decompress(html).decode()),
                 [np.frombuffer(partner, "<u4").tolist() for partner in partners or []],
+                set(common or []),
             )
-            for html, partners in rows_in([batch.select(["html", "partners"])])
+            for html, partners, common in rows_in([batch.select(["html", "partners", "host_wide"])])
         )
-        yield batch.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
+        found = dict(zip(("text", "n_shared_lines", "n_marked_lines"), zip(*results)))
+        yield pa.record_batch({"page_id": batch["page_id"], "url": batch["url"], **found})
 
 
 def _shared_folders(path: Column, other: Column) -> Column:
@@ -155,19 +216,43 @@ def _are_near_copies(body: Column, other: Column) -> Column:
     return same_longest & (n_chars(F.array_intersect(body, other)) >= needed)
 
 
-def _runs_of_copies(addresses: DataFrame) -> DataFrame:
-    """For each `host` and `path`, its `run` of neighbouring copies and whether it `opens` that."""
+def _steps(addresses: DataFrame) -> DataFrame:
+    """How the page at each `host` and `path` compares with the one before it."""
     page = F.struct(F.substring_index("path", " ", 1).alias("file"), "body").alias("page")
     pairs = with_previous(addresses.select("host", "path", page), ["host"], ["path"], "page")
     body, other = F.col("page.body"), F.col("previous.body")
     differs = other.isNull() | ~_are_near_copies(body, other)
-    may_differ = (F.col("page.file") != F.col("previous.file")) & (body != other)
-    steps = materialize(
-        pairs.select("host", "path", differs.alias("differs"), may_differ.alias("may_differ"))
+    is_variant = F.concat("page.file", F.lit("/")).startswith(F.concat("previous.file", F.lit("/")))
+    may_differ = ~is_variant & (body != other)
+    return pairs.select(
+        "host",
+        "path",
+        differs.alias("differs"),
+        may_differ.alias("may_differ"),
+        F.when(differs, F.array_intersect(body, other)).alias("common"),
+    )
+
+
+def _host_wide_lines(steps: DataFrame) -> DataFrame:
+    """For each `host` of three or more different pages, the lines that nearly all of them have."""
+    pairs = steps.dropna(subset="common")
+    sizes = pairs.groupBy("host").agg(F.count("*").alias("n_pairs")).where("n_pairs > 1")
+    lines = pairs.select("host", F.explode("common").alias("line")).groupBy("host", "line").count()
+    return (
+        salted_join(lines, sizes, ["host"], ["line"])
+        .where(F.col("count") >= _HOST_WIDE_SHARE * F.col("n_pairs"))
+        .groupBy("host")
+        .agg(F.collect_list("line").alias("host_wide"))
     )
-    counted = with_group_totals(steps, ["host"], ["path"], n_runs=F.count_if("differs"))
-    # What all paths of a host have in common is its template, however little is left besides.
-    opens = F.col("differs") | ((F.col("n_runs") == 1) & F.col("may_differ"))
+
+
+def _runs_of_copies(steps: DataFrame) -> DataFrame:
+    """For each `host` and `path`, its `run` of neighbouring copies and whether it `opens` that."""
+    totals = {"n_runs": F.count_if("differs"), "n_steps": F.count_if("may_differ")}
+    counted = with_group_totals(steps, ["host"], ["path"], **totals)
+    # What three or more paths and all the host share is its template, however little else is left.
+    is_one_template = (F.col("n_runs") == 1) & (F.col("n_steps") > 1)
+    opens = F.col("differs") | (is_one_template & F.col("may_differ"))
     marked = counted.select("host", "path", opens.alias("opens"))
     numbered = running_total(marked, ["host"], ["path"], F.col("opens").cast("long"))
     return numbered.select("host", "path", "opens", F.col("running").alias("run"))
@@ -179,27 +264,34 @@ def _different_partners(sketches: DataFrame) -> DataFrame:
     addresses = materialize(
         distinct.select("host", "path", "sketch.*").where(F.length("outline") > 0)
     )
-    runs = _runs_of_copies(addresses)
+    steps = materialize(_steps(addresses))
+    runs = _runs_of_copies(steps)
     firsts = runs.where("opens")
     outlines = addresses.drop("body").join(firsts, ["host", "path"], "left_semi")
     by_run = nearest_partners(outlines).join(firsts, ["host", "path"]).drop("path", "opens")
     paired = salted_join(runs, by_run, ["host", "run"], ["path"])
-    return paired.select("host", "path", "partners")
+    paired = paired.select("host", "path", "partners")
+    return look_up(paired, _host_wide_lines(steps), "host", ["path"])
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """For each row of `pages(page_id, url, html)`: `page_id`, `url`, `text` and its `n_chars`.
 
     Character references are decoded, white space in a block becomes one space, and the blocks are
-    joined by one space in page order. Pages of any length are read whole.
+    joined by one space in page order. `n_shared_lines` counts the lines that the comparison
+    deleted, and `n_marked_lines` those that the markup did. Pages of any length are read whole;
+    aligning two takes time in the product of their numbers of lines, about a second for 40,000
+    each.
 
     A null or empty page gives an empty text. A page whose URL is null or has no host, or that is
     alone on its host, is judged by its markup only. Rows with the same path are never each other's
-    partners, so repeated rows get the same text. An empty table gives an empty result.
+    partners, so repeated rows get the same text. Of different pages at one address, each is
+    extracted, and that with the greatest outline is their neighbours' partner. An empty table gives
+    an empty result.
 
     Neighbouring copies and near copies are not each other's partners either. If a host has nothing
-    else, near copies on one path are judged by their markup, whatever their query strings, while
-    those on different paths are taken for short pages in a large template.
+    else they are judged by their markup, unless they lie on three or more unrelated paths: then
+    they are taken for short pages in a large template.
     """
     limit_arrow_batches(pages.sparkSession)
     url = F.make_valid_utf8(F.col("url").cast("string"))
@@ -216,5 +308,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     partners = _different_partners(located.where(F.col("host") != "").withColumn("sketch", sketch))
     packed = located.withColumn("html", F.arrow_udf(_compressed, "binary")("html"))
     paired = salted_join(packed, partners, ["host", "path"], ["page_id"], "left")
-    texts = paired.mapInArrow(_extract, "page_id LONG, url STRING, text STRING")
-    return texts.withColumn("n_chars", F.length("text").cast("long"))
+    counts = "n_shared_lines LONG, n_marked_lines LONG"
+    texts = paired.mapInArrow(_extract, f"page_id LONG, url STRING, text STRING, {counts}")
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return texts.select("page_id", "url", "text", n_chars, "n_shared_lines", "n_marked_lines")

@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from dataclasses import dataclass
 from functools import cache
 from html import unescape
 from typing import NamedTuple
@@ -17,7 +18,7 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 # Elements whose content is not shown as text, or is a control.
 UNSEEN = frozenset("audio button canvas datalist object select svg template video".split())
 # Elements and roles that hold a page's furniture.
-FURNITURE = frozenset("aside dialog footer form header menu nav".split())
+FURNITURE = frozenset("aside dialog footer header menu nav".split())
 FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation "
     "search".split()
@@ -29,6 +30,12 @@ FURNITURE_NAMES = frozenset(
     "newsletter notice pagination popup promo related replies reply share sharing sidebar social "
     "sponsor sponsored subscribe".split()
 )
+# Last words of a name that only say what shape its element has, as in `cookie-bar`.
+SHAPES = frozenset(
+    "area articles bar block body bottom box button buttons container content form grid icons item "
+    "items left link links list panel posts right section slot stories text thread top unit "
+    "widget".split()
+)
 # First words of a class that describes an element, as in `has-sidebar`, instead of naming it.
 DESCRIBING = frozenset("category has is no tag with without".split())
 
@@ -49,104 +56,116 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 
 
+@dataclass(frozen=True, eq=False)
+class Fence:
+    """An element that the markup suggests to be furniture, though it may just wrap the page."""
+
+    outer: "Fence | None"
+    is_plain: bool
+    """Whether it or an outer one plainly says so, unlike a form or a `content-sidebar-wrap`."""
+
+
 class Line(NamedTuple):
     """One block of text, with its white space made single spaces."""
 
     text: str
     zone: str
-    """`furniture`, `header`, `article`, `main`, or `page` where the markup says nothing."""
+    """`header`, `article`, `main`, `main article`, or `page` where the markup says nothing."""
     tag: str
-    kind: tuple
-    """Equal for blocks with the same parent, tag and class."""
+    fence: Fence | None
     only_links: bool
 
 
-class _Block(NamedTuple):
+class _Place(NamedTuple):
     zone: str
     tag: str
-    kind: tuple
-    place: int
+    fence: Fence | None
 
 
 class _Element(NamedTuple):
     name: str
-    zone: str
-    block: _Block
+    is_seen: bool
+    place: _Place
 
 
-def _describe(name: str, attribute_text: str) -> tuple[str | None, str]:
-    """The zone that an element opens, if any, and its class."""
+def _describe(name: str, attribute_text: str) -> str | None:
+    """An element's kind: a zone, `unseen`, `furniture`, `form`, or one that `mentions` some."""
     attributes = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(attribute_text)}
-    classes, role = attributes.get("class", ""), attributes.get("role", "").lower()
-    names = set()
-    for label in f"{classes} {attributes.get('id', '')}".split():
+    role, named, mentions = attributes.get("role", "").lower(), {name} & FURNITURE, False
+    for label in f"{attributes.get('class', '')} {attributes.get('id', '')}".split():
         words = [word.lower() for word in _NAME_WORD.findall(label)]
         if DESCRIBING.isdisjoint(words[:1]):
-            names |= FURNITURE_NAMES.intersection(words)
+            mentions |= not FURNITURE_NAMES.isdisjoint(words)
+            named |= FURNITURE_NAMES.intersection([one for one in words if one not in SHAPES][-1:])
     is_hidden = "hidden" in attributes or _NOT_DISPLAYED.search(attributes.get("style", ""))
     if is_hidden or name in UNSEEN:
-        return "unseen", classes
+        return "unseen"
     if name == "main" or role == "main":
-        return "main", classes
+        return "main"
     if name in ("html", "body"):
-        return None, classes
-    if (names | {name} & FURNITURE) == {"header"}:
-        return "header", classes
-    if names or name in FURNITURE or role in FURNITURE_ROLES:
-        return "furniture", classes
-    is_article = "article" in (name, role) or attributes.get("itemprop") == "articleBody"
-    return "article" if is_article else None, classes
-
-
-def _zone_inside(outer: str, opened: str | None) -> str:
-    if opened is None or outer == "unseen":
-        return outer
-    if opened == "header":
-        return "header" if outer == "page" else outer
-    # Comments and teasers are articles too, but a page has only one main part.
-    return outer if (outer, opened) in (("furniture", "article"), ("article", "main")) else opened
+        return None
+    if named == {"header"}:
+        return "header"
+    if named or role in FURNITURE_ROLES:
+        return "furniture"
+    if "article" in (name, role) or attributes.get("itemprop") == "articleBody":
+        return "article"
+    return "form" if name == "form" else "mentions" if mentions else None
+
+
+def _place_inside(outer: _Place, tag: str, kind: str | None) -> _Place:
+    zone, _, fence = outer
+    in_story = zone not in ("page", "header")
+    if kind in ("furniture", "form") or (kind == "mentions" and not in_story):
+        fence = Fence(fence, kind == "furniture" or bool(fence and fence.is_plain))
+    elif kind == "main":
+        # Comments and teasers are articles too, but a page has only one main part.
+        zone, fence = "main article" if "article" in zone else "main", None
+    elif kind == "article":
+        zone = "main article" if "main" in zone else "article"
+    elif kind == "header" and not in_story:
+        zone = "header"
+    return _Place(zone, tag, fence)
 
 
 class _Reader:
     """The open elements, the line being read, and the lines so far."""
 
     def __init__(self):
-        self.stack = [_Element("", "page", _Block("page", "", (), -1))]
+        self.stack = [_Element("", True, _Place("page", "", None))]
         self.open = Counter()
         self.pieces: list[str] = []
         self.only_links = True
         self.lines: list[Line] = []
 
     def text(self, text: str) -> None:
-        if self.stack[-1].zone != "unseen":
+        if self.stack[-1].is_seen:
             self.pieces.append(text := unescape(text))
             if self.only_links and not self.open["a"]:
                 self.only_links = not any(map(str.isalnum, text))
 
     def end_line(self) -> None:
         if self.pieces and (text := " ".join("".join(self.pieces).split())):
-            zone, tag, kind, _ = self.stack[-1].block
             only_links = self.only_links and any(map(str.isalnum, text))
-            self.lines.append(Line(text, zone, tag, kind, only_links))
+            self.lines.append(Line(text, *self.stack[-1].place, only_links))
         self.pieces, self.only_links = [], True
 
-    def start(self, name: str, place: int, opened: str | None, classes: str) -> None:
+    def start(self, name: str, kind: str | None) -> None:
         if name in BLOCKS:
             self.end_line()
             if name != "br" and self.open["p"]:
                 self.end("p")
-            while (tag := self.stack[-1].block.tag) in _ENDED_BY_NEXT.get(name, ()):
+            while (tag := self.stack[-1].place.tag) in _ENDED_BY_NEXT.get(name, ()):
                 self.end(tag)
         if name in VOID:
             return
-        _, outer, block = self.stack[-1]
-        zone = _zone_inside(outer, opened)
+        _, is_seen, place = self.stack[-1]
         if name in BLOCKS:
-            block = _Block(zone, name, (block.place, name, classes), place)
-        elif zone != outer:
+            place = _place_inside(place, name, kind)
+        elif kind == "furniture" and place.zone in ("page", "header"):
             # Furniture inside a line is left out of it, and the line goes on.
-            zone = outer if zone in ("article", "main") else "unseen"
-        self.stack.append(_Element(name, zone, block))
+            is_seen = False
+        self.stack.append(_Element(name, is_seen and kind != "unseen", place))
         self.open[name] += 1
 
     def end(self, name: str) -> None:
@@ -174,7 +193,7 @@ def text_lines(html: str) -> list[Line]:
         if name and is_end:
             reader.end(name.lower())
         elif name and not (name.lower() in UNSEEN and rest.endswith("/")):
-            reader.start(name.lower(), position, *describe(name.lower(), rest))
+            reader.start(name.lower(), describe(name.lower(), rest))
     reader.text(html[position:])
     reader.end_line()
     return reader.lines

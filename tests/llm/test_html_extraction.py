@@ -1,14 +1,19 @@
+import random
 import time
 from functools import cache
+from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from fundamill.llm import alignment
 from fundamill.llm.alignment import common_subsequence
 from fundamill.llm.html_extraction import extract_main_text, main_text, nearest_partners, outline
 from fundamill.llm.html_lines import text_lines
-from tests.helpers import frame, rows_of
+from fundamill.llm.queries import page_main_texts
+from tests.helpers import arrow_table, frame, rows_of
 from tests.llm.corpus import prose, with_clashing_columns
 
 
@@ -26,8 +31,9 @@ def extract(html: str, *partners: str) -> str:
     return main_text(text_lines(html), [outline(text_lines(other)) for other in partners])
 
 
+@pytest.mark.parametrize("table_bits", [4, 1000])
 @given(st.lists(st.integers(0, 4), max_size=14), st.lists(st.integers(0, 5), max_size=14))
-def test_the_alignment_is_a_longest_common_subsequence(one, other):
+def test_the_alignment_is_a_longest_common_subsequence(table_bits, one, other):
     @cache
     def longest(i: int, j: int) -> int:
         if i == len(one) or j == len(other):
@@ -35,7 +41,8 @@ def test_the_alignment_is_a_longest_common_subsequence(one, other):
         both = (one[i] == other[j]) + longest(i + 1, j + 1)
         return max(both, longest(i + 1, j), longest(i, j + 1))
 
-    places, rest = sorted(common_subsequence(one, other)), iter(other)
+    with patch.object(alignment, "_TABLE_BITS", table_bits):
+        places, rest = sorted(common_subsequence(one, other)), iter(other)
     assert len(places) == longest(0, 0)
     assert all(one[place] in rest for place in places)
 
@@ -107,7 +114,7 @@ def test_each_host_loses_its_own_template(spark):
     rows += [(13, "https://s0.test/null", None), (14, "https://s0.test/empty", "")]
     rows += [(15, None, "<p>é"), (None, "nonsense", "<p>é"), (16, "https://lone.test", "<p>é")]
     wanted = stories | {12: stories[1], 13: "", 14: "", 15: "é", 16: "é", None: "é"}
-    assert set(rows_of(extract_main_text(pages(spark, rows)))) == {
+    assert {row[:4] for row in rows_of(extract_main_text(pages(spark, rows)))} == {
         (page_id, url, wanted[page_id], len(wanted[page_id])) for page_id, url, _ in rows
     }
 
@@ -146,3 +153,76 @@ def test_hosts_whose_pages_are_all_alike_keep_their_own_text(spark):
     rows = [(n, f"http://{url}", html) for n, (url, html, _) in enumerate(cases)]
     found = rows_of(extract_main_text(pages(spark, rows)), "page_id", "text")
     assert found == [(n, text) for n, (*_, text) in enumerate(cases)]
+
+
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<form><nav>Menu</nav><article><p>{}<p>{}</article></form>",
+        "Skip<form><div>{}</div><div>{}</div></form>",
+        "<div class='content-sidebar-wrap'><article><p>{}<p>{}</article><aside>More</aside></div>",
+        "<div class='sidebar'><article><p>{}<p>{}</article></div>",
+        "<article class='post comments-open'><p>{}<p>{}<ol class='comment-list'><li>Hi</article>",
+        "<article><p>{}<section id='social-history'><p>{}</section></article>",
+        "<main><p>{}<p>{}</main><article><p>Read this teaser too, which is longer.</article>",
+        "<article><p>{}<p>{}</article><div id=comments><article>" + "Long comment. " * 50,
+    ],
+)
+def test_no_wrapper_deletes_the_main_run(layout):
+    page, *partners = (layout.format(f"Story {n}.", f"End {n}.") for n in range(3))
+    assert extract(page, *partners) == "Story 0. End 0."
+    assert extract(page).endswith("Story 0. End 0.")
+
+
+def test_a_notice_in_every_article_goes_but_a_paragraph_of_some_neighbours_stays(spark):
+    def own_lines(n: int) -> list[str]:
+        return [f"Title {n}", prose(n, 20), *["A proverb."] * (n < 4)]
+
+    layout = "<article><h1>{}</h1><p>{}<p>This site uses cookies.</article>"
+    htmls = [layout.format(own_lines(n)[0], "<p>".join(own_lines(n)[1:])) for n in range(9)]
+    rows = [(n, f"http://news.test/{n}", html) for n, html in enumerate(htmls)]
+    found = rows_of(extract_main_text(pages(spark, rows)), "page_id", "text")
+    assert found == [(n, " ".join(own_lines(n))) for n in range(9)]
+
+
+def test_long_pages_of_recurring_lines_are_aligned_quickly():
+    one, other = (random.Random(seed).choices(range(50), k=40_000) for seed in (1, 2))
+    start = time.process_time()
+    places, rest = sorted(common_subsequence(one, other)), iter(other)
+    assert time.process_time() - start < 5
+    assert len(places) > 9000 and all(one[place] in rest for place in places)
+
+
+def test_the_job_deletes_what_plain_pairing_and_alignment_do(inputs):
+    chance, blocks = random.Random(2), {}
+    for host, folder, number in ((h, f, n) for h in "ab" for f in "xyz" for n in range(10, 17)):
+        template = [f"{folder} box {at} of {host}" for at in range(8) if chance.random() < 0.8]
+        own = [prose(len(blocks), 30), f"Signed {host}{folder}{number}"]
+        blocks[host, f"/{folder}/{number}"] = template[:3] + own + template[3:]
+
+    def without_shared(host: str, path: str, lines: list[str]) -> list[str]:
+        paths = sorted(other for same, other in blocks if same == host)
+
+        def distance(other: str) -> tuple:
+            return other[:3] != path[:3], abs(paths.index(other) - paths.index(path)), other
+
+        # No line repeats or changes its order here, so the longest common subsequence has them all.
+        partners = [blocks[host, other] for other in sorted(paths, key=distance)[1:3]]
+        return [line for line in lines if not all(line in partner for partner in partners)]
+
+    cases = [(*where, lines, without_shared(*where, lines)) for where, lines in blocks.items()]
+    # A different page at a taken address, and a story beside its print version.
+    rival = [line.replace("Signed", "Forged") for line in blocks["a", "/x/12"]]
+    cases.append(("a", "/x/12", rival, without_shared("a", "/x/12", rival)))
+    for path in ("/story", "/story/print"):
+        cases.append(("c", path, *[[prose(99, 60), f"Views: {len(path)}"]] * 2))
+    rows = [
+        (n, f"http://{host}.test{path}", "<div>".join(lines))
+        for n, (host, path, lines, _) in enumerate(cases)
+    ]
+    table = arrow_table(rows, "page_id BIGINT, url STRING, html STRING")
+    pq.write_table(table, inputs.data_dir / "pages.parquet")
+    found = page_main_texts(inputs.spark, str(inputs.data_dir))
+    assert rows_of(found, "page_id", "text", "n_shared_lines", "n_marked_lines") == [
+        (n, " ".join(kept), len(lines) - len(kept), 0) for n, (*_, lines, kept) in enumerate(cases)
+    ]
