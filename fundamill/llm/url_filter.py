@@ -1,7 +1,8 @@
 """Allowing or blocking URLs: by rules where one fits, and otherwise by the words in the URL.
 
 Host names run words together, as in `bestcasinobonus.example`. Viterbi under a unigram model splits
-them, and multinomial naive Bayes scores the words of the host and of the path.
+them, and multinomial naive Bayes scores the words of the host and of the path. It learns from
+given labels, or else from a few seed words, whose reach it widens by self-training.
 
 The host is what follows the first `://` up to `/`, `?` or `#`, with A-Z in lower case, and the path
 runs from there up to `?` or `#`. Both are empty if the URL is null or has no `://`; such a URL has
@@ -14,6 +15,8 @@ import re
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import product
 from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
 
@@ -21,19 +24,20 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundamill.operators.skew import salted_join, share_out
+from fundamill.operators.skew import salted_join, share_out, with_group_totals
 from fundamill.sources.folders import materialize
 
-# Words that mark a host as gambling, adult, pill-selling, advertising or malicious. They label the
-# training rows where no labels are given.
+# Words that mark a host as gambling, adult, pill-selling, advertising or malicious. They are the
+# seeds where neither labels nor other seeds are given.
 SUSPECT_WORDS = (
     "ads adserver adult bets betting casino escort gambling jackpot malware phishing pills poker "
     "porn roulette slots spam viagra xxx"
 ).split()
+# How many times likelier a host's words must be among the suspects for it to become one.
+MIN_RATIO = 10.0
 
 # A word that is added to the dictionary counts as having at least this share of all words.
-_ADDED_WORD_SHARE = 2e-6
-_LONGEST_WORD = 24
+_ADDED_WORD_SHARE = 1e-4
 # In nats, what a stretch of letters costs that is not in the dictionary.
 _UNKNOWN_WORD_COST = 8.0
 _UNKNOWN_LETTER_COST = 2.5
@@ -56,6 +60,10 @@ class Segmenter:
 
     costs: dict[str, float]
 
+    @cached_property
+    def _lengths(self) -> set[int]:
+        return set(map(len, self.costs))
+
     def split(self, letters: str) -> list[str]:
         """The likeliest words that make up a string. Unknown stretches stay in one piece."""
         best = [(0.0, 0)]
@@ -63,11 +71,12 @@ class Segmenter:
         for end in range(1, len(letters) + 1):
             cost, start = min(unknown, (best[-1][0] + _UNKNOWN_WORD_COST, end - 1))
             unknown = (cost + _UNKNOWN_LETTER_COST, start)
+            starts = (end - length for length in self._lengths if length <= end)
             known = (
                 (best[start][0] + self.costs.get(letters[start:end], math.inf), start)
-                for start in range(max(end - _LONGEST_WORD, 0), end)
+                for start in starts
             )
-            best.append(min(unknown, *known))
+            best.append(min([unknown, *known]))
         words, end = [], len(letters)
         while end:
             words.append(letters[best[end][1] : end])
@@ -90,19 +99,10 @@ class Segmenter:
         return rows.withColumn("host_words", segment("host"))
 
 
-def _possible_words(letters: str) -> set[str]:
-    """Every stretch of `letters` that Viterbi looks up."""
-    return {
-        letters[start:end]
-        for end in range(1, len(letters) + 1)
-        for start in range(max(end - _LONGEST_WORD, 0), end)
-    }
-
-
-def _possible_host_words(hosts: pa.Array) -> pa.Array:
-    runs = map(_LETTERS.findall, hosts.to_pylist())
-    words = (sorted(set().union(*map(_possible_words, letters))) for letters in runs)
-    return pa.array(words, pa.list_(pa.string()))
+def _possible_words(host: str, lengths: Sequence[int]) -> list[str]:
+    """Every stretch of a host's letters that has the length of some word."""
+    sized = product(_LETTERS.findall(host), lengths)
+    return sorted({run[at : at + size] for run, size in sized for at in range(len(run) - size + 1)})
 
 
 def _split_hosts(hosts: pa.Array, costs: pa.Array) -> pa.Array:
@@ -118,10 +118,12 @@ class TableSegmenter:
     """A unigram model of any size, as a table of each `word` and its `cost`."""
 
     costs: DataFrame
+    lengths: Sequence[int]
+    """The lengths that its words have."""
 
     def split(self, letters: str) -> list[str]:
         """Like `Segmenter.split`. Only the words that occur in `letters` are fetched."""
-        own = self.costs.where(F.col("word").isin(sorted(_possible_words(letters))))
+        own = self.costs.where(F.col("word").isin(_possible_words(letters, self.lengths)))
         return Segmenter(dict(own.collect())).split(letters)
 
     def with_host_words(self, rows: DataFrame) -> DataFrame:
@@ -129,8 +131,14 @@ class TableSegmenter:
         # A number stands in for the host, which would otherwise be copied for each of its words.
         number = F.monotonically_increasing_id().alias("number")
         hosts = materialize(rows.select("host").distinct().select("host", number))
-        possible = F.arrow_udf(_possible_host_words, "array<string>")("host")
-        wanted = share_out(hosts).select("number", F.explode(possible).alias("word"))
+        lengths = self.lengths
+
+        @F.arrow_udf("array<string>")
+        def possible(values: pa.Array) -> pa.Array:
+            words = (_possible_words(host, lengths) for host in values.to_pylist())
+            return pa.array(words, pa.list_(pa.string()))
+
+        wanted = share_out(hosts).select("number", F.explode(possible("host")).alias("word"))
         matched = (
             salted_join(wanted, self.costs, ["word"], ["number"])
             .groupBy("number")
@@ -155,20 +163,18 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
 def learn_segmenter(texts: DataFrame, also: Iterable[str] = SUSPECT_WORDS) -> TableSegmenter:
     """Count the words of all `texts`, given as the only column: titles, say, or the paths of URLs.
 
-    Every word of 3 to 24 letters is in the dictionary, however rare it is. So are the words in
+    Every word is in the dictionary, however short, long or rare it is. So are the words in
     `also`, even if the texts lack them.
     """
     words = texts.select(F.explode(_words(texts[0])).alias("word"))
     counts = materialize(words.groupBy("word").count())
     total = counts.agg(F.sum("count")).first()[0] or 0
-    seen = counts.where(F.length("word").between(3, _LONGEST_WORD)).select(
-        "word", F.log(total / F.col("count")).alias("cost")
-    )
+    seen = counts.select("word", F.log(total / F.col("count")).alias("cost"))
     added = texts.sparkSession.range(1, numPartitions=1).select(
         F.explode(F.lit(list(also)).cast("array<string>")), F.lit(-math.log(_ADDED_WORD_SHARE))
     )
-    costs = seen.union(added).groupBy("word").agg(F.min("cost").alias("cost"))
-    return TableSegmenter(materialize(costs))
+    costs = materialize(seen.union(added).groupBy("word").agg(F.min("cost").alias("cost")))
+    return TableSegmenter(costs, costs.agg(F.collect_set(F.length("word"))).first()[0])
 
 
 def fitting_rule(rules: Sequence[Rule]) -> Column:
@@ -210,18 +216,56 @@ def _log_odds(rows: DataFrame) -> DataFrame:
     )
 
 
+def _suspect_hosts(rows: DataFrame, seeds: Sequence[str], min_ratio: float) -> DataFrame:
+    """Each `host` that has a seed word, or that self-training comes to be sure of.
+
+    A host counts as one URL, the average of its own, so a large one can't drown the others. Each
+    round fits add-one naive Bayes with the suspects against all other hosts, judges each of those
+    without its own counts, and adds the sure ones. It ends when there is none. No prior is used, as
+    the share of hosts with a seed word says little about the share of those like them.
+    """
+    sizes = rows.groupBy("host").agg(F.count("*").alias("n_rows"))
+    uses = rows.select("host", F.explode("tokens").alias("token")).groupBy("host", "token").count()
+    uses = salted_join(uses, sizes, ["host"], ["token"])
+    uses = materialize(uses.select("host", "token", F.expr("count / n_rows").alias("share")))
+    suspects = materialize(uses.where(F.col("token").isin(*seeds)).select("host").distinct())
+    share, is_open = F.col("share"), F.col("is_suspect").isNull()
+    sides = {"bad": ~is_open, "good": is_open}
+    sums = {name: F.sum(F.when(side, share).otherwise(0)) + 1 for name, side in sides.items()}
+    while n_suspects := suspects.count():
+        flags = suspects.withColumn("is_suspect", F.lit(True))
+        marked = materialize(salted_join(uses, flags, ["host"], ["token"], "left"))
+        by_token = marked.groupBy("token").agg(*(total.alias(name) for name, total in sums.items()))
+        all_bad, all_good = by_token.agg(*map(F.sum, sums)).first()
+        weight = F.log(F.col("bad") / all_bad) - F.log((F.col("good") - share) / all_good)
+        sure = (
+            with_group_totals(marked, ["token"], ["host"], n_users=F.count("*"), **sums)
+            .where(is_open & (F.col("n_users") > 1))
+            .groupBy("host")
+            .agg(F.round(F.sum(share * weight), 9).alias("evidence"))
+            .where(F.col("evidence") > math.log(min_ratio))
+        )
+        suspects = materialize(suspects.union(sure.select("host")))
+        if suspects.count() == n_suspects:
+            break
+    return suspects
+
+
 def judge_urls(
     pages: DataFrame,
     segmenter: Segmenter | TableSegmenter,
     rules: Sequence[Rule] = (),
     label: Column | None = None,
+    seeds: Sequence[str] = SUSPECT_WORDS,
+    min_ratio: float = MIN_RATIO,
 ) -> DataFrame:
     """For each row of `pages(page_id, url)` its `verdict`, `allow` or `block`, and the reasons.
 
     The classifier learns from the rows where the boolean `label` is not null; true means block.
-    Without a `label`, a URL counts as one to block if its host has one of the `SUSPECT_WORDS`, and
-    the classifier carries that over to the words that such URLs have besides. It blocks if that is
-    likelier than not. With examples of only one kind it always says that, and with none `allow`.
+    Without a `label`, a URL counts as one to block if its host has one of the `seeds`, which the
+    segmenter should know, or resembles such hosts by `min_ratio`. The classifier blocks if
+    that is likelier than not. With examples of only one kind it always says that, and with none
+    `allow`.
 
     The columns are `page_id`, `host`, `path`, `rule` (as host and path, or null), `verdict`,
     `block_probability` and `host_words`.
@@ -230,12 +274,15 @@ def judge_urls(
     split = segmenter.with_host_words(
         pages.select("page_id", *host_and_path(F.col("url")), given.cast("boolean").alias("label"))
     )
-    if label is None:
-        split = split.withColumn("label", F.arrays_overlap("host_words", F.lit(SUSPECT_WORDS)))
-    rows = materialize(split.withColumn("row", F.monotonically_increasing_id()))
     # A word says less in a path, as in a news story's, than in a host, so the two are told apart.
     path_words = F.transform(_words(F.col("path")), lambda word: F.concat(F.lit("/"), word))
-    odds = _log_odds(rows.withColumn("tokens", F.concat("host_words", path_words)))
+    rows = materialize(split.withColumn("row", F.monotonically_increasing_id()))
+    examples = rows.withColumn("tokens", F.concat("host_words", path_words))
+    if label is None:
+        suspects = _suspect_hosts(examples, seeds, min_ratio).withColumn("label", F.lit(True))
+        labelled = salted_join(examples.drop("label"), suspects, ["host"], ["row"], "left")
+        examples = materialize(labelled.select("row", "tokens", "label").fillna(False))
+    odds = _log_odds(examples)
     by_words = F.when(F.col("odds") > 0, "block").otherwise("allow")
     return (
         rows.join(odds, "row")

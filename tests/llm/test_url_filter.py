@@ -1,4 +1,5 @@
 import math
+import random
 from collections import Counter
 
 import pytest
@@ -7,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from fundamill.llm.queries import URL_RULES
-from fundamill.llm.url_filter import Segmenter, judge_urls, learn_segmenter
+from fundamill.llm.url_filter import Rule, Segmenter, judge_urls, learn_segmenter
 from tests.helpers import by_key, frame, rows_of
 from tests.llm.corpus import with_clashing_columns
 
@@ -37,6 +38,20 @@ def test_the_dictionary_is_learned_and_unknown_stretches_stay_whole(spark):
     assert segmenter.split("bestgardennews") == ["best", "garden", "news"]
     assert segmenter.split("zorkycasino") == ["zorky", "casino"]
     assert segmenter.split("downloads") == ["downloads"]
+    assert segmenter.split("freeporn") == ["free", "porn"]
+
+
+def test_words_of_any_length_are_in_the_dictionary(spark):
+    long = "donaudampfschifffahrtsgesellschaft"
+    segmenter = learn_segmenter(frame(spark, [(f"My TV, a {long}",)], "title STRING"))
+    assert segmenter.split(f"mytva{long}") == ["my", "tv", "a", long]
+
+
+def test_of_equally_long_rules_the_longer_host_wins_and_then_block(spark):
+    rules = [Rule("block", "test", "/x/"), Rule("allow", "a.test")]
+    rules += [Rule("allow", "b.example"), Rule("block", "b.example")]
+    judged = judge_urls(pages(spark, ["http://a.test/x/", "http://b.example/"]), WORDS, rules)
+    assert rows_of(judged, "rule", "verdict") == [("a.test/", "allow"), ("b.example/", "block")]
 
 
 def test_the_longest_fitting_rule_decides(spark):
@@ -114,3 +129,59 @@ def test_a_word_seen_once_among_600_000_still_splits_its_host(spark):
         (2, ["qq"], "allow"),
         (3, [], "allow"),
     ]
+
+
+def _self_trained(hosts: dict[str, Counter], seed: str) -> set[str]:
+    """The suspects, given the average tokens of each host's URLs."""
+    suspects = {host for host in hosts if seed in hosts[host]}
+    vocabulary = sum(hosts.values(), Counter())
+    while True:
+        bad = sum((hosts[host] for host in suspects), Counter())
+        good = sum((hosts[host] for host in hosts.keys() - suspects), Counter())
+        scale = (good.total() + len(vocabulary)) / (bad.total() + len(vocabulary))
+
+        def ratio(own: Counter) -> float:
+            return math.prod(
+                (scale * (bad[token] + 1) / (good[token] - share + 1)) ** share
+                for token, share in own.items()
+                if vocabulary[token] > share
+            )
+
+        if not (sure := {host for host in hosts.keys() - suspects if ratio(hosts[host]) > 10}):
+            return suspects
+        suspects |= sure
+
+
+def test_self_training_finds_hosts_without_a_seed_word_as_a_plain_version_does(spark):
+    # The hosts and their words are made up for the test.
+    shady = "wager lucky spin bonus cash dice chips prize".split()
+    decent = "garden news city daily books music travel school river bread".split()
+    chance, tokens, truth = random.Random(6), {}, {}
+    for number in range(240):
+        words = shady if number % 4 == 0 else decent
+        name = [*chance.sample(words, 2), chance.choice(["best", "world", "online"])]
+        truth[host := "".join(name) + ".test"] = words is shady
+        for path in chance.sample([*words, "about", "home"], chance.choice([1, 2, 4])):
+            tokens[host, path] = [*name, "test", f"/{path}"]
+    table = pages(spark, [f"http://{host}/{path}" for host, path in tokens])
+    titles = frame(spark, [(" ".join(words),) for words in tokens.values()], "title STRING")
+    judged = judge_urls(table, learn_segmenter(titles), seeds=["wager"])
+    columns = "page_id", "host", "verdict", "block_probability"
+    _, hosts, verdicts, chances = zip(*rows_of(judged, *columns))
+
+    n_urls, averages = Counter(hosts), {host: Counter() for host in truth}
+    for (host, _), words in tokens.items():
+        averages[host].update({word: 1 / n_urls[host] for word in words})
+    suspects = _self_trained(averages, "wager")
+
+    def weight(is_suspect: bool, words: list[str]) -> float:
+        rows = [own for (host, _), own in tokens.items() if (host in suspects) == is_suspect]
+        counts = Counter(token for own in rows for token in own)
+        total = counts.total() + 0.1 * len(set().union(*tokens.values()))
+        return (len(rows) + 1) * math.prod((counts[word] + 0.1) / total for word in words)
+
+    wanted = [1 / (1 + weight(False, words) / weight(True, words)) for words in tokens.values()]
+    assert chances == pytest.approx(wanted)
+    unseeded = [(host, verdict) for host, verdict in zip(hosts, verdicts) if "wager" not in host]
+    assert sum(truth[host] for host, _ in unseeded) > 0.1 * len(unseeded)
+    assert sum(truth[host] != (verdict == "block") for host, verdict in unseeded) == 0
