@@ -53,7 +53,11 @@ def _formatted_turns(turns: DataFrame, count_tokens: Callable[[Column], Column])
     """Each turn's `order`, its `text` in the template, its `tokens`, and any `target_chars`."""
     role, text = F.col("role"), F.col("text")
     order = F.struct(
-        F.col("turn").isNull().alias("unnumbered"), "turn", role, F.xxhash64(text).alias("hash")
+        F.col("turn").isNull().alias("unnumbered"),
+        "turn",
+        F.when(role == "system", 0).when(role == "user", 1).otherwise(2).alias("precedence"),
+        role,
+        F.xxhash64(text).alias("hash"),
     )
     header = F.concat(F.lit(TURN_START), _escape(role, _ROLE_ESCAPES), F.lit(ROLE_END))
     formatted = turns.withColumn("body", _escape(text)).select(
@@ -220,8 +224,9 @@ def format_windows(
     `long_bytes` is spread over many tasks, which changes none of its windows.
 
     A null text or role is empty. Rows without `conv_id` are one conversation, and turns without a
-    number come last. Turns with the same number are all kept, repeated rows too, in order of role
-    and then of a hash of the text. Other columns are ignored. An empty table gives an empty result.
+    number come last. Turns with the same number are all kept, repeated rows too: system first, then
+    user, then in order of role and then of a hash of the text. Other columns are ignored. An empty
+    table gives an empty result.
     """
     ordinary, long = ordinary_and_long_windows(turns, budget, history, count_tokens, long_bytes)
     return ordinary.union(long)

@@ -90,8 +90,9 @@ def test_nulls_ties_and_long_texts(spark, long_bytes):
         (None, [long]),
         (1, ["tie", "tie"]),
     ]
-    assert windows[2].turns[2:] == [
+    assert windows[2].turns == [
         ("user", ""),
+        *[("assistant", "tie")] * 2,
         ("", "no role"),
         ("odd:\n###", "role"),
         ("user", "last"),
