@@ -3,6 +3,9 @@
 A word's script narrows the candidates to the languages that are written in it. Naive Bayes on the
 word's byte n-grams scores those, and Viterbi finds the best sequence of languages for the whole
 text, where each switch costs a penalty. A word is a run of letters and combining marks.
+
+Each row is labelled on its own, so repeated rows get the same label and an empty table gives an
+empty result.
 """
 
 from collections.abc import Iterator

@@ -1,3 +1,4 @@
+from collections import Counter
 from itertools import pairwise, product
 
 import numpy as np
@@ -106,3 +107,35 @@ def test_without_labels_only_texts_without_letters_go(spark):
     assert labels(spark, ignorant, ["some words"])[0].lang == "und"
     assert rows_of(language_id.keep_identified(docs, ignorant), "doc_id") == [(1,)]
     assert language_id.keep_identified(documents(spark, []), ignorant).collect() == []
+
+
+def test_labels_and_scores_are_those_of_plain_counting_and_trying_all_paths(spark):
+    def buckets(word: str) -> list[int]:
+        data = f" {word} ".encode()
+        grams = (data[at : at + size] for size in range(1, 5) for at in range(len(data) - size + 1))
+        return [(int.from_bytes(gram) * 0x9E3779B1 % 2**32) >> 15 for gram in grams]
+
+    # The twins have learned the same, so the first of them must win every tie.
+    lessons = {"aa": speak("aa", 300), "bb": speak("bb", 300), "twin": speak("bb", 300)}
+    counts = [Counter(sum(map(buckets, text.split()), [])) for text in lessons.values()]
+
+    def word_scores(word: str) -> np.ndarray:
+        shares = np.array([[own[one] / own.total() for one in buckets(word)] for own in counts])
+        chances = np.log(0.99 * shares + 0.01 / 2**17).sum(axis=1)
+        return np.maximum((chances - chances.max()) / 4, -language_id._MAX_WORD_EVIDENCE)
+
+    def label(words: list[str]) -> tuple:
+        scores, places = np.array(list(map(word_scores, words))), np.arange(len(words))
+        paths = map(np.array, product(range(3), repeat=len(words)))
+        path = max(paths, key=lambda one: scores[places, one].sum() - 3 * (np.diff(one) != 0).sum())
+        letters = np.bincount(path, list(map(len, words)))
+        odds = np.exp(scores[path == letters.argmax()].sum(axis=0))
+        score = letters.max() / letters.sum() * odds.max() / odds.sum()
+        return list(lessons)[letters.argmax()], pytest.approx(score, rel=1e-4)
+
+    texts = ["kato mira", "berung", "kato schein öber", "sumi ein raka toto", "xyz kato"]
+    rows = [(1, text, language) for language, text in lessons.items()]
+    learned = language_id.learn_languages(documents(spark, rows))
+    found = [row[:2] for row in labels(spark, learned, texts, switch_penalty=3)]
+    assert found == [label(text.split()) for text in texts]
+    assert found[1] == ("bb", pytest.approx(0.5, abs=0.01))

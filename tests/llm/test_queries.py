@@ -4,6 +4,7 @@ import html
 import re
 import runpy
 import struct
+from collections import defaultdict
 from hashlib import sha256
 from zlib import crc32
 
@@ -100,3 +101,27 @@ def test_a_job_runs_from_the_command_line(spark, data_dir, tmp_path, monkeypatch
     monkeypatch.setattr("fundamill.cli.build_session", lambda settings: spark)
     runpy.run_module("fundamill.llm", run_name="__main__")
     assert len(pq.read_table(tmp_path / "copies")) == len(column(data_dir, "documents", "text"))
+
+
+def test_conversation_digests_are_those_of_the_unformatted_turns(spark, data_dir):
+    path, said = f"{data_dir}/conversations.parquet", defaultdict(list)
+    for row in pq.read_table(path).sort_by("turn").to_pylist():
+        said[row["conv_id"]].append((row["role"], row["text"]))
+
+    def digests(turns: list) -> tuple:
+        whole = "".join(f"{role}\n{text}\n" for role, text in turns)
+        loss = "".join(text for role, text in turns if role == "assistant")
+        whole_digest, loss_digest = (sha256(text.encode()).hexdigest() for text in (whole, loss))
+        return len(turns), whole_digest, len(loss), loss_digest
+
+    found = queries.conversation_digests(spark.read.parquet(path))
+    assert by_key(found, *found.columns[:5]) == {key: digests(said[key]) for key in said}
+
+
+def test_exact_copies_are_those_of_comparing_all_texts(spark, data_dir):
+    texts = column(data_dir, "documents", "text")
+    evened = {doc_id: re.sub("[ \t-\r]+", " ", text) for doc_id, text in texts.items()}
+    equal = {n: [other for other in evened if evened[other] == evened[n]] for n in evened}
+    assert by_key(queries.exact_copies(spark, data_dir), "doc_id", "keep_id", "group_size") == {
+        doc_id: (min(group), len(group)) for doc_id, group in equal.items()
+    }
