@@ -20,15 +20,14 @@ from fundamill.llm import tokenization
 from fundamill.llm.decontamination import drop_contaminated, split_items
 from fundamill.llm.exact_dedup import drop_copies
 from fundamill.llm.language_id import keep_identified, learn_languages
-from fundamill.llm.queries import is_held_out
 from fundamill.llm.simhash import drop_near_duplicates
 from fundamill.session import build_session
 from fundamill.sources.store import Store
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are clearly in one of the languages learned from their labels."""
-    return keep_identified(docs, learn_languages(docs.where(~is_held_out(4))))
+    """Keep the documents that are clearly in one of the languages learned from all labels."""
+    return keep_identified(docs, learn_languages(docs))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
