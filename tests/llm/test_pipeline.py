@@ -1,3 +1,5 @@
+from zlib import crc32
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -62,3 +64,10 @@ def test_each_stage_takes_odd_rows_that_earlier_ones_would_have_dropped(inputs,
 def test_an_empty_corpus_stays_empty(inputs):
     land(inputs, [])
     assert inputs.run(corpus_pipeline.run).collect() == []
+
+
+def test_a_language_with_a_single_label_is_learned_whatever_its_id(inputs):
+    held_out_elsewhere = next(n for n in range(2, 99) if crc32(b"%d" % n) % 4 == 2)
+    rows = [(1, STORY, "xx"), (held_out_elsewhere, prose(6, 80, "ка то ми ра су"), "yy")]
+    kept = corpus_pipeline.filter_languages(inputs.spark, land(inputs, rows), "unused")
+    assert rows_of(kept, "lang") == [("xx",), ("yy",)]
