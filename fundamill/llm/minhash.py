@@ -249,31 +249,51 @@ def _unsettled(candidates: DataFrame, components: DataFrame) -> DataFrame:
     return with_group_totals(members, ["bucket"], ["node"], is_mixed=is_mixed).where("is_mixed")
 
 
-def seats_in_tiles(members: DataFrame, tile_shingles: int) -> DataFrame:
-    """Seats at which any two `node`s of a `bucket` meet, unless they are of one `component`.
+def _hosts(members: DataFrame, tile_shingles: int) -> DataFrame:
+    """Each node's `tile`: a `part` of its `home`, which is its most crowded bucket.
 
-    Each node is host in one tile, which it shares with others of its most crowded bucket, or of its
-    component if that is a large one. It is a guest in each later tile that holds one of its
-    candidates. So two nodes meet once, however many buckets they share.
+    A large component is a home of its own. Homes sort by their number of nodes.
     """
     nodes = members.groupBy("node", "n_shingles", "component").agg(
-        F.max(F.struct("crowd", "bucket"))["bucket"].alias("home")
+        F.max(F.struct("crowd", "bucket"))["bucket"].alias("key")
     )
-    nodes = with_group_totals(nodes, ["component"], ["node"], n_tiles=_n_tiles(tile_shingles))
-    home = F.when(F.col("n_tiles") > 1, F.xxhash64("component")).otherwise(F.col("home"))
-    homes = nodes.select("node", "n_shingles", home.alias("home"))
-    homes = with_group_totals(homes, ["home"], ["node"], n_tiles=_n_tiles(tile_shingles))
-    # The tiles of large homes come last, so that it is the few who travel to the many.
-    tile = F.struct("n_tiles", "home", F.pmod(F.xxhash64("node"), "n_tiles").alias("part"))
-    placed = materialize(members.join(homes.select("node", tile.alias("tile")), "node"))
+    n_tiles = _n_tiles(tile_shingles)
+    nodes = with_group_totals(nodes, ["component"], ["node"], n_tiles=n_tiles)
+    key = F.when(F.col("n_tiles") > 1, F.xxhash64("component")).otherwise(F.col("key"))
+    homes = nodes.select("node", "n_shingles", key.alias("key"))
+    homes = with_group_totals(homes, ["key"], ["node"], n_tiles=n_tiles, size=F.count("*"))
+    part = F.pmod(F.xxhash64("node"), "n_tiles").alias("part")
+    tile = F.struct(F.struct("size", "key").alias("home"), part)
+    return homes.select(tile.alias("tile"), "node", "n_shingles", F.lit(True).alias("is_host"))
+
+
+def seats_in_tiles(members: DataFrame, tile_shingles: int) -> DataFrame:
+    """Seats at which any two `node`s of a `bucket` meet, unless they are of one `component`.
 
+    Each node is host in one tile, and a guest in the later tiles that hold its candidates. So two
+    nodes meet once, however many buckets they share, and it is the few who travel to the many. The
+    routes are planned between whole homes, so a settled component costs no more than its size.
+    """
+    hosts = materialize(_hosts(members, tile_shingles))
+    placed = materialize(members.join(hosts.select("node", "tile", "tile.home"), "node"))
     only = F.when(F.min("component") == F.max("component"), F.min("component")).alias("only")
-    tiles = placed.groupBy("bucket", F.col("tile").alias("other")).agg(only)
-    visits = salted_join(placed, tiles, ["bucket"], ["node"]).where(
-        (F.col("other") > F.col("tile")) & ~F.col("component").eqNullSafe(F.col("only"))
+    homes = placed.groupBy("bucket", "home").agg(only)
+    are_settled = F.coalesce(F.col("only") == F.col("theirs"), F.lit(False))
+    meetings = materialize(
+        salted_join(homes, homes.toDF("bucket", "other", "theirs"), ["bucket"], ["home"])
+        .where((F.col("other") >= F.col("home")) & ~are_settled)
+        .select("bucket", "home", "other")
+    )
+    tiles = placed.select("bucket", "home", "tile").toDF("bucket", "other", "target").distinct()
+    routes = tiles.join(meetings, ["bucket", "other"]).select("home", "other", "target").distinct()
+    calls = meetings.groupBy("bucket", "home").agg(F.collect_list("other").alias("other"))
+    callers = (
+        salted_join(placed, calls, ["bucket", "home"], ["node"])
+        .select("node", "n_shingles", "tile", "home", F.explode("other").alias("other"))
+        .distinct()
     )
-    hosts = placed.select("tile", "node", "n_shingles", F.lit(True).alias("is_host"))
-    return hosts.union(visits.select("other", "node", "n_shingles", F.lit(False))).distinct()
+    guests = salted_join(callers, routes, ["home", "other"], ["node"]).where("target > tile")
+    return hosts.union(guests.select("target", "node", "n_shingles", F.lit(False)))
 
 
 def _components(
