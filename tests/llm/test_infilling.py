@@ -67,8 +67,11 @@ def test_descriptors_cover_the_text_once_and_nothing_is_shuffled(spark):
         assert (len(pieces), covered) == (6, list(range(15)))
 
 
-def test_an_empty_table_stays_empty(spark):
+def test_tables_without_rows_or_without_any_text(spark):
     assert fill_in_middle(documents(spark, [])).collect() == []
+    filled = fill_in_middle(documents(spark, [(1, None)]))
+    digest = piece_table.digest(F.col("pieces"), F.col("text"), b"").alias("digest")
+    assert rows_of(filled.select("n_tokens", "output", digest)) == [(0, "", sha256().hexdigest())]
 
 
 @pytest.mark.parametrize("marks", [("a", "a", "b"), ("ab", "bc", "x"), ("##", "<m>", "<s>")])

@@ -117,7 +117,8 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert rows_of(kept, "doc_id") == [(3,), (5,), (6,)]
 
 
-def test_an_empty_table_and_impossible_settings(spark):
+def test_tables_without_rows_or_text_and_impossible_settings(spark):
     assert group_similar(documents(spark, [])).collect() == []
+    assert rows_of(group_similar(documents(spark, [(1, None)]))) == [(1, 0, 1, True, 1)]
     with pytest.raises(UsageError):
         Similarity(min_percent=0)
