@@ -101,17 +101,15 @@ def choose_delivered(statement_tables: DataFrame, this_year: int) -> DataFrame:
 
 
 def with_newest_responses(
-    securities: DataFrame, newest: DataFrame, verdicts: DataFrame | None = None
+    securities: DataFrame, newest: DataFrame, verdicts: DataFrame
 ) -> DataFrame:
     """Add to each security the entries of its newest `consolidated` and `standalone` response.
 
     Each has a `result` if that is known without reading the page: from its status, or from earlier
     `verdicts` (response_id, verdict).
     """
-    entries, known = with_address(newest), F.lit(None)
-    if verdicts:
-        entries, known = entries.join(verdicts, "response_id", "left"), F.col("verdict")
-    result = F.when(is_ok(), known).otherwise(BAD_STATUS).alias("result")
+    entries = with_address(newest).join(verdicts, "response_id", "left")
+    result = F.when(is_ok(), F.col("verdict")).otherwise(BAD_STATUS).alias("result")
     entry = F.struct("response_id", "fetched_at", "file_id", result)
     return securities.join(_by_variant(entries, entry), "symbol", "left")
 
@@ -142,21 +140,22 @@ def choose_fetched(candidates: DataFrame, responses: DataFrame, this_year: int)
     That is `variant` and `outcome`, and the deciding `response_id` with its `html` and `page` if it
     was read. `newly_rejected` lists the (response_id, verdict) of the parsed pages that failed.
     """
-    bodies = _by_variant(with_address(responses), F.col("body"), "_body")
+    bodies = _by_variant(with_address(responses), F.struct("body"), "_read")
     # Pages compress so well that Spark would take a large set of them for small, and broadcast it.
     companies = candidates.join(bodies.hint("merge"), "symbol", "left").withColumns(
-        {name: F.col(name).withField("body", F.col(f"{name}_body")) for name in VARIANTS}
+        {name: F.col(name).withField("read", F.col(f"{name}_read")) for name in VARIANTS}
     )
 
     def judge(entry: Column) -> Column:
         def unless_known(page: Column) -> Column:
             return page.withField("verdict", F.coalesce(entry["result"], page["verdict"]))
 
-        return bind(judge_page(pages.statement_tables(entry["body"]), this_year), unless_known)
+        tables = pages.statement_tables(entry["read"]["body"])
+        return bind(judge_page(tables, this_year), unless_known)
 
     def rejection(entry: Column, verdict: Column) -> Column:
         found = F.struct(entry["response_id"].alias("response_id"), verdict.alias("verdict"))
-        return F.when(_is_undecided(entry) & (verdict != ACCEPTED), found)
+        return F.when(entry["read"].isNotNull() & (verdict != ACCEPTED), found)
 
     doubt = F.when(F.col("variant") == STANDALONE, DOUBTFUL)
     rejections = rejection(F.col(CONSOLIDATED), doubt), rejection(F.col("chosen"), F.col("outcome"))
@@ -165,7 +164,7 @@ def choose_fetched(candidates: DataFrame, responses: DataFrame, this_year: int)
         "variant",
         F.when(F.col("chosen").isNull(), NO_RESPONSE).otherwise(F.col("outcome")).alias("outcome"),
         "chosen.response_id",
-        F.col("chosen.body").alias("html"),
+        F.col("chosen.read.body").alias("html"),
         "page",
         F.array_compact(F.array(*rejections)).alias("newly_rejected"),
     )

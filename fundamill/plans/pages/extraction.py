@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fundamill.functions import pages
 from fundamill.operators import responses, securities
+from fundamill.sources.fetch_log import FetchLog
 from fundamill.sources.store import Store
 
 
@@ -33,6 +34,23 @@ def latest_responses(
     )
 
 
+def fetch_log_retention(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Count for each fetch day the responses that are still their URL's newest.
+
+    The daily jobs read no body of a day without any, so it can move to slower storage. Brings
+    `newest_responses` up to date on the way, and reads no body itself.
+    """
+    log = FetchLog(Store(spark, data_dir, output_dir))
+    day = F.col("fetched_at").cast("date").alias("fetch_day")
+    landed = log.entries.groupBy(day).agg(F.count_distinct("response_id").alias("n_responses"))
+    newest = log.newest.groupBy(day).agg(
+        F.count("*").alias("n_newest"), F.count_if(responses.is_ok()).alias("n_newest_ok")
+    )
+    return landed.join(newest, "fetch_day", "left").fillna(0)
+
+
 def extract_profiles(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

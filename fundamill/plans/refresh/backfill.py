@@ -13,7 +13,7 @@ from fundamill.operators.keyed import KeySet, last_per_key
 from fundamill.settings import AS_OF, FIRST_FETCH_DAY
 from fundamill.sources.fetch_log import FetchLog
 from fundamill.sources.folders import materialize
-from fundamill.sources.schemas import FACTS, LEDGER, OWN_SCHEMAS
+from fundamill.sources.schemas import FACTS, LEDGER
 from fundamill.sources.store import Store
 
 # One row with the `last_day` whose runs are in both the facts and the archive.
@@ -82,7 +82,7 @@ class _Backfill:
     def _stored(self, runs: DataFrame) -> DataFrame:
         """The facts so far of the securities that these runs store."""
         if not self.done:
-            return self.store.spark.createDataFrame([], OWN_SCHEMAS[FACTS]).limit(0)
+            return self.store.empty(FACTS)
         suppliers = KeySet.of(_accepted(runs).select("stock_id").distinct())
         return self.store.read(FACTS, pick=suppliers.among)
 

@@ -118,6 +118,10 @@ class Store:
             layers.append(self.read_input(name, not_replaced))
         return reduce(DataFrame.unionByName, layers)
 
+    def empty(self, name: str) -> DataFrame:
+        """One of the tables that jobs keep for themselves, without any row."""
+        return self.spark.range(0).to(StructType.fromDDL(OWN_SCHEMAS[name])).limit(0)
+
     def write(self, name: str, rows: DataFrame, part: bool = False) -> DataFrame:
         """Replace the table `name` by `rows`, and return them as read back.
 

@@ -35,7 +35,9 @@ def settings(spark: SparkSession, values: dict[str, str]):
         yield
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            spark.conf.unset(key)
+            if value is not None:
+                spark.conf.set(key, value)
 
 
 def as_on_large_data(spark: SparkSession):

@@ -103,6 +103,17 @@ def test_enrichment_records_why_it_failed(inputs):
     ]
 
 
+def test_the_changes_of_a_load_are_its_new_and_its_enriched_rows(inputs):
+    _put_market(inputs)
+    inputs.put(listing_lines=listing(3, HEADER, "BARE,Not found"))
+    changes = inputs.run(load.load_security_changes)
+    assert rows_of(changes, "symbol", "sector", "is_new", "is_enriched") == [
+        ("BARE", None, True, False),
+        ("GOOD", "Oil & Gas", False, True),
+        ("NEW", "Oil & Gas", True, True),
+    ]
+
+
 def test_a_restarted_load_keeps_its_ids_even_if_more_was_listed_meanwhile(inputs):
     _put_market(inputs)
     with stop_at_write("rejects"):

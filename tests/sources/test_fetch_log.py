@@ -6,6 +6,7 @@ import pytest
 
 from fundamill.operators import keyed
 from fundamill.plans.compaction import compact_tables
+from fundamill.plans.pages.extraction import fetch_log_retention
 from fundamill.sources.fetch_log import FetchLog
 from fundamill.sources.schemas import SCHEMAS
 from tests.builders import at
@@ -76,3 +77,14 @@ def test_in_a_single_file_the_other_days_are_skipped(inputs, monkeypatch, max_br
     bodies = _bodies(inputs, "daily", "once 2")
     assert [scan.n_rows for scan in scans_of(bodies) if "body" in scan.columns] == [20]
     assert rows_of(bodies) == [("daily@19",), ("once 2@2",)]
+
+
+def test_days_without_a_newest_response_are_told_apart(inputs):
+    failure = (9000, "b", 500, None, at(days=3))
+    inputs.put(responses=[*_day(1, ["a", "b"]) * 2, *_day(2, ["a", "b"]), failure])
+    days = rows_of(inputs.run(fetch_log_retention))
+    assert [(day.day, *counts) for day, *counts in days] == [
+        (11, 2, 0, 0),
+        (12, 2, 1, 1),
+        (13, 1, 1, 0),
+    ]

@@ -11,10 +11,15 @@ from pyspark.sql import DataFrame
 from fundamill.catalog import jobs, needs_only_tables
 from fundamill.sources import folders
 from fundamill.sources.schemas import SCHEMAS
-from tests.helpers import Inputs, as_on_large_data, side_by_side
+from tests.helpers import Inputs, as_on_large_data, settings, side_by_side
 
 JOBS = {name: job for name, job in jobs().items() if needs_only_tables(job)}
 NEVER = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "FlatMapGroups")
+KEEP_EMPTY_BRANCHES = {
+    "spark.sql.optimizer.excludedRules": (
+        "org.apache.spark.sql.catalyst.optimizer.PropagateEmptyRelation"
+    )
+}
 
 
 def _plan(rows: DataFrame) -> str:
@@ -40,7 +45,11 @@ def plans(request, spark, tmp_path_factory):
         assert len(result.collect()) == (1 if name == "endpoint_source_yield" else 0)
         return "\n".join(texts)
 
-    with as_on_large_data(spark), patch.object(folders, "write_folder", explain_and_write):
+    with (
+        as_on_large_data(spark),
+        settings(spark, KEEP_EMPTY_BRANCHES),
+        patch.object(folders, "write_folder", explain_and_write),
+    ):
         return side_by_side(request, run)
 
 
