@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from fundamill.functions import pages
 from fundamill.operators import responses, securities
+from fundamill.operators.keyed import KeySet
 from fundamill.sources.fetch_log import FetchLog
+from fundamill.sources.folders import materialize
 from fundamill.sources.store import Store
 
 
@@ -19,8 +21,13 @@ def latest_responses(
     """
     store = Store(spark, data_dir, output_dir)
     log = store.read("responses")
-    counts = log.groupBy("url").agg(F.count_distinct("response_id").alias("n_responses"))
-    latest = responses.newest_pages(log).join(counts.hint("merge"), "url")
+    summaries = log.groupBy("url").agg(
+        F.max_by("response_id", F.struct(*responses.FETCH_ORDER)).alias("response_id"),
+        F.count_distinct("response_id").alias("n_responses"),
+    )
+    winners = materialize(summaries.drop("url"))
+    bodies = KeySet.of(winners.select("response_id")).among(log).dropDuplicates(["response_id"])
+    latest = bodies.join(winners.hint("merge"), "response_id")
     latest = store.write("latest_responses", latest)
     store.write("failed_responses", latest.where(~responses.is_ok()))
     return latest.select(
