@@ -57,9 +57,11 @@ def stream_fundamentals(
     rejects = rejected_pages(store)
 
     def load(pages: DataFrame, batch_id: int) -> None:
-        fetches = responses.with_address(responses.digests(pages))
         bodies = responses.distinct_bodies(pages)
-        with materialized(statements.judge_html(bodies, "body", as_of.year)) as judged:
+        with (
+            materialized(responses.with_address(responses.digests(pages))) as fetches,
+            materialized(statements.judge_html(bodies, "body", as_of.year)) as judged,
+        ):
             # Of the fetches that brought one and the same page, only the newest can give a fact.
             latest = responses.newest(fetches, ["url", "digest"])
             owned = salted_join(latest, securities, ["symbol"], ["response_id"])
