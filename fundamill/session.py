@@ -18,6 +18,10 @@ DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for every expression slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # With a class loader for each session, compiling generated code asks the driver for every name.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Every change of an adaptive plan is described for the web page, even when that is off.
+    "spark.sql.ui.explainMode": "simple",
     # The streams drop no late row, so their state outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

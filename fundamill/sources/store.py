@@ -83,7 +83,8 @@ class Store:
         """The rows in one of a table's `places`, with just its declared columns if it has any."""
         schema = SCHEMAS.get(name) or OWN_SCHEMAS.get(name)
         rows = self.spark.read.load(path, file_format, schema, mode="FAILFAST")
-        return rows.select(*StructType.fromDDL(schema).names) if schema else rows
+        declared = StructType.fromDDL(schema).names if schema else rows.columns
+        return rows if rows.columns == declared else rows.select(*declared)
 
     def read_input(self, name: str, pick: Pick = lambda rows: rows) -> DataFrame:
         """A table as it was given. The long fact table is read out of the wide one."""
