@@ -238,7 +238,8 @@ def test_a_refresh_writes_only_its_own_securities(inputs, monkeypatch, max_broad
     assert facts == returned and len(facts) == 21 + 99 * 2 and (0, 2023, "sales", 6) in facts
     assert len(pages) == 100 and pages[0][2] == date(2024, 7, 16)
 
-    assert rows_of(inputs.run(compact_tables)) == [("page_archive", 2), ("yearly_facts", 2)]
+    n_parts = dict(rows_of(inputs.run(compact_tables)))
+    assert n_parts == {"newest_responses": 1, "page_archive": 2, "yearly_facts": 2}
     assert (inputs.written("yearly_facts"), inputs.written("page_archive")) == (facts, pages)
     assert inputs.store.n_parts("yearly_facts") == 0
 
