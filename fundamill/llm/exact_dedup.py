@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundamill.llm.bloom import MAX_FILTER_BYTES, build_repeat_filter
+from fundamill.llm.findings import attach_findings
 from fundamill.llm.frames import document_key, one_row_per_group, whole_row, whole_text
 from fundamill.operators.skew import with_group_totals
 from fundamill.sources.folders import materialize
@@ -57,6 +58,12 @@ def mark_copies(docs: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES) -> Da
 
 
 def drop_copies(docs: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES) -> DataFrame:
-    """The rows of `docs(doc_id, text, ...)` that stay. No unique text is shuffled or written."""
-    rows = docs.select(whole_row(), document_key(), _text_digest())
-    return one_row_per_group(*_unique_and_suspected(rows, max_filter_bytes))
+    """The rows of `docs(doc_id, text, ...)` that stay.
+
+    Each text is normalised and digested once, and no unique one is shuffled.
+    """
+    digests = materialize(docs.select(document_key(), _text_digest()))
+    _, suspected = _unique_and_suspected(digests, max_filter_bytes)
+    rows = attach_findings(docs.select(whole_row(), document_key()), suspected.distinct(), 32)
+    is_alone = F.col("group").isNull()
+    return one_row_per_group(rows.where(is_alone), rows.where(~is_alone))
