@@ -64,7 +64,7 @@ def cluster_companies(
     store = Store(spark, data_dir, output_dir)
     profiles = materialize(financial_profiles(financials(store), as_of.year - 1))
     if profiles.isEmpty():
-        members = profiles.withColumn("cluster", F.lit(None).cast("int"))
+        members = materialize(profiles.withColumn("cluster", F.lit(None).cast("int")))
     else:
         points = profiles.withColumn("features", array_to_vector(F.array(*FEATURES)))
         # Only the row solver copes with fewer distinct points than clusters.
