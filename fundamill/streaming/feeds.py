@@ -2,8 +2,10 @@
 
 import math
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from fundamill.errors import UsageError
@@ -54,6 +56,19 @@ def read_stream(store: Store, table: str) -> DataFrame:
     return watch(*_landing_place(store, table)).union(imported)
 
 
+def each_once(stream: DataFrame, key: str) -> DataFrame:
+    """The first row that arrives for each value of `key`. The state store remembers them all."""
+
+    # A stream's dropDuplicates combines nothing before its shuffle, so a flood of copies of one
+    # row would all go to one task.
+    def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch[key]
+            yield batch.take(pc.index_in(pc.unique(ids), ids))
+
+    return stream.mapInArrow(drop_nearby_copies, stream.schema).dropDuplicates([key])
+
+
 def catch_up(
     store: Store,
     job: str,

@@ -4,12 +4,9 @@ Rows land days late and may be delivered twice, and none may be dropped. So ther
 Spark's state store remembers every response id, and on a cluster it should be RocksDB.
 """
 
-from collections.abc import Iterator
 from datetime import timedelta
 from functools import partial
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +17,7 @@ from fundamill.operators import responses
 from fundamill.operators.keyed import last_per_key
 from fundamill.operators.ordered import running_total, with_previous
 from fundamill.sources.store import Store
-from fundamill.streaming.feeds import catch_up, read_stream
+from fundamill.streaming.feeds import catch_up, each_once, read_stream
 from fundamill.streaming.sinks import UpsertTable
 
 # The longest pause within a burst of retries, and between a page and its fallback.
@@ -32,16 +29,7 @@ _GRID_LINES = 4
 
 def _each_once(log: DataFrame) -> DataFrame:
     """Each response the first time it arrives, without its body."""
-
-    # A stream's dropDuplicates combines nothing before its shuffle, so a flood of copies of one
-    # response would all go to one task.
-    def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch["response_id"]
-            yield batch.take(pc.index_in(pc.unique(ids), ids))
-
-    log = log.drop("body")
-    return log.mapInArrow(drop_nearby_copies, log.schema).dropDuplicates(["response_id"])
+    return each_once(log.drop("body"), "response_id")
 
 
 def stream_fetch_health(

@@ -1,67 +1,91 @@
 """The state of every endpoint, as probe results arrive."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundamill.errors import UsageError
 from fundamill.operators.endpoints import PROBE_ORDER
-from fundamill.operators.keyed import last_per_key
 from fundamill.operators.skew import with_group_totals
+from fundamill.sources.folders import materialized
 from fundamill.sources.store import Store
-from fundamill.streaming.feeds import catch_up, read_stream
+from fundamill.streaming.failure_runs import ENDPOINT_KEY, REMEMBERED_FAILURES, track_runs
+from fundamill.streaming.feeds import catch_up, each_once, read_stream
 from fundamill.streaming.sinks import UpsertTable
 
-_KEY = ["endpoint", "protocol"]
-
 
 def _since_last_success(probes: DataFrame) -> DataFrame:
     """Each endpoint's last success and the failures after it. Nothing earlier can matter again."""
     order, last_ok = F.struct(*PROBE_ORDER), F.col("last_ok")
     marked = with_group_totals(
-        probes.distinct(), _KEY, ["probe_id"], last_ok=F.max(F.when(F.col("ok"), order))
+        probes.distinct(), ENDPOINT_KEY, ["probe_id"], last_ok=F.max(F.when(F.col("ok"), order))
     )
     return marked.where(last_ok.isNull() | (order >= last_ok)).drop("last_ok")
 
 
-def _status(recent: DataFrame) -> DataFrame:
-    return recent.groupBy(*_KEY).agg(
-        F.bool_and("ok").alias("is_working"),
-        F.max("probed_at").alias("last_probed_at"),
-        F.max(F.when(F.col("ok"), F.col("probed_at"))).alias("last_ok_at"),
-        F.count_if(~F.col("ok")).alias("failures_since_ok"),
-    )
+def _current(updates: DataFrame) -> DataFrame:
+    """Each endpoint's newest row, with what the last recount since its last success has added."""
+    newest = F.struct("batch_id", "is_working", "last_probed_at", "n_counted")
+    recount = F.struct("last_ok_at", "last_ok_id", "n_recounted")
+    both = updates.groupBy(*ENDPOINT_KEY).agg(F.max(newest).alias("a"), F.max(recount).alias("b"))
+    return both.select(*ENDPOINT_KEY, "a.*", "b.*")
+
+
+def _with_recounts(updates: DataFrame, recent: UpsertTable) -> DataFrame:
+    """Add `n_recounted`: the failures that `n_counted` lacks, for the rows that ask for it."""
+    unsure = updates.where("needs_recount").select(*ENDPOINT_KEY)
+    if unsure.isEmpty():
+        return updates.withColumn("n_recounted", F.lit(0).cast("bigint"))
+    runs = recent.read(keys=unsure).where("NOT ok").groupBy(*ENDPOINT_KEY).count()
+    lacking = F.zeroifnull(F.col("count") - F.col("n_counted"))
+    return updates.join(runs, ENDPOINT_KEY, "left").withColumn("n_recounted", lacking)
 
 
 def stream_endpoint_status(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    remembered_failures: int = REMEMBERED_FAILURES,
 ) -> DataFrame:
     """Keep whether each endpoint works, and its run of failures, in `endpoint_status`.
 
-    A late success can fall anywhere in that run, so the failures themselves must be remembered.
-    They are rows of the table `recent_probes`, as one state entry could not hold a long run.
-    A batch reads only the buckets of that table in which its own endpoints lie.
+    Spark's state store holds a summary of each endpoint with its newest `remembered_failures`, so a
+    batch costs only its own probes. These are also appended to `recent_probes`, which is read for
+    an endpoint only when a success and failures further back than that arrive out of order.
     """
+    if remembered_failures < 1:
+        raise UsageError("At least one failure of each endpoint must be remembered.")
     store = Store(spark, data_dir, output_dir)
     recent = UpsertTable(
         store,
         "recent_probes",
         "endpoint STRING, protocol STRING, probed_at TIMESTAMP_NTZ, probe_id BIGINT, ok BOOLEAN",
         _since_last_success,
-        bucket_by=tuple(_KEY),
+        bucket_by=tuple(ENDPOINT_KEY),
     )
     status = UpsertTable(
         store,
         "endpoint_status",
         "endpoint STRING, protocol STRING, is_working BOOLEAN, last_probed_at TIMESTAMP_NTZ, "
-        "last_ok_at TIMESTAMP_NTZ, failures_since_ok BIGINT, batch_id BIGINT",
-        partial(last_per_key, keys=_KEY, order=["batch_id"]),
+        "last_ok_at TIMESTAMP_NTZ, last_ok_id BIGINT, n_counted BIGINT, n_recounted BIGINT, "
+        "batch_id BIGINT",
+        _current,
     )
 
-    def update(probes: DataFrame, batch_id: int) -> None:
-        recent.upsert(probes.distinct(), batch_id)
-        status.upsert(_status(recent.read(keys=probes.select(*_KEY))), batch_id)
+    def update(batch: DataFrame, batch_id: int) -> None:
+        is_probe = F.col("probe_id").isNotNull()
+        with materialized(batch) as rows:
+            recent.upsert(rows.where(is_probe), batch_id)
+            status.upsert(_with_recounts(rows.where(~is_probe), recent), batch_id)
 
-    catch_up(store, status.name, read_stream(store, "endpoint_probes"), update)
+    probes = read_stream(store, "endpoint_probes").select(*ENDPOINT_KEY, *PROBE_ORDER, "ok")
+    updates = track_runs(each_once(probes, "probe_id"), remembered_failures)
+    both = updates.unionByName(probes, allowMissingColumns=True)
+    catch_up(store, status.name, both, update, output_mode="update")
     recent.compacted()
-    return status.compacted().drop("batch_id")
+    return status.compacted().select(
+        *ENDPOINT_KEY,
+        "is_working",
+        "last_probed_at",
+        "last_ok_at",
+        (F.col("n_counted") + F.col("n_recounted")).alias("failures_since_ok"),
+    )
