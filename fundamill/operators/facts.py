@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundamill.operators.keyed import key_list
+from fundamill.operators.keyed import KEY_BLOCK, KeySet, key_list
 from fundamill.sources.schemas import METRICS
 
 YEAR_KEY = ["stock_id", "year"]
@@ -35,11 +35,12 @@ def clustered(rows: DataFrame) -> DataFrame:
     return rows.repartitionByRange("stock_id").sortWithinPartitions("stock_id")
 
 
-def merge_facts(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+def merge_facts(stored: DataFrame, incoming: DataFrame, securities: KeySet) -> DataFrame:
     """Upsert facts: only the years and metrics that came in are overwritten, and nothing is lost.
 
     `change` tells what happened to each: inserted, updated, unchanged or kept. The one shuffle that
-    brings the two sides together also leaves the result `clustered`.
+    brings the two sides together also leaves the result `clustered`. Its ranges are cut by the ids
+    of the `securities` that the facts belong to, so each side is computed only once.
     """
     value, old, new = F.col("value"), F.col("old"), F.col("new")
     change = (
@@ -48,11 +49,10 @@ def merge_facts(stored: DataFrame, incoming: DataFrame) -> DataFrame:
         .when(old == new, "unchanged")
         .otherwise("updated")
     )
+    before = stored.select(*FACT_KEY, value.alias("old"), F.lit(None).alias("new"))
     return (
-        stored.select(*FACT_KEY, value.alias("old"), F.lit(None).alias("new"))
-        .union(incoming.select(*FACT_KEY, F.lit(None), value))
-        .repartitionByRange("stock_id")
-        .groupBy(*FACT_KEY)
+        securities.in_blocks(before.union(incoming.select(*FACT_KEY, F.lit(None), value)))
+        .groupBy(KEY_BLOCK, *FACT_KEY)
         .agg(F.max(old).alias("old"), F.max(new).alias("new"))
         .select(*FACT_KEY, F.coalesce(new, old).alias("value"), change.alias("change"))
         .sortWithinPartitions("stock_id")

@@ -13,6 +13,9 @@ _FILTER_WORDS = 2**22
 # A scan is given at most so many ranges of keys, and a smaller gap would not let it skip anything.
 MAX_RANGES = 32
 _MIN_GAP = 64
+# The rows of fewer keys than this are not worth a task and a file of their own.
+_MIN_KEYS_PER_BLOCK = 128
+KEY_BLOCK = "_key_block"
 
 
 def _one_per_key(
@@ -69,6 +72,7 @@ class KeySet:
 
     def __init__(self, keys: DataFrame, count: int, ranges: ArrayLike):
         [self._name], self._keys, self._are_few = keys.columns, keys, count <= MAX_BROADCAST_KEYS
+        self._count, self._ranges = count, ranges
         few, key = covering_ranges(ranges), self._name
         tests = [f"{key} >= {low}L AND {key} <= {high}L" for low, high in few]
         self._is_in_range = F.expr(" OR ".join(tests) or "false")
@@ -90,6 +94,32 @@ class KeySet:
         """The rows with none of the keys."""
         return self._join(rows, "left_anti")
 
+    def in_blocks(self, rows: DataFrame) -> DataFrame:
+        """Shuffle the keys' rows into ascending ranges of equally many keys, named by `KEY_BLOCK`.
+
+        The borders come from the keys. `repartitionByRange` would compute the rows a second time to
+        find them. Grouping by `KEY_BLOCK` and further columns needs no other shuffle.
+        """
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        borders = self._borders(partitions)
+        listed = f"array({', '.join(f'{border}L' for border in borders)})"
+        rows = rows.withColumn(KEY_BLOCK, F.lit(0))
+        # A binary search, so that thousands of borders cost a row only a dozen comparisons.
+        for step in (2**power for power in reversed(range(len(borders).bit_length()))):
+            is_beyond = f"get({listed}, {KEY_BLOCK} + {step - 1}) <= {self._name}"
+            rows = rows.withColumn(KEY_BLOCK, F.expr(f"{KEY_BLOCK} + if({is_beyond}, {step}, 0)"))
+        return rows.repartitionById(len(borders) + 1, KEY_BLOCK) if borders else rows.repartition(1)
+
+    def _borders(self, most_blocks: int) -> list[int]:
+        """The least key of each block but the first."""
+        if self._are_few:
+            n_blocks = min(most_blocks, self._count // _MIN_KEYS_PER_BLOCK)
+            lows = np.sort(np.array(self._ranges, np.int64).reshape(-1, 2)[:, 0])
+            return [int(lows[len(lows) * block // n_blocks]) for block in range(1, n_blocks)]
+        shares = [block / most_blocks for block in range(most_blocks)]
+        quantiles = F.percentile_approx(self._name, shares, max(10_000, 10 * most_blocks))
+        return self._keys.agg(quantiles).first()[0][1:]
+
     def _join(self, rows: DataFrame, how: str) -> DataFrame:
         keys = F.broadcast(self._keys) if self._are_few else self._keys
         return rows.join(keys, self._name, how).select(*rows.columns)

@@ -24,6 +24,10 @@ def _accepted(runs: DataFrame) -> DataFrame:
     return runs.where(F.col("outcome") == ACCEPTED)
 
 
+def _suppliers(runs: DataFrame) -> KeySet:
+    return KeySet.of(_accepted(runs).select("stock_id").distinct())
+
+
 class _Backfill:
     """The steps for a stretch of days within one year, which is what the quality gate goes by."""
 
@@ -42,7 +46,8 @@ class _Backfill:
         judged = arrived.join(pages.select("response_id", "page.verdict"), "response_id", "left")
         spans = daily_runs.timelines(judged, last_day)
         runs = materialize(daily_runs.due_runs(securities, spans, first_day, last_day))
-        counts = daily_runs.count_changes(self._supplied(runs, pages), self._stored(runs))
+        stored = self._stored(_suppliers(runs))
+        counts = daily_runs.count_changes(self._supplied(runs, pages), stored)
         entered = runs.join(counts, RUN_KEY, "left").fillna(0, ["n_inserted", "n_updated"])
         self.store.write(LEDGER, entered, part=True)
         self._carry_out(runs, pages, last_day)
@@ -61,7 +66,9 @@ class _Backfill:
         store, continues = self.store, self.done is not None
         by_fact = self._supplied(runs, pages).groupBy(*facts.FACT_KEY)
         final = by_fact.agg(F.max_by("value", "run_date").alias("value"))
-        store.write(FACTS, facts.merge_facts(self._stored(runs), final), part=continues)
+        suppliers = _suppliers(runs)
+        merged = facts.merge_facts(self._stored(suppliers), final, suppliers)
+        store.write(FACTS, merged, part=continues)
 
         last = last_per_key(_accepted(runs), ["stock_id"], ["run_date"])
         bodies = self.log.read_ids(last).dropDuplicates(["response_id"]).hint("merge")
@@ -79,11 +86,10 @@ class _Backfill:
         dated = worklist.with_page_dates(listed, self.store.read("page_archive"))
         return dated.withColumn("due_on", F.when(F.col("has_page"), stale_on).otherwise(first_day))
 
-    def _stored(self, runs: DataFrame) -> DataFrame:
-        """The facts so far of the securities that these runs store."""
+    def _stored(self, suppliers: KeySet) -> DataFrame:
+        """The facts so far of these securities."""
         if not self.done:
             return self.store.empty(FACTS)
-        suppliers = KeySet.of(_accepted(runs).select("stock_id").distinct())
         return self.store.read(FACTS, pick=suppliers.among)
 
     @staticmethod

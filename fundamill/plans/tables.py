@@ -85,7 +85,7 @@ def upsert_page_facts(store: Store, judged: DataFrame, reported_only: bool = Fal
     incoming = statements.yearly_facts(accepted).where(F.col("is_reported") | (not reported_only))
     suppliers = keyed.KeySet.of(accepted.select("stock_id"))
     stored, untouched = (store.read(FACTS, pick=one) for one in (suppliers.among, suppliers.others))
-    touched = store.write(FACTS, facts.merge_facts(stored, incoming), part=True)
+    touched = store.write(FACTS, facts.merge_facts(stored, incoming, suppliers), part=True)
     return MergedFacts(touched, untouched)
 
 

@@ -1,7 +1,9 @@
 import re
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from fundamill.operators import keyed, responses
 from fundamill.sources.schemas import SCHEMAS
@@ -74,3 +76,17 @@ def test_ranges_leave_out_the_widest_gaps(monkeypatch):
     monkeypatch.setattr(keyed, "MAX_RANGES", 3)
     ranges = [(10**15, 10**15), (0, 900), (5, 6), (1000, 1000), (3000, 3001), (3010, 3020)]
     assert keyed.covering_ranges(ranges) == [[0, 1000], [3000, 3020], [10**15, 10**15]]
+
+
+@pytest.mark.parametrize("max_keys", [10, 10_000], ids=["estimated", "listed"])
+def test_blocks_are_even_ascending_ranges_that_a_grouping_reuses(spark, monkeypatch, max_keys):
+    monkeypatch.setattr(keyed, "MAX_BROADCAST_KEYS", max_keys)
+    ids = [-(2**63), *(number**3 for number in range(1598)), 2**63 - 1]
+    keys = frame(spark, zip(ids), "id BIGINT")
+    blocks = keyed.KeySet.of(keys).in_blocks(keys.union(keys))
+    grouped = blocks.groupBy(keyed.KEY_BLOCK, "id").count()
+    assert grouped._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    found = rows_of(grouped.select("id", "count", F.spark_partition_id()))
+    assert [row[:2] for row in found] == [(number, 2) for number in ids]
+    tasks = [task for *_, task in found]
+    assert tasks == sorted(tasks) and all(abs(tasks.count(task) - 200) <= 2 for task in range(8))
