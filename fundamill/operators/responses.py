@@ -68,6 +68,11 @@ def distinct_bodies(responses: DataFrame) -> DataFrame:
     return responses.select(_digest(), "body").dropDuplicates(["digest"])
 
 
+def versions(responses: DataFrame) -> DataFrame:
+    """The newest response for each URL and different body, with that body's `digest`."""
+    return newest(responses.select("*", _digest()), ["url", "digest"])
+
+
 def with_body_results(
     fetches: DataFrame, responses: DataFrame, read: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:

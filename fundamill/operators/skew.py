@@ -54,13 +54,24 @@ def salted_join(
     return _join_on_salt(salted, copies, keys, how)
 
 
+class Lookup:
+    """A table that is written and measured once, and then broadcast if small, else salted."""
+
+    def __init__(self, table: DataFrame, key: str):
+        self._table, self._key = materialize(table), key
+        size = self._table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+        self._is_small = (size or 0) <= MAX_BROADCAST_BYTES
+
+    def join(self, rows: DataFrame, salt_from: Sequence[str], how: str = "inner") -> DataFrame:
+        """An inner or left join of `rows` to the table, as in `salted_join`."""
+        if self._is_small:
+            return rows.join(F.broadcast(self._table), self._key, how)
+        return salted_join(rows, self._table, [self._key], salt_from, how)
+
+
 def look_up(rows: DataFrame, lookup: DataFrame, key: str, salt_from: Sequence[str]) -> DataFrame:
-    """A left join to a table that is first measured: broadcast if it is small, else salted."""
-    lookup = materialize(lookup)
-    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    if (size or 0) <= MAX_BROADCAST_BYTES:
-        return rows.join(F.broadcast(lookup), key, "left")
-    return salted_join(rows, lookup, [key], salt_from, "left")
+    """A left join to a `Lookup` that is used only once."""
+    return Lookup(lookup, key).join(rows, salt_from, "left")
 
 
 def with_group_totals(

@@ -4,6 +4,7 @@ A judged page travels as the struct column `page`; see `fundamill.functions.stat
 """
 
 from collections.abc import Callable, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,9 +51,15 @@ def delivered_companies(statement_tables: DataFrame) -> DataFrame:
     )
 
 
+@cache
+def _judged_tables(this_year: int) -> Column:
+    """The judged page of the column `_tables`. Building it takes too long to do for each batch."""
+    return computed_once(judge_page(F.col("_tables"), this_year))
+
+
 def judge_both_variants(companies: DataFrame, this_year: int) -> DataFrame:
     """`delivered_companies` with both sets of tables replaced by their judged pages."""
-    judged = computed_once(judge_page(F.col("_tables"), this_year))
+    judged = _judged_tables(this_year)
     for variant in VARIANTS:
         companies = companies.withColumnRenamed(variant, "_tables").withColumn(variant, judged)
         companies = companies.drop("_tables")
@@ -61,8 +68,8 @@ def judge_both_variants(companies: DataFrame, this_year: int) -> DataFrame:
 
 def judge_html(rows: DataFrame, html: str, this_year: int) -> DataFrame:
     """Replace the column `html` by its judged `page`."""
-    page = judge_page(pages.statement_tables(F.col(html)), this_year)
-    return rows.withColumn("page", computed_once(page)).drop(html)
+    parsed = rows.withColumn("_tables", pages.statement_tables(F.col(html)))
+    return parsed.withColumn("page", _judged_tables(this_year)).drop(html, "_tables")
 
 
 def choose_variant(companies: DataFrame, judge: Callable[[Column], Column]) -> DataFrame:

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from fundamill.functions.statements import ACCEPTED
 from fundamill.operators import responses, statements
+from fundamill.operators.keyed import probably_among
 from fundamill.operators.responses import FETCH_ORDER
-from fundamill.operators.skew import salted_join, share_out
+from fundamill.operators.skew import Lookup, salted_join, share_out
 from fundamill.settings import AS_OF
 from fundamill.sources.folders import materialized
 from fundamill.sources.store import Store
@@ -44,7 +45,7 @@ def stream_fundamentals(
     """Keep `streamed_facts` current for both variants of every security, due or not.
 
     Each fact comes from the newest accepted page that has it. Pages that fail the quality gate
-    erase nothing and go to `rejected_pages`. A batch parses each different body once.
+    erase nothing and go to `rejected_pages`. A batch parses each version of a page once.
     """
     store = Store(spark, data_dir, output_dir)
     facts = UpsertTable(
@@ -55,24 +56,22 @@ def stream_fundamentals(
         partial(responses.newest, keys=["stock_id", "variant", "year", "metric"]),
     )
     rejects = rejected_pages(store)
+    securities = Lookup(store.read("stock_base").select("stock_id", "symbol"), "symbol")
 
     def load(pages: DataFrame, batch_id: int) -> None:
-        bodies = responses.distinct_bodies(pages)
-        with (
-            materialized(responses.with_address(responses.digests(pages))) as fetches,
-            materialized(statements.judge_html(bodies, "body", as_of.year)) as judged,
-        ):
-            # Of the fetches that brought one and the same page, only the newest can give a fact.
-            latest = responses.newest(fetches, ["url", "digest"])
-            owned = salted_join(latest, securities, ["symbol"], ["response_id"])
-            with_page = salted_join(owned, judged.hint("merge"), ["digest"], ["response_id"])
+        # Of the fetches that brought one and the same page, only the newest can give a fact.
+        versions = statements.judge_html(responses.versions(pages), "body", as_of.year)
+        with materialized(versions) as judged:
+            owned = share_out(securities.join(judged, ["response_id"]))
             keep = ["stock_id", "variant", *FETCH_ORDER]
-            facts.merge_in(statements.yearly_facts(share_out(with_page), keep), batch_id)
-            reasons = judged.select("digest", F.col("page.verdict").alias("reason"))
+            facts.merge_in(statements.yearly_facts(owned, keep), batch_id)
+            reasons = judged.select("url", "digest", F.col("page.verdict").alias("reason"))
             failed = reasons.where(F.col("reason") != ACCEPTED)
-            rejects.upsert(salted_join(fetches, failed, ["digest"], ["response_id"]), batch_id)
+            suspects = responses.digests(probably_among(pages, failed.select("url")))
+            with materialized(suspects) as fetches:
+                rejected = salted_join(fetches, failed, ["url", "digest"], ["response_id"])
+                rejects.upsert(rejected, batch_id)
 
-    securities = store.read("stock_base").select("stock_id", "symbol")
     landed = responses.with_address(responses.company_pages(read_stream(store, "responses")))
     catch_up(store, facts.name, landed, load)
     rejects.compacted()
