@@ -1,8 +1,15 @@
-"""Bloom filters that tell which hashes may occur at all, and which more than once."""
+"""Bloom filters that tell which hashes may occur at all, and which more than once.
+
+A filter is sharded by hash range. Each shard is built by one task from bare hashes, in a few
+megabytes however large the corpus is. It is then folded in half for as long as it stays sparse, so
+what is broadcast grows with the hashes that the filter holds, and not with all that were seen.
+"""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -10,43 +17,45 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundamill.llm.frames import fold_arrays
+from fundamill.llm.arrays import rows_in
+from fundamill.llm.frames import limit_arrow_batches
 
-BITS_PER_HASH = 12
+BITS_PER_HASH = 16
 MAX_FILTER_BYTES = 64 << 20
 
-_MAX_PROBES = 4
-_ONCE, _TWICE = 0, 1
+_PROBES = 4
+# With at most this share of its bits set, a filter takes 0.4% of all other hashes for its own.
+_MAX_DENSITY = 0.25
+_SHARD_HASHES = 2**22
+_HASHES_AT_ONCE = 2**18
+_SHARD_ROWS = "shard LONG, packed BINARY"
 
 
-def _bit_numbers(hashes: np.ndarray, n_bytes: int, probes: int) -> np.ndarray:
-    """The bits of each hash, one row per probe, by double hashing (Kirsch, Mitzenmacher 2006)."""
-    first, stride = hashes & 0xFFFFFFFF, (hashes >> 32) | 1
-    return (first + np.arange(probes)[:, None] * stride) % (8 * n_bytes)
+def _shards_of(hashes: np.ndarray, n_shards: int) -> np.ndarray:
+    """The range that each hash lies in, when all signed 64-bit numbers are cut into equal ones."""
+    return ((hashes >> 32) + 2**31) * n_shards >> 32
 
 
-def _byte_and_mask(bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _places(hashes: np.ndarray, n_bytes: int | np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each hash's bytes and masks, a row per probe, by double hashing (Kirsch and Mitzenmacher)."""
+    first, stride = hashes & 0xFFFFFFFF, (hashes >> 32) | 1
+    bits = (first + np.arange(_PROBES)[:, None] * stride) % (8 * n_bytes)
     return bits >> 3, (1 << (bits & 7)).astype(np.uint8)
 
 
-def _merge(one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    merged = one | other
-    merged[:, _TWICE] |= one[:, _ONCE] & other[:, _ONCE]
-    return merged
-
-
 @dataclass(frozen=True)
 class BloomFilter:
     """A set of hashes that never misses one of its own, but may take another for one."""
 
-    bits: Broadcast
-    probes: int
+    shards: Broadcast
+    """The bytes of all shards laid end to end, and the borders between them."""
 
     def may_hold(self, hashes: np.ndarray) -> np.ndarray:
         """For each signed 64-bit hash, False if it is certainly not in the set."""
-        bits = self.bits.value
-        places, masks = _byte_and_mask(_bit_numbers(hashes, len(bits), self.probes))
-        return (bits[places] & masks).all(axis=0)
+        bits, borders = self.shards.value
+        shards = _shards_of(hashes, len(borders) - 1)
+        places, masks = _places(hashes, borders[shards + 1] - borders[shards])
+        return (bits[borders[shards] + places] & masks).all(axis=0)
 
     def suspects(self, hashes: Column) -> Column:
         """`may_hold` for a column. Only the hashes leave the JVM."""
@@ -58,22 +67,64 @@ class BloomFilter:
         return may_hold(hashes)
 
 
-def _build(hashes: DataFrame, expected: int, max_bytes: int, seen: int) -> BloomFilter:
-    expected = max(expected, 1)
-    n_bytes = min(math.ceil(expected * BITS_PER_HASH / 8), max_bytes)
-    probes = min(max(round(math.log(2) * 8 * n_bytes / expected), 1), _MAX_PROBES)
-
-    def add(filters: np.ndarray, batches: Iterator[pa.RecordBatch]) -> None:
-        for batch in batches:
-            numbers = _bit_numbers(batch[0].to_numpy(), n_bytes, probes)
-            bits, times = np.unique(numbers, return_counts=True)
-            places, masks = _byte_and_mask(bits)
-            again = (times > 1) | (filters[places, _ONCE] & masks != 0)
-            np.bitwise_or.at(filters[:, _TWICE], places[again], masks[again])
-            np.bitwise_or.at(filters[:, _ONCE], places, masks)
-
-    filters = fold_arrays(hashes, (n_bytes, 2), add, _merge, np.uint8)
-    return BloomFilter(hashes.sparkSession.sparkContext.broadcast(filters[:, seen].copy()), probes)
+def _counted(arrays: Iterable[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The sorted distinct hashes and their counts, for one bounded stretch of arrays at a time."""
+    waiting, size = [], 0
+    for hashes in arrays:
+        waiting.append(hashes)
+        if (size := size + len(hashes)) >= _HASHES_AT_ONCE:
+            yield np.unique(np.concatenate(waiting), return_counts=True)
+            waiting, size = [], 0
+    if size:
+        yield np.unique(np.concatenate(waiting), return_counts=True)
+
+
+def _fill(arrays: Iterable[np.ndarray], n_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+    """The once-seen and the twice-seen filter of some hashes."""
+    once, twice = np.zeros((2, n_bytes), np.uint8)
+    for hashes, times in _counted(arrays):
+        places, masks = _places(hashes, n_bytes)
+        again = (times > 1) | (once[places] & masks).all(axis=0)
+        np.bitwise_or.at(twice, places[:, again], masks[:, again])
+        np.bitwise_or.at(once, places, masks)
+    return once, twice
+
+
+def _folded(bits: np.ndarray, max_bytes: int) -> np.ndarray:
+    """A filter, whose size is a power of two, halved while it stays sparse or is too large."""
+    while len(bits) > 1:
+        half = np.bitwise_or(*bits.reshape(2, -1))
+        if len(bits) <= max_bytes and np.bitwise_count(half).mean() > 8 * _MAX_DENSITY:
+            break
+        bits = half
+    return bits
+
+
+def _build(hashes: DataFrame, expected: int, max_bytes: int, min_times: int) -> BloomFilter:
+    context = hashes.sparkSession.sparkContext
+    n_shards = min(max(math.ceil(expected / _SHARD_HASHES), context.defaultParallelism), max_bytes)
+    n_bytes = 1 << (expected * BITS_PER_HASH // 8 // n_shards).bit_length()
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for own, times in _counted(batch[0].to_numpy() for batch in batches):
+            # However often a hash occurs, its shard need not hear of it more often than this.
+            own = np.repeat(own, np.minimum(times, min_times))
+            shards, starts = np.unique(_shards_of(own, n_shards), return_index=True)
+            packed = [part.tobytes() for part in np.split(own, starts[1:])]
+            yield pa.record_batch({"shard": shards, "packed": packed})
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard, rows in groupby(rows_in(batches), itemgetter(0)):
+            filters = _fill((np.frombuffer(packed, np.int64) for _, packed in rows), n_bytes)
+            bits = _folded(filters[min_times - 1], max_bytes // n_shards)
+            yield pa.record_batch({"shard": [shard], "packed": [bits.tobytes()]})
+
+    limit_arrow_batches(hashes.sparkSession)
+    dealt = hashes.mapInArrow(deal, _SHARD_ROWS).repartition("shard").sortWithinPartitions("shard")
+    built = dict(dealt.mapInArrow(build, _SHARD_ROWS).collect())
+    shards = [built.get(shard, b"\0") for shard in range(n_shards)]
+    bits, borders = np.frombuffer(b"".join(shards), np.uint8), np.cumsum([0, *map(len, shards)])
+    return BloomFilter(context.broadcast((bits, borders)))
 
 
 def build_repeat_filter(
@@ -81,16 +132,16 @@ def build_repeat_filter(
 ) -> BloomFilter:
     """Find the possibly repeated values among about `expected` longs, given as the only column.
 
-    Each task fills a once-seen and a twice-seen filter. When two tasks' filters are merged, a bit
-    that both have seen once has been seen twice. Only the twice-seen filter is broadcast, and it
-    never exceeds `max_bytes`. Up to that size it wrongly suspects under 1% of the unique values;
-    beyond it that share rises, which costs shuffling but changes no result.
+    A value goes into its shard's twice-seen filter if the once-seen filter already has it. Only the
+    twice-seen filters are broadcast. They take two to four bytes for each repeated value, and never
+    more than `max_bytes` in all. Up to that size under 1% of the unique values are wrongly
+    suspected; beyond it that share rises, which costs shuffling but changes no result.
     """
-    return _build(hashes, expected, max_bytes, _TWICE)
+    return _build(hashes, expected, max_bytes, min_times=2)
 
 
 def build_member_filter(
     hashes: DataFrame, expected: int, max_bytes: int = MAX_FILTER_BYTES
 ) -> BloomFilter:
     """Like `build_repeat_filter`, but for all the values that occur."""
-    return _build(hashes, expected, max_bytes, _ONCE)
+    return _build(hashes, expected, max_bytes, min_times=1)
