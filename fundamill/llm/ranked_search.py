@@ -27,6 +27,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from fundamill.errors import UsageError
 from fundamill.llm.arrays import (
     offsets_of,
     owners_of,
@@ -83,6 +84,11 @@ class Scoring:
     k_tenths: int = 8
     b_percent: int = 90
 
+    def __post_init__(self):
+        # Otherwise a short document's divisor could be zero or negative.
+        if self.k_tenths < 0 or not 0 <= self.b_percent <= 100:
+            raise UsageError("k must not be negative, and b must be a percentage.")
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -93,6 +99,10 @@ class Layout:
     bundle_items: int = 256
     shard_bytes: int = 32 << 20
 
+    def __post_init__(self):
+        if min(self.bundle_items, self.shard_bytes) < 1:
+            raise UsageError("Bundles and shards must have a size of at least 1.")
+
 
 def _terms(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
     """The terms of all texts laid end to end, and how many each text has."""

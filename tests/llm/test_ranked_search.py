@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from fundamill.errors import UsageError
 from fundamill.llm import ranked_search
 from fundamill.llm.ranked_search import Layout, Scoring, rank_documents
 from tests.helpers import frame, rows_of
@@ -68,3 +69,11 @@ def test_shards_bundles_and_owners_change_nothing(spark, many_partitions, monkey
 @pytest.mark.parametrize(("rows", "asked"), [([], ITEMS), ([(1, None)], ITEMS), ([(1, "a")], [])])
 def test_without_documents_terms_or_items_nothing_is_found(spark, rows, asked):
     assert rank_documents(documents(spark, rows), items(spark, asked)).collect() == []
+
+
+@pytest.mark.parametrize(
+    ("kind", "values"), [(Scoring, (-1, 90)), (Scoring, (8, 101)), (Layout, ((), 0))]
+)
+def test_settings_that_would_spoil_the_scores_are_refused(kind, values):
+    with pytest.raises(UsageError):
+        kind(*values)
