@@ -9,7 +9,7 @@ import math
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundamill.sources.folders import materialize
@@ -18,6 +18,8 @@ MAX_BROADCAST_BYTES = 32 << 20
 # The unpacked text that a task should parse: enough to be worth starting, and some minutes' work.
 MIN_TASK_BYTES = 256 << 10
 MAX_TASK_BYTES = 1 << 30
+# A task sorts or groups this many narrow rows, such as facts, in about a hundred megabytes.
+ROWS_PER_TASK = 600_000
 
 _SALT = "_salt"
 _SALTS_PER_PARTITION = 4
@@ -96,6 +98,15 @@ def share_out(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(_shuffle_partitions(rows), *keys)
 
 
+def task_count(spark: SparkSession, n_rows: int) -> int:
+    """How many tasks it takes to sort or group so many narrow rows in memory, on all cores.
+
+    Spark goes by their packed size, which can be a tenth of what they take in a task, and never
+    beyond the session's number of shuffle partitions.
+    """
+    return max(math.ceil(n_rows / ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
+
+
 def spread_scan(rows: DataFrame, key: str, text: str) -> DataFrame:
     """The rows of a scan in tasks that are sized by the unpacked bytes of a column to be parsed.
 

@@ -23,6 +23,8 @@ from fundamill.operators.responses import is_ok, with_address
 
 NO_RESPONSE = "no_response"
 BAD_STATUS = "bad_status"
+# About how many rows `yearly_facts` makes of a page. It only serves to size tasks.
+FACTS_PER_PAGE = 300
 
 
 def _collect_tables(belongs: Column) -> Column:

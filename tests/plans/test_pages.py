@@ -20,7 +20,14 @@ from tests.builders import (
     security,
     with_sales,
 )
-from tests.helpers import by_key, largest_partition_share, rows_of, run_sql
+from tests.helpers import (
+    assert_matches_sql,
+    by_key,
+    largest_partition_share,
+    recorded_scans,
+    rows_of,
+    run_sql,
+)
 
 URL = consolidated("A")
 
@@ -179,3 +186,30 @@ def test_the_history_of_a_page_that_always_differs_is_spread_over_tasks(inputs,
     assert rows_of(versions, "version", "value", "valid_from", "valid_to") == [
         (n + 1, n, at(3 * n + 1), at(3 * n + 4) if n < 99 else None) for n in range(100)
     ]
+
+
+def test_short_histories_shuffle_their_pages_and_none_of_their_facts(inputs):
+    _put_refetches(inputs)
+    with recorded_scans("Exchange") as shuffles:
+        versions = inputs.run(history.fact_history)
+    assert shuffles and [step.columns for step in shuffles if "metric" in step.columns] == []
+    assert_matches_sql(versions, "fact_history", inputs.data_dir)
+
+
+def test_a_version_lasts_through_stretches_that_repeat_or_lack_its_figure(inputs):
+    sales = ["1", "2", "2", "2", "", "", "2", "1", "3"]
+    bodies = [page(with_sales(figure, str(n))) for n, figure in enumerate(sales)]
+    answers = [(URL, body) for body in bodies] + [(consolidated("FEW"), one) for one in bodies[:2]]
+    with patch.object(history, "PAGES_PER_STRETCH", 2):
+        versions = inputs.put(responses=log(*answers) * 2).run(history.fact_history)
+    versions = versions.where("metric = 'sales' AND year = 2023")
+    assert rows_of(versions.drop("year", "metric")) == sorted(
+        [
+            (URL, 1, 1, at(1), at(2)),
+            (URL, 2, 2, at(2), at(8)),
+            (URL, 3, 1, at(8), at(9)),
+            (URL, 4, 3, at(9), None),
+            (consolidated("FEW"), 1, 1, at(10), at(11)),
+            (consolidated("FEW"), 2, 2, at(11), None),
+        ]
+    )
