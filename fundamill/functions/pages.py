@@ -6,12 +6,13 @@ from itertools import batched
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from fundamill.functions import markup
+from fundamill.session import limit_batch_bytes
 
 # Tasks carry these two small modules with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(markup)
@@ -41,10 +42,15 @@ PEER_LINKS = "#peers a"
 # The exact class of the table in which publishers list endpoints.
 ENDPOINT_TABLE_CLASS = "table table-striped table-bordered"
 
+# A Python worker holds a batch of pages and several copies of what it finds in them, and a task can
+# have two workers. With Spark's own batch size that comes to gigabytes on each executor.
+BATCH_BYTES = 2 << 20
+
 _TABLES = "array<struct<headers: array<string>, cell_rows: array<array<string>>, error: string>>"
 
 
 def _per_page(html: Column, read: Callable[[str], object], result_type: str) -> Column:
+    limit_batch_bytes(SparkSession.active(), BATCH_BYTES)
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 

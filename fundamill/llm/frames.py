@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from fundamill.llm.arrays import BATCH_BYTES, pack_numbers, rows_in, unpack_numbers
 from fundamill.operators.keyed import first_per_key
+from fundamill.session import limit_batch_bytes
 
 _SEGMENT_BYTES = 128 << 10
-_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def limit_arrow_batches(spark: SparkSession) -> None:
@@ -23,8 +23,7 @@ def limit_arrow_batches(spark: SparkSession) -> None:
     Each task holds several copies of a batch outside the JVM's heap, where Spark's default size
     for it can exhaust an executor.
     """
-    if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+    limit_batch_bytes(spark, BATCH_BYTES)
 
 
 def whole_text(name: str = "text") -> Column:
