@@ -45,3 +45,8 @@ def large_pages(inputs):
 def test_a_resumed_refresh_parses_in_small_batches(large_pages):
     archive = large_pages.run(jobs.resume_stopped_refresh)
     assert rows_of(archive, "stock_id", "n_facts") == [(number, 20) for number in range(N_PAGES)]
+
+
+def test_load_counts_parse_in_small_batches(large_pages):
+    counts = large_pages.run(jobs.refresh_load_counts)
+    assert rows_of(counts, "n_accepted", "n_facts") == [(N_PAGES, 20 * N_PAGES)]
