@@ -1,10 +1,11 @@
-"""Each endpoint's run of failures since its last success, as a small entry of Spark's state store.
+"""Each endpoint's run of failures since its last success, as a summary in Spark's state store.
 
-Probes arrive in any order, so a success can land in the middle of a run. An entry remembers the
+Probes arrive in any order, so a success can land in the middle of a run. A summary remembers the
 newest failures one by one, and of the older ones only how many they are and where they lie. That
-settles every arrival but a success among those older ones, for which the entry asks for a recount.
+settles every arrival but a success among those older ones, for which it asks for a recount.
 """
 
+import json
 import sys
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
@@ -23,6 +24,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 ENDPOINT_KEY = ["endpoint", "protocol"]
 REMEMBERED_FAILURES = 64
+# Handing a state entry to Python and back takes milliseconds, far longer than updating a summary.
+# So the endpoints share this many entries, by hash. A stream can't be resumed with another number.
+STATE_SHARDS = 2048
 
 # A probe's time in microseconds and its id. The empty stamp sorts before all others.
 Stamp = tuple[int, ...]
@@ -87,21 +91,33 @@ def _summarize(n_remembered: int, batches: Iterator[pa.RecordBatch]) -> Iterator
 
 
 def _update(
-    n_remembered: int, key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState
+    n_remembered: int, arrivals: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    run, unsure_after = Run.from_columns(*state.get) if state.exists else Run(), None
+    """Join the arriving runs to those of one shard, which are kept as a JSON list of rows."""
+    stored = json.loads(state.get[0]) if state.exists else []
+    kept = {(endpoint, protocol): columns for endpoint, protocol, columns in stored}
+    runs, unsure_after = {}, {}
     for rows in arrivals:
-        pieces = (Run.from_columns(*row[len(key) :]) for row in rows.to_numpy())
-        run, is_unsure = join_runs([run, *pieces], n_remembered)
-        unsure_after = run.last_ok if is_unsure else unsure_after
-    state.update(run.columns())
-    update = {
-        "last_ok": list(run.last_ok),
-        "last": list(max([run.last_ok, *run.remembered])),
-        "n_counted": len(run.remembered) + run.n_forgotten,
-        "needs_recount": unsure_after == run.last_ok,
-    }
-    yield pd.DataFrame([dict(zip(ENDPOINT_KEY, key)) | update], dtype=object)
+        for endpoint, protocol, *columns, _ in rows.to_numpy():
+            key = endpoint, protocol
+            if key not in runs:
+                runs[key] = Run.from_columns(*kept[key]) if key in kept else Run()
+            runs[key], is_unsure = join_runs([runs[key], Run.from_columns(*columns)], n_remembered)
+            if is_unsure:
+                unsure_after[key] = runs[key].last_ok
+    kept |= {key: run.columns() for key, run in runs.items()}
+    state.update((json.dumps([(*key, columns) for key, columns in kept.items()]),))
+    updates = [
+        {
+            **dict(zip(ENDPOINT_KEY, key)),
+            "last_ok": list(run.last_ok),
+            "last": list(max([run.last_ok, *run.remembered])),
+            "n_counted": len(run.remembered) + run.n_forgotten,
+            "needs_recount": unsure_after.get(key) == run.last_ok,
+        }
+        for key, run in runs.items()
+    ]
+    yield pd.DataFrame(updates, dtype=object)
 
 
 def _as_time(microseconds: Column) -> Column:
@@ -116,10 +132,11 @@ def track_runs(probes: DataFrame, n_remembered: int = REMEMBERED_FAILURES) -> Da
     number falls short by a fixed amount until the next such row or success; the caller must add it.
     """
     pieces = probes.mapInArrow(partial(_summarize, n_remembered), f"{_KEY_COLUMNS}, {_RUN_COLUMNS}")
-    updates = pieces.groupBy(*ENDPOINT_KEY).applyInPandasWithState(
-        lambda key, arrivals, state: _update(n_remembered, key, arrivals, state),
+    sharded = pieces.withColumn("shard", F.pmod(F.xxhash64(*ENDPOINT_KEY), STATE_SHARDS))
+    updates = sharded.groupBy("shard").applyInPandasWithState(
+        lambda _, arrivals, state: _update(n_remembered, arrivals, state),
         outputStructType=f"{_KEY_COLUMNS}, {_UPDATE_COLUMNS}",
-        stateStructType=_RUN_COLUMNS,
+        stateStructType="runs STRING",
         outputMode="update",
         timeoutConf=GroupStateTimeout.NoTimeout,
     )

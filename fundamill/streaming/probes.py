@@ -48,9 +48,10 @@ def stream_endpoint_status(
 ) -> DataFrame:
     """Keep whether each endpoint works, and its run of failures, in `endpoint_status`.
 
-    Spark's state store holds a summary of each endpoint with its newest `remembered_failures`, so a
-    batch costs only its own probes. These are also appended to `recent_probes`, which is read for
-    an endpoint only when a success and failures further back than that arrive out of order.
+    Spark's state store holds a summary of each endpoint with its newest `remembered_failures`, in
+    shards, so a batch costs its own probes and the shards they fall in. The probes are also
+    appended to `recent_probes`, which is read for an endpoint only when a success and failures
+    further back than that arrive out of order.
     """
     if remembered_failures < 1:
         raise UsageError("At least one failure of each endpoint must be remembered.")

@@ -6,6 +6,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from fundamill.errors import UsageError
+from fundamill.streaming import failure_runs
 from fundamill.streaming.failure_runs import Run, join_runs
 from fundamill.streaming.probes import stream_endpoint_status
 from fundamill.streaming.sinks import UpsertTable
@@ -63,6 +64,21 @@ def test_probes_in_any_order_give_the_status_of_probes_in_order(inputs):
     assert_matches_sql(status, "stream_endpoint_status", inputs.data_dir)
 
 
+def test_endpoints_share_state_entries_and_keep_their_own_runs(inputs):
+    chance = random.Random(7)
+    keys = [(f"192.0.2.{host}", protocol) for host in range(20) for protocol in ("http", "socks5")]
+    probes = [
+        (number, *chance.choice(keys), at(chance.randrange(200)), chance.random() < 0.15)
+        for number in range(400)
+    ]
+    inputs.put(endpoint_probes=probes[:350]).put(endpoint_probes=probes[340:])
+    with patch.object(failure_runs, "STATE_SHARDS", 3, create=True):
+        status = inputs.run(stream_endpoint_status, remembered_failures=2)
+    assert_matches_sql(status, "stream_endpoint_status", inputs.data_dir)
+    progress = f"{inputs.output_dir}/progress/endpoint_status"
+    assert inputs.spark.read.load(progress, "statestore", operatorId=0).count() == 3
+
+
 def test_some_failure_must_be_remembered(inputs):
     with pytest.raises(UsageError, match="At least one"):
         inputs.run(stream_endpoint_status, remembered_failures=0)
