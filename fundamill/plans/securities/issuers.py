@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundamill.functions.columns import nonzero
+from fundamill.operators.skew import task_count
 from fundamill.plans.securities.identity import with_issuers
 from fundamill.plans.tables import stored_facts
 from fundamill.sources.store import Store
@@ -29,9 +30,12 @@ def publish_issuer_facts(
 
     value, day = F.col("value"), F.col("modifiedon")
     best = F.min(F.struct(value == 0, day.isNull(), -F.unix_date(day), "stock_id", "value"))
+    fact = ["issuer_id", "year", "metric"]
+    # The facts stream through a hash join, and are first sorted in tasks sized by their number.
     merged = (
-        stored.join(ranked, "stock_id")
-        .groupBy("issuer_id", "year", "metric")
+        stored.join(ranked.hint("shuffle_hash"), "stock_id")
+        .repartition(task_count(spark, stored.count()), *fact)
+        .groupBy(*fact)
         .agg(
             best["value"].alias("value"),
             best["stock_id"].alias("stock_id"),

@@ -1,5 +1,9 @@
 from datetime import date
+from unittest.mock import patch
 
+from pyspark.sql import functions as F
+
+from fundamill.operators import skew
 from fundamill.plans.analytics.companies import growth_rates
 from fundamill.plans.analytics.trailing import mark_ttm_years
 from fundamill.plans.securities.issuers import publish_issuer_facts
@@ -64,3 +68,15 @@ def test_an_issuer_takes_each_fact_from_its_best_security(inputs):
     assert inputs.written("security_issuers") == [(1, 1), (2, 1), (3, 1), (4, 1), (5, 5), (9, 9)]
     written = {folder.name for folder in inputs.output_dir.iterdir()}
     assert written == {"security_issuers", "issuer_facts"}
+
+
+def test_more_facts_are_merged_in_more_tasks_even_for_one_issuer(inputs):
+    inputs.put(
+        stock_base=[security(number, name="Acme") for number in (1, 2)],
+        page_archive=[],
+        yearly_financials=[year(n % 2 + 1, n // 2, sales=1.0, eps=2.0) for n in range(600)],
+    )
+    with patch.object(skew, "ROWS_PER_TASK", 40, create=True):
+        merged = inputs.run(publish_issuer_facts)
+    assert rows_of(merged.groupBy("stock_id", "n_candidates").count()) == [(1, 2, 600)]
+    assert max(size for _, size in merged.groupBy(F.input_file_name()).count().collect()) <= 40
