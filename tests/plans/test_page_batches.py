@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from fundamill.plans.pages.extraction import extract_statement_tables
 from fundamill.plans.refresh import jobs
 from tests.builders import consolidated, log, page, security, with_sales
 from tests.helpers import rows_of, settings
@@ -50,3 +51,8 @@ def test_a_resumed_refresh_parses_in_small_batches(large_pages):
 def test_load_counts_parse_in_small_batches(large_pages):
     counts = large_pages.run(jobs.refresh_load_counts)
     assert rows_of(counts, "n_accepted", "n_facts") == [(N_PAGES, 20 * N_PAGES)]
+
+
+def test_tables_are_extracted_in_small_batches(large_pages):
+    tables = large_pages.run(extract_statement_tables)
+    assert rows_of(tables.groupBy("error").count()) == [(None, 5 * N_PAGES)]
