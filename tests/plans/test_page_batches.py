@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fundamill.plans.pages.extraction import extract_statement_tables
+from fundamill.plans.pages.history import extraction_failure_trend
 from fundamill.plans.refresh import jobs
 from tests.builders import consolidated, log, page, security, with_sales
 from tests.helpers import rows_of, settings
@@ -56,3 +57,8 @@ def test_load_counts_parse_in_small_batches(large_pages):
 def test_tables_are_extracted_in_small_batches(large_pages):
     tables = large_pages.run(extract_statement_tables)
     assert rows_of(tables.groupBy("error").count()) == [(None, 5 * N_PAGES)]
+
+
+def test_the_failure_trend_parses_in_small_batches(large_pages):
+    trend = large_pages.run(extraction_failure_trend)
+    assert rows_of(trend, "verdict", "n_pages") == [("accepted", N_PAGES)]
