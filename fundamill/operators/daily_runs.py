@@ -94,6 +94,15 @@ def due_runs(securities: DataFrame, spans: DataFrame, first_day: date, last_day:
     )
 
 
+def with_new_page(runs: DataFrame) -> DataFrame:
+    """The accepted runs whose page has another `digest` than their security's run before.
+
+    The others store the same facts again, so they neither insert nor change any.
+    """
+    earlier = F.lag("digest").over(Window.partitionBy("stock_id").orderBy("run_date"))
+    return runs.withColumn("earlier", earlier).where("NOT digest <=> earlier").drop("earlier")
+
+
 def count_changes(supplied: DataFrame, stored: DataFrame) -> DataFrame:
     """For each run that `supplied` facts, how many it inserted and how many it changed."""
     earlier = F.lag("value").over(Window.partitionBy(*FACT_KEY).orderBy("run_date"))

@@ -5,7 +5,7 @@ import pytest
 from fundamill.errors import UsageError
 from fundamill.plans.refresh.backfill import backfill_refreshes
 from tests.builders import OUTDATED, consolidated, page, security, standalone, with_sales, year
-from tests.helpers import rows_of, stop_at_write
+from tests.helpers import recorded_scans, rows_of, stop_at_write
 
 FIRST, RESTATED = page(with_sales("10", "15")), page(with_sales("10", "16"))
 NOON = datetime(2024, 4, 1, 12)
@@ -73,3 +73,22 @@ def test_a_page_goes_out_of_date_with_the_new_year(inputs):
         (date(2024, 1, 4), "standalone", "no_response"),
         (date(2024, 1, 5), "standalone", "no_response"),
     ]
+
+
+def test_only_runs_with_another_page_have_their_facts_compared(inputs):
+    bodies = {0: FIRST, 10: FIRST, 25: RESTATED, 55: FIRST}
+    fetches = [(n, consolidated("S1"), 200, bodies[n], NOON + timedelta(days=n)) for n in bodies]
+    inputs.put(stock_base=[security(1)], responses=fetches)
+    with recorded_scans("Exchange", "Generate") as steps:
+        ledger = inputs.run(backfill_refreshes)
+    assert rows_of(ledger, "run_date", "response_id", "n_inserted", "n_updated") == [
+        (_day(0), 0, 20, 0),
+        (_day(15), 10, 0, 0),
+        (_day(30), 25, 0, 1),
+        (_day(45), 25, 0, 0),
+        (_day(60), 55, 0, 1),
+        (_day(75), 55, 0, 0),
+    ]
+    assert (1, 2024, "sales", 15) in inputs.written("yearly_facts")
+    of_runs = [step for step in steps if {"run_date", "metric"} <= set(step.columns)]
+    assert {(step.name, step.n_rows) for step in of_runs} == {("Generate", 3 * 20)}
