@@ -1,5 +1,6 @@
 """Picking and merging rows by key."""
 
+import math
 from collections.abc import Callable, Sequence
 
 import numpy as np
@@ -15,6 +16,8 @@ MAX_RANGES = 32
 _MIN_GAP = 64
 # The rows of fewer keys than this are not worth a task and a file of their own.
 _MIN_KEYS_PER_BLOCK = 128
+# A key has some hundred rows, and a task groups those of its whole block in memory.
+MAX_KEYS_PER_BLOCK = 2000
 KEY_BLOCK = "_key_block"
 
 
@@ -101,7 +104,8 @@ class KeySet:
         find them. Grouping by `KEY_BLOCK` and further columns needs no other shuffle.
         """
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        borders = self._borders(partitions)
+        n_keys = self._count if self._are_few else self._keys.count()
+        borders = self._borders(max(partitions, math.ceil(n_keys / MAX_KEYS_PER_BLOCK)))
         listed = f"array({', '.join(f'{border}L' for border in borders)})"
         rows = rows.withColumn(KEY_BLOCK, F.lit(0))
         # A binary search, so that thousands of borders cost a row only a dozen comparisons.

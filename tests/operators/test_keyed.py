@@ -90,3 +90,14 @@ def test_blocks_are_even_ascending_ranges_that_a_grouping_reuses(spark, monkeypa
     assert [row[:2] for row in found] == [(number, 2) for number in ids]
     tasks = [task for *_, task in found]
     assert tasks == sorted(tasks) and all(abs(tasks.count(task) - 200) <= 2 for task in range(8))
+
+
+@pytest.mark.parametrize("most_broadcast", [10, 100_000])
+def test_more_keys_get_more_blocks_than_the_session_has_partitions(
+    spark, monkeypatch, most_broadcast
+):
+    monkeypatch.setattr(keyed, "MAX_BROADCAST_KEYS", most_broadcast)
+    ids = spark.range(60_000)
+    blocks = keyed.KeySet.of(ids).in_blocks(ids).groupBy(F.spark_partition_id()).count()
+    sizes = [size for _, size in blocks.collect()]
+    assert sum(sizes) == 60_000 and max(sizes) < 2100
