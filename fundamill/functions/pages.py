@@ -49,8 +49,17 @@ BATCH_BYTES = 2 << 20
 _TABLES = "array<struct<headers: array<string>, cell_rows: array<array<string>>, error: string>>"
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have a session hand pages to Python a few megabytes at a time, unless it has its own limit.
+
+    A column belongs to no session, so the functions here can only do this for the active one. Call
+    it for the session of the rows, which is another one after `newSession` or in a stream's batch.
+    """
+    limit_batch_bytes(spark, BATCH_BYTES)
+
+
 def _per_page(html: Column, read: Callable[[str], object], result_type: str) -> Column:
-    limit_batch_bytes(SparkSession.active(), BATCH_BYTES)
+    limit_batches(SparkSession.active())
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 

@@ -44,6 +44,14 @@ def large_pages(inputs):
         yield inputs
 
 
+@pytest.fixture
+def second_session(large_pages):
+    """The same pages, for jobs that are given a session other than the active one."""
+    large_pages.spark = large_pages.spark.newSession()
+    large_pages.spark.conf.set("spark.sql.shuffle.partitions", "1")
+    return large_pages
+
+
 def test_a_resumed_refresh_parses_in_small_batches(large_pages):
     archive = large_pages.run(jobs.resume_stopped_refresh)
     assert rows_of(archive, "stock_id", "n_facts") == [(number, 20) for number in range(N_PAGES)]
@@ -54,6 +62,11 @@ def test_load_counts_parse_in_small_batches(large_pages):
     assert rows_of(counts, "n_accepted", "n_facts") == [(N_PAGES, 20 * N_PAGES)]
 
 
+def test_load_counts_parse_in_small_batches_in_a_second_session(second_session):
+    counts = second_session.run(jobs.refresh_load_counts)
+    assert rows_of(counts, "n_accepted", "n_facts") == [(N_PAGES, 20 * N_PAGES)]
+
+
 def test_tables_are_extracted_in_small_batches(large_pages):
     tables = large_pages.run(extract_statement_tables)
     assert rows_of(tables.groupBy("error").count()) == [(None, 5 * N_PAGES)]
