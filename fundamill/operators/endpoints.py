@@ -38,6 +38,7 @@ def _table_as_text(html: Column) -> Column:
 
 def mentions(lists: DataFrame, sources: DataFrame) -> DataFrame:
     """Every `endpoint` in every download, numbered by `pos`, with its `host`."""
+    pages.limit_batches(lists.sparkSession)
     is_table, body = F.col("layout") == "table", F.col("body")
     text = F.when(is_table, _table_as_text(F.when(is_table, body))).otherwise(body)
     found = F.posexplode(addresses.find_endpoints(text)).alias("pos", "endpoint")

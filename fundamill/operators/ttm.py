@@ -22,6 +22,7 @@ def mark_ttm(financials: DataFrame, archive: DataFrame) -> DataFrame:
     and no others, which is what a trailing column leaves. Such a row `is_outdated` if the page
     already reports that year.
     """
+    pages.limit_batches(financials.sparkSession)
     table = pages.statement_tables(F.col("html"), ["profit-loss"])[0]
     shown = spread_scan(archive, "stock_id", "html").select(
         "stock_id", computed_once(periods(table["headers"])).alias("periods")

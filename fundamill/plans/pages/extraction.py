@@ -75,6 +75,7 @@ def extract_statement_tables(
     by `|` and rows by line feeds.
     """
     store = Store(spark, data_dir, output_dir)
+    pages.limit_batches(spark)
     latest = responses.newest_pages(responses.company_responses(store.read("responses")))
     found = F.posexplode(pages.statement_tables(F.col("body"))).alias("index", "table")
     section = F.lit(list(pages.SECTIONS))[F.col("index")].alias("section")

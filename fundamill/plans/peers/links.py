@@ -13,6 +13,7 @@ from fundamill.sources.store import Store
 
 def peer_edges(symbols: DataFrame, log: DataFrame) -> DataFrame:
     """The distinct links (src, dst) between symbols, from their last good consolidated pages."""
+    pages.limit_batches(log.sparkSession)
     good = responses.with_address(responses.company_pages(log))
     consolidated = good.where(F.col("variant") == urls.CONSOLIDATED)
     latest = responses.newest_pages(consolidated, symbols.select("symbol"))

@@ -6,9 +6,14 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from fundamill.operators.endpoints import mentions
+from fundamill.operators.securities import profiles
+from fundamill.operators.ttm import mark_ttm
 from fundamill.plans.pages.extraction import extract_statement_tables
 from fundamill.plans.pages.history import extraction_failure_trend
+from fundamill.plans.peers.links import peer_edges
 from fundamill.plans.refresh import jobs
+from fundamill.sources.store import Store
 from tests.builders import consolidated, log, page, security, with_sales
 from tests.helpers import rows_of, settings
 
@@ -72,6 +77,30 @@ def test_tables_are_extracted_in_small_batches(large_pages):
     assert rows_of(tables.groupBy("error").count()) == [(None, 5 * N_PAGES)]
 
 
+def test_tables_are_extracted_in_small_batches_in_a_second_session(second_session):
+    tables = second_session.run(extract_statement_tables)
+    assert rows_of(tables.groupBy("error").count()) == [(None, 5 * N_PAGES)]
+
+
+def _peer_edges(securities, responses):
+    return peer_edges(securities.select("symbol"), responses)
+
+
+@pytest.mark.parametrize(
+    ("extract", "tables"),
+    [
+        (profiles, ["responses"]),
+        (_peer_edges, ["stock_base", "responses"]),
+        (mark_ttm, ["yearly_financials", "page_archive"]),
+        (mentions, ["endpoint_lists", "endpoint_sources"]),
+    ],
+)
+def test_other_extractors_limit_the_session_of_their_rows(second_session, extract, tables):
+    second_session.put(endpoint_lists=[], endpoint_sources=[])
+    extract(*map(Store(second_session.spark, second_session.data_dir).read, tables))
+    assert int(second_session.spark.conf.get(BATCH_SETTING).removesuffix("b")) <= MOST_BYTES
+
+
 def test_the_failure_trend_parses_in_small_batches(large_pages):
     trend = large_pages.run(extraction_failure_trend)
     assert rows_of(trend, "verdict", "n_pages") == [("accepted", N_PAGES)]
