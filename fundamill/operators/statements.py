@@ -70,6 +70,7 @@ def judge_both_variants(companies: DataFrame, this_year: int) -> DataFrame:
 
 def judge_html(rows: DataFrame, html: str, this_year: int) -> DataFrame:
     """Replace the column `html` by its judged `page`."""
+    pages.limit_batches(rows.sparkSession)
     parsed = rows.withColumn("_tables", computed_once(pages.statement_tables(F.col(html))))
     return parsed.withColumn("page", _judged_tables(this_year)).drop(html, "_tables")
 

@@ -104,3 +104,8 @@ def test_other_extractors_limit_the_session_of_their_rows(second_session, extrac
 def test_the_failure_trend_parses_in_small_batches(large_pages):
     trend = large_pages.run(extraction_failure_trend)
     assert rows_of(trend, "verdict", "n_pages") == [("accepted", N_PAGES)]
+
+
+def test_the_failure_trend_parses_in_small_batches_in_a_second_session(second_session):
+    trend = second_session.run(extraction_failure_trend)
+    assert rows_of(trend, "verdict", "n_pages") == [("accepted", N_PAGES)]
