stream_fundamentals: sort facts in tasks sized by their number

Symptom: The tasks that pick the newest facts held more rows as the table grew, which ends in spill on large inputs.
Evidence: Every batch and the final read sorted all facts before and after a shuffle. On 0.05 GB the final sorts held 134 MB and 117 MB per task, sized by packed Parquet bytes and by the fixed shuffle partitions.
Fix: A batch deals whole pages to a task count that follows their facts, which are then sorted once and never shuffled; a page with very many versions is spread over lanes. Reading the table deals rows to one task per file and sorts only there.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1787 -> 1971 s, shuffle 6.48 -> 2.64 GB, spill 0.84 -> 0.00 GB, read 1.66 -> 1.49 GB, longest task 21 -> 28 s, peak JVM execution memory of a task 705 -> 738 MB; at 6 GB of input CPU 8426 -> 7886 s, shuffle 40.44 -> 18.89 GB, spill 5.61 -> 1.15 GB, read 12.38 -> 8.80 GB, longest task 62 -> 63 s, peak JVM execution memory of a task 1107 -> 906 MB; with hot keys, at 1 GB of input CPU 1923 -> 1628 s, shuffle 5.97 -> 2.49 GB, spill 0.42 -> 0.00 GB, read 1.50 -> 1.36 GB, longest task 27 -> 25 s, peak JVM execution memory of a task 872 -> 671 MB.

@@ -89,13 +89,24 @@ def with_group_totals(
     return _join_on_salt(salted, groups.withColumn(_SALT, F.explode(_SALT)), keys, "inner")
 
 
-def share_out(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal rows out over all shuffle partitions, before a step that multiplies or parses each.
+def share_out(rows: DataFrame, *keys: str, n_tasks: int | None = None) -> DataFrame:
+    """Deal rows out over `n_tasks` or all shuffle partitions, before a step that is heavy on each.
 
     Left alone, Spark would size the tasks by the few bytes that go into that step. Rows that are
     equal in `keys` stay together.
     """
-    return rows.repartition(_shuffle_partitions(rows), *keys)
+    return rows.repartition(n_tasks or _shuffle_partitions(rows), *keys)
+
+
+def with_lanes(rows: DataFrame, key: str, salt_from: str, lane_size: int) -> DataFrame:
+    """Add a `lane` that cuts a hot key's rows into groups of about `lane_size`; 0 for other keys.
+
+    The `key` column is read twice. Only the keys with more rows than one lane holds are broadcast.
+    """
+    sizes = rows.groupBy(key).agg(F.ceil(F.count("*") / lane_size).alias("_n_lanes"))
+    marked = rows.join(F.broadcast(sizes.where("_n_lanes > 1")), key, "left")
+    lane = F.zeroifnull(F.pmod(F.xxhash64(salt_from), F.col("_n_lanes")))
+    return marked.select(*rows.columns, lane.alias("lane"))
 
 
 def task_count(spark: SparkSession, n_rows: int) -> int:

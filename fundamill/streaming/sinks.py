@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fundamill.operators.skew import salted_join
+from fundamill.operators.skew import salted_join, share_out, task_count
 from fundamill.sources import folders
 from fundamill.sources.store import Store
 
@@ -28,6 +28,10 @@ class UpsertTable:
 
     With `bucket_by`, each part has a folder for each hash bucket of those columns, and a read for
     some keys opens only their buckets.
+
+    `merge_by` is for narrow rows, which pack so well that a scan's split is too large to sort. They
+    are dealt out by these key columns first, to as many tasks as there are files. So a task that
+    merges holds about as many rows as one that wrote, however large the table grows.
     """
 
     store: Store
@@ -36,6 +40,7 @@ class UpsertTable:
     merge: Callable[[DataFrame], DataFrame] | None = None
     compact_every: int = 16
     bucket_by: tuple[str, ...] = ()
+    merge_by: tuple[str, ...] = ()
 
     def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
         """The table as it stands or as it stood `before` a batch, perhaps only for some `keys`."""
@@ -43,6 +48,8 @@ class UpsertTable:
         rows = self._unmerged(parts, keys)
         if keys is not None:
             rows = salted_join(rows, keys.distinct(), keys.columns, salt_from=rows.columns)
+        if self.merge_by:
+            rows = share_out(rows, *self.merge_by, n_tasks=len(rows.inputFiles()))
         return self.merge(rows) if self.merge else rows
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
@@ -50,15 +57,20 @@ class UpsertTable:
         stamped = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         self._write(stamped, batch_id, _CHANGES)
 
-    def merge_in(self, rows: DataFrame, batch_id: int) -> None:
-        """`upsert` for a batch that may itself hold many rows of one key."""
-        self.upsert(self.merge(rows), batch_id)
+    def merge_in(self, rows: DataFrame, batch_id: int, **options: object) -> None:
+        """`upsert` for a batch that may hold many rows of one key. `merge` gets `options`."""
+        self.upsert(self.merge(rows, **options), batch_id)
 
     def compacted(self) -> DataFrame:
         """The table, first written whole if that is due. Only for a stream that has caught up."""
         parts = self._parts(None)
         if self.merge and len(parts) > self.compact_every:
-            self._write(self.read(), max(parts), _WHOLE)
+            rows = self._unmerged(list(parts.values()), None)
+            if self.merge_by:
+                # Going by the files here would never let their number shrink.
+                n_tasks = task_count(self.store.spark, rows.count())
+                rows = share_out(rows, *self.merge_by, n_tasks=n_tasks)
+            self._write(self.merge(rows), max(parts), _WHOLE)
         return self.read()
 
     @property

@@ -21,6 +21,19 @@ def test_compaction_changes_nothing_and_bounds_what_is_read(spark, inputs):
         assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) <= 3
 
 
+def test_merging_tasks_follow_the_files_until_compaction_makes_these_fewer(spark, inputs):
+    n_cores = spark.sparkContext.defaultParallelism
+    merge = partial(last_per_key, keys=["key"], order=["batch"])
+    table = UpsertTable(inputs.store, "table", SCHEMA, merge, compact_every=2, merge_by=("key",))
+    assert rows_of(table.read()) == []
+    for batch in range(3):
+        rows = [(key, batch) for key in (None, *range(50 * n_cores))]
+        table.upsert(frame(spark, rows, SCHEMA).repartition(n_cores, "key"), batch)
+    assert table.read().rdd.getNumPartitions() == 3 * n_cores
+    assert rows_of(table.read()) == rows_of(table.compacted()) == rows
+    assert table.read().rdd.getNumPartitions() == n_cores
+
+
 def test_a_batch_that_is_written_twice_or_by_half_counts_once(spark, inputs):
     table = UpsertTable(inputs.store, "table", SCHEMA, compact_every=2)
     for batch in (0, 0, 1, 1, 2, 2, 3):

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from fundamill.catalog import jobs
+from fundamill.operators import skew
 from fundamill.plans.imports import import_listing_files
 from fundamill.plans.listings.files import read_listings
 from fundamill.streaming import fetches, listings, pages, probes
@@ -24,7 +25,7 @@ from tests.builders import (
     standalone,
     with_sales,
 )
-from tests.helpers import assert_matches_sql, rows_of, side_by_side
+from tests.helpers import assert_matches_sql, recorded_scans, rows_of, scans_of, side_by_side
 
 URL = consolidated("A")
 
@@ -122,6 +123,40 @@ def test_a_late_older_page_adds_facts_but_overwrites_none(inputs):
     ]
 
 
+def test_facts_are_sorted_once_in_tasks_that_follow_their_number(inputs, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 1500)
+    fetched = [(n, consolidated(f"S{n}"), 200, page(), at()) for n in range(200)]
+    inputs.put(stock_base=[security(n) for n in range(200)], responses=fetched)
+    with recorded_scans("Exchange", "Sort") as steps:
+        facts = inputs.run(pages.stream_fundamentals)
+    assert [step.name for step in steps if "metric" in step.columns] == ["Sort"]
+    assert [step.name for step in scans_of(facts, "Exchange", "Sort")] == ["Sort", "Exchange"]
+    assert facts.rdd.getNumPartitions() > 30
+    assert facts.count() == 200 * 30
+
+
+def test_a_page_with_many_versions_is_spread_over_tasks(inputs, monkeypatch):
+    monkeypatch.setattr(pages, "VERSIONS_PER_LANE", 5)
+    versions = [(n, URL, 200, page(with_sales("1", str(n))), at(n)) for n in range(100)]
+    inputs.put(stock_base=[security(1, "A")], responses=[*versions, (100, URL, 200, page(), at())])
+    sales = inputs.run(pages.stream_fundamentals).where("metric = 'sales' AND year > 2023")
+    assert rows_of(sales, "year", "value", "response_id") == [(2024, 99, 99), (2025, 1250, 100)]
+    files = (inputs.output_dir / "streamed_facts").rglob("*.parquet")
+    sizes = [pq.read_metadata(file).num_rows for file in files]
+    assert max(sizes) < sum(sizes) <= 20 * 20 + 10
+
+
+@pytest.mark.parametrize("max_broadcast", [0, 1 << 20], ids=["salted", "broadcast"])
+def test_nulls_copies_and_shared_symbols_give_each_fact_once(inputs, monkeypatch, max_broadcast):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", max_broadcast)
+    owners = [security(1, "A"), security(1, "A"), security(None, "A"), {"stock_id": 3}]
+    good = [(1, URL, 200, page(), at()), (2, URL, 200, page(with_sales("1", "2")), None)]
+    useless = [(3, None, 200, page(), at()), (4, URL, 200, None, at(1)), (5, URL, None, "", at(2))]
+    inputs.put(stock_base=owners, responses=good * 2 + useless)
+    counts = inputs.run(pages.stream_fundamentals).groupBy("stock_id", "response_id").count()
+    assert rows_of(counts) == [(None, 1, 30), (1, 1, 30)]
+
+
 def test_a_late_success_splits_the_run_of_failures(inputs):
     def probe(number: int, ok: bool) -> tuple:
         return number, "192.0.2.1", "http", at(number // 2), ok
