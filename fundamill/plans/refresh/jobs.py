@@ -160,8 +160,9 @@ def resume_stopped_refresh(
     """
     store = Store(spark, data_dir, output_dir)
     store_facts(store, as_of, source=None)
-    refresh_fundamentals(spark, data_dir, store.output_dir, as_of)
-    return _with_fact_counts(store.read("page_archive"), stored_facts(store)).select(
+    # The restart reads its facts back from what was written, and knows which rows it has replaced.
+    facts = refresh_fundamentals(spark, data_dir, store.output_dir, as_of)
+    return _with_fact_counts(store.read("page_archive"), facts).select(
         "stock_id", "modifiedon", F.sha2("html", 256).alias("html_sha256"), "n_facts"
     )
 

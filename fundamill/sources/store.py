@@ -163,10 +163,10 @@ class Store:
         self.write(name, self.spark.range(1, numPartitions=1).select(*columns))
 
     def _securities_in(self, parts: dict[str, DataFrame]) -> DataFrame:
-        """The `key_list` of some parts. They never change, so it is counted only once."""
+        """The `key_list` of some parts. They never change, so they are searched only once."""
         if (paths := tuple(parts)) not in self._replaced:
             ids = reduce(DataFrame.union, parts.values()).select("stock_id")
-            self._replaced[paths] = key_list(ids.distinct())
+            self._replaced[paths] = key_list(folders.materialize(ids.distinct()))
         return self._replaced[paths]
 
     def _versions(self, name: str) -> dict[int, str]:

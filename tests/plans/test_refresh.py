@@ -12,6 +12,7 @@ from tests.builders import (
     NOT_A_NUMBER,
     OUTDATED,
     SOURCES,
+    STATEMENTS,
     consolidated,
     listing,
     log,
@@ -21,7 +22,7 @@ from tests.builders import (
     with_sales,
     year,
 )
-from tests.helpers import by_key, frame, rows_of, stop_at_write
+from tests.helpers import by_key, frame, recorded_scans, rows_of, scans_of, stop_at_write
 
 TODAY = date(2024, 6, 16)
 
@@ -180,6 +181,32 @@ def test_a_stop_at_any_write_loses_and_doubles_nothing(inputs, table):
     ]
 
 
+def test_a_restart_searches_the_written_facts_once_and_sorts_none_to_count(inputs, many_partitions):
+    _put_market(inputs)
+    with recorded_scans() as scans:
+        resumed = inputs.run(jobs.resume_stopped_refresh)
+    # Securities 1 and 2 have 41 facts, and no other table has as many rows.
+    assert sum(scan.n_rows == 41 for scan in scans + scans_of(resumed)) == 4
+    assert scans_of(resumed, "Window") == []
+    assert by_key(resumed, "stock_id", "n_facts") == {1: 21, 2: 20, 4: 2, 9: 2}
+    _assert_refreshed(inputs)
+
+
+def test_a_restart_counts_the_stored_facts_despite_nulls_copies_and_empty_pages(inputs):
+    no_rows = page(dict.fromkeys(STATEMENTS, (["", "Mar 2023", "Mar 2024"], [])))
+    bodies = {"S1": NEW_PAGE, "S2": no_rows, "S3": no_rows, "S4": None}
+    inputs.put(
+        stock_base=[*map(security, (1, 1, 2, 3, 4)), {"stock_id": 5}],
+        page_archive=[(None, "no id", None), (4, None, date(2024, 1, 1)), *[(9, "", None)] * 2],
+        yearly_financials=[year(number, 2020, eps=1.0) for number in (None, 1, 1, 2, 4, 9, 9)],
+        responses=log(*[(consolidated(symbol), body) for symbol, body in bodies.items()]) * 2,
+    )
+    counts = rows_of(inputs.run(jobs.resume_stopped_refresh), "stock_id", "n_facts")
+    assert counts == [(None, 0), (1, 21), (1, 21), (2, 1), (3, 0), (4, 1), (9, 2), (9, 2)]
+    stored = inputs.store.read("yearly_facts").groupBy("stock_id").count()
+    assert rows_of(stored) == [(None, 1), (1, 21), (2, 1), (4, 1), (9, 2)]
+
+
 def test_a_reject_is_closed_once_its_page_is_accepted(inputs):
     _put_market(inputs)
     inputs.run(jobs.refresh_fundamentals, source="north")
