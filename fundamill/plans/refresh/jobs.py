@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundamill.functions.statements import ACCEPTED, page_metrics, page_years
+from fundamill.functions.statements import ACCEPTED
 from fundamill.functions.urls import STANDALONE
 from fundamill.operators.facts import YEAR_KEY, clustered
 from fundamill.operators.worklist import dated_pages
@@ -21,27 +21,32 @@ from fundamill.plans.tables import (
     upsert_page_facts,
 )
 from fundamill.settings import AS_OF
+from fundamill.sources.folders import materialize
 from fundamill.sources.schemas import METRICS
 from fundamill.sources.store import Store
 
+# All that a refresh needs to know of a security.
+_SECURITY_COLUMNS = ("stock_id", "symbol", "index_id", "sector")
 
-def _decide(store: Store, as_of: datetime, source: str | None) -> DataFrame:
-    due = find_due(store, as_of, source).select("stock_id", "symbol", "index_id", "sector")
+
+def _decide(
+    store: Store, as_of: datetime, source: str | None, listed: str | DataFrame = "stock_base"
+) -> DataFrame:
+    due = find_due(store, as_of, source, listed).select(*_SECURITY_COLUMNS)
     return decide(store, due, as_of.year)
 
 
 def _load_counts(securities: DataFrame, decisions: DataFrame) -> DataFrame:
     accepted = F.col("outcome") == ACCEPTED
-    n_metrics = F.size(page_metrics(F.col("page.sections"))).cast("bigint")
-    n_years = F.size(page_years(F.col("page.sections")))
+    n_metrics, n_years = F.col("n_metrics"), F.col("n_years")
     per_decision = {
         "n_due": F.lit(1),
         "n_accepted": F.when(accepted, 1),
         "n_standalone": F.when(accepted & (F.col("variant") == STANDALONE), 1),
         "n_rejected": F.when(~accepted, 1),
-        "page_chars": F.when(accepted, F.length("html")),
-        "n_facts": F.when(accepted, n_metrics * n_years),
-        "n_years": F.when(accepted & (n_metrics > 0), n_years),
+        "page_chars": F.col("page_chars"),
+        "n_facts": n_metrics * n_years,
+        "n_years": F.when(n_metrics > 0, n_years),
     }
     group = ["index_id", "sector"]
     stored = securities.select(*group, F.lit(1).alias("n_securities"))
@@ -53,12 +58,14 @@ def _load_counts(securities: DataFrame, decisions: DataFrame) -> DataFrame:
     )
 
 
-def store_facts(store: Store, as_of: datetime, source: str | None) -> tuple[DataFrame, MergedFacts]:
+def store_facts(
+    store: Store, as_of: datetime, source: str | None, listed: str | DataFrame = "stock_base"
+) -> tuple[DataFrame, MergedFacts]:
     """The first half of a refresh: write facts, rejects and counts. Gives decisions and facts."""
-    decisions = _decide(store, as_of, source)
+    decisions = _decide(store, as_of, source, listed)
     merged = upsert_page_facts(store, decisions)
     record_rejects(store, "refresh", decisions, success=ACCEPTED)
-    store.write("load_counts", _load_counts(of_source(store, "stock_base", source), decisions))
+    store.write("load_counts", _load_counts(of_source(store, listed, source), decisions))
     return decisions, merged
 
 
@@ -140,10 +147,12 @@ def load_then_refresh(
     store = Store(spark, data_dir, output_dir)
     new = add_listed_securities(store, source)
     fill_profiles(store, source)
-    decisions, merged = store_facts(store, as_of, source)
+    # The load leaves its rows in parts, which each of the three steps below would merge again.
+    listed = materialize(store.read("stock_base").select(*_SECURITY_COLUMNS))
+    decisions, merged = store_facts(store, as_of, source, listed)
     archive_pages(store, decisions, as_of)
     return (
-        _with_fact_counts(mark_new(store.read("stock_base"), new), merged.whole)
+        _with_fact_counts(mark_new(listed, new), merged.whole)
         .join(decisions.select("stock_id", "outcome"), "stock_id", "left")
         .fillna("not_due", ["outcome"])
         .select("index_id", "symbol", "is_new", "sector", "outcome", "n_facts", "last_year")

@@ -12,9 +12,11 @@ from fundamill.sources.folders import materialize
 from fundamill.sources.store import Store
 
 
-def find_due(store: Store, as_of: datetime, source: str | None) -> DataFrame:
-    """The securities of one source, or of all, that are due for a refresh."""
-    securities = of_source(store, "stock_base", source)
+def find_due(
+    store: Store, as_of: datetime, source: str | None, listed: str | DataFrame = "stock_base"
+) -> DataFrame:
+    """The `listed` securities of one source, or of all, that are due for a refresh."""
+    securities = of_source(store, listed, source)
     return worklist.due_securities(securities, store.read("page_archive"), as_of)
 
 

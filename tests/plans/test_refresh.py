@@ -17,6 +17,7 @@ from tests.builders import (
     listing,
     log,
     page,
+    search,
     security,
     standalone,
     with_sales,
@@ -229,6 +230,40 @@ def test_a_new_listing_gets_its_figures_in_the_same_run(inputs):
     assert set(inputs.written("rejects", "stage")) == {("profile",), ("refresh",)}
 
 
+def test_a_load_and_refresh_merges_securities_once_and_counts_without_reading_pages(inputs):
+    _put_market(inputs)
+    hit = (50, search("D"), 200, '[{"url": "/company/D/consolidated/"}]', datetime(2024, 6, 1))
+    inputs.put(listing_lines=listing(1, HEADER, "D,Fetched"), responses=[hit])
+    with recorded_scans("Scan", "Window") as steps:
+        result = inputs.run(jobs.load_then_refresh)
+    steps += scans_of(result, "Scan", "Window")
+    assert sum(step.name == "Window" for step in steps) == 1
+    assert sum("html" in step.columns for step in steps) == 1
+    assert rows_of(result.where("is_new")) == [(1, "D", True, "Oil & Gas", "accepted", 20, 2024)]
+
+
+def test_a_load_and_refresh_counts_nulls_copies_and_empty_pages(inputs):
+    no_rows = page(dict.fromkeys(STATEMENTS, (["", "Mar 2023", "Mar 2024"], [])))
+    bodies = {"S1": NEW_PAGE, "S2": no_rows, "S3": None}
+    inputs.put(
+        index_base=SOURCES,
+        listing_lines=[],
+        stock_base=[*map(security, (1, 1, 2, 3)), (4, 1, None), security(5, "S1", index_id=2)],
+        page_archive=[],
+        yearly_financials=[],
+        responses=log(*[(consolidated(symbol), body) for symbol, body in bodies.items()]) * 2,
+    )
+    assert rows_of(inputs.run(jobs.load_then_refresh, source="north"), "outcome", "n_facts") == [
+        ("accepted", 0),
+        *[("accepted", 20)] * 4,
+        ("missing_section", 0),
+        ("no_response", 0),
+        ("not_due", 0),
+    ]
+    n_chars = 2 * len(NEW_PAGE) + len(no_rows)
+    assert inputs.written("load_counts") == [(1, None, 5, 5, 3, 0, 2, n_chars, 40, 8)]
+
+
 def test_a_replay_closes_the_gaps_of_fresh_pages(inputs):
     old = date(2024, 5, 17)
     inputs.put(
